@@ -13,10 +13,12 @@ from survey_lake.operators.selection import union_batches
 from survey_lake.operators.versions import winning_versions
 from survey_lake.session import materialize
 
+RETENTION = timedelta(days=30)
+
 _DATALOG = {"surveys": "datalog", "revisions": "satisfaction_survey_datalog"}
 
 
-def vacuum(lake: Lake, retention: timedelta = timedelta(days=30)) -> DataFrame:
+def vacuum(lake: Lake, retention: timedelta = RETENTION) -> DataFrame:
     """Drop superseded deliveries fetched more than ``retention`` before the newest batch.
 
     The current tables come out the same afterwards. Both raw tables switch together once they are

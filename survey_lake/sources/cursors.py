@@ -25,7 +25,6 @@ _CURSORS = Table(
         "escape": '"',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
-        "nullValue": "\\N",
     },
 )
 
@@ -42,15 +41,16 @@ class Cursors:
         return Store(self.spark, self.folder, {"cursors": _CURSORS})
 
     def read(self) -> DataFrame:
-        """``feed_id`` and ``content``, which is null for a feed that has no cursor."""
-        return self._store.read("cursors")
+        """The ``feed_id`` and ``content`` of every feed that has a cursor."""
+        # CSV reads empty text as null.
+        return self._store.read("cursors").fillna({"content": ""})
 
     def save(self, cursors: DataFrame) -> None:
-        """Set the ``content`` of the given feeds, and keep that of all others."""
+        """Set the ``content`` of the given feeds, and keep that of all others. Null removes a cursor."""
         cursors = cursors.select("feed_id", "content")
         if self._store.head():
             cursors = self.read().join(cursors, "feed_id", "left_anti").unionByName(cursors)
-        self._store.replace({"cursors": cursors})
+        self._store.replace({"cursors": cursors.where("content IS NOT NULL")})
 
     def start(self, feed_id: int, first_day: date) -> None:
         """Make a feed's next run begin on ``first_day``."""

@@ -22,6 +22,10 @@ Transport = Callable[[Request, float], Reply]
 # Query parameters that every request carries: the kind of survey, and oldest records first.
 FIXED_PARAMETERS = {"type": "6", "order_by": "older"}
 
+# A task hands its responses over to Spark whenever it holds about this many bytes of them.
+_BATCH_SIZE = 16 << 20
+_ROW_OVERHEAD = 500
+
 
 @dataclass(frozen=True)
 class Credentials:
@@ -123,13 +127,19 @@ def fetch_days(
 
     A feed without credentials is not asked, so that it fails alone.
     """
-    for batch in batches:
-        for index in range(batch.num_rows):
-            wanted = batch.slice(index, 1).to_pylist()[0]
-            if credentials := credentials_of(wanted["feed_id"]):
-                transport = playback(wanted.pop("recorded")) if "recorded" in wanted else send
-                for response in client.fetch_day(credentials, wanted["day"], max_pages, transport):
-                    yield pa.RecordBatch.from_pylist([wanted | response], schema)
+    responses, size = [], 0
+    for wanted in (row for batch in batches for row in batch.to_pylist()):
+        credentials = credentials_of(wanted["feed_id"])
+        if credentials is None:
+            continue
+        transport = playback(wanted.pop("recorded")) if "recorded" in wanted else send
+        for response in client.fetch_day(credentials, wanted["day"], max_pages, transport):
+            responses.append(wanted | response)
+            size += _ROW_OVERHEAD + len(response["body"] or "")
+            if size >= _BATCH_SIZE:
+                yield pa.RecordBatch.from_pylist(responses, schema)
+                responses, size = [], 0
+    yield pa.RecordBatch.from_pylist(responses, schema)
 
 
 # Tasks get this module along with their work, so executors need not have the package installed.

@@ -1 +1 @@
-SELECT feed_id, content, "cursor" FROM @feeds
+SELECT feed_id, content, "cursor" FROM @feeds WHERE content IS NOT NULL

@@ -3,12 +3,20 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from survey_lake.model import DOCUMENT, LONG, RESPONSES, REVISIONS, SURVEY_FIELDS, SURVEYS, TEXT, TIME, struct
 from survey_lake.operators import versions
 from survey_lake.session import configure
 
+SCHEMAS = {
+    "feed_cursors": struct(feed_id=LONG, content=TEXT, run_at=TIME),
+    "api_pages": RESPONSES,
+    "landing_lines": struct(line_id=LONG, file_name=TEXT, line=TEXT),
+    "survey_docs": struct(delivery_id=LONG, **{field.name: field.dataType for field in DOCUMENT}),
+    "raw_surveys": SURVEYS,
+    "raw_revisions": REVISIONS,
+}
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -20,32 +28,32 @@ class Tables:
     def __post_init__(self) -> None:
         configure(self.spark)
 
-    def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def feed_cursors(self) -> DataFrame:
         """Each feed's cursor text, and the clock of its next run."""
-        return self._read("feed_cursors", struct(feed_id=LONG, content=TEXT, run_at=TIME))
+        return self._read("feed_cursors")
 
     def api_pages(self) -> DataFrame:
         """Recorded responses of the API."""
-        return self._read("api_pages", RESPONSES)
+        return self._read("api_pages")
 
     def landing_lines(self) -> DataFrame:
         """The lines of a landing folder."""
-        return self._read("landing_lines", struct(line_id=LONG, file_name=TEXT, line=TEXT))
+        return self._read("landing_lines")
 
     def survey_docs(self) -> DataFrame:
         """Landed documents with the fixed schema applied, numbered in the order they landed."""
-        return self._read("survey_docs", struct(delivery_id=LONG, **{field.name: field.dataType for field in DOCUMENT}))
+        return self._read("survey_docs")
 
     def raw_surveys(self) -> DataFrame:
         """One flat row per delivery."""
-        return self._read("raw_surveys", SURVEYS)
+        return self._read("raw_surveys")
 
     def raw_revisions(self) -> DataFrame:
         """One flat row per delivery and element of its revision log."""
-        return self._read("raw_revisions", REVISIONS)
+        return self._read("raw_revisions")
 
     def deliveries(self) -> DataFrame:
         """Raw surveys without the motive lists.

@@ -6,18 +6,19 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from survey_lake.sources.tables import SCHEMAS
 from survey_lake.specs import expand
 
-TABLES = ("feed_cursors", "api_pages", "landing_lines", "survey_docs", "raw_surveys", "raw_revisions")
-
 
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run a statement in DuckDB, with each exported table as a view."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in TABLES:
+        for table in SCHEMAS:
             path = f"{folder}/{table}.parquet"
             files = f"{path}/*.parquet" if Path(path).is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
@@ -52,3 +53,19 @@ def assert_same_rows(actual: DataFrame | pa.Table | list[dict], expected: DataFr
         assert list(got) == list(wanted)
         assert all(map(_close, got.values(), wanted.values())), f"{got} != {wanted}"
     assert len(actual) == len(expected)
+
+
+def frame(spark: SparkSession, rows: list[dict], schema: StructType | str) -> DataFrame:
+    """A table of the given rows, in which missing fields are null."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
+
+
+def column(result: DataFrame, name: str) -> list:
+    """One column's values, sorted, with nulls first."""
+    return sorted((row[name] for row in records(result.select(name))), key=lambda value: (value is not None, value))
+
+
+def utc(text: str) -> datetime:
+    """ISO text as a time in UTC."""
+    return datetime.fromisoformat(text).replace(tzinfo=UTC)
