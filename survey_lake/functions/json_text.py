@@ -2,98 +2,92 @@
 
 ``from_json`` alone is not exact enough for landed data. It ignores whatever follows the first
 value, recovers from some syntax errors, and drops a whole list for one wrongly typed element.
+The parsers here follow a schema's nesting, so they are put together as SQL text and take the name
+of the column to read.
 """
 
-from collections.abc import Callable, Iterator
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from survey_lake.functions import ColumnOrName
-from survey_lake.model import FLAG, TEXT, struct
+from survey_lake.model import FLAG, TEXT, is_object_list, struct
 
 ANY_OBJECT = StructType()
 
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_fault",
-}
-
+_STANDARD_JSON = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_fault')"
+)
 
-def _using(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
 
+def parse_exact(column: str, schema: StructType) -> Column:
+    """The object in a column; null unless it is one JSON object whose values all fit ``schema``."""
+    return F.expr(_exact(column, schema))
 
-def parse_exact(text: ColumnOrName, schema: StructType) -> Column:
-    """The object in ``text``; null unless it is one JSON object whose values all fit ``schema``.
 
-    The text is parsed inside an envelope, which closes properly only around exactly one value.
-    """
-    envelope = struct(values=ArrayType(schema), _closed=FLAG, _fault=TEXT)
-    enveloped = F.concat(F.lit('{"values":['), text, F.lit('],"_closed":true}'))
+def is_object(column: str) -> Column:
+    """Whether a column holds exactly one JSON object."""
+    return parse_exact(column, ANY_OBJECT).isNotNull()
 
-    def only_value(parsed: Column) -> Column:
-        sound = parsed["_closed"] & parsed["_fault"].isNull() & (F.size(parsed["values"]) == 1)
-        return F.when(sound, parsed["values"][0])
 
-    return _using(F.from_json(enveloped, envelope, _STANDARD_JSON), only_value)
+def parse_object(column: str, schema: StructType) -> Column:
+    """The object in a column; null unless it is one JSON object.
 
+    Unknown fields are ignored. A wrongly typed value is null and spoils nothing else. Sound text is
+    parsed once. After a fault, what Spark made of the text stands if the syntax and the lists turn
+    out to be sound; only otherwise is it parsed again, list element by list element.
+    """
+    lists = _lists_of(schema)
+    after_fault = f"WHEN {_exact(column, lists)} IS NOT NULL THEN parsed.values[0]"
+    if lists.fields:
+        after_fault += f" WHEN {_exact(column, ANY_OBJECT)} IS NOT NULL THEN {_forgiving(column, schema)}"
+    return F.expr(_exact(column, schema, after_fault))
 
-def is_object(text: ColumnOrName) -> Column:
-    """Whether ``text`` is exactly one JSON object."""
-    return parse_exact(text, ANY_OBJECT).isNotNull()
 
+def _parsed(text: str, schema: StructType, result: str) -> str:
+    """SQL for ``result``, in which ``parsed`` is the text read with ``schema``, read only once."""
+    return f"transform(array(from_json({text}, '{schema.simpleString()}', {_STANDARD_JSON})), parsed -> {result})[0]"
 
-def parse_object(text: ColumnOrName, schema: StructType) -> Column:
-    """The object in ``text``; null unless it is one JSON object.
 
-    Unknown fields are ignored. A wrongly typed value is null and spoils nothing else. Sound text
-    is parsed once; only the rest takes the slower, forgiving way.
-    """
-    return F.coalesce(parse_exact(text, schema), F.when(is_object(text), _parse_forgiving(text, schema)))
+def _exact(text: str, schema: StructType, otherwise: str = "") -> str:
+    """Parse inside an envelope, which closes properly only around exactly one value."""
+    envelope = struct(values=ArrayType(schema), _closed=FLAG, _fault=TEXT)
+    enveloped = f"""concat('{{"values":[', {text}, '],"_closed":true}}')"""
+    sound = "parsed._closed AND parsed._fault IS NULL AND size(parsed.values) = 1"
+    return _parsed(enveloped, envelope, f"CASE WHEN {sound} THEN parsed.values[0] {otherwise} END")
 
 
-def _is_object_list(kind: DataType) -> bool:
-    return isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType)
+def _forgiving(text: str, schema: StructType) -> str:
+    """Parse valid JSON with its lists' elements left as text, then each of those by itself."""
+    return _parsed(text, _with_lists_as_text(schema), _with_elements_parsed("parsed", schema))
 
 
-def _object_lists(schema: StructType) -> Iterator[tuple[list[str], StructType]]:
-    """The path and element type of each outermost list of objects."""
-    for field in schema:
-        if _is_object_list(field.dataType):
-            yield [field.name], field.dataType.elementType
-        elif isinstance(field.dataType, StructType):
-            for path, element in _object_lists(field.dataType):
-                yield [field.name, *path], element
+def _with_elements_parsed(value: str, kind: DataType) -> str:
+    if is_object_list(kind):
+        return f"transform({value}, item -> IF(startswith(item, '{{'), {_forgiving('item', kind.elementType)}, NULL))"
+    if isinstance(kind, StructType) and _lists_of(kind).fields:
+        fields = [f"'{f.name}', {_with_elements_parsed(f'{value}.`{f.name}`', f.dataType)}" for f in kind]
+        return f"IF({value} IS NULL, NULL, named_struct({', '.join(fields)}))"
+    return value
 
 
 def _with_lists_as_text(kind: DataType) -> DataType:
-    if _is_object_list(kind):
+    if is_object_list(kind):
         return ArrayType(TEXT)
     if isinstance(kind, StructType):
         return struct(**{field.name: _with_lists_as_text(field.dataType) for field in kind})
     return kind
 
 
-def _parse_forgiving(text: ColumnOrName, schema: StructType) -> Column:
-    """Parse valid JSON, taking each list element by itself so that a bad one stays alone."""
-
-    def each_as(element: StructType) -> Callable[[Column], Column]:
-        return lambda item: F.when(item.startswith("{"), _parse_forgiving(item, element))
-
-    def with_elements_parsed(parsed: Column) -> Column:
-        result = parsed
-        for path, element in _object_lists(schema):
-            items = parsed
-            for name in path:
-                items = items[name]
-            result = result.withField(".".join(path), F.transform(items, each_as(element)))
-        return result
-
-    return _using(F.from_json(text, _with_lists_as_text(schema), _STANDARD_JSON), with_elements_parsed)
+def _lists_of(schema: StructType) -> StructType:
+    """The part of a schema that leads to lists of objects."""
+    kept = {}
+    for field in schema:
+        if is_object_list(field.dataType):
+            kept[field.name] = field.dataType
+        elif isinstance(field.dataType, StructType) and (inner := _lists_of(field.dataType)).fields:
+            kept[field.name] = inner
+    return struct(**kept)
 
 
 def encode(*fields: ColumnOrName) -> Column:

@@ -29,6 +29,11 @@ def struct(**fields: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in fields.items()])
 
 
+def is_object_list(kind: DataType) -> bool:
+    """Whether a type is a list of structs."""
+    return isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType)
+
+
 _MOTIVES = ArrayType(struct(description=TEXT))
 _CHANGE = struct(new=TEXT, old=TEXT)
 

@@ -81,11 +81,12 @@ def topics_by_month(
     }
 
     mixed = model.transform(corpus).select("month", "unticked", vector_to_array("topicDistribution").alias("mix"))
+    # With a plain explode, Spark would infer the topics twice: first to see if there are any.
     parts = mixed.select(
         "month",
         "unticked",
         (F.array_position("mix", F.array_max("mix")) - 1).alias("leading"),
-        F.posexplode("mix").alias("topic", "part"),
+        F.posexplode_outer("mix").alias("topic", "part"),
     )
     part = F.col("part")
     # A comment with no known word has no part in any topic.

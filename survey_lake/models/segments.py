@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from survey_lake.model import struct
+from survey_lake.operators.joins import join_on
 from survey_lake.reports.motives import cited_motives
 from survey_lake.session import materialize
 
@@ -18,19 +19,20 @@ def store_segments(documents: DataFrame, n_segments: int = 5, min_mentions: int
 
     A store's profile is each negative motive's share of its mentions.
     """
-    mentions = cited_motives(documents, "store.id AS store_id").select("store_id", F.explode("negative").alias("motive"))
-    counts = materialize(mentions.where("store_id IS NOT NULL").groupBy("store_id", "motive").count())
+    mentions = cited_motives(documents, "store.id AS store_id").select("store_id", F.explode_outer("negative").alias("motive"))
+    counts = materialize(mentions.dropna().groupBy("store_id", "motive").count())
     stores = counts.groupBy("store_id").agg(F.sum("count").alias("n_mentions")).where(F.col("n_mentions") >= min_mentions)
     shares = counts.join(stores, "store_id").withColumn("share", F.col("count") / F.col("n_mentions"))
 
     members = materialize(shares.join(_cluster(shares, n_segments), "store_id"))
-    sizes = members.groupBy("segment").agg(F.count_distinct("store_id").alias("size"))
+    # Sizes and norms have one row per segment.
+    sizes = F.broadcast(members.groupBy("segment").agg(F.count_distinct("store_id").alias("size")))
     sums = members.groupBy("segment", "motive").agg(F.sum("share").alias("sum"))
     means = sums.join(sizes, "segment").select("segment", "motive", (F.col("sum") / F.col("size")).alias("mean"))
     mean = F.col("mean")
-    norms = means.groupBy("segment").agg(F.sum(mean * mean).alias("norm"))
+    norms = F.broadcast(means.groupBy("segment").agg(F.sum(mean * mean).alias("norm")))
     # A motive that a store lacks adds its squared mean. The norm holds them all; cited ones are exchanged.
-    own = members.join(means, ["segment", "motive"]).groupBy("store_id", "n_mentions", "segment").agg(
+    own = join_on(members, means, ["segment", "motive"]).groupBy("store_id", "n_mentions", "segment").agg(
         F.sum(F.pow(F.col("share") - mean, 2) - mean * mean).alias("own")
     )
     distance = F.sqrt(F.greatest(F.col("own") + F.col("norm"), F.lit(0.0)))

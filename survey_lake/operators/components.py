@@ -11,6 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from survey_lake.operators.joins import join_on, with_summary
 from survey_lake.session import materialize
 
 
@@ -37,12 +38,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # Passes are undone from the last, and so smallest, to the first.
     members = contractions.pop()
     for groups in reversed(contractions):
-        members = groups.join(members.toDF("group", "root"), "group", "left").select(
+        members = join_on(groups, members.toDF("group", "root"), ["group"], "left").select(
             "node", F.coalesce("root", "group").alias("group")
         )
-    members = materialize(members)
-    components = members.groupBy("group").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return members.join(components, "group").drop("group")
+    described = F.min("node").alias("component"), F.count("*").alias("size")
+    return with_summary(materialize(members), ["group"], *described).drop("group")
 
 
 def _simple(edges: DataFrame) -> DataFrame:

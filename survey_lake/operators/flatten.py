@@ -35,7 +35,7 @@ def _column(field: Field) -> Column:
         return list_text(field.path).alias(field.name)
     if field.kind == TIME:
         return parse_time(field.path).alias(field.name)
-    return F.col(field.path).alias(field.name)
+    return F.expr(f"{field.path} AS {field.name}")
 
 
 def flatten(documents: DataFrame, fields: Iterable[Field], keep: Sequence[str] = ()) -> DataFrame:

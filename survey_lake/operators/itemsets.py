@@ -6,6 +6,7 @@ MLlib's FP-growth has no size limit, so two long identical lists would make it l
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from survey_lake.operators.joins import join_on
 from survey_lake.operators.selection import union_batches
 from survey_lake.session import materialize
 
@@ -27,5 +28,5 @@ def frequent_itemsets(baskets: DataFrame, min_weight: int, max_size: int) -> Dat
         )
         frequent = extended.groupBy("itemset").agg(F.sum("weight").alias("weight")).where(F.col("weight") >= min_weight)
         found.append(frequent)
-        growing = extended.join(frequent, "itemset", "left_semi")
+        growing = join_on(extended, frequent, ["itemset"], "left_semi")
     return union_batches(*found)

@@ -1,8 +1,8 @@
-"""Equi-joins whose keys may be null, or may have other names on the two sides."""
+"""Equi-joins whose keys may be null, very common, or named differently on the two sides."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,10 +15,20 @@ def join_on(
 ) -> DataFrame:
     """Join on ``keys`` and keep the left side's copy of them. By default null matches null.
 
-    A mapping pairs the left side's names with the right side's.
+    A mapping pairs the left side's names with the right side's. Null-safe keys are hashed in their
+    own way, so each side gets a shuffle of its own, even straight after an aggregate. Only then can
+    Spark split the partition of a very common key.
     """
     pairs = dict(keys) if isinstance(keys, Mapping) else {key: key for key in keys}
     renamed = {name: f"_right_{name}" for name in pairs.values()}
     equals = "<=>" if null_safe else "="
     condition = " AND ".join(f"`{ours}` {equals} `{renamed[theirs]}`" for ours, theirs in pairs.items())
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
+
+
+def with_summary(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Add aggregates of each row's group, as a window would, without putting the group in one task.
+
+    ``rows`` is read twice and should be cheap to read.
+    """
+    return join_on(rows, rows.groupBy(*keys).agg(*aggregates), keys)

@@ -7,6 +7,7 @@ a label has never seen then says nothing about it, so only the pairs that did oc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from survey_lake.operators.joins import join_on, with_summary
 from survey_lake.operators.ordered import top_per_group
 from survey_lake.session import materialize
 
@@ -33,12 +34,10 @@ def likeliest_labels(texts: DataFrame, examples: DataFrame, limit: int, smoothin
         F.floor(F.log(F.sum(F.when(~is_word, n))) / _UNIT).alias("prior"),
     )
     words = counts.where(is_word)
-    usage = words.groupBy("term").agg(F.sum(n).alias("of_term"))
+    pairs = join_on(with_summary(words, ["term"], F.sum(n).alias("of_term")), labels, ["label"])
     lift = (n / F.col("of_label")) / (F.col("of_term") / words.agg(F.sum(n)).scalar())
     evidence = F.floor(F.log1p((1 - smoothing) / smoothing * lift) / _UNIT)
-    model = materialize(
-        words.join(labels, "label").join(usage, "term").select("term", "label", "prior", evidence.alias("evidence"))
-    )
+    model = materialize(pairs.select("term", "label", "prior", evidence.alias("evidence")))
 
     # Among labels that share no word with a text, only the commonest can make it into its list.
     commonest = labels.orderBy(F.desc("prior"), "label").limit(limit)

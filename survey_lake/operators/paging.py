@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from survey_lake.functions import ColumnOrName
 from survey_lake.functions.json_text import ANY_OBJECT, parse_exact
 from survey_lake.model import TEXT, struct
 
@@ -19,12 +18,12 @@ MAX_PAGES = 24
 DAY, PAGE = ("feed_id", "day"), ("feed_id", "day", "page")
 
 
-def record_texts(body: ColumnOrName) -> Column:
+def record_texts(body: str) -> Column:
     """The elements of a body's ``records`` list, each as compact text; null if there is no such list."""
     return parse_exact(body, struct(records=ArrayType(TEXT)))["records"]
 
 
-def _of_answer(value: ColumnOrName) -> Column:
+def _of_answer(value: str) -> Column:
     """An aggregate: the ``attempt`` of a page's answer, and its ``value``."""
     attempt = F.struct("attempt", "response_id", F.col(value).alias("value"))
     return F.min(F.when(F.col("status") == 200, attempt))

@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from survey_lake.operators.joins import join_on, with_summary
 from survey_lake.session import materialize, scratch_folder
 
 # The most cells that one group may have to be raked inside a single task.
@@ -24,7 +25,7 @@ def rake(
     largest = cells.groupBy(group).count().agg(F.max("count")).first()[0] or 0
     raked = cells.withColumn("weight", F.lit(1.0))
     for dimension in dimensions:
-        raked = raked.join(cells.groupBy(dimension).agg(F.sum("n").alias(f"_goal_{dimension}")), dimension)
+        raked = join_on(raked, cells.groupBy(dimension).agg(F.sum("n").alias(f"_goal_{dimension}")), [dimension])
     steps = list(dimensions) * sweeps
 
     def in_one_task(part: pd.DataFrame) -> pd.DataFrame:
@@ -40,7 +41,7 @@ def rake(
         for number, dimension in enumerate(steps):
             # Two folders take turns, so the steps leave nothing behind.
             raked = materialize(raked, f"{folder}/{number % 2}")
-            masses = raked.groupBy(group, dimension).agg(F.sum(F.col("n") * F.col("weight")).alias("_mass"))
+            raked = with_summary(raked, [group, dimension], F.sum(F.col("n") * F.col("weight")).alias("_mass"))
             scaled = F.col("weight") * F.col(f"_goal_{dimension}") / F.col("_mass")
-            raked = raked.join(masses, [group, dimension]).withColumn("weight", scaled).drop("_mass")
+            raked = raked.withColumn("weight", scaled).drop("_mass")
     return raked.select(*cells.columns, "weight")

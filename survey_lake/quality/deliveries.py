@@ -14,7 +14,10 @@ from survey_lake.operators.versions import winning_versions
 def version_conflicts(deliveries: DataFrame) -> DataFrame:
     """The versions that came with differing content, where only the tie rule picks the winner."""
     identified = deliveries.where("id IS NOT NULL")
-    variants = identified.groupBy(*deliveries.columns).agg(F.count("*").alias("copies"))
+    # Most versions come once. The key columns alone show that, and spare the rest from being compared.
+    repeated = identified.groupBy(*VERSION_KEY).count().where("count > 1")
+    suspects = join_on(identified, repeated, VERSION_KEY, "left_semi")
+    variants = suspects.groupBy(*deliveries.columns).agg(F.count("*").alias("copies"))
     # A column differs if it has two values, or is null in some variants but not in all.
     differing = [
         f"IF(min(`{name}`) != max(`{name}`) OR count(`{name}`) BETWEEN 1 AND count(*) - 1, '{name}', NULL)"

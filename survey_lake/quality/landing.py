@@ -1,14 +1,14 @@
 """What is in the landed lines, and how much of it the fixed schema lets through."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from survey_lake.functions.json_text import parse_object
 from survey_lake.functions.times import parse_time
-from survey_lake.model import DOCUMENT, SURVEY_FIELDS, TEXT, TIME, narrowed, struct
+from survey_lake.model import DOCUMENT, SURVEY_FIELDS, TEXT, TIME, is_object_list, narrowed, struct
 from survey_lake.operators.flatten import parse_lines
 from survey_lake.quality.json_paths import count_paths
 from survey_lake.session import materialize
@@ -75,28 +75,22 @@ def type_losses(lines: DataFrame) -> DataFrame:
     return per_file.select("file_name", F.inline("fields")).where("n_present > 0")
 
 
-def _unknown_paths(value: Column, kind: DataType, path: str) -> Column:
-    """The paths of the non-null fields in a variant ``value`` that the schema ``kind`` lacks."""
+def _unknown_paths(value: str, kind: DataType, path: str) -> str:
+    """SQL for the paths of the non-null fields in a variant ``value`` that the schema ``kind`` lacks."""
     if isinstance(kind, ArrayType):
-        elements = F.coalesce(value.try_cast("array<variant>"), F.array())
-        return F.flatten(F.transform(elements, lambda element: _unknown_paths(element, kind.elementType, f"{path}[]")))
+        in_element = _unknown_paths("item", kind.elementType, f"{path}[]")
+        return f"flatten(transform(coalesce(try_cast({value} AS array<variant>), array()), item -> {in_element}))"
 
     prefix = f"{path}." if path else ""
-
-    def in_object(fields: Column) -> Column:
-        unknown = F.map_filter(fields, lambda name, inner: ~name.isin(kind.names) & ~F.is_variant_null(inner))
-        here = F.transform(F.map_keys(unknown), lambda name: F.concat(F.lit(prefix), name))
-        below = [_unknown_paths(fields[name], inner, prefix + name) for name, inner in _nested_fields(kind)]
-        return F.concat(here, *below)
-
-    return F.flatten(F.transform(F.array_compact(F.array(value.try_cast("map<string,variant>"))), in_object))
-
-
-def _nested_fields(schema: StructType) -> Iterator[tuple[str, DataType]]:
-    for field in schema:
-        element = field.dataType.elementType if isinstance(field.dataType, ArrayType) else field.dataType
-        if isinstance(element, StructType):
-            yield field.name, field.dataType
+    known = ", ".join(f"'{name}'" for name in kind.names)
+    unknown = f"map_filter(fields, (name, field) -> name NOT IN ({known}) AND NOT is_variant_null(field))"
+    found = [f"transform(map_keys({unknown}), name -> '{prefix}' || name)"] + [
+        _unknown_paths(f"fields['{field.name}']", field.dataType, prefix + field.name)
+        for field in kind
+        if isinstance(field.dataType, StructType) or is_object_list(field.dataType)
+    ]
+    as_object = f"array_compact(array(try_cast({value} AS map<string, variant>)))"
+    return f"flatten(transform({as_object}, fields -> concat({', '.join(found)})))"
 
 
 def schema_drift(lines: DataFrame, expected: Sequence[str] = ()) -> DataFrame:
@@ -104,7 +98,7 @@ def schema_drift(lines: DataFrame, expected: Sequence[str] = ()) -> DataFrame:
 
     ``expected`` names paths to leave out, such as those that ingest adds.
     """
-    unknown = F.array_distinct(_unknown_paths(F.try_parse_json("line"), DOCUMENT, ""))
+    unknown = F.array_distinct(F.expr(_unknown_paths("try_parse_json(line)", DOCUMENT, "")))
     drifted = lines.select("file_name", "line", F.explode(unknown).alias("path")).where(~F.col("path").isin(*expected))
     # Few lines have unknown fields, so only those get the strict check for being one JSON object.
     checked = drifted.select(

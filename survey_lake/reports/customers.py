@@ -9,6 +9,7 @@ from survey_lake.functions.ratings import is_rating, rating_class
 from survey_lake.functions.text import email_address, has_text, phone_digits, tax_id_text
 from survey_lake.functions.times import micros, micros_between, shifted
 from survey_lake.operators.components import connected_components
+from survey_lake.operators.joins import with_summary
 from survey_lake.operators.ordered import previous, scan_groups, sum_before
 from survey_lake.reports.scores import answers
 from survey_lake.session import materialize
@@ -47,14 +48,14 @@ def identity_groups(deliveries: DataFrame, max_holders: int = 10) -> DataFrame:
     )
     identified = deliveries.where("customer_id IS NOT NULL")
     held = materialize(identified.select("customer_id", F.posexplode(identifiers).alias("kind", "value")).distinct())
-    shared = (
-        held.where("value IS NOT NULL")
-        .groupBy("kind", "value")
-        .agg(F.count("*").alias("holders"), F.min("customer_id").alias("first_holder"))
-        .where(F.col("holders").between(2, max_holders))
-    )
+    shared = with_summary(
+        held.where("value IS NOT NULL"),
+        ["kind", "value"],
+        F.count("*").alias("holders"),
+        F.min("customer_id").alias("first_holder"),
+    ).where(F.col("holders").between(2, max_holders))
     # Linking every holder to the first one connects them all, without listing the pairs.
-    links = held.join(shared, ["kind", "value"]).select("customer_id", "first_holder")
+    links = shared.select("customer_id", "first_holder")
     groups = connected_components(links).withColumnRenamed("node", "customer_id")
     return (
         held.select("customer_id")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from survey_lake.functions.ratings import in_class, rating_from_text
 from survey_lake.functions.text import has_text, label
 from survey_lake.functions.times import micros, micros_between, parse_time, utc_date, utc_start_of
-from survey_lake.model import VERSION_KEY
+from survey_lake.model import VERSION, VERSION_KEY
 from survey_lake.operators.ordered import group_size, row_number, scan_groups, sum_before
 from survey_lake.operators.versions import by_version
 from survey_lake.reports.scores import answers
@@ -77,14 +77,17 @@ def cases(surveys: DataFrame, deliveries: DataFrame, revisions: DataFrame) -> Da
     The contact is the survey's first revision at or after its answer.
     """
     ever_bad = deliveries.where(in_class("detractor")).select("id").distinct()
-    opened = surveys.where("rating_dateTime IS NOT NULL").join(ever_bad, "id", "left_semi")
-    log = by_version(revisions).select(*VERSION_KEY, parse_time("revisions_dateTime").alias("revised_at")).distinct()
-    contact = F.when(F.col("revised_at") >= F.col("rating_dateTime"), F.col("revised_at"))
-    return (
-        opened.join(log, list(VERSION_KEY), "left")
-        .groupBy("id", "store_id", "rating_value", F.col("rating_dateTime").alias("opened"))
-        .agg(F.min(contact).alias("contacted"))
+    answered = surveys.where("rating_dateTime IS NOT NULL").join(ever_bad, "id", "left_semi")
+    opened = materialize(answered.select(*VERSION_KEY, "store_id", "rating_value", F.col("rating_dateTime").alias("opened")))
+    # An inner join, because Spark cannot split a long log on the optional side of an outer one.
+    contacts = (
+        by_version(revisions)
+        .select(*VERSION_KEY, parse_time("revisions_dateTime").alias("revised_at"))
+        .join(opened, list(VERSION_KEY))
+        .groupBy("id")
+        .agg(F.min(F.when(F.col("revised_at") >= F.col("opened"), F.col("revised_at"))).alias("contacted"))
     )
+    return opened.drop(*VERSION).join(contacts, "id", "left")
 
 
 def follow_up(store_cases: DataFrame) -> DataFrame:

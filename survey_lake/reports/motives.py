@@ -58,8 +58,8 @@ def ranking(documents: DataFrame, limit: int = 3) -> DataFrame:
 
 def frequent_sets(documents: DataFrame, max_size: int = 4, one_in: int = 500) -> DataFrame:
     """The motives cited together by at least two surveys and one in ``one_in``; ``lift`` is 1 by chance."""
-    baskets = cited_motives(documents).select(signed_motives().alias("items")).where(F.size("items") > 0)
-    baskets = materialize(baskets.groupBy("items").agg(F.count("*").alias("weight")))
+    baskets = cited_motives(documents).groupBy(signed_motives().alias("items")).agg(F.count("*").alias("weight"))
+    baskets = materialize(baskets).where(F.size("items") > 0)
     total = baskets.agg(F.sum("weight")).first()[0] or 0
     found = frequent_itemsets(baskets, min_weight=max(2, -(-total // one_in)), max_size=max_size)
     found = found.withColumn("support", F.col("weight") / total)
@@ -111,29 +111,23 @@ def recover_from_text(surveys: DataFrame, known: DataFrame) -> DataFrame:
         .withColumn("run", F.array_join(F.slice("pieces", "start", "length"), ", "))
     )
     matched = runs.join(known, F.lower(F.trim("run")) == F.col("motive"), "left")
-    options = matched.where("length = 1 OR motive IS NOT NULL").groupBy("text").agg(
-        F.collect_list(F.struct("start", (-F.col("length")).alias("back"), "run", F.col("motive").isNotNull().alias("known"))).alias("options")
-    )
-    # Sorted by start and then longest first, an option is taken if it begins where the last one ended.
-    chosen = F.expr(
-        """aggregate(
-            sort_array(options),
-            slice(options, 1, 0),
-            (taken, option) -> IF(
-                option.start = coalesce(try_element_at(taken, -1).start - try_element_at(taken, -1).back, 1),
-                concat(taken, array(option)),
-                taken))"""
-    )
-    return (
-        texts.join(options.select("text", chosen.alias("chosen")), "text")
-        .select("id", "polarity", F.posexplode("chosen").alias("index", "taken"))
-        .select(
-            "id",
-            "polarity",
-            (F.col("index") + 1).alias("position"),
-            F.nullif("taken.run", F.lit("null")).alias("motive"),
-            "taken.known",
-        )
+    option = F.struct("start", (-F.col("length")).alias("order"), "length", "run", F.col("motive").isNotNull().alias("known"))
+    options = matched.where("length = 1 OR motive IS NOT NULL").groupBy("text").agg(F.collect_list(option).alias("options"))
+
+    def take(taken: Column, option: Column) -> Column:
+        # Options come by start, longest first. One is taken if it begins where the last one ended.
+        last = F.try_element_at(taken, F.lit(-1))
+        follows = option["start"] == F.coalesce(last["start"] + last["length"], F.lit(1))
+        return F.when(follows, F.concat(taken, F.array(option))).otherwise(taken)
+
+    chosen = F.aggregate(F.sort_array("options"), F.slice("options", 1, 0), take)
+    split = options.select("text", F.posexplode(chosen).alias("index", "taken"))
+    return join_on(texts, split, ["text"]).select(
+        "id",
+        "polarity",
+        (F.col("index") + 1).alias("position"),
+        F.nullif("taken.run", F.lit("null")).alias("motive"),
+        "taken.known",
     )
 
 

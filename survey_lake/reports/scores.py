@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from survey_lake.functions.ratings import is_rating, score, tally
 from survey_lake.functions.text import label
 from survey_lake.functions.times import business_date, micros, micros_between, utc_start_of
+from survey_lake.operators.joins import join_on
 from survey_lake.operators.ordered import group_sum, rank_descending, scan_groups, sum_before
 from survey_lake.session import materialize
 
@@ -91,7 +92,8 @@ def store_ranking(surveys: DataFrame, min_answers: int = 5) -> DataFrame:
         .groupBy(utc_start_of("quarter", "rating_dateTime").alias("quarter"), "store_id")
         .agg(*tally())
     )
-    quarters = stores.groupBy("quarter").agg(_pooled_score().alias("quarter_score"))
+    # Four rows a year.
+    quarters = F.broadcast(stores.groupBy("quarter").agg(_pooled_score().alias("quarter_score")))
     listed = stores.where(F.col("n_answers") >= min_answers).withColumn("score", score())
 
     promoters, detractors = (F.col(name) / F.col("n_answers") for name in ("n_promoters", "n_detractors"))
@@ -121,18 +123,15 @@ def employee_scores(surveys: DataFrame) -> DataFrame:
     staff = materialize(staff.withColumn("score", score()))
     stores = staff.groupBy("store_id").agg(*[F.sum(name).alias(f"store_{name}") for name in _TALLY])
     peers = {name: F.col(f"store_{name}") - F.col(name) for name in _TALLY}
-    return (
-        rank_descending(staff, ["store_id"], "score", "rank_in_store")
-        .join(stores, "store_id")
-        .select(
-            "store_id",
-            "employee_id",
-            "n_answers",
-            "score",
-            peers["n_answers"].alias("n_peer_answers"),
-            score(*peers.values()).alias("peer_score"),
-            "rank_in_store",
-        )
+    ranked = rank_descending(staff, ["store_id"], "score", "rank_in_store")
+    return join_on(ranked, stores, ["store_id"]).select(
+        "store_id",
+        "employee_id",
+        "n_answers",
+        "score",
+        peers["n_answers"].alias("n_peer_answers"),
+        score(*peers.values()).alias("peer_score"),
+        "rank_in_store",
     )
 
 

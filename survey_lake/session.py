@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark's default encoding has no usable statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A wrongly typed JSON value spoils only its own field.
+    "spark.sql.json.enablePartialResults": "true",
     # A field that occurs twice in a JSON object counts with its last value, as in from_json.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
@@ -35,6 +37,8 @@ def start_session(name: str = "survey-lake", settings: Mapping[str, str] | None
         "spark.ui.enabled": "false",
         # Recording the Python call site of every expression dominates the time to build wide plans.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # One stream batch generates more classes than the default keeps, so each would compile anew.
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     builder = SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})})
     return configure(builder.getOrCreate())

@@ -14,6 +14,7 @@ from survey_lake.functions.ratings import in_class, is_rating, score
 from survey_lake.functions.text import label
 from survey_lake.functions.times import business_date, parse_time, shifted, utc_date
 from survey_lake.model import DATE, LONG, SURVEYS, TEXT, TIME, VERSION_KEY, struct
+from survey_lake.operators.joins import join_on
 from survey_lake.operators.selection import union_batches
 from survey_lake.operators.sessions import with_session_start
 from survey_lake.operators.versions import by_version
@@ -104,28 +105,30 @@ def keep_version_matches(
 ) -> StreamingQuery:
     """Give each revision the store and rating of its version, whichever of the two arrives first.
 
-    A stream-to-stream join would keep one version's rows in one task. Each batch is joined as
-    tables instead, where Spark can split a large key.
+    A stream-to-stream join would keep one version's rows in one task. Each batch is joined with
+    the stored rows of both sides instead, where Spark can split a large key.
     """
     sides = union_batches(
         deliveries.select(*VERSION_KEY, *_RATED, F.lit("surveys").alias("side")),
         by_version(revisions).select(*VERSION_KEY, *_REVISED, F.lit("revisions").alias("side")),
     )
 
-    def changes_of(sighted: DataFrame) -> dict[str, Change]:
+    def changes_of(batch: DataFrame) -> dict[str, Change]:
+        rows = store.stage("batch", batch.distinct())
         # The datalog is part of the key, so the scan can skip stored rows outside the batch's range.
-        bounds = sighted.agg(F.unix_micros(F.min("datalog")), F.unix_micros(F.max("datalog"))).first()
+        bounds = rows.agg(F.unix_micros(F.min("datalog")), F.unix_micros(F.max("datalog"))).first()
         in_range = F.col("datalog").between(*[F.timestamp_micros(F.lit(bound).cast(LONG)) for bound in bounds])
         old, new = {}, {}
         for side in ("surveys", "revisions"):
             old[side] = store.read_or_empty(side).where(in_range)
-            new[side] = sighted.where(F.col("side") == side).select(*old[side].columns)
+            arrived = rows.where(F.col("side") == side).select(*old[side].columns)
+            new[side] = join_on(arrived, old[side], arrived.columns, "left_anti")
         key = list(VERSION_KEY)
         of_new_surveys = new["surveys"].join(old["revisions"].union(new["revisions"]), key)
         matches = of_new_surveys.union(old["surveys"].join(new["revisions"], key))
-        return {name: Change(rows) for name, rows in {**new, "matches": matches}.items()}
+        return {name: Change(added) for name, added in {**new, "matches": matches}.items()}
 
-    return maintain(first_sightings(sides.dropna(subset=VERSION_KEY)), store, changes_of, every)
+    return maintain(sides.dropna(subset=VERSION_KEY), store, changes_of, every, staged=False)
 
 
 def session_store(spark: SparkSession, folder: str) -> Store:

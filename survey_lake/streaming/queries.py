@@ -27,14 +27,15 @@ from survey_lake.streaming import monitors, zones
 PARTS = 3
 
 
-def _parts(rows: DataFrame) -> list[DataFrame]:
-    """All rows, dealt out at random, so that versions and copies arrive in no useful order."""
-    return rows.randomSplit([1.0] * PARTS, seed=0)
+def _parts(rows: DataFrame, *together: str) -> list[DataFrame]:
+    """All rows, dealt out in no useful order. Rows that agree on ``together`` arrive in the same part."""
+    part = F.width_bucket(F.hash(*together or rows.columns), F.lit(-(2**31)), F.lit(2**31), PARTS)
+    return [rows.where(part == number) for number in range(1, PARTS + 1)]
 
 
 def _replay_landing(spark: SparkSession, data_dir: str, job: Callable[[Lake], StreamingQuery]) -> Lake:
     lake = Lake.scratch(spark)
-    for lines in _parts(Tables(spark, data_dir).landing_lines().select("line_id", "line")):
+    for lines in _parts(Tables(spark, data_dir).landing_lines(), "file_name"):
         append_lines(lines, lake.landing)
         job(lake).awaitTermination()
     return lake
@@ -57,14 +58,11 @@ def _replay_tables(
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct versions landed per feed and day, while the responses arrive a few days at a time."""
+    """The distinct versions landed per feed and day, while each feed's days arrive out of order."""
     lake, api, runs = lake_with_cursors(Tables(spark, data_dir))
-    first, last = api.recording.agg(F.min(F.unix_date("day")), F.max(F.unix_date("day"))).first()
-    first, last = first or 0, last or 0
-    part = F.width_bucket(F.unix_date("day"), F.lit(first), F.lit(last + 1), PARTS)
     inbox = lake.path("inbox")
-    for number in range(1, PARTS + 1):
-        api.recording.where(part == number).write.parquet(inbox, "append")
+    for responses in _parts(api.recording, "feed_id", "day"):
+        responses.write.parquet(inbox, "append")
         zones.follow_responses(lake, inbox, runs).awaitTermination()
 
     schema = struct(**{FEED_FIELD: LONG, DAY_FIELD: TEXT}, id=LONG, rating=struct(lastUpdate=TEXT))

@@ -17,7 +17,7 @@ from tests.compare import frame, records, utc
 def evaluate(spark):
     def run(expression, values, kind="string"):
         rows = frame(spark, [{"n": n, "value": value} for n, value in enumerate(values)], f"n int, value {kind}")
-        results = records(rows.select("n", expression(F.col("value")).alias("result")).orderBy("n"))
+        results = records(rows.select("n", expression("value").alias("result")).orderBy("n"))
         return dict(zip(values, (row["result"] for row in results)))
 
     return run

@@ -3,11 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from survey_lake.operators import queries as operators
 from survey_lake.operators.flatten import flatten_lines
+from survey_lake.operators.joins import with_summary
 from survey_lake.quality import queries as quality
 from survey_lake.reports import queries as reports
+from survey_lake.session import configure
 from survey_lake.sources import queries as sources
 from survey_lake.sources.tables import Tables
 
@@ -59,3 +62,15 @@ def test_ordered_reports_window_their_rows_by_slice(spark, small, query):
     plan = plan_of(query(spark, small))
     assert re.search(r"hashpartitioning\(_slice", plan)
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin", plan)
+
+
+def test_a_very_common_key_is_split_when_joined_to_its_summary(spark):
+    session = configure(spark.newSession())
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    rows = session.range(0, 30_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
+    summed = with_summary(rows, ["key"], F.count("*").alias("n")).groupBy("key").agg(F.sum("n").alias("n"), F.max("id"))
+    assert max(row.n for row in summed.collect()) == 10_000**2
+    assert "skew=true" in plan_of(summed)
