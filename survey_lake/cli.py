@@ -39,7 +39,9 @@ def _api(args: Namespace) -> LiveApi:
     secrets = json.loads(args.credentials.read_text())
     credentials = {int(feed_id): Credentials(**pair) for feed_id, pair in secrets.items()}
     parameters = dict(pair.split("=", 1) for pair in args.parameter)
-    client = PageClient(args.url, args.key_header, args.page_size, parameters=parameters)
+    client = PageClient(
+        args.url, args.key_header, args.page_size, parameters=parameters, exclusive_end=args.exclusive_end
+    )
     return LiveApi(client, credentials.get, args.connections, args.max_pages)
 
 
@@ -65,17 +67,86 @@ def _fetching(job: Callable[..., DataFrame], args: Namespace, *more: object) ->
     return SOME_FEEDS_FAILED if any(row.outcome != "ok" for row in rows) else 0
 
 
+def _start_feed(args: Namespace) -> None:
+    """Set the day that a feed's next run begins on."""
+    cursors = _lake(args).cursors
+    if args.cursor_file:
+        cursors.adopt(args.feed, args.cursor_file)
+    else:
+        cursors.start(args.feed, args.day)
+
+
+def _ingest(args: Namespace) -> int:
+    """Land each feed's next date window."""
+    return _fetching(ingest, args)
+
+
+def _catch_up(args: Namespace) -> int:
+    """Ingest until every feed has reached today or failed."""
+    return _fetching(catch_up, args)
+
+
+def _normalize(args: Namespace) -> None:
+    """Rebuild the raw tables from landing."""
+    lake = _lake(args)
+    normalize(lake, lake.path("clean") if args.clean_only else None)
+
+
+def _curate(args: Namespace) -> None:
+    """Rebuild the current tables from the raw ones."""
+    curate(_lake(args), null_safe=args.null_safe)
+
+
+def _publish(args: Namespace) -> None:
+    """Replace the warehouse's tables with the current ones."""
+    publish(_lake(args), _warehouse(args), args.table or tuple(PUBLISHED))
+
+
+def _daily(args: Namespace) -> int:
+    """Ingest, normalize, curate and publish."""
+    return _fetching(run_daily, args, _warehouse(args))
+
+
+def _follow(args: Namespace) -> None:
+    """Poll the API and land what is new, until stopped."""
+    zones.follow_api(_lake(args), _api(args), args.every).awaitTermination()
+
+
+def _extend_raw(args: Namespace) -> None:
+    """Append newly landed files to the raw tables."""
+    zones.extend_raw(_lake(args), args.every).awaitTermination()
+
+
+def _refresh(args: Namespace) -> None:
+    """Merge newly landed files into the current tables."""
+    zones.refresh_current(_lake(args), args.every).awaitTermination()
+
+
+def _vacuum(args: Namespace) -> None:
+    """Drop old superseded deliveries from the raw tables."""
+    upkeep.vacuum(_lake(args), timedelta(days=args.days)).groupBy("table_name").sum().show()
+
+
 def _compact(args: Namespace) -> None:
+    """Copy the raw surveys into few files per day of batches."""
     upkeep.compact(_lake(args).raw.read("surveys"), args.output, args.one_file_per_day)
 
 
 def _quarantine(args: Namespace) -> None:
+    """Sort the landed lines into a clean folder and a quarantine."""
     lake = _lake(args)
     verdicts = quarantine(read_lines(lake.spark, lake.landing), lake.path("clean"), lake.path("quarantine"))
     verdicts.groupBy("verdict").count().orderBy("verdict").show()
 
 
+def _list(args: Namespace) -> None:
+    """List the named queries."""
+    for name, query in named_queries().items():
+        print(f"{name:28}{query.__doc__}")
+
+
 def _query(args: Namespace) -> None:
+    """Run a named query."""
     result = named_queries()[args.name](start_session(), args.tables)
     if args.output:
         result.write.parquet(args.output)
@@ -83,11 +154,6 @@ def _query(args: Namespace) -> None:
         result.show()
 
 
-def _list(args: Namespace) -> None:
-    for name, query in named_queries().items():
-        print(f"{name:28}{query.__doc__}")
-
-
 def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
@@ -105,6 +171,7 @@ def _parser() -> ArgumentParser:
     api.add_argument("--max-pages", type=int, default=MAX_PAGES, help="a day with this many full pages fails")
     api.add_argument("--connections", type=int, default=LiveApi.connections, help="the most requests at a time")
     api.add_argument("--parameter", action="append", default=[], metavar="NAME=VALUE", help="an extra API filter")
+    api.add_argument("--exclusive-end", action="store_true", help="the service leaves date_to out of a range")
 
     window = ArgumentParser(add_help=False)
     window.add_argument("--now", type=datetime.fromisoformat, help="the run's clock, UTC by default")
@@ -116,65 +183,50 @@ def _parser() -> ArgumentParser:
     target.add_argument("--jdbc", type=Path, help='JSON: {"url": ..., "user": ..., "password": ...}')
     warehouse.add_argument("--schema", default=CatalogWarehouse.name, help="gets the environment as a suffix")
 
+    stream = ArgumentParser(add_help=False)
+    stream.add_argument("--every", type=_seconds, metavar="SECONDS", help="keep running, rather than stop when done")
+
     parser = ArgumentParser(prog="survey_lake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, summary: str, run: Callable[[Namespace], int | None], *parents: ArgumentParser):
-        added = commands.add_parser(name, help=summary, description=summary, parents=parents)
+    def command(name: str, run: Callable[[Namespace], int | None], *parents: ArgumentParser) -> ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
         added.set_defaults(run=run)
-        return added.add_argument
-
-    option = command(
-        "start-feed", "Set the day that a feed's next run begins on.",
-        lambda args: _lake(args).cursors.start(args.feed, args.day), lake,
-    )
-    option("feed", type=int)
-    option("day", type=date.fromisoformat)
-    command("ingest", "Land each feed's next date window.", lambda args: _fetching(ingest, args), lake, api, window)
-    command("catch-up", "Ingest until every feed is at today.", lambda args: _fetching(catch_up, args), lake, api, window)
-    command("normalize", "Rebuild the raw tables from landing.", lambda args: normalize(_lake(args)), lake)
-    option = command(
-        "curate", "Rebuild the current tables from the raw ones.",
-        lambda args: curate(_lake(args), null_safe=args.null_safe), lake,
-    )
-    option("--null-safe", action="store_true", help="keep the logs of versions whose key has a null")
-    option = command(
-        "publish", "Replace the warehouse's tables with the current ones.",
-        lambda args: publish(_lake(args), _warehouse(args), args.table or tuple(PUBLISHED)), lake, warehouse,
-    )
-    option("--table", action="append", choices=PUBLISHED, help="load only this table")
-    command(
-        "daily", "Ingest, normalize, curate and publish.",
-        lambda args: _fetching(run_daily, args, _warehouse(args)), lake, api, window, warehouse,
-    )
-
-    option = command(
-        "follow", "Poll the API and land what is new, until stopped.",
-        lambda args: zones.follow_api(_lake(args), _api(args), args.every).awaitTermination(), lake, api,
-    )
-    option("--every", type=_seconds, required=True, metavar="SECONDS")
-    for name, summary, job in (
-        ("extend-raw", "Append newly landed files to the raw tables.", zones.extend_raw),
-        ("refresh", "Merge newly landed files into the current tables.", zones.refresh_current),
-    ):
-        option = command(name, summary, lambda args, job=job: job(_lake(args), args.every).awaitTermination(), lake)
-        option("--every", type=_seconds, metavar="SECONDS", help="keep running; by default stop once caught up")
-
-    option = command(
-        "vacuum", "Drop old superseded deliveries from the raw tables.",
-        lambda args: upkeep.vacuum(_lake(args), timedelta(days=args.days)).groupBy("table_name").sum().show(), lake,
-    )
-    option("--days", type=int, default=upkeep.RETENTION.days, help="keep everything fetched this recently")
-    option = command("compact", "Copy the raw surveys into few files per day of batches.", _compact, lake)
-    option("--output", required=True)
-    option("--one-file-per-day", action="store_true")
-    command("quarantine", "Sort the landed lines into a clean folder and a quarantine.", _quarantine, lake)
-
-    command("list", "List the named queries.", _list)
-    option = command("query", "Run a named query on a folder of exported tables.", _query)
-    option("name", choices=named_queries(), metavar="name")
-    option("--tables", required=True)
-    option("--output", help="a new folder for the result, as Parquet; by default its first rows are shown")
+        return added
+
+    options = command("start-feed", _start_feed, lake)
+    options.add_argument("feed", type=int)
+    beginning = options.add_mutually_exclusive_group(required=True)
+    beginning.add_argument("--day", type=date.fromisoformat)
+    beginning.add_argument("--cursor-file", help="take the day from a headerless pipe-delimited file")
+
+    command("ingest", _ingest, lake, api, window)
+    command("catch-up", _catch_up, lake, api, window)
+    options = command("normalize", _normalize, lake)
+    options.add_argument("--clean-only", action="store_true", help="read what the quarantine let through")
+    options = command("curate", _curate, lake)
+    options.add_argument("--null-safe", action="store_true", help="keep the logs of versions whose key has a null")
+    options = command("publish", _publish, lake, warehouse)
+    options.add_argument("--table", action="append", choices=PUBLISHED, help="load only this table")
+    command("daily", _daily, lake, api, window, warehouse)
+
+    options = command("follow", _follow, lake, api)
+    options.add_argument("--every", type=_seconds, required=True, metavar="SECONDS")
+    command("extend-raw", _extend_raw, lake, stream)
+    command("refresh", _refresh, lake, stream)
+
+    options = command("vacuum", _vacuum, lake)
+    options.add_argument("--days", type=int, default=upkeep.RETENTION.days, help="keep all that is this recent")
+    options = command("compact", _compact, lake)
+    options.add_argument("--output", required=True)
+    options.add_argument("--one-file-per-day", action="store_true")
+    command("quarantine", _quarantine, lake)
+
+    command("list", _list)
+    options = command("query", _query)
+    options.add_argument("name", choices=named_queries(), metavar="name")
+    options.add_argument("--tables", required=True, help="a lake's <root>/<environment>, or exported tables")
+    options.add_argument("--output", help="a new folder for the result; by default its first rows are shown")
     return parser
 
 

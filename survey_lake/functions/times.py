@@ -11,22 +11,21 @@ from survey_lake.functions import ColumnOrName, as_column
 BUSINESS_OFFSET = timedelta(hours=-3)
 
 _DATE = r"^(?!0000)\d{4}-\d\d-\d\d"
-_CLOCK = r"[ T]\d\d:\d\d(:\d\d(\.\d+)?)?"
-_ZONE = r"(Z|[+-]\d\d:\d\d)"
+_MINUTES = _DATE + r"[ T]\d\d:\d\d"
+_SECONDS = _MINUTES + r":\d\d(\.\d+)?"
 
+# The readable forms of time text, commonest first, and what each lacks to be a full time with a zone.
+_TIME_FORMS = {_SECONDS: "Z", _SECONDS + r"(Z|[+-]\d\d:\d\d)": "", _DATE: "T00:00:00Z", _MINUTES: ":00Z"}
 
-def parse_time(text: ColumnOrName) -> Column:
-    """ISO time text as a timestamp, in UTC unless it has an offset; null if it is unreadable.
+
+def parse_time(column: str) -> Column:
+    """The named column's ISO text as a timestamp, in UTC unless it has an offset; null if unreadable.
 
     A bare cast would also take words and times of day, and would read them in the session's zone.
     """
-    text = F.trim(text)
-    zoned = (
-        F.when(text.rlike(rf"{_DATE}{_CLOCK}\z"), F.concat(text, F.lit("Z")))
-        .when(text.rlike(rf"{_DATE}{_CLOCK}{_ZONE}\z"), text)
-        .when(text.rlike(rf"{_DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
-    )
-    return zoned.try_cast("timestamp")
+    text = f"trim({column})"
+    endings = " ".join(rf"WHEN {text} RLIKE r'{form}\z' THEN '{ending}'" for form, ending in _TIME_FORMS.items())
+    return F.expr(f"try_cast({text} || CASE {endings} END AS TIMESTAMP_LTZ)")
 
 
 def parse_date(text: ColumnOrName) -> Column:

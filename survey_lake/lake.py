@@ -39,6 +39,11 @@ class Lake:
         """The folder of landed JSON lines."""
         return self.path("landing")
 
+    @property
+    def responses(self) -> str:
+        """The folder that holds the API's responses to the latest live fetch."""
+        return self.path("responses")
+
     @property
     def cursors(self) -> Cursors:
         """How far each feed has been fetched."""

@@ -15,6 +15,7 @@ from survey_lake.operators.versions import by_version
 from survey_lake.reports.motives import POLARITIES, cited_motives
 from survey_lake.session import materialize
 
+_COMMENTS_PER_ITERATION = 200_000
 _TOPICS = "month date, topic int, terms string, n_comments bigint, share double, unticked_share double"
 
 
@@ -61,11 +62,11 @@ def topics_by_month(
     """
     spark = surveys.sparkSession
     stop_words = terms(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords(language))))
-    ticked = [F.coalesce(F.col(f"rating_motives_{polarity}_description"), F.lit("[]")) != "[]" for polarity in POLARITIES]
+    lists = [F.nullif(f"rating_motives_{polarity}_description", F.lit("[]")) for polarity in POLARITIES]
     comments = materialize(
         surveys.where(has_text("rating_comment")).select(
             utc_start_of("month", "rating_dateTime").alias("month"),
-            (~(ticked[0] | ticked[1])).alias("unticked"),
+            F.coalesce(*lists).isNull().alias("unticked"),
             F.array_except(terms("rating_comment"), stop_words).alias("terms"),
         )
     )
@@ -74,31 +75,38 @@ def topics_by_month(
     if not vocabulary:
         return spark.createDataFrame([], _TOPICS)
 
-    corpus = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features").transform(comments)
-    model = LDA(k=n_topics, maxIter=15, subsamplingRate=0.2, learningOffset=2.0, seed=seed).fit(corpus)
-    names = {
-        row.topic: ", ".join(vocabulary[index] for index in row.termIndices) for row in model.describeTopics(6).collect()
-    }
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
+    # Every iteration learns from a fresh sample, which need not grow with the number of comments.
+    rate = min(0.2, _COMMENTS_PER_ITERATION / comments.count())
+    learner = LDA(k=n_topics, maxIter=15, subsamplingRate=rate, learningOffset=2.0, seed=seed)
+    model = learner.fit(vectorizer.transform(comments))
+    topics = model.describeTopics(6).orderBy("topic").collect()
+    names = [", ".join(vocabulary[index] for index in topic.termIndices) for topic in topics]
 
-    mixed = model.transform(corpus).select("month", "unticked", vector_to_array("topicDistribution").alias("mix"))
+    # Short comments repeat, so each distinct one is judged once a month.
+    distinct = comments.groupBy("month", F.sort_array("terms").alias("terms")).agg(
+        F.count("*").alias("n"), F.count_if("unticked").alias("n_unticked")
+    )
+    mixed = model.transform(vectorizer.transform(distinct)).withColumn("mix", vector_to_array("topicDistribution"))
     # With a plain explode, Spark would infer the topics twice: first to see if there are any.
     parts = mixed.select(
         "month",
-        "unticked",
+        "n",
+        "n_unticked",
         (F.array_position("mix", F.array_max("mix")) - 1).alias("leading"),
         F.posexplode_outer("mix").alias("topic", "part"),
     )
-    part = F.col("part")
+    part, n = F.col("part"), F.col("n")
     # A comment with no known word has no part in any topic.
     months = parts.where(part > 0).groupBy("month", "topic").agg(
-        F.count_if(F.col("topic") == F.col("leading")).alias("n_comments"),
-        F.sum(part).alias("written"),
-        (F.sum(part * F.col("unticked").cast("int")) / F.sum(part)).alias("unticked_share"),
+        F.sum(F.when(F.col("topic") == F.col("leading"), n).otherwise(0)).alias("n_comments"),
+        F.sum(part * n).alias("written"),
+        (F.sum(part * F.col("n_unticked")) / F.sum(part * n)).alias("unticked_share"),
     )
     return months.select(
         "month",
         "topic",
-        F.lit([names[topic] for topic in range(n_topics)])[F.col("topic")].alias("terms"),
+        F.lit(names)[F.col("topic")].alias("terms"),
         "n_comments",
         (F.col("written") / F.sum("written").over(Window.partitionBy("month"))).alias("share"),
         "unticked_share",

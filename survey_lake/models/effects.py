@@ -19,9 +19,7 @@ def factor_effects(surveys: DataFrame, penalty: float = 10.0) -> DataFrame:
     """
     factors = {"store": F.col("store_id"), "employee": F.col("employee_id"), "journey": label("journey")}
     levels = [F.concat(F.lit(f"{factor}:"), level.cast("string")) for factor, level in factors.items()]
-    patterns = ridge.patterns_of(
-        answers(surveys).select(F.array_compact(F.array(*levels)).alias("features"), F.col("rating_value").alias("target"))
-    )
+    patterns = ridge.patterns_of(answers(surveys), F.array_compact(F.array(*levels)), "rating_value")
     mean = patterns.agg(F.try_divide(F.sum("total"), F.sum("n"))).first()[0] or 0.0
     effects = ridge.solve(patterns.withColumn("total", F.col("total") - mean * F.col("n")), penalty)
     parts = F.split("feature", ":", 2)
@@ -40,8 +38,7 @@ def motive_effects(documents: DataFrame, penalty: float = 1.0) -> DataFrame:
     """
     signs = {**POLARITIES, "intercept": "="}
     rated = answers(cited_motives(documents, "rating.value AS rating_value"))
-    features = F.array_append(signed_motives(), signs["intercept"])
-    patterns = ridge.patterns_of(rated.select(features.alias("features"), F.col("rating_value").alias("target")))
+    patterns = ridge.patterns_of(rated, F.array_append(signed_motives(), signs["intercept"]), "rating_value")
     feature = F.col("feature")
     return ridge.solve(patterns, penalty, unpenalized=[signs["intercept"]]).select(
         F.coalesce(*[F.when(feature.startswith(sign), name) for name, sign in signs.items()]).alias("polarity"),

@@ -1,4 +1,8 @@
-"""Forecasting how many surveys each store will get answered per day."""
+"""Forecasting how many surveys each store will get answered per day.
+
+One store's counts are too noisy to show a weekly pattern. So the chain's total is forecast per
+weekday, and split by each store's share of it. Both weigh history by its age.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,43 +10,52 @@ from pyspark.sql import functions as F
 from survey_lake.functions.times import utc_date
 from survey_lake.session import materialize
 
+# The days after which history counts half. Shares change slowly, and get the longer memory.
+TOTAL_HALF_LIFE, SHARE_HALF_LIFE = 14, 56
+
+
+def forecast_volume(surveys: DataFrame, horizon: int = 14) -> DataFrame:
+    """Each store's ``forecast`` for the ``horizon`` days after the latest answer."""
+    counts, totals = _daily_counts(surveys)
+    forecasts = _forecast(counts, totals, max(totals, default=0) + 1, horizon)
+    return forecasts.withColumn("day", F.date_from_unix_date("day"))
+
+
+def backtest_volume(surveys: DataFrame, horizon: int = 14) -> DataFrame:
+    """Each store's ``forecast`` for the last ``horizon`` days, from the days before, next to the ``actual``."""
+    counts, totals = _daily_counts(surveys)
+    start = max(totals, default=0) - horizon + 1
+    actual = counts.where(F.col("day") >= start)
+    return (
+        _forecast(counts, totals, start, horizon)
+        .join(actual, ["store_id", "day"], "left")
+        .select("store_id", F.date_from_unix_date("day").alias("day"), F.zeroifnull("n").alias("actual"), "forecast")
+    )
 
-def backtest_volume(
-    surveys: DataFrame, horizon: int = 14, total_half_life: float = 14.0, share_half_life: float = 56.0
-) -> DataFrame:
-    """Each store's ``forecast`` for the last ``horizon`` days, from the days before, next to the ``actual``.
 
-    One store's counts are too noisy to show a weekly pattern. So the chain's total is forecast per
-    weekday, and divided by each store's share of it. Both weigh history by age, halving every so
-    many days; shares change slowly and get the longer memory.
-    """
+def _daily_counts(surveys: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+    """The answered surveys per store and day number, and their total on each day of the calendar."""
     answered = surveys.dropna(subset=["store_id", "rating_dateTime"])
-    counts = materialize(answered.groupBy("store_id", F.unix_date(utc_date("rating_dateTime")).alias("day")).count())
-    # One number per calendar day.
-    totals = dict(counts.groupBy("day").agg(F.sum("count")).collect())
-    first_test_day = max(totals, default=0) - horizon + 1
-    history = {day: total for day, total in totals.items() if day < first_test_day} or {first_test_day - 1: 0}
-    first_day, last_day = min(history), max(history)
+    day = F.unix_date(utc_date("rating_dateTime")).alias("day")
+    counts = materialize(answered.groupBy("store_id", day).agg(F.count("*").alias("n")))
+    return counts, dict(counts.groupBy("day").agg(F.sum("n")).collect())
+
+
+def _forecast(counts: DataFrame, totals: dict[int, int], start: int, horizon: int) -> DataFrame:
+    """Forecast from day ``start`` on, for each store with surveys before it and from those alone."""
+    history = {day: total for day, total in totals.items() if day < start} or {start - 1: 0}
+    newest_first, last_day = range(start - 1, min(history) - 1, -1), max(history)
 
     def expected_total(day: int) -> float:
-        past = range(first_test_day - 1, first_day - 1, -1)
-        alike = [earlier for earlier in past if (day - earlier) % 7 == 0] or past
-        weights = [0.5 ** ((alike[0] - earlier) / total_half_life) for earlier in alike]
-        return sum(weight * history.get(earlier, 0) for weight, earlier in zip(weights, alike)) / sum(weights)
+        alike = [earlier for earlier in newest_first if (day - earlier) % 7 == 0] or newest_first
+        weights = {earlier: 0.5 ** ((alike[0] - earlier) / TOTAL_HALF_LIFE) for earlier in alike}
+        return sum(weight * history.get(earlier, 0) for earlier, weight in weights.items()) / sum(weights.values())
 
-    all_stores = sum(total * 0.5 ** ((last_day - day) / share_half_life) for day, total in history.items())
-    weighted = F.col("count") * F.pow(0.5, (last_day - F.col("day")) / share_half_life)
-    shares = counts.where(F.col("day") < first_test_day).groupBy("store_id").agg((F.sum(weighted) / all_stores).alias("share"))
+    of_all_stores = sum(total * 0.5 ** ((last_day - day) / SHARE_HALF_LIFE) for day, total in history.items())
+    of_store = F.sum(F.col("n") * F.pow(0.5, (last_day - F.col("day")) / SHARE_HALF_LIFE))
+    shares = counts.where(F.col("day") < start).groupBy("store_id").agg((of_store / of_all_stores).alias("share"))
 
-    expected = F.lit([expected_total(first_test_day + ahead) for ahead in range(horizon)])
-    forecasts = shares.select("store_id", "share", F.posexplode(expected).alias("ahead", "total"))
-    return (
-        forecasts.withColumn("day", F.col("ahead") + first_test_day)
-        .join(counts.where(F.col("day") >= first_test_day), ["store_id", "day"], "left")
-        .select(
-            "store_id",
-            F.date_from_unix_date("day").alias("day"),
-            F.zeroifnull("count").alias("actual"),
-            (F.col("share") * F.col("total")).alias("forecast"),
-        )
+    expected = F.lit([expected_total(start + ahead) for ahead in range(horizon)])
+    return shares.select("store_id", "share", F.posexplode(expected).alias("ahead", "total")).select(
+        "store_id", (F.col("ahead") + start).alias("day"), (F.col("share") * F.col("total")).alias("forecast")
     )

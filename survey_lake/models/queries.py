@@ -1,58 +1,63 @@
-"""Each model fitted and applied on a folder of exported tables."""
+"""Each model fitted and applied on the tables in a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from survey_lake.models import comments, effects, forecast, risk, segments
-from survey_lake.sources.tables import Tables
+from survey_lake.sources.tables import open_tables
 
 
 def store_employee_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the ratings is due to the store, the employee and the journey."""
-    return effects.factor_effects(Tables(spark, data_dir).surveys())
+    return effects.factor_effects(open_tables(spark, data_dir).surveys())
 
 
 def motive_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating points that each motive adds or costs."""
-    return effects.motive_effects(Tables(spark, data_dir).survey_docs())
+    return effects.motive_effects(open_tables(spark, data_dir).survey_docs())
 
 
 def mix_adjusted_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly score at a constant mix of journey, type and channel."""
-    return effects.mix_adjusted_score(Tables(spark, data_dir).surveys())
+    return effects.mix_adjusted_score(open_tables(spark, data_dir).surveys())
 
 
 def detractor_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each survey's probability of a bad rating, from the purchase alone."""
-    return risk.detractor_risk(Tables(spark, data_dir).surveys())
+    return risk.detractor_risk(open_tables(spark, data_dir).surveys())
 
 
 def recovery_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each detractor's probability of being won back."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return risk.recovery_propensity(tables.raw_surveys(), tables.surveys())
 
 
 def comment_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every comment labelled as operators would: complaint, praise, suggestion or question."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return comments.comment_types(tables.surveys(), tables.raw_revisions())
 
 
 def motive_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three likeliest negative motives of every comment."""
-    return comments.suggest_motives(Tables(spark, data_dir).survey_docs())
+    return comments.suggest_motives(open_tables(spark, data_dir).survey_docs())
 
 
 def comment_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recurring topics of the comments, and their share by month."""
-    return comments.topics_by_month(Tables(spark, data_dir).surveys(with_motives=True))
+    return comments.topics_by_month(open_tables(spark, data_dir).surveys(with_motives=True))
 
 
 def store_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stores in five groups with similar complaints."""
-    return segments.store_segments(Tables(spark, data_dir).survey_docs())
+    return segments.store_segments(open_tables(spark, data_dir).survey_docs())
 
 
 def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's forecast of answered surveys for the latest two weeks, next to what came."""
-    return forecast.backtest_volume(Tables(spark, data_dir).surveys())
+    return forecast.backtest_volume(open_tables(spark, data_dir).surveys())
+
+
+def volume_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's forecast of answered surveys for the two weeks to come."""
+    return forecast.forecast_volume(open_tables(spark, data_dir).surveys())

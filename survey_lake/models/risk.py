@@ -38,9 +38,9 @@ def predict_outcome(
     if n_true in (0, n):
         return rows.select(*shown, F.lit((n_true + 1) / (n + 2)).alias(name))
 
-    width = min(MAX_COEFFICIENTS, 1 << (16 * sum(n_values)).bit_length())
+    width = min(MAX_COEFFICIENTS, 1 << (8 * sum(n_values)).bit_length())
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=width)
-    learner = LogisticRegression(regParam=penalty / n, standardization=False, maxIter=50, tol=1e-5)
+    learner = LogisticRegression(regParam=penalty / n, standardization=False, maxIter=25)
     model = learner.fit(hasher.transform(training).select("features", F.col(outcome).cast("double").alias("label")))
     return model.transform(hasher.transform(rows)).select(*shown, vector_to_array("probability")[1].alias(name))
 

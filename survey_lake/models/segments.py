@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from survey_lake.model import struct
-from survey_lake.operators.joins import join_on
+from survey_lake.operators.joins import join_on, with_summary
 from survey_lake.reports.motives import cited_motives
 from survey_lake.session import materialize
 
@@ -19,10 +19,14 @@ def store_segments(documents: DataFrame, n_segments: int = 5, min_mentions: int
 
     A store's profile is each negative motive's share of its mentions.
     """
-    mentions = cited_motives(documents, "store.id AS store_id").select("store_id", F.explode_outer("negative").alias("motive"))
+    cited = cited_motives(documents, "store.id AS store_id")
+    mentions = cited.select("store_id", F.explode_outer("negative").alias("motive"))
     counts = materialize(mentions.dropna().groupBy("store_id", "motive").count())
-    stores = counts.groupBy("store_id").agg(F.sum("count").alias("n_mentions")).where(F.col("n_mentions") >= min_mentions)
-    shares = counts.join(stores, "store_id").withColumn("share", F.col("count") / F.col("n_mentions"))
+    shares = (
+        with_summary(counts, ["store_id"], F.sum("count").alias("n_mentions"))
+        .where(F.col("n_mentions") >= min_mentions)
+        .withColumn("share", F.col("count") / F.col("n_mentions"))
+    )
 
     members = materialize(shares.join(_cluster(shares, n_segments), "store_id"))
     # Sizes and norms have one row per segment.

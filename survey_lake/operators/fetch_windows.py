@@ -32,5 +32,6 @@ def next_window(feeds: DataFrame, span_days: int | None = SPAN_DAYS, lookback_da
 
 def with_days(windows: DataFrame) -> DataFrame:
     """One row per ``day`` of each window. A missing or reversed window keeps one row, without a day."""
-    numbers = F.when(F.col("date_from") <= F.col("date_to"), F.sequence(F.unix_date("date_from"), F.unix_date("date_to")))
-    return windows.withColumn("day", F.explode_outer(numbers)).withColumn("day", F.date_from_unix_date("day"))
+    # Day numbers, because a sequence of dates steps through the session's time zone.
+    days = F.when(F.col("date_from") <= F.col("date_to"), F.sequence(F.unix_date("date_from"), F.unix_date("date_to")))
+    return windows.withColumn("day", F.explode_outer(days)).withColumn("day", F.date_from_unix_date("day"))

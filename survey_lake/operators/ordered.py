@@ -37,7 +37,11 @@ class Measure:
 
 def sum_before(value: ColumnOrName, start: int = 0) -> Measure:
     """``start`` plus the sum over the group's earlier rows."""
-    return Measure(as_column(value), F.sum, lambda carried, own: F.zeroifnull(carried) + F.zeroifnull(own) + start)
+
+    def add(carried: Column, own: Column) -> Column:
+        return F.coalesce(carried, F.lit(0)) + F.coalesce(own, F.lit(0)) + start
+
+    return Measure(as_column(value), F.sum, add)
 
 
 def row_number() -> Measure:
@@ -77,7 +81,7 @@ def scan_groups(
 
     Null is a key like any other, and without keys the table is one group. ``order`` should tell a
     group's rows apart, because tied rows cannot be split. ``keep`` narrows the rows once they are
-    sorted; it must include the keys and whatever the measures read.
+    sorted; it must include the keys and whatever the measures read. Measures need names of their own.
     """
     keep = list(keep or rows.columns)
     # Range bounds come from a sample, so the slices are written down before they are read twice.
@@ -87,17 +91,14 @@ def scan_groups(
         .select(*keep, F.spark_partition_id().alias(_SLICE), F.monotonically_increasing_id().alias(_PLACE))
     )
     in_slice = Window.partitionBy(_SLICE, *keys).orderBy(_PLACE)
-    scanned = sliced.withColumns(
-        {f"_own_{name}": measure.over(measure.value, in_slice) for name, measure in measures.items()}
-    )
+    own = {name: measure.over(measure.value, in_slice) for name, measure in measures.items()}
+    if len(sliced.inputFiles()) <= 1:
+        # A table that fits into one slice has nothing to carry over.
+        return sliced.select(*keep, *[measures[name].combine(F.lit(None), own[name]).alias(name) for name in own])
     # Only the first and last group of a slice can reach into another: two rows per slice at most.
     carried = F.broadcast(_carried_over(sliced, keys, measures))
-    return join_on(scanned, carried, [_SLICE, *keys], "left").select(
-        *keep,
-        *[
-            measure.combine(F.col(f"_carried_{name}"), F.col(f"_own_{name}")).alias(name)
-            for name, measure in measures.items()
-        ],
+    return join_on(sliced.withColumns(own), carried, [_SLICE, *keys], "left").select(
+        *keep, *[measures[name].combine(F.col(f"_carried_{name}"), F.col(name)).alias(name) for name in own]
     )
 
 

@@ -1,4 +1,4 @@
-"""Each table operator and column function at work on a folder of exported tables."""
+"""Each table operator and column function at work on the tables in a folder."""
 
 from datetime import date
 
@@ -8,33 +8,33 @@ from pyspark.sql import functions as F
 from survey_lake.functions import text, times
 from survey_lake.model import PARENT_KEY, VERSION
 from survey_lake.operators import fetch_windows, flatten, selection, versions
-from survey_lake.sources.tables import Tables
+from survey_lake.sources.tables import open_tables
 
 
 def flatten_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each nested document as a row of the survey table."""
-    return flatten.flatten_surveys(Tables(spark, data_dir).survey_docs())
+    return flatten.flatten_surveys(open_tables(spark, data_dir).survey_docs())
 
 
 def explode_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each element of each revision log, still nested, with its delivery's version key."""
-    return flatten.explode_revisions(Tables(spark, data_dir).survey_docs())
+    return flatten.explode_revisions(open_tables(spark, data_dir).survey_docs())
 
 
 def flatten_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each element of each revision log as a row of the revision table."""
-    return flatten.flatten_revisions(Tables(spark, data_dir).survey_docs())
+    return flatten.flatten_revisions(open_tables(spark, data_dir).survey_docs())
 
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who revised what and when, with the version key named as in the survey table."""
-    revisions = versions.by_version(Tables(spark, data_dir).raw_revisions())
+    revisions = versions.by_version(open_tables(spark, data_dir).raw_revisions())
     return revisions.select("id", *VERSION, "revisions_callOperator", "revisions_dateTime")
 
 
 def filter_predicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries that the API's filters call bad ratings with comments, without anonymous ones."""
-    deliveries = Tables(spark, data_dir).raw_surveys()
+    deliveries = open_tables(spark, data_dir).raw_surveys()
     return selection.select_answers(deliveries, ["detractor"], with_comments=True, anonymous=False)
 
 
@@ -42,45 +42,45 @@ def date_range_filter(
     spark: SparkSession, data_dir: str, date_from: date = date(2024, 2, 26), date_to: date = date(2024, 3, 2)
 ) -> DataFrame:
     """The deliveries of purchases made in a date range, both ends included."""
-    return selection.in_date_range(Tables(spark, data_dir).raw_surveys(), "timestamp", date_from, date_to)
+    return selection.in_date_range(open_tables(spark, data_dir).raw_surveys(), "timestamp", date_from, date_to)
 
 
 def dedup_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries without exact copies. A survey fetched again by a later batch is not a copy."""
-    return Tables(spark, data_dir).raw_surveys().distinct()
+    return open_tables(spark, data_dir).raw_surveys().distinct()
 
 
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest delivery of each survey."""
-    return versions.current_surveys(Tables(spark, data_dir).raw_surveys())
+    return versions.current_surveys(open_tables(spark, data_dir).raw_surveys())
 
 
 def version_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery numbered within its survey, from newest to oldest."""
-    return versions.rank_versions(Tables(spark, data_dir).raw_surveys(), [*VERSION, "rating_value"])
+    return versions.rank_versions(open_tables(spark, data_dir).raw_surveys(), [*VERSION, "rating_value"])
 
 
 def version_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revisions delivered with each survey's latest version, repeats included."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return versions.revisions_of(tables.raw_revisions(), versions.winning_versions(tables.raw_surveys()))
 
 
 def distinct_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revisions of each survey's latest version, each once."""
-    return Tables(spark, data_dir).revisions()
+    return open_tables(spark, data_dir).revisions()
 
 
 def version_join_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current revisions, including those whose version key has a null, which ``null_key`` marks."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     revisions = versions.current_revisions(tables.raw_revisions(), tables.raw_surveys(), null_safe=True)
     return revisions.withColumn("null_key", F.expr(" OR ".join(f"{name} IS NULL" for name in PARENT_KEY)))
 
 
 def oldest_first_pages(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
     """Each current survey's place in numbered pages, oldest purchase first."""
-    deliveries = Tables(spark, data_dir).raw_surveys().where("id IS NOT NULL")
+    deliveries = open_tables(spark, data_dir).raw_surveys().where("id IS NOT NULL")
     # Tie-breakers after the purchase time cannot change which purchase time wins.
     leading = deliveries.columns[: deliveries.columns.index("timestamp") + 1]
     surveys = versions.current_surveys(deliveries.select(*leading, "rating_lastUpdate"))
@@ -96,12 +96,12 @@ def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
         "updated_at": "rating.lastUpdate",
     }
     parsed = [times.parse_time(path).alias(name) for name, path in paths.items()]
-    return Tables(spark, data_dir).survey_docs().select("delivery_id", *parsed)
+    return open_tables(spark, data_dir).survey_docs().select("delivery_id", *parsed)
 
 
 def array_pluck(spark: SparkSession, data_dir: str) -> DataFrame:
     """The descriptions of each document's motives, in order and with their nulls."""
-    return Tables(spark, data_dir).survey_docs().select(
+    return open_tables(spark, data_dir).survey_docs().select(
         "delivery_id",
         F.col("rating.motives.negative.description").alias("negative"),
         F.col("rating.motives.positive.description").alias("positive"),
@@ -116,24 +116,24 @@ def array_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def struct_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer, employee and store of each document; null where the whole part is missing."""
     parties = [F.col(f"{party}.id").alias(f"{party}_id") for party in ("customer", "employee", "store")]
-    return Tables(spark, data_dir).survey_docs().select("delivery_id", *parties)
+    return open_tables(spark, data_dir).survey_docs().select("delivery_id", *parties)
 
 
 def date_parse_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's cursor as a date, and as the text that would be saved for it."""
-    feeds = Tables(spark, data_dir).feed_cursors().select("feed_id", fetch_windows.cursor_date().alias("cursor"))
+    feeds = open_tables(spark, data_dir).feed_cursors().select("feed_id", fetch_windows.cursor_date().alias("cursor"))
     return feeds.withColumn("cursor_text", times.format_date("cursor"))
 
 
 def business_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's clock, and the business date that it calls today."""
-    feeds = Tables(spark, data_dir).feed_cursors()
+    feeds = open_tables(spark, data_dir).feed_cursors()
     return feeds.select("feed_id", "run_at", times.business_date("run_at").alias("today"))
 
 
 def next_window(spark: SparkSession, data_dir: str, lookback_days: int = 0) -> DataFrame:
     """The date window of each feed's next run."""
-    feeds = Tables(spark, data_dir).feed_cursors().withColumn("today", times.business_date("run_at"))
+    feeds = open_tables(spark, data_dir).feed_cursors().withColumn("today", times.business_date("run_at"))
     return fetch_windows.next_window(feeds, lookback_days=lookback_days).select("feed_id", "date_from", "date_to")
 
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from survey_lake.session import materialize, scratch_folder
@@ -22,10 +22,10 @@ _MAX_ITERATIONS = 2_000
 _COEFFICIENTS = "feature string, n bigint, coefficient double"
 
 
-def patterns_of(observations: DataFrame) -> DataFrame:
-    """Merge observations of ``features`` and ``target`` into patterns with their ``n`` and ``total``."""
-    merged = observations.groupBy("features").agg(F.count("*").alias("n"), F.sum("target").alias("total"))
-    return materialize(merged)
+def patterns_of(observations: DataFrame, features: Column, target: str) -> DataFrame:
+    """Merge observations with the same list of ``features``, into their ``n`` and their targets' ``total``."""
+    patterns = observations.groupBy(features.alias("features"))
+    return materialize(patterns.agg(F.count("*").alias("n"), F.sum(target).alias("total")))
 
 
 def solve(

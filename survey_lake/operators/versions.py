@@ -66,7 +66,7 @@ def by_version(revisions: DataFrame) -> DataFrame:
 
 
 def current_documents(documents: DataFrame, *fields: str) -> DataFrame:
-    """The ``id`` and ``fields`` of each survey's latest nested document; the last landed wins ties.
+    """The ``id`` and ``fields`` of each survey's latest nested document; ``delivery_id`` breaks ties.
 
     Fields are SQL expressions, and are picked before the shuffle.
     """

@@ -1,4 +1,4 @@
-"""Each batch job replayed in a scratch lake on a folder of exported tables.
+"""Each batch job replayed in a scratch lake on the tables in a folder.
 
 Results are read back from what the job wrote.
 """
@@ -23,7 +23,7 @@ from survey_lake.plans.quarantine import quarantine
 from survey_lake.plans.rebuild import normalize
 from survey_lake.session import scratch_folder
 from survey_lake.sources.landing import FEED_FIELD, append_lines, read_lines
-from survey_lake.sources.tables import Tables
+from survey_lake.sources.tables import open_tables
 
 
 def _landed(lake: Lake) -> DataFrame:
@@ -35,7 +35,7 @@ def _landed(lake: Lake) -> DataFrame:
 
 def job_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One daily ingest per feed: its window, what reached landing, and its cursor afterwards."""
-    lake, api, runs = replay.lake_with_cursors(Tables(spark, data_dir))
+    lake, api, runs = replay.lake_with_cursors(open_tables(spark, data_dir))
     report = ingest(lake, api, runs)
     surveys = _landed(lake).groupBy("feed_id").agg(F.count_distinct("id").alias("n_ids"))
     return (
@@ -55,7 +55,7 @@ def job_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is in landing after a run that stops before saving its cursors, and a rerun a minute later."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     lake, api, runs = replay.lake_with_cursors(tables)
     land(lake, api, runs)
     ingest(lake, api, runs_at(tables.feed_cursors(), shifted("run_at", timedelta(minutes=1))))
@@ -69,12 +69,12 @@ def job_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run of a backfill that takes each feed from its cursor to today, or to its first failure."""
-    lake, api, runs = replay.lake_with_cursors(Tables(spark, data_dir))
+    lake, api, runs = replay.lake_with_cursors(open_tables(spark, data_dir))
     return catch_up(lake, api, runs).select("feed_id", "run_no", "date_from", "date_to", "ok", "n_landed")
 
 
 def _normalized(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    lake = replay.lake_with_landing(Tables(spark, data_dir))
+    lake = replay.lake_with_landing(open_tables(spark, data_dir))
     normalize(lake)
     return lake.raw.read(table)
 
@@ -91,16 +91,16 @@ def job_normalize_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_curate_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current survey table that curate makes of the raw tables."""
-    return replay.lake_with_current(Tables(spark, data_dir)).current.read("surveys")
+    return replay.lake_with_current(open_tables(spark, data_dir)).current.read("surveys")
 
 
 def job_curate_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current revision table that curate makes of the raw tables."""
-    return replay.lake_with_current(Tables(spark, data_dir)).current.read("revisions")
+    return replay.lake_with_current(open_tables(spark, data_dir)).current.read("revisions")
 
 
 def _merged(spark: SparkSession, data_dir: str) -> tuple[Lake, DataFrame]:
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     lake, documents = replay.lake_with_current(tables), tables.survey_docs()
     return lake, merge(lake.current, flatten_surveys(documents), flatten_revisions(documents))
 
@@ -119,7 +119,7 @@ def job_merge_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's survey table after a first publication."""
-    lake = replay.lake_with_current(Tables(spark, data_dir))
+    lake = replay.lake_with_current(open_tables(spark, data_dir))
     warehouse = replay.warehouse_of(lake)
     publish(lake, warehouse)
     return warehouse.read(spark, lake.environment, "satisfaction_survey")
@@ -127,7 +127,7 @@ def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published surveys after a whole daily run, each with the size of its published log."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     lake, api, runs = replay.lake_with_cursors(tables)
     append_lines(tables.landing_lines(), lake.landing)
     warehouse = replay.warehouse_of(lake)
@@ -144,27 +144,27 @@ def job_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folders of the raw survey table, rewritten as one file per day of batches."""
     folder = scratch_folder(spark, "compacted")
-    upkeep.compact(Tables(spark, data_dir).raw_surveys(), folder, one_file_per_day=True)
+    upkeep.compact(open_tables(spark, data_dir).raw_surveys(), folder, one_file_per_day=True)
     return upkeep.describe_compacted(spark, folder)
 
 
 def raw_vacuum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows per batch date, before and after superseded deliveries older than 30 days go."""
-    return upkeep.vacuum(replay.lake_with_raw(Tables(spark, data_dir)))
+    return upkeep.vacuum(replay.lake_with_raw(open_tables(spark, data_dir)))
 
 
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every landed line, after sorting them into a clean folder and a quarantine."""
     folder = scratch_folder(spark, "screened")
-    return quarantine(Tables(spark, data_dir).landing_lines(), f"{folder}/clean", f"{folder}/quarantine")
+    return quarantine(open_tables(spark, data_dir).landing_lines(), f"{folder}/clean", f"{folder}/quarantine")
 
 
 def masked_export(spark: SparkSession, data_dir: str, secret: str = "demo") -> DataFrame:
     """The analysts' export. The default secret is public; pass a real one for data that leaves the team."""
-    return exports.export_masked(Tables(spark, data_dir).surveys(), secret, scratch_folder(spark, "masked"))
+    return exports.export_masked(open_tables(spark, data_dir).surveys(), secret, scratch_folder(spark, "masked"))
 
 
 def survey_log_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The case-handling export: each survey with its revision log nested in it."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return exports.export_logs(tables.surveys(), tables.revisions(), scratch_folder(spark, "logs"))

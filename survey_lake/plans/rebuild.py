@@ -10,12 +10,13 @@ from survey_lake.operators.versions import current_revisions, current_surveys
 from survey_lake.sources.landing import read_lines
 
 
-def normalize(lake: Lake) -> None:
+def normalize(lake: Lake, folder: str | None = None) -> None:
     """Overwrite both raw tables with all landed documents, flattened. No row is shuffled.
 
     Bad input never stops the job: a bad value becomes null, and a broken line an all-null row.
+    ``folder`` names other lines to start from, such as those that passed the quarantine.
     """
-    surveys, revisions = flatten_lines(read_lines(lake.spark, lake.landing))
+    surveys, revisions = flatten_lines(read_lines(lake.spark, folder or lake.landing))
     lake.raw.replace({"surveys": surveys, "revisions": revisions})
 
 

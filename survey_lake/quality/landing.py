@@ -61,8 +61,8 @@ def type_losses(lines: DataFrame) -> DataFrame:
 
     counts = []
     for field in fields:
-        sent, kept = F.col(f"sent.{field.path}"), F.col(f"kept.{field.path}")
-        lost = sent.isNotNull() & (parse_time(kept) if field.kind == TIME else kept).isNull()
+        sent, kept = f"sent.{field.path}", f"kept.{field.path}"
+        lost = F.isnotnull(sent) & F.isnull(parse_time(kept) if field.kind == TIME else kept)
         counts.append(
             F.struct(
                 F.lit(field.path).alias("field"),

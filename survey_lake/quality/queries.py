@@ -1,67 +1,67 @@
-"""Each quality check on a folder of exported tables."""
+"""Each quality check on the tables in a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from survey_lake.quality import deliveries, landing, profile, revisions
-from survey_lake.sources.tables import Tables
+from survey_lake.sources.tables import open_tables
 
 
 def batch_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each ingest run appended to landing."""
-    return landing.batch_counts(Tables(spark, data_dir).landing_lines())
+    return landing.batch_counts(open_tables(spark, data_dir).landing_lines())
 
 
 def json_infer_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schema of the landed JSON, discovered from the lines themselves."""
-    return landing.infer_paths(Tables(spark, data_dir).landing_lines())
+    return landing.infer_paths(open_tables(spark, data_dir).landing_lines())
 
 
 def type_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that the fixed schema silently turns into null, per file and field."""
-    return landing.type_losses(Tables(spark, data_dir).landing_lines())
+    return landing.type_losses(open_tables(spark, data_dir).landing_lines())
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that the source has started sending and the fixed schema ignores."""
-    return landing.schema_drift(Tables(spark, data_dir).landing_lines())
+    return landing.schema_drift(open_tables(spark, data_dir).landing_lines())
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw survey column's profile, per month of ingestion."""
-    return profile.monthly_profile(Tables(spark, data_dir).raw_surveys())
+    return profile.monthly_profile(open_tables(spark, data_dir).raw_surveys())
 
 
 def version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions delivered with differing content under one version key."""
-    return deliveries.version_conflicts(Tables(spark, data_dir).raw_surveys())
+    return deliveries.version_conflicts(open_tables(spark, data_dir).raw_surveys())
 
 
 def delivery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new, edited, refetched and stale surveys of each batch."""
-    return deliveries.delivery_outcomes(Tables(spark, data_dir).raw_surveys())
+    return deliveries.delivery_outcomes(open_tables(spark, data_dir).raw_surveys())
 
 
 def batch_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days on which nothing landed."""
-    return deliveries.batch_gaps(Tables(spark, data_dir).raw_surveys())
+    return deliveries.batch_gaps(open_tables(spark, data_dir).raw_surveys())
 
 
 def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of updates that each length of lookback would catch."""
-    return deliveries.lookback_coverage(Tables(spark, data_dir).raw_surveys())
+    return deliveries.lookback_coverage(open_tables(spark, data_dir).raw_surveys())
 
 
 def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases surveyed more than once."""
-    return deliveries.duplicate_transactions(Tables(spark, data_dir).surveys())
+    return deliveries.duplicate_transactions(open_tables(spark, data_dir).surveys())
 
 
 def revision_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw revision accounted for: kept, or dropped for a reason."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return revisions.reconcile(tables.raw_surveys(), tables.raw_revisions())
 
 
 def revision_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revision logs that contradict themselves or their survey's rating."""
-    return revisions.chain_breaks(Tables(spark, data_dir).survey_docs())
+    return revisions.chain_breaks(open_tables(spark, data_dir).survey_docs())

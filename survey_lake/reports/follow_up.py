@@ -78,7 +78,8 @@ def cases(surveys: DataFrame, deliveries: DataFrame, revisions: DataFrame) -> Da
     """
     ever_bad = deliveries.where(in_class("detractor")).select("id").distinct()
     answered = surveys.where("rating_dateTime IS NOT NULL").join(ever_bad, "id", "left_semi")
-    opened = materialize(answered.select(*VERSION_KEY, "store_id", "rating_value", F.col("rating_dateTime").alias("opened")))
+    opened = answered.select(*VERSION_KEY, "store_id", "rating_value", F.col("rating_dateTime").alias("opened"))
+    opened = materialize(opened)
     # An inner join, because Spark cannot split a long log on the optional side of an outer one.
     contacts = (
         by_version(revisions)

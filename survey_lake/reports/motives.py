@@ -64,7 +64,7 @@ def frequent_sets(documents: DataFrame, max_size: int = 4, one_in: int = 500) ->
     found = frequent_itemsets(baskets, min_weight=max(2, -(-total // one_in)), max_size=max_size)
     found = found.withColumn("support", F.col("weight") / total)
 
-    singles = found.where(F.size("itemset") == 1).select(F.col("itemset")[0].alias("item"), F.col("support").alias("alone"))
+    singles = found.where(F.size("itemset") == 1).selectExpr("itemset[0] AS item", "support AS alone")
     return (
         found.where(F.size("itemset") > 1)
         .withColumn("item", F.explode("itemset"))
@@ -111,8 +111,9 @@ def recover_from_text(surveys: DataFrame, known: DataFrame) -> DataFrame:
         .withColumn("run", F.array_join(F.slice("pieces", "start", "length"), ", "))
     )
     matched = runs.join(known, F.lower(F.trim("run")) == F.col("motive"), "left")
-    option = F.struct("start", (-F.col("length")).alias("order"), "length", "run", F.col("motive").isNotNull().alias("known"))
-    options = matched.where("length = 1 OR motive IS NOT NULL").groupBy("text").agg(F.collect_list(option).alias("options"))
+    usable = matched.withColumn("known", F.col("motive").isNotNull()).where("known OR length = 1")
+    option = F.struct("start", (-F.col("length")).alias("order"), "length", "run", "known")
+    options = usable.groupBy("text").agg(F.collect_list(option).alias("options"))
 
     def take(taken: Column, option: Column) -> Column:
         # Options come by start, longest first. One is taken if it begins where the last one ended.
@@ -134,9 +135,9 @@ def recover_from_text(surveys: DataFrame, known: DataFrame) -> DataFrame:
 def comment_terms(surveys: DataFrame, min_surveys: int = 5) -> DataFrame:
     """The words that separate detractors' comments from promoters'; a ``ratio`` above 1 leans detractor."""
     opinions = surveys.where(in_class("detractor") | in_class("promoter"))
+    words = opinions.select("rating_value", F.posexplode(terms("rating_comment")).alias("place", "term"))
     # Every comment with a word has exactly one first word, which gives the number of such comments.
-    words = opinions.select(in_class("detractor").alias("bad"), F.posexplode(terms("rating_comment")).alias("place", "term"))
-    bad, first = F.col("bad"), F.col("place") == 0
+    bad, first = in_class("detractor"), F.col("place") == 0
     counts = materialize(
         words.groupBy("term").agg(
             F.count_if(bad).alias("n_detractors"),

@@ -1,111 +1,111 @@
-"""Each report on a folder of exported tables. The raw tables are curated on the way."""
+"""Each report on the tables in a folder. In an export, the raw tables are curated on the way."""
 
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from survey_lake.reports import customers, follow_up, history, motives, scores, stores
-from survey_lake.sources.tables import Tables
+from survey_lake.sources.tables import Tables, open_tables
 
 
 def score_by_store_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The net promoter score of every store and month."""
-    return scores.by_store_month(Tables(spark, data_dir).surveys())
+    return scores.by_store_month(open_tables(spark, data_dir).surveys())
 
 
 def score_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score per journey, survey type and channel, with all subtotals."""
-    return scores.cube(Tables(spark, data_dir).surveys())
+    return scores.cube(open_tables(spark, data_dir).surveys())
 
 
 def score_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's trailing 30-day and year-to-date score."""
-    return scores.rolling(Tables(spark, data_dir).surveys())
+    return scores.rolling(open_tables(spark, data_dir).surveys())
 
 
 def store_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores ranked per quarter, with margins of error."""
-    return scores.store_ranking(Tables(spark, data_dir).surveys())
+    return scores.store_ranking(open_tables(spark, data_dir).surveys())
 
 
 def employee_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's score against that of their colleagues."""
-    return scores.employee_scores(Tables(spark, data_dir).surveys())
+    return scores.employee_scores(open_tables(spark, data_dir).surveys())
 
 
 def score_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's weeks, flagged where the share of detractors jumped."""
-    return scores.drop_alerts(Tables(spark, data_dir).surveys())
+    return scores.drop_alerts(open_tables(spark, data_dir).surveys())
 
 
 def score_by_spend_and_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score by purchase value and by how long customers took to answer."""
-    return scores.by_spend_and_delay(Tables(spark, data_dir).surveys())
+    return scores.by_spend_and_delay(open_tables(spark, data_dir).surveys())
 
 
 def survey_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each survey's versions as validity periods."""
-    return history.survey_history(Tables(spark, data_dir).deliveries())
+    return history.survey_history(open_tables(spark, data_dir).deliveries())
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str, as_of: datetime = datetime(2024, 4, 1, tzinfo=UTC)) -> DataFrame:
     """The changes to the current surveys since a past moment."""
-    return history.snapshot_diff(Tables(spark, data_dir).raw_surveys(), as_of)
+    return history.snapshot_diff(open_tables(spark, data_dir).raw_surveys(), as_of)
 
 
 def score_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each month's score moved as late deliveries and edits arrived."""
-    return history.score_restatement(Tables(spark, data_dir).deliveries())
+    return history.score_restatement(open_tables(spark, data_dir).deliveries())
 
 
 def customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per customer, with the latest usable contact details."""
-    return customers.dimension(Tables(spark, data_dir).surveys())
+    return customers.dimension(open_tables(spark, data_dir).surveys())
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that belong together, because they share a tax id, address or phone."""
-    return customers.identity_groups(Tables(spark, data_dir).raw_surveys())
+    return customers.identity_groups(open_tables(spark, data_dir).raw_surveys())
 
 
 def customer_class_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """How repeat customers move between the rating classes."""
-    return customers.class_moves(Tables(spark, data_dir).surveys())
+    return customers.class_moves(open_tables(spark, data_dir).surveys())
 
 
 def customer_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely customers are to buy again within 60 days, per rating."""
-    return customers.return_rate(Tables(spark, data_dir).surveys())
+    return customers.return_rate(open_tables(spark, data_dir).surveys())
 
 
 def store_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's names as validity periods."""
-    return stores.name_history(Tables(spark, data_dir).surveys())
+    return stores.name_history(open_tables(spark, data_dir).surveys())
 
 
 def answer_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts of answers for one employee within minutes."""
-    return stores.answer_bursts(Tables(spark, data_dir).surveys())
+    return stores.answer_bursts(open_tables(spark, data_dir).surveys())
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five answers per store and rating class for manual audit, with weights."""
-    return stores.audit_sample(Tables(spark, data_dir).surveys())
+    return stores.audit_sample(open_tables(spark, data_dir).surveys())
 
 
 def revision_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current revisions as one row per changed field."""
-    return follow_up.change_log(Tables(spark, data_dir).revisions())
+    return follow_up.change_log(open_tables(spark, data_dir).revisions())
 
 
 def operator_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each call operator's monthly workload and effect on ratings."""
-    return follow_up.operator_activity(Tables(spark, data_dir).revisions())
+    return follow_up.operator_activity(open_tables(spark, data_dir).revisions())
 
 
 def rating_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Original ratings against the ratings now."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return follow_up.rating_recovery(tables.surveys(), tables.raw_revisions())
 
 
@@ -115,36 +115,36 @@ def _cases(tables: Tables) -> DataFrame:
 
 def detractor_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many unhappy customers each store contacted, and how fast."""
-    return follow_up.follow_up(_cases(Tables(spark, data_dir)))
+    return follow_up.follow_up(_cases(open_tables(spark, data_dir)))
 
 
 def detractor_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unhappy customers still waiting for a first contact, per store and day."""
-    return follow_up.backlog(_cases(Tables(spark, data_dir)))
+    return follow_up.backlog(_cases(open_tables(spark, data_dir)))
 
 
 def detractor_call_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's queue of unhappy customers to call."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return follow_up.call_list(tables.surveys(), tables.raw_revisions())
 
 
 def motive_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's three most cited negative and positive motives."""
-    return motives.ranking(Tables(spark, data_dir).survey_docs())
+    return motives.ranking(open_tables(spark, data_dir).survey_docs())
 
 
 def motive_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of two to four motives that customers often cite together."""
-    return motives.frequent_sets(Tables(spark, data_dir).survey_docs())
+    return motives.frequent_sets(open_tables(spark, data_dir).survey_docs())
 
 
 def motive_text_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single motives behind the flat table's list text."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return motives.recover_from_text(tables.surveys(with_motives=True), motives.known_motives(tables.survey_docs()))
 
 
 def comment_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that separate detractors' comments from promoters'."""
-    return motives.comment_terms(Tables(spark, data_dir).surveys())
+    return motives.comment_terms(open_tables(spark, data_dir).surveys())

@@ -178,8 +178,8 @@ def by_spend_and_delay(surveys: DataFrame) -> DataFrame:
     amounts = cells.groupBy("amount").agg(
         F.sum("n_answers").alias("n"), F.collect_list(F.struct("delay_band", *_TALLY)).alias("bands")
     )
-    priced = F.when(F.col("amount").isNotNull(), F.col("n"))
-    placed = scan_groups(amounts, [], ["amount"], smaller=sum_before(priced), priced=group_sum(priced))
+    n_priced = F.when(F.col("amount").isNotNull(), F.col("n"))
+    placed = scan_groups(amounts, [], ["amount"], smaller=sum_before(n_priced), priced=group_sum(n_priced))
     decile = F.when(F.col("amount").isNotNull(), F.expr("CAST(1 + 10 * smaller DIV priced AS INT)"))
     return (
         placed.select(decile.alias("spend_decile"), "amount", F.inline("bands"))

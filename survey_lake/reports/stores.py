@@ -66,9 +66,8 @@ def audit_sample(surveys: DataFrame, per_stratum: int = 5, seed: str = "audit")
     The draw depends only on the seed and the survey's id.
     """
     stratum = ["store_id", "rating_class"]
-    rated = materialize(
-        answers(surveys).select("id", "store_id", rating_class().alias("rating_class"), "rating_value", "rating_comment")
-    )
+    rated = answers(surveys).withColumn("rating_class", rating_class())
+    rated = materialize(rated.select("id", *stratum, "rating_value", "rating_comment"))
     ticket = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("id").cast("string")), 256)
     drawn = top_per_group(rated.withColumn("ticket", ticket), stratum, ["ticket"], per_stratum).select(*rated.columns)
     weights = rated.groupBy(*stratum).agg((F.count("*") / F.least(F.count("*"), F.lit(per_stratum))).alias("weight"))

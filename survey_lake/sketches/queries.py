@@ -1,32 +1,34 @@
-"""Each estimate on a folder of exported tables. Summaries are stored, and read back for the answer."""
+"""Each estimate on the tables in a folder. Summaries are stored, and read back for the answer."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from survey_lake.functions.times import parse_time
 from survey_lake.session import materialize, scratch_folder
 from survey_lake.sketches import bloom, summaries
-from survey_lake.sources.tables import Tables
+from survey_lake.sources.tables import open_tables
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct customers reached per store and month, with all totals."""
-    sketches = summaries.customer_sketches(Tables(spark, data_dir).raw_surveys())
+    sketches = summaries.customer_sketches(open_tables(spark, data_dir).raw_surveys())
     return summaries.customers_reached(materialize(sketches, scratch_folder(spark, "customer-sketches")))
 
 
 def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and tail of the time that updates take to reach the lake."""
-    return summaries.lag_quantiles(Tables(spark, data_dir).raw_surveys())
+    return summaries.lag_quantiles(open_tables(spark, data_dir).raw_surveys())
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surveys, customers, employees and stores that dominate the deliveries."""
-    return summaries.heavy_keys(Tables(spark, data_dir).raw_surveys(), ["id", "customer_id", "employee_id", "store_id"])
+    return summaries.heavy_keys(
+        open_tables(spark, data_dir).raw_surveys(), ["id", "customer_id", "employee_id", "store_id"]
+    )
 
 
 def approx_seen_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed document, marked if the raw table may have its version already."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     seen = bloom.build(tables.raw_surveys(), ["id", "rating_lastUpdate"])
     seen = materialize(seen, scratch_folder(spark, "seen-versions"))
     landed = tables.survey_docs().select("delivery_id", "id", parse_time("rating.lastUpdate").alias("last_update"))

@@ -24,7 +24,7 @@ class Api(Protocol):
 
     max_pages: int
 
-    def responses(self, days: DataFrame, work_folder: str) -> DataFrame:
+    def responses(self, days: DataFrame, folder: str) -> DataFrame:
         """The responses for each ``feed_id`` and ``day``, failed attempts included, the same on every read."""
 
 
@@ -35,7 +35,7 @@ class RecordedApi:
     recording: DataFrame
     max_pages: int = MAX_PAGES
 
-    def responses(self, days: DataFrame, work_folder: str) -> DataFrame:
+    def responses(self, days: DataFrame, folder: str) -> DataFrame:
         """The recorded responses for each ``feed_id`` and ``day``."""
         return self.recording.join(days, list(DAY), "left_semi")
 
@@ -53,13 +53,13 @@ class LiveApi:
     connections: int = 32
     max_pages: int = MAX_PAGES
 
-    def responses(self, days: DataFrame, work_folder: str) -> DataFrame:
-        """Fetch each ``feed_id`` and ``day`` into a table in ``work_folder``.
+    def responses(self, days: DataFrame, folder: str) -> DataFrame:
+        """Fetch each ``feed_id`` and ``day`` into a table in ``folder``.
 
         The task that fetches a day also writes it. If its executor is lost the whole day is fetched
         again, so pages from two different fetches never meet.
         """
-        return materialize(self._fetch(days.select(*DAY)), work_folder)
+        return materialize(self._fetch(days.select(*DAY)), folder)
 
     def rehearse(self, recording: DataFrame) -> DataFrame:
         """Run the client over every day of a recording, which answers in place of the network."""

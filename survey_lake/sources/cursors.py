@@ -9,9 +9,9 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from survey_lake.model import LONG, TEXT, struct
+from survey_lake.operators.fetch_windows import cursor_date
 from survey_lake.sources.store import Store, Table
 
 _CURSORS = Table(
@@ -54,5 +54,12 @@ class Cursors:
 
     def start(self, feed_id: int, first_day: date) -> None:
         """Make a feed's next run begin on ``first_day``."""
-        content = F.lit(first_day.isoformat()).alias("content")
-        self.save(self.spark.range(1, numPartitions=1).select(F.lit(feed_id).cast(LONG).alias("feed_id"), content))
+        self.save(self.spark.createDataFrame([(feed_id, first_day.isoformat())], _CURSORS.schema).coalesce(1))
+
+    def adopt(self, feed_id: int, path: str) -> None:
+        """Take a feed's cursor over from a headerless pipe-delimited file that holds only that one."""
+        rows = self.spark.read.schema(struct(content=TEXT)).csv(path, sep="|")
+        first = rows.select(cursor_date()).first()
+        if first is None or first[0] is None:
+            raise ValueError(f"{path} does not begin with a date as yyyy-MM-dd")
+        self.start(feed_id, first[0])

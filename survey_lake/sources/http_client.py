@@ -6,7 +6,7 @@ import time
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, timedelta
 from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlencode, urlsplit
@@ -70,7 +70,11 @@ def _has_records(body: str | None) -> bool:
 
 @dataclass(frozen=True)
 class PageClient:
-    """How to ask the service for pages. ``parameters`` adds filters such as ``with_comments``."""
+    """How to ask the service for pages.
+
+    ``parameters`` adds filters such as ``with_comments``. Set ``exclusive_end`` for a service that
+    leaves ``date_to`` itself out of a date range.
+    """
 
     url: str
     key_header: str = "x-api-key"
@@ -79,6 +83,7 @@ class PageClient:
     timeout_seconds: float = 60.0
     backoff_seconds: float = 1.0
     parameters: Mapping[str, str] = field(default_factory=dict)
+    exclusive_end: bool = False
 
     def request(self, credentials: Credentials, day: date, page: int) -> Request:
         """The GET request for one page of one day."""
@@ -87,7 +92,7 @@ class PageClient:
             **self.parameters,
             "token": credentials.token,
             "date_from": day.isoformat(),
-            "date_to": day.isoformat(),
+            "date_to": (day + timedelta(days=self.exclusive_end)).isoformat(),
             "rows_limit": self.page_size,
             "page": page,
         }

@@ -21,6 +21,14 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _located(spark.read.schema(_TEXT_FILE).text(folder, lineSep="\n"))
 
 
+def read_inferred(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's documents with every field that any of them has, for exploring.
+
+    This takes an extra pass, and one odd value widens the type of its whole column.
+    """
+    return spark.read.json(folder, lineSep="\n")
+
+
 def stream_lines(spark: SparkSession, folder: str, batch_bytes: int = 64 << 30) -> DataFrame:
     """The folder's lines as a stream of batches, each of about ``batch_bytes`` at most."""
     reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)

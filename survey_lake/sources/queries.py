@@ -1,4 +1,4 @@
-"""Each source and sink at work on a folder of exported tables."""
+"""Each source and sink at work on the tables in a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +15,12 @@ from survey_lake.session import scratch_folder
 from survey_lake.sources import landing
 from survey_lake.sources.api import LiveApi, scan
 from survey_lake.sources.http_client import Credentials, PageClient
-from survey_lake.sources.tables import Tables
+from survey_lake.sources.tables import open_tables
 
 
 def api_paged_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every day that can be read to its end, with its place in the pages."""
-    records = scan(Tables(spark, data_dir).api_pages(), scratch_folder(spark, "scan"))
+    records = scan(open_tables(spark, data_dir).api_pages(), scratch_folder(spark, "scan"))
     wanted = narrowed(DOCUMENT, ["id", "amount", "rating.value", "rating.comment", "rating.lastUpdate"])
     return records.withColumn("record", parse_object("record", wanted)).select(
         *paging.PAGE,
@@ -38,23 +38,23 @@ def api_live_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     placeholder = Credentials(api_key="unused", token="unused")
     client = PageClient("https://surveys.invalid/ratings", backoff_seconds=0)
     api = LiveApi(client, lambda feed_id: placeholder, connections=spark.sparkContext.defaultParallelism)
-    return paging.judge_days(paging.read_pages(api.rehearse(Tables(spark, data_dir).api_pages())))
+    return paging.judge_days(paging.read_pages(api.rehearse(open_tables(spark, data_dir).api_pages())))
 
 
 def page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, failures and records per page, day and feed, and overall."""
-    return paging.page_counts(Tables(spark, data_dir).api_pages())
+    return paging.page_counts(open_tables(spark, data_dir).api_pages())
 
 
 def json_unwrap_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of elements in the records list of each successful response; null if it has none."""
-    answered = Tables(spark, data_dir).api_pages().where("status = 200")
+    answered = open_tables(spark, data_dir).api_pages().where("status = 200")
     return answered.select("response_id", F.array_size(paging.record_texts("body")).alias("n_records"))
 
 
 def stamp_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The API's records stamped with their feed's clock, as read back from the lines made of them."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     clocks = tables.feed_cursors().select("feed_id", F.col("run_at").alias("datalog"))
     records = scan(tables.api_pages(), scratch_folder(spark, "scan")).join(clocks, "feed_id")
     stamped = parse_lines(landing.stamped_lines(records), narrowed(DOCUMENT, ["id", "datalog"]), keep=paging.PAGE)
@@ -63,13 +63,13 @@ def stamp_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each nested document as a line in the landing format."""
-    lines = landing.document_lines(Tables(spark, data_dir).survey_docs(), keep=("delivery_id",))
+    lines = landing.document_lines(open_tables(spark, data_dir).survey_docs(), keep=("delivery_id",))
     return lines.withColumnRenamed("line", "json")
 
 
 def json_append_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of a landing folder after two appends: the exported lines, then the documents."""
-    tables, lake = Tables(spark, data_dir), Lake.scratch(spark)
+    tables, lake = open_tables(spark, data_dir), Lake.scratch(spark)
     landing.append_lines(tables.landing_lines(), lake.landing)
     landing.append_lines(landing.document_lines(tables.survey_docs().drop("delivery_id")), lake.landing)
     return landing.read_lines(spark, lake.landing).select("line")
@@ -77,17 +77,17 @@ def json_append_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_schema_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each non-blank landed line as a nested document with the fixed schema."""
-    return parse_lines(Tables(spark, data_dir).landing_lines(), keep=["line_id"])
+    return parse_lines(open_tables(spark, data_dir).landing_lines(), keep=["line_id"])
 
 
 def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw survey table, as stored."""
-    return Tables(spark, data_dir).raw_surveys()
+    return open_tables(spark, data_dir).raw_surveys()
 
 
 def parquet_overwrite_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw revision table after being overwritten with its own distinct rows."""
-    tables, raw = Tables(spark, data_dir), Lake.scratch(spark).raw
+    tables, raw = open_tables(spark, data_dir), Lake.scratch(spark).raw
     raw.replace({"surveys": tables.raw_surveys(), "revisions": tables.raw_revisions()})
     raw.replace({name: rows.distinct() for name, rows in raw.read_all().items()})
     return raw.read("revisions")
@@ -96,13 +96,13 @@ def parquet_overwrite_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def cursor_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's cursor text and date, read from pipe-delimited files."""
     cursors = Lake.scratch(spark).cursors
-    cursors.save(Tables(spark, data_dir).feed_cursors())
+    cursors.save(open_tables(spark, data_dir).feed_cursors())
     return cursors.read().withColumn("cursor", cursor_date())
 
 
 def cursor_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cursor files after each feed that has a next window is moved to the window's end."""
-    feeds, cursors = Tables(spark, data_dir).feed_cursors(), Lake.scratch(spark).cursors
+    feeds, cursors = open_tables(spark, data_dir).feed_cursors(), Lake.scratch(spark).cursors
     cursors.save(feeds)
     windows = next_window(feeds.withColumn("today", business_date("run_at"))).where("date_from <= date_to")
     cursors.save(windows.withColumn("content", format_date("date_to")))
@@ -111,7 +111,7 @@ def cursor_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored documents, landed lines and API records in one table, although their fields differ."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     newer = struct(id=LONG, datalog=TEXT, channel=TEXT, rating=struct(value=LONG, effort=LONG))
     stored = tables.survey_docs().select("delivery_id", "id", "datalog", F.struct("rating.value").alias("rating"))
     landed = tables.landing_lines().select(F.array(parse_object("line", newer)).alias("records"))

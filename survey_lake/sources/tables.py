@@ -1,12 +1,17 @@
-"""A folder of exported tables: each stage's input as one Parquet table, to report on or to replay."""
+"""The input of the named queries: each stage's table, from an export or from a live lake."""
 
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from survey_lake.lake import ENVIRONMENTS, Lake
 from survey_lake.model import DOCUMENT, LONG, RESPONSES, REVISIONS, SURVEY_FIELDS, SURVEYS, TEXT, TIME, struct
 from survey_lake.operators import versions
+from survey_lake.operators.flatten import parse_lines
 from survey_lake.session import configure
+from survey_lake.sources.landing import read_lines
 
 SCHEMAS = {
     "feed_cursors": struct(feed_id=LONG, content=TEXT, run_at=TIME),
@@ -20,7 +25,7 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Tables:
-    """The tables ``<folder>/<name>.parquet``. Their schemas are fixed, so opening one runs no job."""
+    """The exported tables ``<folder>/<name>.parquet``. An export has no current tables; they are derived."""
 
     spark: SparkSession
     folder: str
@@ -44,7 +49,7 @@ class Tables:
         return self._read("landing_lines")
 
     def survey_docs(self) -> DataFrame:
-        """Landed documents with the fixed schema applied, numbered in the order they landed."""
+        """Landed documents with the fixed schema applied, each with the number of its line."""
         return self._read("survey_docs")
 
     def raw_surveys(self) -> DataFrame:
@@ -70,3 +75,50 @@ class Tables:
     def revisions(self) -> DataFrame:
         """The current revisions."""
         return versions.current_revisions(self.raw_revisions(), self.raw_surveys())
+
+
+class LakeTables(Tables):
+    """The same tables in the environment ``folder`` of a lake, where the current ones are stored."""
+
+    @property
+    def _lake(self) -> Lake:
+        root, _, environment = self.folder.rpartition("/")
+        return Lake(self.spark, root or ".", environment)
+
+    def feed_cursors(self) -> DataFrame:
+        """Each feed's cursor text, for a run now."""
+        return self._lake.cursors.read().withColumn("run_at", F.lit(datetime.now(UTC)))
+
+    def api_pages(self) -> DataFrame:
+        """The responses of the latest fetch."""
+        return self.spark.read.schema(RESPONSES).parquet(self._lake.responses)
+
+    def landing_lines(self) -> DataFrame:
+        """The landed lines. Their numbers hold only while no file is added."""
+        return read_lines(self.spark, self._lake.landing).select(F.monotonically_increasing_id().alias("line_id"), "*")
+
+    def survey_docs(self) -> DataFrame:
+        """The landed lines with the fixed schema applied."""
+        return parse_lines(self.landing_lines().withColumnRenamed("line_id", "delivery_id"), keep=["delivery_id"])
+
+    def raw_surveys(self) -> DataFrame:
+        """The stored raw surveys."""
+        return self._lake.raw.read("surveys")
+
+    def raw_revisions(self) -> DataFrame:
+        """The stored raw revisions."""
+        return self._lake.raw.read("revisions")
+
+    def surveys(self, with_motives: bool = False) -> DataFrame:
+        """The stored current surveys that have an id."""
+        return self._lake.surveys()
+
+    def revisions(self) -> DataFrame:
+        """The stored current revisions."""
+        return self._lake.revisions()
+
+
+def open_tables(spark: SparkSession, folder: str) -> Tables:
+    """The tables in a folder. One that is named after an environment is taken to be part of a lake."""
+    folder = folder.rstrip("/")
+    return (LakeTables if folder.rpartition("/")[2] in ENVIRONMENTS else Tables)(spark, folder)

@@ -1,4 +1,4 @@
-"""Each streaming job replayed on a folder of exported tables.
+"""Each streaming job replayed on the tables in a folder.
 
 The tables arrive in parts. After each part the job is started, works off what is there and stops,
 so every part but the first is taken up from saved progress. Results are read from the job's tables.
@@ -21,7 +21,7 @@ from survey_lake.session import run_together, scratch_folder
 from survey_lake.sources.files import make_folder
 from survey_lake.sources.landing import DAY_FIELD, FEED_FIELD, append_lines, read_lines
 from survey_lake.sources.store import Store
-from survey_lake.sources.tables import Tables
+from survey_lake.sources.tables import open_tables
 from survey_lake.streaming import monitors, zones
 
 PARTS = 3
@@ -35,7 +35,7 @@ def _parts(rows: DataFrame, *together: str) -> list[DataFrame]:
 
 def _replay_landing(spark: SparkSession, data_dir: str, job: Callable[[Lake], StreamingQuery]) -> Lake:
     lake = Lake.scratch(spark)
-    for lines in _parts(Tables(spark, data_dir).landing_lines(), "file_name"):
+    for lines in _parts(open_tables(spark, data_dir).landing_lines(), "file_name"):
         append_lines(lines, lake.landing)
         job(lake).awaitTermination()
     return lake
@@ -59,11 +59,11 @@ def _replay_tables(
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct versions landed per feed and day, while each feed's days arrive out of order."""
-    lake, api, runs = lake_with_cursors(Tables(spark, data_dir))
+    lake, api, runs = lake_with_cursors(open_tables(spark, data_dir))
     inbox = lake.path("inbox")
     for responses in _parts(api.recording, "feed_id", "day"):
         responses.write.parquet(inbox, "append")
-        zones.follow_responses(lake, inbox, runs).awaitTermination()
+        zones.follow_responses(lake, inbox, as_of=runs).awaitTermination()
 
     schema = struct(**{FEED_FIELD: LONG, DAY_FIELD: TEXT}, id=LONG, rating=struct(lastUpdate=TEXT))
     landed = parse_lines(read_lines(spark, lake.landing), schema)
@@ -97,25 +97,27 @@ def stream_refresh_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live score per store and business day, once all deliveries have arrived."""
-    deliveries = Tables(spark, data_dir).raw_surveys()
+    deliveries = open_tables(spark, data_dir).raw_surveys()
     return _replay_tables(monitors.score_store, monitors.keep_daily_score, deliveries).read("scores")
 
 
 def stream_detractor_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of alerts, one per survey, store and bad rating."""
-    deliveries = Tables(spark, data_dir).raw_surveys().select("id", "store_id", "rating_value")
+    deliveries = open_tables(spark, data_dir).raw_surveys().select("id", "store_id", "rating_value")
     return _replay_tables(monitors.alert_store, monitors.keep_detractor_alerts, deliveries).read("alerts")
 
 
 def stream_channel_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surveys and bad ratings per channel, in 24-hour windows that start every 6 hours."""
-    deliveries = Tables(spark, data_dir).raw_surveys().select("id", "rating_dateTime", "rating_source", "rating_value")
+    deliveries = open_tables(spark, data_dir).raw_surveys().select(
+        "id", "rating_dateTime", "rating_source", "rating_value"
+    )
     return _replay_tables(monitors.channel_store, monitors.keep_channel_windows, deliveries).read("windows")
 
 
 def stream_version_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each revision with the store and rating of its version, matched across two streams."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     deliveries = tables.raw_surveys().select(*VERSION_KEY, "store_id", "rating_value")
     store = _replay_tables(monitors.match_store, monitors.keep_version_matches, deliveries, tables.raw_revisions())
     return store.read("matches")
@@ -123,6 +125,6 @@ def stream_version_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_operator_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each operator's work sessions, in which no pause is longer than 30 minutes."""
-    revisions = Tables(spark, data_dir).raw_revisions()
+    revisions = open_tables(spark, data_dir).raw_revisions()
     actions = revisions.select("satisfaction_survey_id", "revisions_callOperator", "revisions_dateTime")
     return _replay_tables(monitors.session_store, monitors.keep_operator_sessions, actions).read("sessions")

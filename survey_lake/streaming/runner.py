@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from survey_lake.operators.joins import join_on
 from survey_lake.sources.store import Change, Store
 
-# State never expires here, so it lives on the executors' disks rather than in their heaps.
+# State never expires here, so unless the session says otherwise it lives on the executors' disks.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,8 +24,9 @@ def start(
     stream: DataFrame, on_batch: Callable[[DataFrame, int], None], progress: str, every: timedelta | None = None
 ) -> StreamingQuery:
     """Call ``on_batch`` at least once for each batch, saving progress in a folder after each."""
+    settings = stream.sparkSession.conf
     for name, value in _STATE_SETTINGS.items():
-        stream.sparkSession.conf.set(name, value)
+        settings.set(name, settings.get(name, value))
     trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
     return writer.option("checkpointLocation", progress).start()

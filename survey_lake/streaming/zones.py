@@ -11,6 +11,7 @@ from survey_lake.model import RESPONSES
 from survey_lake.operators.flatten import flatten_lines
 from survey_lake.plans.ingest import Policy, ingest, runs_at
 from survey_lake.plans.merge import merge
+from survey_lake.session import materialize
 from survey_lake.sources.api import Api, RecordedApi
 from survey_lake.sources.landing import stream_lines
 from survey_lake.sources.store import Change
@@ -30,16 +31,21 @@ def follow_api(lake: Lake, api: Api, every: timedelta, policy: Policy = FOLLOW)
     return start(ticks, poll, lake.path("progress/poll"), every)
 
 
-def follow_responses(lake: Lake, inbox: str, feeds: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-    """Land the API responses that arrive as Parquet files in ``inbox``, up to each feed's ``today``.
+def follow_responses(
+    lake: Lake, inbox: str, every: timedelta | None = None, as_of: DataFrame | None = None
+) -> StreamingQuery:
+    """Land the API responses that arrive as Parquet files in ``inbox``.
 
     A batch wakes the feeds that it has responses for. They are judged on everything that has
-    arrived, so a day's pages may come in different batches and days in any order.
+    arrived, so a day's pages may come in different batches and days in any order. ``as_of`` gives
+    each ``feed_id`` a fixed ``today``, to replay the past.
     """
 
     def on_batch(responses: DataFrame, batch_id: int) -> None:
-        woken = feeds.join(responses.select("feed_id").distinct(), "feed_id", "left_semi")
-        runs = woken.select("feed_id", "today", F.lit(datetime.now(UTC)).alias("datalog"))
+        runs = runs_at(responses.distinct(), F.lit(datetime.now(UTC)))
+        if as_of is not None:
+            runs = as_of.select("feed_id", "today").join(runs.drop("today"), "feed_id")
+        runs = materialize(runs, lake.path("work/runs"), lake.spark)
         ingest(lake, RecordedApi(lake.spark.read.schema(RESPONSES).parquet(inbox)), runs, FOLLOW)
 
     arrivals = lake.spark.readStream.schema(RESPONSES).parquet(inbox).select("feed_id")

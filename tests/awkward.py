@@ -48,7 +48,9 @@ class Maker:
     def time_text(self, time: datetime | None = None) -> str | None:
         time = time or self.time()
         plain = time.replace(tzinfo=None)
-        spellings = [plain.isoformat(" "), f" {plain.isoformat()}Z ", f"{(plain - timedelta(hours=3)).isoformat()}-03:00"]
+        spellings = [
+            plain.isoformat(" "), f" {plain.isoformat()}Z ", f"{(plain - timedelta(hours=3)).isoformat()}-03:00"
+        ]
         return self.maybe(self.pick(*spellings * 4, str(plain.date()), self.pick(*UNREADABLE_TIMES)), 0.95)
 
     def batch(self) -> datetime:
@@ -108,7 +110,9 @@ class Maker:
             "rating": self.maybe(rating, 0.95),
             "reversed": self.pick(True, False, False, None),
             "revisions": self.maybe(log + log[: self.pick(0, 0, 1)]),
-            "store": self.maybe({"externalId": 5, "id": self.key(6), "name": self.pick("Sul", " sul", "Norte", " ", None)}),
+            "store": self.maybe(
+                {"externalId": 5, "id": self.key(6), "name": self.pick("Sul", " sul", "Norte", " ", None)}
+            ),
             "timestamp": self.time_text(),
             "transactionId": self.key(150),
             "type": self.pick("venda", "VENDA", "serviço", None),
@@ -126,7 +130,11 @@ class Maker:
             {"timestamp": 2024},
             {"rating": rating | {"value": self.pick("9", 9.0, {}), "effort": self.pick(3, "3", None)}},
             {"rating": rating | {"motives": {"negative": ["Fila", {"description": 5, "weight": 1}, [], 3]}}},
-            {"revisions": [5, {"callOperator": "ana", "note": "x", "history": {"motives": {"negative": [1], "positive": [2]}}}]},
+            {
+                "revisions": [
+                    5, {"callOperator": "ana", "note": "x", "history": {"motives": {"negative": [1], "positive": [2]}}}
+                ]
+            },
             {"revisions": self.pick({"callOperator": "ana"}, "none")},
             {"channel": self.pick("app", 3, None), "tags": self.pick([], ["a", None], [[{"deep": 1}]])},
             {"ID": 3, "customer": {"id": 2, "phone": 5511, "cpf": "0123", "Email": "x"}},
@@ -173,12 +181,16 @@ class Maker:
             for side in ("new", "old")
         }
         key = {name: self.maybe(delivery[parent], 0.98) for name, parent in PARENT_KEY.items()}
-        operator = {"revisions_callOperator": revision.get("callOperator"), "revisions_dateTime": revision.get("dateTime")}
+        operator = {
+            "revisions_callOperator": revision.get("callOperator"), "revisions_dateTime": revision.get("dateTime")
+        }
         return dict.fromkeys(REVISIONS.names) | key | operator | changes
 
     def responses(self, feed_id: int, day: date) -> list[dict]:
         n_pages = self.pick(*[0, 1, 1, 2] * 12, 23, 24)
-        faults = ['{"records": null}', '{"records": [', "[]", '{"records": [1]}', '{"records": [null, {}]}', '{"a": 1}', None]
+        faults = [
+            '{"records": null}', '{"records": [', "[]", '{"records": [1]}', '{"records": [null, {}]}', '{"a": 1}', None
+        ]
         rows = []
         for page in range(1, n_pages + self.pick(2, 2, 2, 3)):
             size = 0 if page == n_pages + 1 else self.pick(1, 2)
@@ -189,18 +201,36 @@ class Maker:
                 replies.append((200, body if self.random.random() < 0.98 else self.pick(*faults)))
                 replies += [(200, '{"records": [{"id": 8}]}')] * self.pick(0, 0, 0, 1)
             for attempt, (status, text) in enumerate(replies, 1):
-                rows.append({"feed_id": feed_id, "day": day, "page": page, "attempt": attempt, "status": status, "body": text})
+                rows.append(
+                    {"feed_id": feed_id, "day": day, "page": page, "attempt": attempt, "status": status, "body": text}
+                )
         return rows
 
     def tables(self) -> dict[str, list[dict]]:
         deliveries = self.with_copies([self.delivery() for _ in range(900)] + [dict.fromkeys(SURVEYS.names)] * 2)
         lines = [self.json_text(self.dirty(self.document())) for _ in range(400)]
         lines += BROKEN_LINES + [line[: self.random.randrange(len(line))] for line in lines[:20]]
-        contents = [None, "", "x", "2024-13-01", " 2024-10-01", "\n2024-10-01", "2024-10-11", "2024-02-26\n", '"a|\r\n\\N" ', "\\N"]
+        contents = [
+            None,
+            "",
+            "x",
+            "2024-13-01",
+            " 2024-10-01",
+            "\n2024-10-01",
+            "2024-10-11",
+            "2024-02-26\n",
+            '"a|\r\n\\N" ',
+            "\\N",
+        ]
         contents += ["2024-10-03|manual\n", "2024-10-04\r\n2024-09-01", "2024-10-10"]
         contents += [f"2024-10-0{self.pick(1, 1, 4, 5, 9)}" for _ in range(17)]
-        clocks = [datetime(2024, 10, 10, *clock, tzinfo=UTC) for clock in ((2, 59, 59, 999_900), (3, 0, 0), (6, 1, 2, 345_678))]
-        responses = [row for feed in range(32) for day in range(1, 11) for row in self.responses(feed, date(2024, 10, day))]
+        clocks = [
+            datetime(2024, 10, 10, *clock, tzinfo=UTC)
+            for clock in ((2, 59, 59, 999_900), (3, 0, 0), (6, 1, 2, 345_678))
+        ]
+        responses = [
+            row for feed in range(32) for day in range(1, 11) for row in self.responses(feed, date(2024, 10, day))
+        ]
         documents = self.with_copies([self.document() for _ in range(700)] + [{}])
         return {
             "raw_surveys": deliveries,
@@ -211,7 +241,8 @@ class Maker:
                 for n, line in enumerate(self.with_copies(lines))
             ],
             "feed_cursors": [
-                {"feed_id": feed, "content": content, "run_at": self.pick(*clocks)} for feed, content in enumerate(contents)
+                {"feed_id": feed, "content": content, "run_at": self.pick(*clocks)}
+                for feed, content in enumerate(contents)
             ],
             "api_pages": [{"response_id": n} | row for n, row in enumerate(responses)],
         }

@@ -48,7 +48,9 @@ def _close(actual: object, expected: object) -> bool:
 
 def assert_same_rows(actual: DataFrame | pa.Table | list[dict], expected: DataFrame | pa.Table | list[dict]) -> None:
     """Both have the same columns and the same rows, in any order; fractions need only be close."""
-    actual, expected = (sorted(side if isinstance(side, list) else records(side), key=_sort_key) for side in (actual, expected))
+    actual, expected = (
+        sorted(side if isinstance(side, list) else records(side), key=_sort_key) for side in (actual, expected)
+    )
     for got, wanted in zip(actual, expected):
         assert list(got) == list(wanted)
         assert all(map(_close, got.values(), wanted.values())), f"{got} != {wanted}"

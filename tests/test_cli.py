@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from survey_lake import cli
+from survey_lake.lake import Lake
 from survey_lake.model import RESPONSES
 from survey_lake.sources.api import RecordedApi
 from tests.compare import column, frame
@@ -31,7 +32,7 @@ def test_a_daily_run_and_its_upkeep(spark, run, source, tmp_path, monkeypatch, c
         for page, body in enumerate(bodies, 1)
     ]
     monkeypatch.setattr(cli, "_api", lambda args: RecordedApi(frame(spark, pages, RESPONSES)))
-    assert run("start-feed", 1, "2024-01-01") == 0
+    assert run("start-feed", 1, "--day", "2024-01-01") == 0
     assert run("daily", *source, "--warehouse", tmp_path / "warehouse", "--schema", "cli") == 0
     assert "ok: 1 runs, 2 requests, 1 records appended" in capsys.readouterr().out
     assert column(spark.table("cli_prd.satisfaction_survey"), "id") == [7]
@@ -40,10 +41,12 @@ def test_a_daily_run_and_its_upkeep(spark, run, source, tmp_path, monkeypatch, c
         assert run(*command) == 0
     assert (tmp_path / "compacted" / "batch_date=2024-01-01").is_dir()
     assert not (tmp_path / "stg").exists()
+    assert run("normalize", "--clean-only") == 0
+    assert Lake(spark, str(tmp_path), "prd").raw.read("surveys").count() == 1
 
 
 def test_a_feed_without_credentials_fails_the_command(run, source, capsys):
-    run("start-feed", 2, "2024-01-01")
+    run("start-feed", 2, "--day", "2024-01-01")
     assert run("ingest", *source) == cli.SOME_FEEDS_FAILED
     assert "unanswered: 1 runs, 0 requests" in capsys.readouterr().out
 

@@ -28,6 +28,7 @@ def test_time_text_is_utc_unless_it_has_an_offset(evaluate):
         "2024-03-10 02:30:00": utc("2024-03-10 02:30:00"),
         " 2024-01-01T10:00:00.1234567Z ": utc("2024-01-01 10:00:00.123456"),
         "2024-01-01T09:00:00-03:00": utc("2024-01-01 12:00:00"),
+        "2024-01-01 10:30": utc("2024-01-01 10:30:00"),
         "2024-02-29": utc("2024-02-29 00:00:00"),
     }
     assert evaluate(times.parse_time, list(expected)) == expected
@@ -60,13 +61,17 @@ def test_terms_agree_with_unicode_decomposition_for_every_character(spark):
 
     found = records(rows.select("value", text.terms("value").alias("terms")))
     # Marks that are newer than the JVM's Unicode tables are out of reach.
-    known = [row for row in found if unicodedata.ucd_3_2_0.category(row["value"][2]) == unicodedata.category(row["value"][2])]
+    known = [
+        row for row in found if unicodedata.ucd_3_2_0.category(row["value"][2]) == unicodedata.category(row["value"][2])
+    ]
     assert [row for row in known if row["terms"] != expected(row["value"])] == []
 
 
 def test_contact_details(evaluate):
     # The addresses, numbers and tax ids are made up.
-    assert evaluate(text.email_address, [" A@Example.com ", "none"]) == {" A@Example.com ": "a@example.com", "none": None}
+    assert evaluate(text.email_address, [" A@Example.com ", "none"]) == {
+        " A@Example.com ": "a@example.com", "none": None
+    }
     assert evaluate(text.phone_digits, ["(00) 12-3", "000", "n/d"]) == {"(00) 12-3": "00123", "000": None, "n/d": None}
     assert evaluate(text.tax_id_text, [12, 0, 10**11], "bigint") == {12: "00000000012", 0: None, 10**11: None}
 
@@ -102,6 +107,8 @@ def test_a_wrongly_typed_value_spoils_nothing_else(evaluate):
 
 def test_added_fields_leave_the_record_as_it_was(evaluate):
     stamp = F.lit(utc("2024-01-02 06:00:00.123999")).alias("datalog")
-    stamped = evaluate(lambda value: json_text.with_fields(value, stamp), ["{}", '{"a":100.0,"b":"😀"}', '{"datalog":1}'])
+    stamped = evaluate(
+        lambda value: json_text.with_fields(value, stamp), ["{}", '{"a":100.0,"b":"😀"}', '{"datalog":1}']
+    )
     assert stamped['{"a":100.0,"b":"😀"}'] == '{"a":100.0,"b":"😀","datalog":"2024-01-02T06:00:00.123Z"}'
     assert json.loads(stamped["{}"]) == json.loads(stamped['{"datalog":1}']) == {"datalog": "2024-01-02T06:00:00.123Z"}

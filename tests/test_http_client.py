@@ -71,6 +71,12 @@ def test_pages_are_asked_for_until_one_is_empty(service):
     }
 
 
+def test_an_exclusive_range_ends_on_the_next_day():
+    request = PageClient("https://surveys.invalid/?v=2", exclusive_end=True).request(CREDENTIALS, date(2024, 2, 29), 1)
+    query = dict(parse_qsl(urlsplit(request.full_url).query))
+    assert (query["v"], query["date_from"], query["date_to"]) == ("2", "2024-02-29", "2024-03-01")
+
+
 def test_errors_and_timeouts_are_retried_with_growing_pauses(service):
     assert service.fetch((500, ""), TimeoutError(), EMPTY) == [(1, 1, 500), (1, 2, None), (1, 3, 200)]
     assert service.pauses == [1.0, 2.0]

@@ -29,7 +29,9 @@ def recording(spark, days: dict[tuple[int, int], list]) -> RecordedApi:
 
 
 def start(lake, cursors: dict[int, str | None], clock: str):
-    feeds = frame(lake.spark, [{"feed_id": k, "content": v} for k, v in cursors.items()], "feed_id bigint, content string")
+    feeds = frame(
+        lake.spark, [{"feed_id": k, "content": v} for k, v in cursors.items()], "feed_id bigint, content string"
+    )
     lake.cursors.save(feeds)
     return job.runs_at(feeds, F.lit(utc(clock)))
 
@@ -86,7 +88,9 @@ def test_each_feed_fails_alone_and_says_why(lake):
 
 def test_records_keep_their_types_and_unknown_fields_on_one_line(lake):
     body = json.dumps({"records": [{"amount": 100}, {"amount": 100.0, "new": {"a": ["x\ny"]}}]}, indent=2)
-    job.ingest(lake, recording(lake.spark, {(1, 1): [body, EMPTY]}), start(lake, {1: "2024-01-01"}, "2024-01-01 06:00:00"))
+    job.ingest(
+        lake, recording(lake.spark, {(1, 1): [body, EMPTY]}), start(lake, {1: "2024-01-01"}, "2024-01-01 06:00:00")
+    )
     stamp = '"datalog":"2024-01-01T06:00:00.000Z","_feed_id":1,"_feed_day":"2024-01-01"}'
     assert landed(lake) == ['{"amount":100,' + stamp, '{"amount":100.0,"new":{"a":["x\\ny"]},' + stamp]
     files = Path(lake.path("cursors")).glob("b/cursors/base/*.csv")
@@ -123,3 +127,14 @@ def test_a_lookback_never_moves_the_cursor_back(lake):
     job.ingest(lake, api, runs, job.Policy(lookback_days=2, whole_window=False))
     assert len(landed(lake)) == 1
     assert stored_cursors(lake) == {1: "2024-01-03"}
+
+
+def test_the_cursor_file_of_a_single_feed_can_be_taken_over(lake, tmp_path):
+    path = tmp_path / "last.csv"
+    path.write_text("2024-01-03|manual\n2023-01-01\n")
+    lake.cursors.start(1, date(2024, 1, 1))
+    lake.cursors.adopt(2, str(path))
+    assert stored_cursors(lake) == {1: "2024-01-01", 2: "2024-01-03"}
+    path.write_text("soon\n")
+    with pytest.raises(ValueError, match="does not begin with a date"):
+        lake.cursors.adopt(3, str(path))

@@ -7,8 +7,10 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from survey_lake.catalog import named_queries
 from survey_lake.lake import Lake
 from survey_lake.model import RESPONSES
+from survey_lake.operators.flatten import flatten_lines
 from survey_lake.operators.versions import current_revisions, current_surveys, revisions_of
 from survey_lake.plans import daily, exports, replay, upkeep
 from survey_lake.plans.ingest import runs_at
@@ -19,7 +21,7 @@ from survey_lake.plans.rebuild import curate, normalize
 from survey_lake.quality.profile import describe_tables
 from survey_lake.sources import store
 from survey_lake.sources.api import RecordedApi
-from survey_lake.sources.landing import read_lines
+from survey_lake.sources.landing import append_lines, read_inferred, read_lines
 from survey_lake.sources.tables import Tables
 from survey_lake.sources.warehouse import CatalogWarehouse, JdbcWarehouse
 from tests.compare import assert_same_rows, column, frame, records, utc
@@ -83,6 +85,10 @@ def test_rerunning_leaves_the_same_tables(curated):
         assert_same_rows(table, expected)
 
 
+def test_inference_finds_fields_that_the_fixed_schema_lacks(curated):
+    assert column(read_inferred(curated.spark, curated.landing).where("id = 4"), "other") == [None, 1]
+
+
 def test_only_known_environments_exist(spark, tmp_path):
     with pytest.raises(ValueError, match="environment"):
         Lake(spark, str(tmp_path), "production")
@@ -143,7 +149,9 @@ def test_a_database_table_is_truncated_and_its_password_hidden():
 
 
 def test_empty_tables_are_described_with_zeros(spark):
-    described = describe_tables({"t": frame(spark, [], "a string, b bigint"), "u": frame(spark, [{}, {"c": ""}], "c string")})
+    described = describe_tables(
+        {"t": frame(spark, [], "a string, b bigint"), "u": frame(spark, [{}, {"c": ""}], "c string")}
+    )
     assert sorted(tuple(row.values()) for row in records(described)) == [
         ("t", "a", 1, 0, 0, 0),
         ("t", "b", 2, 0, 0, 0),
@@ -192,3 +200,16 @@ def test_the_masking_secret_is_in_no_plan(spark, awkward):
     # The secret is made up.
     masked = exports.mask(Tables(spark, awkward).surveys(), "made-up-secret")
     assert "made-up-secret" not in str(masked.collect()) + masked._jdf.queryExecution().toString()
+
+
+def test_named_queries_read_a_lake_as_they_read_an_export(spark, awkward):
+    tables = Tables(spark, awkward)
+    lake = replay.lake_with_raw(tables)
+    curate(lake)
+    append_lines(tables.landing_lines(), lake.landing)
+    lake.cursors.save(tables.feed_cursors())
+    queries = named_queries()
+    for name in ("score_by_store_month", "operator_activity", "revision_reconciliation", "cursor_csv_scan"):
+        assert_same_rows(queries[name](spark, lake.path("")), queries[name](spark, awkward))
+    assert_same_rows(queries["flatten_surveys"](spark, lake.path("")), flatten_lines(tables.landing_lines())[0])
+    assert "Window" not in queries["score_cube"](spark, lake.path(""))._jdf.queryExecution().toString()

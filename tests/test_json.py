@@ -62,14 +62,18 @@ def typed(value, kind):
 
 def test_encoding_is_compact_and_reads_back(spark, folder):
     documents = Tables(spark, folder).survey_docs()
-    expected = [{"delivery_id": row.pop("delivery_id"), "json": compact(without_nulls(row))} for row in records(documents)]
+    expected = [
+        {"delivery_id": row.pop("delivery_id"), "json": compact(without_nulls(row))} for row in records(documents)
+    ]
     encoded = sources.json_encode(spark, folder)
     assert_same_rows(encoded, expected)
     assert_same_rows(parse_lines(encoded.withColumnRenamed("json", "line"), keep=["delivery_id"]), documents)
 
 
 def test_appending_keeps_earlier_lines(spark, folder):
-    expected = column(Tables(spark, folder).landing_lines(), "line") + column(sources.json_encode(spark, folder), "json")
+    expected = column(
+        Tables(spark, folder).landing_lines(), "line"
+    ) + column(sources.json_encode(spark, folder), "json")
     assert column(sources.json_append_sink(spark, folder), "line") == sorted(expected)
 
 

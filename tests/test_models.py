@@ -36,9 +36,8 @@ def area_under_curve(rows: pd.DataFrame, outcome: str, prediction: str) -> float
 
 
 def test_store_employee_and_journey_effects(spark, folder):
-    rows = records(
-        run_sql(folder, "SELECT store_id AS store, employee_id AS employee, @label(journey) AS journey, rating_value FROM @answers")
-    )
+    sql = "SELECT store_id AS store, employee_id AS employee, @label(journey) AS journey, rating_value FROM @answers"
+    rows = records(run_sql(folder, sql))
     mean = np.mean([row["rating_value"] for row in rows])
     observations = [
         {"target": row.pop("rating_value") - mean, "features": [(k, str(v)) for k, v in row.items() if v is not None]}
@@ -60,7 +59,9 @@ def test_motive_effects(spark, folder):
     ]
     expected = [
         {"polarity": polarity, "motive": motive, "n_surveys": n, "coefficient": value}
-        for (polarity, motive), (n, value) in dense_ridge(observations, lambda name: int(name[0] != "intercept")).items()
+        for (polarity, motive), (n, value) in dense_ridge(
+            observations, lambda name: int(name[0] != "intercept")
+        ).items()
     ]
     assert_same_rows(queries.motive_drivers(spark, folder), expected)
 
@@ -104,8 +105,9 @@ def test_recovery_propensity_ranks(spark, large):
 def test_held_out_ratings_do_not_move_any_risk(spark, awkward):
     surveys = Tables(spark, awkward).surveys()
     predicted = risk.detractor_risk(surveys)
-    expected = "SELECT id, id % 5 = 0 AS held_out, CASE WHEN rating_value BETWEEN 0 AND 10 THEN rating_value <= 6 END AS is_detractor"
-    assert_same_rows(predicted.drop("risk"), run_sql(awkward, f"{expected} FROM @surveys"))
+    sql = """SELECT id, id % 5 = 0 AS held_out,
+        CASE WHEN rating_value BETWEEN 0 AND 10 THEN rating_value <= 6 END AS is_detractor FROM @surveys"""
+    assert_same_rows(predicted.drop("risk"), run_sql(awkward, sql))
     altered = surveys.withColumn("rating_value", F.when(held_out(), 0).otherwise(F.col("rating_value")))
     assert_same_rows(risk.detractor_risk(altered).select("id", "risk"), predicted.select("id", "risk"))
 
@@ -113,7 +115,8 @@ def test_held_out_ratings_do_not_move_any_risk(spark, awkward):
 def test_recovery_is_predicted_for_surveys_that_began_badly(spark, awkward):
     sql = """WITH dated AS (SELECT * FROM raw_surveys WHERE rating_lastUpdate IS NOT NULL),
         earliest AS (SELECT id, rating_value AS began FROM dated QUALIFY @recency(id) = count(*) OVER (PARTITION BY id))
-        SELECT id, id % 5 = 0 AS held_out, CASE WHEN rating_value BETWEEN 0 AND 10 THEN rating_value >= 7 END AS recovered
+        SELECT id, id % 5 = 0 AS held_out,
+            CASE WHEN rating_value BETWEEN 0 AND 10 THEN rating_value >= 7 END AS recovered
         FROM earliest JOIN @surveys USING (id) WHERE began BETWEEN 0 AND 6"""
     predicted = queries.recovery_propensity(spark, awkward).where("propensity BETWEEN 0 AND 1")
     assert_same_rows(predicted.drop("propensity"), run_sql(awkward, sql))
@@ -143,18 +146,23 @@ def test_comment_types(spark, folder, small):
 
 def test_predictions_ignore_case_and_held_out_labels(spark, awkward):
     tables = Tables(spark, awkward)
-    shouted = tables.surveys().withColumn("rating_comment", F.upper(F.replace("rating_comment", F.lit("ﬁ"), F.lit("?"))))
+    shouted = tables.surveys().withColumn(
+        "rating_comment", F.upper(F.replace("rating_comment", F.lit("ﬁ"), F.lit("?")))
+    )
     label = F.col("revisions_history_commentType_new")
     relabelled = tables.raw_revisions().withColumn(
         "revisions_history_commentType_new", F.when(F.col("satisfaction_survey_id") % 5 == 0, "other").otherwise(label)
     )
     assert_same_rows(
-        comments.comment_types(shouted, relabelled).drop("label"), queries.comment_type_model(spark, awkward).drop("label")
+        comments.comment_types(
+            shouted, relabelled
+        ).drop("label"), queries.comment_type_model(spark, awkward).drop("label")
     )
 
 
 def test_suggested_motives(spark, large):
-    sql = "SELECT id, @labels(rating.motives.negative) AS own FROM @current_documents WHERE trim(rating.comment, ' ') != ''"
+    sql = """SELECT id, @labels(rating.motives.negative) AS own FROM @current_documents
+        WHERE trim(rating.comment, ' ') != ''"""
     own = {row["id"]: set(row["own"]) for row in records(run_sql(large, sql))}
     suggested = defaultdict(set)
     for row in records(queries.motive_suggestion(spark, large)):
@@ -209,7 +217,12 @@ def test_stores_lie_nearest_to_their_own_segment(request, spark, tables):
 @pytest.mark.parametrize("motives", ["aaa", "aabbc"])
 def test_fewer_profiles_give_fewer_segments(spark, motives):
     documents = [
-        {"delivery_id": n, "id": n, "store": {"id": n // 5}, "rating": {"motives": {"negative": [{"description": motives[n // 5]}]}}}
+        {
+            "delivery_id": n,
+            "id": n,
+            "store": {"id": n // 5},
+            "rating": {"motives": {"negative": [{"description": motives[n // 5]}]}},
+        }
         for n in range(5 * len(motives))
     ]
     found = segments.store_segments(frame(spark, documents, SCHEMAS["survey_docs"]))
@@ -229,7 +242,9 @@ def test_the_forecast_beats_the_mean_of_four_weekdays(request, spark, tables):
     for row in rows:
         assert row["actual"] == counts[row["store_id"], row["day"]] and row["forecast"] >= 0
         skipped = (row["day"] - first).days // 7
-        baseline = np.mean([counts[row["store_id"], row["day"] - timedelta(weeks=skipped + back)] for back in range(1, 5)])
+        baseline = np.mean(
+            [counts[row["store_id"], row["day"] - timedelta(weeks=skipped + back)] for back in range(1, 5)]
+        )
         error += (row["forecast"] - row["actual"]) ** 2
         baseline_error += (baseline - row["actual"]) ** 2
     assert error <= 0.95 * baseline_error
@@ -243,3 +258,20 @@ def test_test_days_do_not_move_the_forecast(spark):
 
     assert forecasts(1) == forecasts(50)
     assert min(forecasts(1)) > 0
+
+
+def test_a_steady_week_is_forecast_to_go_on(spark):
+    monday = utc("2024-01-01")
+    per_weekday = {1: [2, 2, 2, 2, 2, 4, 0], 2: [1, 1, 1, 1, 1, 2, 0]}
+    surveys = [{"store_id": 1}, {"rating_dateTime": monday}] + [
+        {"store_id": store, "rating_dateTime": monday + timedelta(days=day)}
+        for store, counts in per_weekday.items()
+        for day in range(20)
+        for _ in range(counts[day % 7])
+    ]
+    expected = [
+        {"store_id": store, "day": monday.date() + timedelta(days=day), "forecast": float(counts[day % 7])}
+        for store, counts in per_weekday.items()
+        for day in range(20, 34)
+    ]
+    assert_same_rows(forecast.forecast_volume(frame(spark, surveys, SURVEYS)), expected)

@@ -20,7 +20,10 @@ from survey_lake.operators.versions import rank_versions
 from tests.compare import assert_same_rows, column, frame, records, utc
 
 
-def test_scans_carry_over_between_the_slices_of_a_large_group(spark):
+@pytest.mark.parametrize("slices", [1, 8])
+def test_scans_do_not_depend_on_how_a_large_group_is_sliced(spark, slices):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.shuffle.partitions", slices)
     rng = random.Random(0)
     keys = [None] * 300 + [1] * 900 + list(range(2, 100))
     rows = [{"key": key, "at": at, "value": rng.choice([None, -3, 0, 5, at])} for at, key in enumerate(keys)]
@@ -44,7 +47,7 @@ def test_scans_carry_over_between_the_slices_of_a_large_group(spark):
         before=ordered.previous("value"),
     )
     assert_same_rows(scanned, expected)
-    assert len(scanned.inputFiles()) >= 6
+    assert len(scanned.inputFiles()) == slices
 
 
 def test_many_exact_copies_take_consecutive_numbers(spark):
@@ -72,7 +75,9 @@ def test_components_follow_long_chains_and_large_stars(spark):
 
 def test_itemsets_stop_at_the_size_limit(spark):
     rng = random.Random(1)
-    baskets = [sorted(rng.sample("abcdefgh", rng.randrange(6))) for _ in range(60)] + [list("abcdefghijklmnopqrstuvwxyz")] * 4
+    baskets = [
+        sorted(rng.sample("abcdefgh", rng.randrange(6))) for _ in range(60)
+    ] + [list("abcdefghijklmnopqrstuvwxyz")] * 4
     weights = Counter(items for basket in baskets for size in (1, 2, 3) for items in combinations(basket, size))
     table = frame(spark, [{"items": basket, "weight": 1} for basket in baskets], "items array<string>, weight bigint")
     expected = [{"itemset": list(items), "weight": weight} for items, weight in weights.items() if weight >= 4]
@@ -83,14 +88,18 @@ def test_itemsets_stop_at_the_size_limit(spark):
 def test_ridge_solves_the_normal_equations(spark, in_memory_entries):
     rng = random.Random(2)
     names = ["free", "a", "b", "c", "d"]
-    rows = [{"features": ["free", *sorted(rng.sample(names[1:], rng.randrange(3)))], "target": rng.randrange(11)} for _ in range(80)]
-    rows.append({"features": [], "target": 3})
-    design = np.array([[name in row["features"] for name in names] for row in rows], float)
+    rows = [
+        {"items": ["free", *sorted(rng.sample(names[1:], rng.randrange(3)))], "target": rng.randrange(11)}
+        for _ in range(80)
+    ]
+    rows.append({"items": [], "target": 3})
+    design = np.array([[name in row["items"] for name in names] for row in rows], float)
     exact = np.linalg.solve(design.T @ design + np.diag([0, 2, 2, 2, 2]), design.T @ [row["target"] for row in rows])
 
-    patterns = ridge.patterns_of(frame(spark, rows, "features array<string>, target bigint"))
+    patterns = ridge.patterns_of(frame(spark, rows, "items array<string>, target bigint"), F.col("items"), "target")
     expected = [
-        {"feature": name, "n": int(n), "coefficient": float(value)} for name, n, value in zip(names, design.sum(0), exact)
+        {"feature": name, "n": int(n), "coefficient": float(value)}
+        for name, n, value in zip(names, design.sum(0), exact)
     ]
     assert_same_rows(ridge.solve(patterns, 2.0, ["free"], in_memory_entries), expected)
 

@@ -38,7 +38,9 @@ def test_revisions_are_matched_on_the_version_key_alone(spark, small):
 
 
 def test_a_date_range_reaches_the_scan(spark, small):
-    assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(timestamp", plan_of(operators.date_range_filter(spark, small)))
+    assert re.search(
+        r"PushedFilters: \[.*GreaterThanOrEqual\(timestamp", plan_of(operators.date_range_filter(spark, small))
+    )
 
 
 def test_counting_pages_shuffles_no_body(spark, small):
@@ -70,7 +72,9 @@ def test_a_very_common_key_is_split_when_joined_to_its_summary(spark):
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
     session.conf.set("spark.sql.shuffle.partitions", "32")
-    rows = session.range(0, 30_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
+    rows = session.range(0, 30_000, numPartitions=8).withColumn(
+        "key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0)
+    )
     summed = with_summary(rows, ["key"], F.count("*").alias("n")).groupBy("key").agg(F.sum("n").alias("n"), F.max("id"))
     assert max(row.n for row in summed.collect()) == 10_000**2
     assert "skew=true" in plan_of(summed)

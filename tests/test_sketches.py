@@ -24,7 +24,9 @@ def test_distinct_customers(spark, folder):
         FROM raw_surveys WHERE customer_id IS NOT NULL AND store_id IS NOT NULL AND rating_dateTime IS NOT NULL
         GROUP BY CUBE (store_id, month)""",
     )
-    estimates = {(row["store_id"], row["month"]): row for row in records(queries.approx_distinct_customers(spark, folder))}
+    estimates = {
+        (row["store_id"], row["month"]): row for row in records(queries.approx_distinct_customers(spark, folder))
+    }
     assert len(estimates) == exact.num_rows
     for row in records(exact):
         estimate = estimates[row["store_id"], row["month"]]
@@ -61,7 +63,9 @@ def test_heavy_keys(spark, folder):
         FROM (UNPIVOT raw_surveys ON id, customer_id, employee_id, store_id INTO NAME column_name VALUE value)
         GROUP BY 1, 2""",
     )
-    found = {(row["column_name"], row["value"]): row["n_rows"] for row in records(queries.approx_heavy_keys(spark, folder))}
+    found = {
+        (row["column_name"], row["value"]): row["n_rows"] for row in records(queries.approx_heavy_keys(spark, folder))
+    }
     for row in records(exact):
         estimate, share = found.pop((row["column_name"], row["value"]), None), row["n_rows"] / row["total"]
         if estimate is None:

@@ -40,7 +40,9 @@ def test_removing_a_key_affects_only_earlier_rows(store, rows):
 
 def test_changes_are_folded_and_folders_reused(store, rows, tmp_path):
     for number in range(8):
-        store.apply({"left": Change(rows((1, str(number))), rows((1, None))), "right": Change(rows((number, "")))}, number + 1)
+        store.apply(
+            {"left": Change(rows((1, str(number))), rows((1, None))), "right": Change(rows((number, "")))}, number + 1
+        )
     assert store.head() == (2, 1, 8)
     assert column(store.read("left"), "value") == ["7"]
     assert column(store.read("right"), "key") == list(range(8))

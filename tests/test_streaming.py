@@ -46,7 +46,13 @@ def stop_once(monkeypatch, after_commit: bool) -> None:
 
 def delivery(survey, value, updated="2024-01-01", store_id=1):
     answered = utc("2024-01-01 12:00:00")
-    return {"id": survey, "rating_value": value, "rating_lastUpdate": utc(updated), "store_id": store_id, "rating_dateTime": answered}
+    return {
+        "id": survey,
+        "rating_value": value,
+        "rating_lastUpdate": utc(updated),
+        "store_id": store_id,
+        "rating_dateTime": answered,
+    }
 
 
 def test_an_edit_moves_its_vote_and_a_stale_delivery_does_not(deliver):
@@ -62,7 +68,9 @@ def test_an_edit_moves_its_vote_and_a_stale_delivery_does_not(deliver):
 @pytest.mark.parametrize("after_commit", [False, True])
 def test_a_stop_neither_loses_nor_repeats_an_alert(deliver, monkeypatch, after_commit):
     def alerts(*rows):
-        return column(deliver(monitors.alert_store, monitors.keep_detractor_alerts, SURVEYS, list(rows)).read("alerts"), "id")
+        return column(
+            deliver(monitors.alert_store, monitors.keep_detractor_alerts, SURVEYS, list(rows)).read("alerts"), "id"
+        )
 
     assert alerts(delivery(1, 0), delivery(1, 0), delivery(2, 9)) == [1]
     stop_once(monkeypatch, after_commit)
@@ -74,7 +82,11 @@ def test_a_stop_neither_loses_nor_repeats_an_alert(deliver, monkeypatch, after_c
 def test_a_late_action_joins_two_sessions(deliver):
     def sessions(*actions):
         rows = [
-            {"revisions_callOperator": "Ana", "satisfaction_survey_id": survey, "revisions_dateTime": f"2024-01-0{at}:00"}
+            {
+                "revisions_callOperator": "Ana",
+                "satisfaction_survey_id": survey,
+                "revisions_dateTime": f"2024-01-0{at}:00",
+            }
             for survey, at in actions
         ]
         store = deliver(monitors.session_store, monitors.keep_operator_sessions, REVISIONS, rows)
