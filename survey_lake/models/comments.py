@@ -1,23 +1,17 @@
-"""Reading the free-text comments: their type, the motives they speak of, and their topics."""
+"""Reading the free-text comments: their type, and the motives that they speak of."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from survey_lake.functions.text import has_text, label, terms
-from survey_lake.functions.times import parse_time, utc_start_of
+from survey_lake.functions.times import parse_time
 from survey_lake.model import VERSION_KEY
 from survey_lake.models import held_out
 from survey_lake.operators.naive_bayes import likeliest_labels
 from survey_lake.operators.versions import by_version
-from survey_lake.reports.motives import POLARITIES, cited_motives
+from survey_lake.reports.motives import cited_motives
 from survey_lake.session import materialize
 
-_COMMENTS_PER_ITERATION = 200_000
-_TOPICS = "month date, topic int, terms string, n_comments bigint, share double, unticked_share double"
-
 
 def comment_types(surveys: DataFrame, revisions: DataFrame) -> DataFrame:
     """Every comment with the type that an operator last gave it, and the type ``predicted`` from its words."""
@@ -49,65 +43,3 @@ def suggest_motives(documents: DataFrame, limit: int = 3) -> DataFrame:
     )
     suggestions = likeliest_labels(comments, comments.where(~held_out()), limit)
     return suggestions.select("id", "rank", held_out().alias("held_out"), F.col("label").alias("motive"))
-
-
-def topics_by_month(
-    surveys: DataFrame, n_topics: int = 12, vocabulary_size: int = 20_000, language: str = "portuguese", seed: int = 0
-) -> DataFrame:
-    """The recurring topics of the comments, found by latent Dirichlet allocation, month by month.
-
-    A topic is described by its leading ``terms``. ``share`` is its part of all that was written in
-    the month, and ``n_comments`` counts the comments that it leads. ``unticked_share`` is how much of
-    it comes from surveys that ticked no motive: where that is high, the motive lists miss something.
-    """
-    spark = surveys.sparkSession
-    stop_words = terms(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords(language))))
-    lists = [F.nullif(f"rating_motives_{polarity}_description", F.lit("[]")) for polarity in POLARITIES]
-    comments = materialize(
-        surveys.where(has_text("rating_comment")).select(
-            utc_start_of("month", "rating_dateTime").alias("month"),
-            F.coalesce(*lists).isNull().alias("unticked"),
-            F.array_except(terms("rating_comment"), stop_words).alias("terms"),
-        )
-    )
-    usage = comments.select(F.explode("terms").alias("term")).groupBy("term").count().where("count > 1")
-    vocabulary = [row.term for row in usage.orderBy(F.desc("count"), "term").limit(vocabulary_size).collect()]
-    if not vocabulary:
-        return spark.createDataFrame([], _TOPICS)
-
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
-    # Every iteration learns from a fresh sample, which need not grow with the number of comments.
-    rate = min(0.2, _COMMENTS_PER_ITERATION / comments.count())
-    learner = LDA(k=n_topics, maxIter=15, subsamplingRate=rate, learningOffset=2.0, seed=seed)
-    model = learner.fit(vectorizer.transform(comments))
-    topics = model.describeTopics(6).orderBy("topic").collect()
-    names = [", ".join(vocabulary[index] for index in topic.termIndices) for topic in topics]
-
-    # Short comments repeat, so each distinct one is judged once a month.
-    distinct = comments.groupBy("month", F.sort_array("terms").alias("terms")).agg(
-        F.count("*").alias("n"), F.count_if("unticked").alias("n_unticked")
-    )
-    mixed = model.transform(vectorizer.transform(distinct)).withColumn("mix", vector_to_array("topicDistribution"))
-    # With a plain explode, Spark would infer the topics twice: first to see if there are any.
-    parts = mixed.select(
-        "month",
-        "n",
-        "n_unticked",
-        (F.array_position("mix", F.array_max("mix")) - 1).alias("leading"),
-        F.posexplode_outer("mix").alias("topic", "part"),
-    )
-    part, n = F.col("part"), F.col("n")
-    # A comment with no known word has no part in any topic.
-    months = parts.where(part > 0).groupBy("month", "topic").agg(
-        F.sum(F.when(F.col("topic") == F.col("leading"), n).otherwise(0)).alias("n_comments"),
-        F.sum(part * n).alias("written"),
-        (F.sum(part * F.col("n_unticked")) / F.sum(part * n)).alias("unticked_share"),
-    )
-    return months.select(
-        "month",
-        "topic",
-        F.lit(names)[F.col("topic")].alias("terms"),
-        "n_comments",
-        (F.col("written") / F.sum("written").over(Window.partitionBy("month"))).alias("share"),
-        "unticked_share",
-    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from survey_lake.models import comments, effects, forecast, risk, segments
+from survey_lake.models import comments, effects, forecast, risk, segments, topics
 from survey_lake.sources.tables import open_tables
 
 
@@ -45,7 +45,7 @@ def motive_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comment_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recurring topics of the comments, and their share by month."""
-    return comments.topics_by_month(open_tables(spark, data_dir).surveys(with_motives=True))
+    return topics.topics_by_month(open_tables(spark, data_dir).surveys(with_motives=True))
 
 
 def store_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,10 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StringIndexer
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from survey_lake.model import struct
+from survey_lake.functions.vectors import sparse_vector
 from survey_lake.operators.joins import join_on, with_summary
 from survey_lake.reports.motives import cited_motives
 from survey_lake.session import materialize
@@ -53,14 +52,7 @@ def _cluster(shares: DataFrame, n_segments: int) -> DataFrame:
     if k < 2:
         return profiles.select("store_id", F.lit(1).alias("segment"))
 
-    # SQL has no constructor for sparse vectors, but it can read one from JSON.
-    sparse = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(len(indexer.labels)).alias("size"),
-        F.col("entries.index").alias("indices"),
-        F.col("entries.share").alias("values"),
-    )
-    vector = F.from_json(F.to_json(F.struct(sparse.alias("features"))), struct(features=VectorUDT()))["features"]
+    vector = sparse_vector(len(indexer.labels), F.col("entries.index"), F.col("entries.share"))
     points = profiles.select("store_id", vector.alias("features"))
     for seed in range(_ATTEMPTS):
         model = KMeans(k=k, maxIter=500, tol=1e-4, seed=seed).fit(points)

@@ -19,12 +19,13 @@ class Contest(NamedTuple):
     """How new deliveries compare with the stored surveys.
 
     ``contenders`` holds each survey's best new delivery, unless it is stale, with its ``standing``:
-    ``new``, ``ahead`` or ``tied``. ``winners`` are those that take the stored row's place.
+    ``new``, ``ahead`` or ``tied``. ``tied`` holds those of the last kind, and is None if there are
+    none. ``winners`` are the contenders that take the stored row's place.
     """
 
     contenders: DataFrame
+    tied: DataFrame | None
     winners: DataFrame
-    has_ties: bool
 
     def change(self) -> Change:
         """What the stored survey table has to do."""
@@ -50,15 +51,17 @@ def contest(store: Store, deliveries: DataFrame) -> Contest:
     tied = contenders.where("standing = 'tied'")
     oldest = tied.select(F.unix_micros("datalog").alias("micros")).orderBy("micros").first()
     if oldest is None:
-        return Contest(contenders, contenders, has_ties=False)
+        return Contest(contenders, None, contenders)
     if oldest.micros is not None:
         # Ties nearly always come from the last batch or two, so the scan can skip the rest.
         stored = stored.where(F.col("datalog") >= F.timestamp_micros(F.lit(oldest.micros)))
+    # As a table of their own the ties have a true size, and a few need no shuffle of the stored rows.
+    tied = store.stage("tied", tied)
     rivals = join_on(stored, tied.select("id"), ["id"], "left_semi")
     # The standing is the last tie-breaker, and this one sorts after "tied": a copy changes nothing.
     decided = current_surveys(tied.unionByName(rivals.withColumn("standing", F.lit("unbeaten"))))
-    winners = contenders.where("standing != 'tied'").unionByName(decided.where("standing = 'tied'"))
-    return Contest(contenders, store.stage("winners", winners), has_ties=True)
+    won_ties = store.stage("won_ties", decided.where("standing = 'tied'"))
+    return Contest(contenders, tied, contenders.where("standing != 'tied'").unionByName(won_ties))
 
 
 def merge(store: Store, surveys: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -69,10 +72,9 @@ def merge(store: Store, surveys: DataFrame, revisions: DataFrame) -> DataFrame:
     """
     result = contest(store, surveys)
     logs = revisions_of(revisions, result.contenders).distinct()
-    if result.has_ties:
+    if result.tied is not None:
         # Deliveries that share the winning version all contribute to its log.
-        tied = result.contenders.where("standing = 'tied'")
-        logs = join_on(logs, revisions_of(store.read("revisions"), tied), logs.columns, "left_anti")
+        logs = join_on(logs, revisions_of(store.read("revisions"), result.tied), logs.columns, "left_anti")
     beaten = result.contenders.where("standing = 'ahead'").select(F.col("id").alias("satisfaction_survey_id"))
     store.apply({"surveys": result.change(), "revisions": Change(logs, beaten)})
     action = F.when(F.col("standing") == "new", "inserted").otherwise("updated")

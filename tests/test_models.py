@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from survey_lake.model import SURVEYS
-from survey_lake.models import comments, forecast, held_out, queries, risk, segments
+from survey_lake.models import comments, forecast, held_out, queries, risk, segments, topics
 from survey_lake.sources.tables import SCHEMAS, Tables
 from tests.compare import assert_same_rows, column, frame, records, run_sql, utc
 
@@ -187,7 +187,7 @@ def test_planted_topics_are_found_and_followed(spark):
         for theme in mix * 60
     ]
     surveys += [{"rating_comment": "😀"}, {"rating_comment": " "}, {}]
-    found = records(comments.topics_by_month(frame(spark, surveys, SURVEYS), n_topics=2))
+    found = records(topics.topics_by_month(frame(spark, surveys, SURVEYS), n_topics=2))
     parking = {row["month"].month: row for row in found if set(row["terms"].split(", ")[:4]) == set(themes["parking"])}
     assert len(found) == 4
     assert (parking[1]["n_comments"], parking[2]["n_comments"]) == (240, 60)
