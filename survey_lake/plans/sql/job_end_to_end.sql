@@ -1,6 +1,8 @@
 WITH windows AS @next_windows,
 fetched AS (
-    SELECT json_merge_patch(doc, json_object('datalog', strftime(run_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%gZ'))) AS doc
+    SELECT json_merge_patch(
+        doc, json_object('datalog', strftime(run_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%gZ'))
+    ) AS doc
     FROM @judged(windows) JOIN @records USING (feed_id)
     WHERE ok AND day BETWEEN date_from AND date_to
 ),

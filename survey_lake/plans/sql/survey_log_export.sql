@@ -1,5 +1,6 @@
 WITH entries AS (
-    SELECT satisfaction_survey_id AS id, @time_text(revisions_dateTime) AS revised_at, revisions_callOperator AS operator,
+    SELECT satisfaction_survey_id AS id, @time_text(revisions_dateTime) AS revised_at,
+        revisions_callOperator AS operator,
         revisions_history_rating_old AS rating_old, revisions_history_rating_new AS rating_new
     FROM @revisions
 ), logs AS (

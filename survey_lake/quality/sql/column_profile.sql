@@ -1,7 +1,8 @@
 WITH cells AS (
     SELECT batch_month, column_name, json_type(doc, column_name) AS kind, json_extract_string(doc, column_name) AS value
     FROM (
-        SELECT @start_of('month', datalog) AS batch_month, to_json(raw_surveys) AS doc, unnest(json_keys(doc)) AS column_name
+        SELECT @start_of('month', datalog) AS batch_month, to_json(raw_surveys) AS doc,
+            unnest(json_keys(doc)) AS column_name
         FROM raw_surveys
     )
 ), types AS (SELECT column_name, column_type = 'VARCHAR' AS is_text FROM (DESCRIBE raw_surveys))

@@ -11,6 +11,7 @@ WITH elements AS (
         old_rating AS found
     FROM changes
     UNION ALL
-    SELECT id, position, 'final', new_rating, rating_now FROM changes QUALIFY position = max(position) OVER (PARTITION BY id)
+    SELECT id, position, 'final', new_rating, rating_now FROM changes
+    QUALIFY position = max(position) OVER (PARTITION BY id)
 )
 SELECT * FROM checks WHERE expected IS NOT NULL AND expected IS DISTINCT FROM found

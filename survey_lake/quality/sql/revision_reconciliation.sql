@@ -11,7 +11,8 @@ WITH numbered AS (
         ELSE 'kept'
     END AS fate
     FROM numbered
-    LEFT JOIN (SELECT DISTINCT id, rating_lastUpdate, datalog, true AS delivered FROM raw_surveys) USING (id, rating_lastUpdate, datalog)
+    LEFT JOIN (SELECT DISTINCT id, rating_lastUpdate, datalog, true AS delivered FROM raw_surveys)
+        USING (id, rating_lastUpdate, datalog)
     LEFT JOIN (SELECT id, rating_lastUpdate, datalog, true AS won FROM @surveys) USING (id, rating_lastUpdate, datalog)
 )
 SELECT @day(datalog) AS batch_date, count(*) AS n_rows, count(*) FILTER (fate = 'null_key') AS n_null_key,

@@ -1,6 +1,8 @@
 WITH RECURSIVE held AS (
     SELECT DISTINCT customer_id, unnest([
-        'cpf ' || CASE WHEN customer_cpf > 0 THEN customer_cpf END, 'email ' || @email(customer_email), 'phone ' || @phone(customer_phone)
+        'cpf ' || CASE WHEN customer_cpf > 0 THEN customer_cpf END,
+        'email ' || @email(customer_email),
+        'phone ' || @phone(customer_phone)
     ]) AS identifier
     FROM raw_surveys WHERE customer_id IS NOT NULL
 ), usable AS (SELECT * FROM held QUALIFY count(*) OVER (PARTITION BY identifier) <= 10),

@@ -1,5 +1,6 @@
 SELECT * FROM (
-    SELECT satisfaction_survey_id AS id, @time_text(revisions_dateTime) AS revised_at, revisions_callOperator AS operator,
+    SELECT satisfaction_survey_id AS id, @time_text(revisions_dateTime) AS revised_at,
+        revisions_callOperator AS operator,
         unnest(['comment', 'commentType', 'rating', 'reversed']) AS field,
         unnest([
             revisions_history_comment_old, revisions_history_commentType_old,

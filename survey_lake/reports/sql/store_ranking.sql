@@ -8,5 +8,6 @@ WITH dated AS (
 ), quarters AS (SELECT quarter, @score AS quarter_score FROM dated GROUP BY 1)
 SELECT quarter, store_id, n_answers, score, 196 * sqrt((p + d - (p - d) ** 2) / n_answers) AS margin,
     (rank() OVER (PARTITION BY quarter ORDER BY score DESC))::INT AS rank, quarter_score,
-    CASE WHEN score - quarter_score > margin THEN 'above' WHEN quarter_score - score > margin THEN 'below' ELSE 'even' END AS standing
+    CASE WHEN score - quarter_score > margin THEN 'above' WHEN quarter_score - score > margin THEN 'below'
+        ELSE 'even' END AS standing
 FROM stores JOIN quarters USING (quarter)

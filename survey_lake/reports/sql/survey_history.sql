@@ -1,7 +1,9 @@
 WITH versions AS (
-    SELECT *, [id, epoch_us(rating_lastUpdate)] AS version FROM raw_surveys WHERE id IS NOT NULL AND rating_lastUpdate IS NOT NULL
+    SELECT *, [id, epoch_us(rating_lastUpdate)] AS version FROM raw_surveys
+    WHERE id IS NOT NULL AND rating_lastUpdate IS NOT NULL
 ), winners AS (
-    SELECT *, min(datalog) OVER (PARTITION BY version) AS first_seen, max(datalog) OVER (PARTITION BY version) AS last_seen
+    SELECT *, min(datalog) OVER (PARTITION BY version) AS first_seen,
+        max(datalog) OVER (PARTITION BY version) AS last_seen
     FROM versions QUALIFY @recency(version) = 1
 )
 SELECT id, rating_lastUpdate AS valid_from, lead(rating_lastUpdate) OVER in_order AS valid_to,

@@ -165,13 +165,15 @@ list_filter(json_keys(to_json($a)), lambda name: json_extract(to_json($a), name)
 SELECT s.id, s.store_id, s.rating_value, s.rating_dateTime AS opened,
     min(r.revised_at) FILTER (r.revised_at >= s.rating_dateTime) AS contacted
 FROM @surveys s
-LEFT JOIN (SELECT satisfaction_survey_id AS id, @time_text(revisions_dateTime) AS revised_at FROM @revisions) r USING (id)
+LEFT JOIN (SELECT satisfaction_survey_id AS id, @time_text(revisions_dateTime) AS revised_at FROM @revisions) r
+    USING (id)
 WHERE s.rating_dateTime IS NOT NULL AND s.id IN (SELECT id FROM raw_surveys WHERE rating_value BETWEEN 0 AND 6)
 GROUP BY ALL
 
 -- @feeds: each feed's cursor and today
 SELECT feed_id, content, run_at, @business_day(run_at) AS today,
-    CASE WHEN regexp_matches(content, '^\d{4}-\d\d-\d\d($|[|\r\n])') THEN try_cast(left(content, 10) AS DATE) END AS "cursor"
+    CASE WHEN regexp_matches(content, '^\d{4}-\d\d-\d\d($|[|\r\n])')
+        THEN try_cast(left(content, 10) AS DATE) END AS "cursor"
 FROM feed_cursors
 
 -- @answered_pages: each page's answer, and its records if it holds a list
@@ -204,12 +206,13 @@ SELECT w.*, coalesce(w.date_from <= w.date_to AND w.date_to - w.date_from + 1 =
 FROM $windows w
 
 -- @next_windows: each feed's next date window
-SELECT *, "cursor" AS date_from, CASE WHEN "cursor" IS NOT NULL THEN least("cursor" + 5, today) END AS date_to FROM @feeds
+SELECT *, "cursor" AS date_from, CASE WHEN "cursor" IS NOT NULL THEN least("cursor" + 5, today) END AS date_to
+FROM @feeds
 
 -- @with_runs(times, gap): events of one key, numbered by the run without long gaps that they are in
 SELECT *, sum(starts) OVER (PARTITION BY owner ORDER BY happened_at) AS run
 FROM (
-    SELECT *, CASE WHEN epoch_us(happened_at) - lag(epoch_us(happened_at)) OVER (PARTITION BY owner ORDER BY happened_at)
-        <= $gap * 60000000::BIGINT THEN 0 ELSE 1 END AS starts
+    SELECT *, epoch_us(happened_at) - lag(epoch_us(happened_at)) OVER (PARTITION BY owner ORDER BY happened_at) AS idle,
+        CASE WHEN idle <= $gap * 60000000::BIGINT THEN 0 ELSE 1 END AS starts
     FROM $times
 )
