@@ -88,8 +88,7 @@ def _catch_up(args: Namespace) -> int:
 
 def _normalize(args: Namespace) -> None:
     """Rebuild the raw tables from landing."""
-    lake = _lake(args)
-    normalize(lake, lake.path("clean") if args.clean_only else None)
+    normalize(_lake(args), args.lines)
 
 
 def _curate(args: Namespace) -> None:
@@ -135,7 +134,7 @@ def _compact(args: Namespace) -> None:
 def _quarantine(args: Namespace) -> None:
     """Sort the landed lines into a clean folder and a quarantine."""
     lake = _lake(args)
-    verdicts = quarantine(read_lines(lake.spark, lake.landing), lake.path("clean"), lake.path("quarantine"))
+    verdicts = quarantine(read_lines(lake.spark, lake.landing), f"{args.output}/clean", f"{args.output}/quarantine")
     verdicts.groupBy("verdict").count().orderBy("verdict").show()
 
 
@@ -203,7 +202,7 @@ def _parser() -> ArgumentParser:
     command("ingest", _ingest, lake, api, window)
     command("catch-up", _catch_up, lake, api, window)
     options = command("normalize", _normalize, lake)
-    options.add_argument("--clean-only", action="store_true", help="read what the quarantine let through")
+    options.add_argument("--lines", help="a folder to read instead, such as what the quarantine let through")
     options = command("curate", _curate, lake)
     options.add_argument("--null-safe", action="store_true", help="keep the logs of versions whose key has a null")
     options = command("publish", _publish, lake, warehouse)
@@ -218,9 +217,10 @@ def _parser() -> ArgumentParser:
     options = command("vacuum", _vacuum, lake)
     options.add_argument("--days", type=int, default=upkeep.RETENTION.days, help="keep all that is this recent")
     options = command("compact", _compact, lake)
-    options.add_argument("--output", required=True)
+    options.add_argument("--output", required=True, help="a new folder")
     options.add_argument("--one-file-per-day", action="store_true")
-    command("quarantine", _quarantine, lake)
+    options = command("quarantine", _quarantine, lake)
+    options.add_argument("--output", required=True, help="a new folder, for the folders clean and quarantine")
 
     command("list", _list)
     options = command("query", _query)

@@ -1,15 +1,18 @@
 """Grouping stores by what their customers complain about."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from survey_lake.functions.vectors import sparse_vector
 from survey_lake.operators.joins import join_on, with_summary
+from survey_lake.operators.ordered import row_number, scan_groups
 from survey_lake.reports.motives import cited_motives
 from survey_lake.session import materialize
 
+# The centres are held in memory. Should there be more motives than this, some share a dimension.
+MAX_DIMENSIONS = 1 << 20
+
 _ATTEMPTS = 20
 
 
@@ -44,15 +47,18 @@ def store_segments(documents: DataFrame, n_segments: int = 5, min_mentions: int
 
 def _cluster(shares: DataFrame, n_segments: int) -> DataFrame:
     """Each store's segment from 1. None is empty, so there are fewer if there are fewer profiles."""
-    indexer = StringIndexer(inputCol="motive", outputCol="index", stringOrderType="alphabetAsc").fit(shares)
-    entry = F.struct(F.col("index").cast("int").alias("index"), "share")
-    profiles = indexer.transform(shares).groupBy("store_id").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    profiles = materialize(profiles)
+    motives = scan_groups(shares.select("motive").distinct(), [], ["motive"], number=row_number())
+    size = min(MAX_DIMENSIONS, motives.agg(F.max("number")).first()[0] or 1)
+    indexed = join_on(shares, motives, ["motive"]).withColumn("index", (F.col("number") % size).cast("int"))
+    entries = indexed.groupBy("store_id", "index").agg(F.sum("share").alias("share"))
+    profiles = materialize(
+        entries.groupBy("store_id").agg(F.sort_array(F.collect_list(F.struct("index", "share"))).alias("entries"))
+    )
     k = profiles.select("entries").distinct().limit(n_segments).count()
     if k < 2:
         return profiles.select("store_id", F.lit(1).alias("segment"))
 
-    vector = sparse_vector(len(indexer.labels), F.col("entries.index"), F.col("entries.share"))
+    vector = sparse_vector(size, F.col("entries.index"), F.col("entries.share"))
     points = profiles.select("store_id", vector.alias("features"))
     for seed in range(_ATTEMPTS):
         model = KMeans(k=k, maxIter=500, tol=1e-4, seed=seed).fit(points)

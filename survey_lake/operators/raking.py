@@ -40,7 +40,7 @@ def rake(
         folder = scratch_folder(cells.sparkSession, "raking")
         for number, dimension in enumerate(steps):
             # Two folders take turns, so the steps leave nothing behind.
-            raked = materialize(raked, f"{folder}/{number % 2}")
+            raked = materialize(raked, f"{folder}/{number % 2}", reuse=True)
             raked = with_summary(raked, [group, dimension], F.sum(F.col("n") * F.col("weight")).alias("_mass"))
             scaled = F.col("weight") * F.col(f"_goal_{dimension}") / F.col("_mass")
             raked = raked.withColumn("weight", scaled).drop("_mass")

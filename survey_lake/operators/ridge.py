@@ -92,7 +92,7 @@ def _solve_with_joins(patterns: DataFrame, penalty: float, unpenalized: Sequence
             *state.columns, (F.col("sum(fitted)") + penalties * direction).alias("image")
         )
         # Two folders take turns, so the iterations leave nothing behind.
-        state = materialize(state, f"{folder}/{iteration % 2}")
+        state = materialize(state, f"{folder}/{iteration % 2}", reuse=True)
         step = error / state.agg(F.sum(direction * image)).first()[0]
         state = state.withColumns(
             {"coefficient": F.col("coefficient") + step * direction, "residual": residual - step * image}

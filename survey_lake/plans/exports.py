@@ -30,7 +30,7 @@ def mask(surveys: DataFrame, secret: str) -> DataFrame:
 
 
 def export_masked(surveys: DataFrame, secret: str, folder: str) -> DataFrame:
-    """Write the masked surveys as a Parquet table for analysts, and return that table."""
+    """Write the masked surveys as a new Parquet table for analysts, and return that table."""
     return materialize(mask(surveys, secret), folder)
 
 
@@ -51,7 +51,7 @@ def with_logs(surveys: DataFrame, revisions: DataFrame) -> DataFrame:
 
 
 def export_logs(surveys: DataFrame, revisions: DataFrame, folder: str) -> DataFrame:
-    """Write one nested JSON document per survey for case handling, and return the documents."""
+    """Write one nested JSON document per survey into a new folder, for case handling, and return the documents."""
     documents = with_logs(surveys, revisions)
-    documents.write.mode("overwrite").options(**_JSON_TIMES).json(folder)
+    documents.write.options(**_JSON_TIMES).json(folder)
     return surveys.sparkSession.read.schema(documents.schema).options(**_JSON_TIMES).json(folder)

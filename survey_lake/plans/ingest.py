@@ -63,7 +63,7 @@ def land(lake: Lake, api: Api, runs: DataFrame, policy: Policy = DAILY) -> DataF
     feeds = runs.join(lake.cursors.read(), "feed_id", "left").withColumn("cursor", cursor_date())
     wanted = with_days(next_window(feeds, policy.span_days, policy.lookback_days)).select(*_RUN, "day")
     responses = api.responses(wanted.select(*DAY).dropna(), lake.responses)
-    pages = materialize(read_pages(responses), lake.path("work/pages"))
+    pages = materialize(read_pages(responses), lake.path("work/pages"), reuse=True)
     days = _with_verdicts(wanted.join(judge_days(pages, api.max_pages), list(DAY), "left"), policy)
     days = materialize(days, lake.path(f"ingest_log/run={uuid.uuid4().hex}"))
 

@@ -33,7 +33,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 
 
 def quarantine(lines: DataFrame, clean_folder: str, quarantine_folder: str) -> DataFrame:
-    """Write every line to exactly one of two folders, and return the verdicts.
+    """Write every line to exactly one of two new folders, and return the verdicts.
 
     The clean folder gets accepted lines unchanged, in the landing format. The quarantine is a
     Parquet table of the others, with their text, their file and the reason.
@@ -43,7 +43,7 @@ def quarantine(lines: DataFrame, clean_folder: str, quarantine_folder: str) -> D
     rejected = judged.where("verdict != 'ok'")
     run_together(
         lines.sparkSession,
-        partial(accepted.write.mode("overwrite").text, clean_folder, lineSep="\n"),
-        partial(rejected.write.mode("overwrite").parquet, quarantine_folder),
+        partial(accepted.write.text, clean_folder, lineSep="\n"),
+        partial(rejected.write.parquet, quarantine_folder),
     )
     return judged.drop("line")

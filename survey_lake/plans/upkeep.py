@@ -11,7 +11,6 @@ from survey_lake.model import DATE, PARENT_KEY, SURVEYS, VERSION_KEY, struct
 from survey_lake.operators.joins import join_on
 from survey_lake.operators.selection import union_batches
 from survey_lake.operators.versions import winning_versions
-from survey_lake.session import materialize
 
 RETENTION = timedelta(days=30)
 
@@ -27,7 +26,7 @@ def vacuum(lake: Lake, retention: timedelta = RETENTION) -> DataFrame:
     before = lake.raw.read_all()
     newest = before["surveys"].agg(F.unix_micros(F.max("datalog"))).first()[0]
     cutoff = F.timestamp_micros(F.lit(newest).cast("bigint") - micros(retention))
-    winners = materialize(winning_versions(before["surveys"]), lake.path("work/winners"))
+    winners = lake.raw.stage("winners", winning_versions(before["surveys"]))
 
     def survivors(name: str, keys: dict[str, str] | tuple[str, ...]) -> DataFrame:
         recent = F.col(_DATALOG[name]) >= cutoff
@@ -53,14 +52,14 @@ def vacuum(lake: Lake, retention: timedelta = RETENTION) -> DataFrame:
 
 
 def compact(deliveries: DataFrame, folder: str, one_file_per_day: bool = False) -> None:
-    """Write deliveries into one folder per UTC date of ``datalog``, in few files, leaving the source alone.
+    """Copy deliveries into a new ``folder``, in few files per UTC date of ``datalog``.
 
     Days are cut into files of Spark's advisory partition size. ``one_file_per_day`` is for consumers
     that need exactly that; one task then writes a whole day, however large.
     """
     dated = deliveries.withColumn("batch_date", utc_date("datalog"))
     arranged = dated.repartition("batch_date") if one_file_per_day else dated.hint("rebalance", "batch_date")
-    arranged.write.option("maxRecordsPerFile", 0).parquet(folder, mode="overwrite", partitionBy="batch_date")
+    arranged.write.option("maxRecordsPerFile", 0).parquet(folder, partitionBy="batch_date")
 
 
 def describe_compacted(spark: SparkSession, folder: str) -> DataFrame:

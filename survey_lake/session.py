@@ -64,16 +64,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, path: str | None = None, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once into a shared Parquet table, and return that table.
+def materialize(rows: DataFrame, path: str | None = None, reuse: bool = False) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table, by default in the shared folder, and return that table.
 
     The result outlives any executor and has no lineage. Unlike a checkpoint it can be read column
     by column and has a true size, from which Spark decides whether a join may broadcast it.
+    ``path`` must be new, unless it is a work folder that is meant for ``reuse``.
     """
-    spark = spark or rows.sparkSession
-    path = path or scratch_folder(spark, "table")
-    rows.write.mode("overwrite").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    path = path or scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(path, "overwrite" if reuse else "error")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:

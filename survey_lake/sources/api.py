@@ -54,12 +54,12 @@ class LiveApi:
     max_pages: int = MAX_PAGES
 
     def responses(self, days: DataFrame, folder: str) -> DataFrame:
-        """Fetch each ``feed_id`` and ``day`` into a table in ``folder``.
+        """Fetch each ``feed_id`` and ``day`` into a table that takes over the work ``folder``.
 
         The task that fetches a day also writes it. If its executor is lost the whole day is fetched
         again, so pages from two different fetches never meet.
         """
-        return materialize(self._fetch(days.select(*DAY)), folder)
+        return materialize(self._fetch(days.select(*DAY)), folder, reuse=True)
 
     def rehearse(self, recording: DataFrame) -> DataFrame:
         """Run the client over every day of a recording, which answers in place of the network."""

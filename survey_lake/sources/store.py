@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from survey_lake.model import INT, struct
-from survey_lake.session import materialize, run_together
+from survey_lake.session import run_together
 from survey_lake.sources.files import create_marker, last_name_in
 
 
@@ -129,7 +129,10 @@ class Store:
 
     def stage(self, name: str, rows: DataFrame) -> DataFrame:
         """Compute an intermediate table once. It is valid until the same name is staged again."""
-        return materialize(rows, f"{self.root}/work/{name}", self.spark)
+        path = f"{self.root}/work/{name}"
+        rows.write.parquet(path, "overwrite")
+        # Read through the store's own session: that of a stream with state cannot split common keys.
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def _folder(self, name: str, commit: Commit) -> str:
         return f"{self.root}/{'ab'[commit.generation % 2]}/{name}"

@@ -22,7 +22,10 @@ FOLLOW = Policy(span_days=None, whole_window=False)
 
 
 def follow_api(lake: Lake, api: Api, every: timedelta, policy: Policy = FOLLOW) -> StreamingQuery:
-    """Poll the API for every feed that has a cursor. Progress is the cursors, saved after landing."""
+    """Poll the API for every feed that has a cursor. Progress is the cursors, saved after landing.
+
+    Every poll lands the cursor's own day again, so poll no more often than the data is needed.
+    """
 
     def poll(tick: DataFrame, batch_id: int) -> None:
         ingest(lake, api, runs_at(lake.cursors.read(), F.lit(datetime.now(UTC))), policy)
@@ -45,7 +48,7 @@ def follow_responses(
         runs = runs_at(responses.distinct(), F.lit(datetime.now(UTC)))
         if as_of is not None:
             runs = as_of.select("feed_id", "today").join(runs.drop("today"), "feed_id")
-        runs = materialize(runs, lake.path("work/runs"), lake.spark)
+        runs = materialize(runs, lake.path("work/runs"), reuse=True)
         ingest(lake, RecordedApi(lake.spark.read.schema(RESPONSES).parquet(inbox)), runs, FOLLOW)
 
     arrivals = lake.spark.readStream.schema(RESPONSES).parquet(inbox).select("feed_id")

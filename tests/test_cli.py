@@ -37,11 +37,11 @@ def test_a_daily_run_and_its_upkeep(spark, run, source, tmp_path, monkeypatch, c
     assert "ok: 1 runs, 2 requests, 1 records appended" in capsys.readouterr().out
     assert column(spark.table("cli_prd.satisfaction_survey"), "id") == [7]
 
-    for command in (["refresh"], ["vacuum"], ["quarantine"], ["compact", "--output", tmp_path / "compacted"]):
-        assert run(*command) == 0
+    assert run("refresh") == run("vacuum") == run("compact", "--output", tmp_path / "compacted") == 0
+    assert run("quarantine", "--output", tmp_path / "sorted") == 0
     assert (tmp_path / "compacted" / "batch_date=2024-01-01").is_dir()
     assert not (tmp_path / "stg").exists()
-    assert run("normalize", "--clean-only") == 0
+    assert run("normalize", "--lines", tmp_path / "sorted" / "clean") == 0
     assert Lake(spark, str(tmp_path), "prd").raw.read("surveys").count() == 1
 
 

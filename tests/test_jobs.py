@@ -5,6 +5,7 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from survey_lake.catalog import named_queries
@@ -182,9 +183,12 @@ def test_vacuum_keeps_the_current_tables_and_then_has_nothing_to_do(spark, awkwa
 @pytest.mark.parametrize("one_file_per_day", [True, False])
 def test_compaction_keeps_every_row(spark, awkward, tmp_path, one_file_per_day):
     deliveries = Tables(spark, awkward).raw_surveys()
-    upkeep.compact(deliveries.repartition(7), str(tmp_path), one_file_per_day)
-    assert_same_rows(spark.read.parquet(str(tmp_path)).drop("batch_date"), deliveries)
-    assert all(len(list(day.glob("*.parquet"))) == 1 for day in tmp_path.glob("batch_date=*"))
+    folder = tmp_path / "compacted"
+    upkeep.compact(deliveries.repartition(7), str(folder), one_file_per_day)
+    with pytest.raises(AnalysisException, match="already exists"):
+        upkeep.compact(deliveries.limit(0), str(folder), one_file_per_day)
+    assert_same_rows(spark.read.parquet(str(folder)).drop("batch_date"), deliveries)
+    assert {len(list(day.glob("*.parquet"))) for day in folder.glob("batch_date=*")} == {1}
 
 
 def test_every_line_ends_up_clean_or_in_quarantine(spark, awkward, tmp_path):

@@ -1,7 +1,6 @@
 """Each estimate stays within its stated error of the exact answer."""
 
 from bisect import bisect_left, bisect_right
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -99,8 +98,8 @@ def test_seen_versions_are_never_missed(spark, folder):
 
 def test_the_filter_is_small_and_rarely_wrong(spark, tmp_path):
     n = 400_000
-    blocks = materialize(bloom.build(spark.range(n), ["id"]), str(tmp_path))
-    assert sum(path.stat().st_size for path in Path(tmp_path).glob("*.parquet")) < 3 * n
+    blocks = materialize(bloom.build(spark.range(n), ["id"]), str(tmp_path / "filter"))
+    assert sum(path.stat().st_size for path in tmp_path.glob("filter/*.parquet")) in range(n, 3 * n)
     hits = bloom.probe(spark.range(2 * n), ["id"], blocks, "hit").where("hit")
     assert hits.where(F.col("id") < n).count() == n
     assert hits.where(F.col("id") >= n).count() < n / 400
