@@ -35,3 +35,12 @@ def with_days(windows: DataFrame) -> DataFrame:
     # Day numbers, because a sequence of dates steps through the session's time zone.
     days = F.when(F.col("date_from") <= F.col("date_to"), F.sequence(F.unix_date("date_from"), F.unix_date("date_to")))
     return windows.withColumn("day", F.explode_outer(days)).withColumn("day", F.date_from_unix_date("day"))
+
+
+def day_outcome() -> Column:
+    """For the rows of ``with_days`` joined to the judged days: the ``outcome``, or why there is none."""
+    return (
+        F.when(F.col("date_from").isNull(), "bad_cursor")
+        .when(F.col("day").isNull(), "reversed_window")
+        .otherwise(F.coalesce("outcome", F.lit("unanswered")))
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from survey_lake.functions import ColumnOrName, as_column
 from survey_lake.functions.times import business_date, format_date, shifted
 from survey_lake.lake import Lake
-from survey_lake.operators.fetch_windows import SPAN_DAYS, cursor_date, next_window, with_days
+from survey_lake.operators.fetch_windows import SPAN_DAYS, cursor_date, day_outcome, next_window, with_days
 from survey_lake.operators.paging import DAY, judge_days, read_pages, records_of
 from survey_lake.operators.selection import union_batches
 from survey_lake.session import materialize
@@ -74,16 +74,10 @@ def land(lake: Lake, api: Api, runs: DataFrame, policy: Policy = DAILY) -> DataF
 
 def _with_verdicts(days: DataFrame, policy: Policy) -> DataFrame:
     """Give every day an ``outcome``, and tell whether it ``lands``."""
-    outcome = (
-        F.when(F.col("cursor").isNull(), "bad_cursor")
-        .when(F.col("day").isNull(), "reversed_window")
-        .otherwise(F.coalesce("outcome", F.lit("unanswered")))
-    )
     # A feed has one row per day of its window.
-    deciding = Window.partitionBy("feed_id") if policy.whole_window else Window.partitionBy("feed_id").orderBy("day")
-    return days.withColumn("outcome", outcome).withColumn(
-        "lands", F.bool_and(F.col("outcome") == "complete").over(deciding)
-    )
+    feed = Window.partitionBy("feed_id")
+    all_complete = F.bool_and(F.col("outcome") == "complete").over(feed if policy.whole_window else feed.orderBy("day"))
+    return days.withColumn("outcome", day_outcome()).withColumn("lands", all_complete)
 
 
 def _report(days: DataFrame) -> DataFrame:

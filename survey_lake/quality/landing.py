@@ -98,13 +98,18 @@ def schema_drift(lines: DataFrame, expected: Sequence[str] = ()) -> DataFrame:
 
     ``expected`` names paths to leave out, such as those that ingest adds.
     """
-    unknown = F.array_distinct(F.expr(_unknown_paths("try_parse_json(line)", DOCUMENT, "")))
-    drifted = lines.select("file_name", "line", F.explode(unknown).alias("path")).where(~F.col("path").isin(*expected))
-    # Few lines have unknown fields, so only those get the strict check for being one JSON object.
-    checked = drifted.select(
-        "file_name", "path", F.inline(F.array_compact(F.array(parse_object("line", struct(datalog=TEXT)))))
+    unknown = F.array_except(
+        F.expr(_unknown_paths("try_parse_json(line)", DOCUMENT, "")), F.lit(list(expected)).cast("array<string>")
     )
-    return checked.withColumn("datalog", parse_time("datalog")).groupBy("path").agg(
+    # Generators drop the other lines without parsing twice, as a filter would. Only lines with unknown
+    # fields get the strict check for being one JSON object.
+    if_any = F.filter(F.array(unknown), lambda paths: F.size(paths) > 0)
+    drifted = lines.select("file_name", "line", F.explode(if_any).alias("paths"))
+    if_sound = F.array_compact(F.array(parse_object("line", struct(datalog=TEXT))))
+    sightings = drifted.select("file_name", "paths", F.inline(if_sound)).select(
+        "file_name", parse_time("datalog").alias("datalog"), F.explode("paths").alias("path")
+    )
+    return sightings.groupBy("path").agg(
         F.count("*").alias("n_lines"),
         F.count_distinct("file_name").alias("n_files"),
         F.min("datalog").alias("first_seen"),

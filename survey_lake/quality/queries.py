@@ -2,10 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from survey_lake.quality import deliveries, landing, profile, revisions
+from survey_lake.quality import deliveries, feeds, landing, profile, revisions
+from survey_lake.sources.landing import DAY_FIELD, FEED_FIELD
 from survey_lake.sources.tables import open_tables
 
 
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far behind each feed is, the first day that blocks it, and the records that are waiting."""
+    tables = open_tables(spark, data_dir)
+    return feeds.feed_health(tables.feed_cursors(), tables.api_pages())
+
+
 def batch_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each ingest run appended to landing."""
     return landing.batch_counts(open_tables(spark, data_dir).landing_lines())
@@ -23,7 +30,7 @@ def type_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that the source has started sending and the fixed schema ignores."""
-    return landing.schema_drift(open_tables(spark, data_dir).landing_lines())
+    return landing.schema_drift(open_tables(spark, data_dir).landing_lines(), expected=[FEED_FIELD, DAY_FIELD])
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

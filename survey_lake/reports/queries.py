@@ -83,6 +83,11 @@ def store_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.name_history(open_tables(spark, data_dir).surveys())
 
 
+def answer_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each store's surveys were answered, commented, and left a way to call back."""
+    return stores.answer_coverage(open_tables(spark, data_dir).surveys())
+
+
 def answer_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts of answers for one employee within minutes."""
     return stores.answer_bursts(open_tables(spark, data_dir).surveys())

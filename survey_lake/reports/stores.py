@@ -5,8 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from survey_lake.functions.ratings import rating_class
-from survey_lake.functions.text import label
+from survey_lake.functions.ratings import is_rating, rating_class
+from survey_lake.functions.text import email_address, has_text, label, phone_digits
+from survey_lake.functions.times import utc_start_of
 from survey_lake.operators.joins import join_on
 from survey_lake.operators.ordered import group_size, previous, scan_groups, sum_before, top_per_group
 from survey_lake.operators.sessions import with_session_start
@@ -47,6 +48,24 @@ def name_history(surveys: DataFrame) -> DataFrame:
     )
 
 
+def answer_coverage(surveys: DataFrame) -> DataFrame:
+    """Per store and month of purchase: how many surveys count toward the score, and can be followed up.
+
+    The last two shares are of the answers: those with a comment, and those with an address or phone.
+    """
+    contact = F.coalesce(email_address("customer_email"), phone_digits("customer_phone"))
+    n_answers = F.count_if(is_rating())
+    return surveys.groupBy("store_id", utc_start_of("month", "timestamp").alias("month")).agg(
+        F.count("*").alias("n_surveys"),
+        F.count_if(F.col("rating_value").isNull()).alias("n_unrated"),
+        F.count_if(~is_rating()).alias("n_off_scale"),
+        n_answers.alias("n_answers"),
+        (n_answers / F.count("*")).alias("answered_share"),
+        F.try_divide(F.count_if(is_rating() & has_text("rating_comment")), n_answers).alias("commented_share"),
+        F.try_divide(F.count_if(is_rating() & contact.isNotNull()), n_answers).alias("reachable_share"),
+    )
+
+
 def answer_bursts(surveys: DataFrame, gap: timedelta = timedelta(minutes=10), min_answers: int = 3) -> DataFrame:
     """Runs of answers for one employee in quick succession, a sign that staff fill in surveys themselves."""
     rated = answers(surveys, "employee_id", "rating_dateTime")

@@ -17,6 +17,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark's default encoding has no usable statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # An API page is one row of up to several megabytes. By default a row group takes a hundred rows
+    # before its size is first looked at, and is later read in one piece.
+    "parquet.page.size.row.check.min": "1",
     # A wrongly typed JSON value spoils only its own field.
     "spark.sql.json.enablePartialResults": "true",
     # A field that occurs twice in a JSON object counts with its last value, as in from_json.

@@ -163,6 +163,8 @@ def keep_operator_sessions(
 
         earlier = (
             store.read_or_empty("actions")
+            # Actions are stored roughly in time order, so this lets the scan skip the older ones.
+            .where(F.col("acted_at") >= touched.agg(F.min("started_at")).scalar())
             .withColumn("day", F.unix_date(utc_date("acted_at")))
             .join(per_day(touched, "started_at", "ended_at"), ["operator", "day"])
             .where("acted_at BETWEEN started_at AND ended_at")

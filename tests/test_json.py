@@ -13,6 +13,7 @@ from survey_lake.quality import landing
 from survey_lake.quality import queries as quality
 from survey_lake.sources import queries as sources
 from survey_lake.sources.tables import Tables
+from tests.awkward import Maker
 from tests.compare import assert_same_rows, column, frame, records, run_sql
 
 
@@ -21,16 +22,16 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
-def landed_objects(spark, folder) -> dict[int, dict | None]:
-    """Each non-blank line's object by its id; None for a broken line."""
+def parsed(line: str) -> dict | None:
+    """The object on a line; None for a broken line."""
+    try:
+        value = json.loads(line)
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None
 
-    def parsed(line):
-        try:
-            value = json.loads(line)
-        except ValueError:
-            return None
-        return value if isinstance(value, dict) else None
 
+def landed_objects(spark, folder) -> dict[int, dict | None]:
     rows = records(Tables(spark, folder).landing_lines())
     return {row["line_id"]: parsed(row["line"]) for row in rows if row["line"].strip(" ")}
 
@@ -82,6 +83,29 @@ def test_the_fixed_schema_types_each_value_by_itself(spark, folder):
     assert_same_rows(sources.json_schema_scan(spark, folder), expected)
 
 
+def test_randomly_damaged_lines_are_read_as_a_strict_parser_reads_them(spark):
+    # The documents are made up, and corrupted on purpose.
+    maker = Maker(seed=7)
+    rng = maker.random
+
+    def with_wrong_types(value):
+        if rng.random() < 0.03:
+            return maker.pick(5, 2.5, "x", "", True, [], {}, [[1], {"id": 2}], {"id": [3]})
+        if isinstance(value, dict):
+            return {name: with_wrong_types(inner) for name, inner in value.items()}
+        return [with_wrong_types(inner) for inner in value] if isinstance(value, list) else value
+
+    def damaged(line: str) -> str:
+        at, to = sorted(rng.randrange(len(line) + 1) for _ in range(2))
+        return maker.pick(line, line, line[:at], line[at:], line[at:to], line[:at] + rng.choice('{}[],:"') + line[at:])
+
+    lines = [damaged(compact(with_wrong_types(maker.document()))) for _ in range(6000)]
+    lines = {n: line for n, line in enumerate(lines) if line.strip(" ")}
+    table = frame(spark, [{"n": n, "line": line} for n, line in lines.items()], "n bigint, line string")
+    expected = [{"n": n} | typed(parsed(line) or {}, DOCUMENT) for n, line in lines.items()]
+    assert_same_rows(parse_lines(table, keep=["n"]), expected)
+
+
 def test_inferred_paths(spark, folder):
     names = {dict: "object", list: "array", bool: "boolean", int: "integer", float: "number", str: "text"}
 
