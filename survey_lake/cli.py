@@ -7,6 +7,7 @@ import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -52,12 +53,12 @@ def _warehouse(args: Namespace) -> Warehouse:
     return CatalogWarehouse(args.warehouse, args.schema)
 
 
-def _fetching(job: Callable[..., DataFrame], args: Namespace, *more: object) -> int:
+def _fetching(job: Callable[..., DataFrame], args: Namespace) -> int:
     """Run a job that fetches for every feed with a cursor, and print how it went."""
     lake = _lake(args)
     now = args.now or datetime.now(UTC)
     runs = runs_at(lake.cursors.read(), F.lit(now if now.tzinfo else now.replace(tzinfo=UTC)))
-    report = job(lake, _api(args), runs, *more, Policy(lookback_days=args.lookback_days))
+    report = job(lake, _api(args), runs, policy=Policy(lookback_days=args.lookback_days))
     outcomes = report.groupBy(F.coalesce("failure", F.lit("ok")).alias("outcome")).agg(
         F.count("*").alias("runs"), F.sum("n_requests").alias("requests"), F.sum("n_landed").alias("records")
     )
@@ -103,7 +104,7 @@ def _publish(args: Namespace) -> None:
 
 def _daily(args: Namespace) -> int:
     """Ingest, normalize, curate and publish."""
-    return _fetching(run_daily, args, _warehouse(args))
+    return _fetching(partial(run_daily, warehouse=_warehouse(args), incremental=args.incremental), args)
 
 
 def _follow(args: Namespace) -> None:
@@ -207,7 +208,8 @@ def _parser() -> ArgumentParser:
     options.add_argument("--null-safe", action="store_true", help="keep the logs of versions whose key has a null")
     options = command("publish", _publish, lake, warehouse)
     options.add_argument("--table", action="append", choices=PUBLISHED, help="load only this table")
-    command("daily", _daily, lake, api, window, warehouse)
+    options = command("daily", _daily, lake, api, window, warehouse)
+    options.add_argument("--incremental", action="store_true", help="read only what has landed since the last run")
 
     options = command("follow", _follow, lake, api)
     options.add_argument("--every", type=_seconds, required=True, metavar="SECONDS")

@@ -8,16 +8,24 @@ from survey_lake.plans.publish import publish
 from survey_lake.plans.rebuild import curate, normalize
 from survey_lake.sources.api import Api
 from survey_lake.sources.warehouse import Warehouse
+from survey_lake.streaming.zones import extend_raw, refresh_current
 
 
-def run_daily(lake: Lake, api: Api, runs: DataFrame, warehouse: Warehouse, policy: Policy = DAILY) -> DataFrame:
+def run_daily(
+    lake: Lake, api: Api, runs: DataFrame, warehouse: Warehouse, policy: Policy = DAILY, incremental: bool = False
+) -> DataFrame:
     """Ingest, normalize, curate and publish in one environment. Returns the ingest report.
 
     A feed that fails is only reported. A stage that fails raises, which stops the later ones;
-    stages share nothing but stored tables, so it can then be repeated by itself.
+    stages share nothing but stored tables, so it can then be repeated by itself. An ``incremental``
+    run gives the same tables, but reads only the files that have landed since the last one.
     """
     report = ingest(lake, api, runs, policy)
-    normalize(lake)
-    curate(lake)
+    if incremental:
+        extend_raw(lake).awaitTermination()
+        refresh_current(lake).awaitTermination()
+    else:
+        normalize(lake)
+        curate(lake)
     publish(lake, warehouse)
     return report

@@ -17,7 +17,8 @@ def normalize(lake: Lake, folder: str | None = None) -> None:
     ``folder`` names other lines to start from, such as those that passed the quarantine.
     """
     surveys, revisions = flatten_lines(read_lines(lake.spark, folder or lake.landing))
-    lake.raw.replace({"surveys": surveys, "revisions": revisions})
+    # A stream that was extending these tables must not carry on from where it was.
+    lake.raw.replace({"surveys": surveys, "revisions": revisions}, batches=0)
 
 
 def curate(lake: Lake, raw: Mapping[str, DataFrame] | None = None, null_safe: bool = False) -> None:

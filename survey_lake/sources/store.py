@@ -95,9 +95,12 @@ class Store:
         return {name: self.read(name, at) for name in self.tables}
 
     def replace(self, contents: Mapping[str, DataFrame], batches: int | None = None) -> None:
-        """Overwrite every table. The new contents may be computed from the live ones."""
+        """Overwrite every table. The new contents may be computed from the live ones.
+
+        The count of ``batches`` stays as it is unless one is given.
+        """
         head = self.head() or Commit(-1, 0, 0)
-        commit = Commit(head.generation + 1, 0, batches or head.batches)
+        commit = Commit(head.generation + 1, 0, head.batches if batches is None else batches)
 
         def write(name: str, table: Table) -> None:
             writer = contents[name].select(*table.schema.names).write.mode("overwrite")
@@ -112,7 +115,7 @@ class Store:
         if head is None:
             self.replace({name: change.added for name, change in changes.items()}, batches)
             return
-        commit = Commit(head.generation, head.step + 1, batches or head.batches)
+        commit = Commit(head.generation, head.step + 1, head.batches if batches is None else batches)
         writes = []
         for name, table in self.tables.items():
             added, removed = changes[name]

@@ -41,17 +41,25 @@ def maintain(
 ) -> StreamingQuery:
     """Apply the changes that each batch calls for to a store, exactly once.
 
-    The store counts the batches it has taken in, so it recognizes one that is replayed after a stop.
-    A stream with state must be ``staged``: its state only advances if each batch is read to its end.
+    The first batch replaces whatever the store held. From then on the store counts the batches it
+    has taken in, so it recognizes one that is replayed after a stop. A stream with state must be
+    ``staged``: its state only advances if each batch is read to its end.
     """
+    progress = f"{store.root}/progress"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         rows = store.stage("batch", batch) if staged else batch
         head = store.head()
-        if head is None or head.batches <= batch_id:
+        taken = head.batches if head else 0
+        if taken == batch_id == 0:
+            store.replace({name: change.added for name, change in changes_of(rows).items()}, batches=1)
+        elif taken == batch_id:
             store.apply(changes_of(rows), batches=batch_id + 1)
+        elif taken != batch_id + 1:
+            # Going on would lose or double rows, as after a rebuild or with progress that was lost.
+            raise RuntimeError(f"{store.root} has taken in {taken} batches, but {progress} has reached {batch_id}")
 
-    return start(stream, on_batch, f"{store.root}/progress", every)
+    return start(stream, on_batch, progress, every)
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:

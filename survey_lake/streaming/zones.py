@@ -56,7 +56,11 @@ def follow_responses(
 
 
 def extend_raw(lake: Lake, every: timedelta | None = None) -> StreamingQuery:
-    """Append each newly landed document to both raw tables, once. This takes the place of normalize."""
+    """Append each newly landed document to both raw tables, once.
+
+    This takes over from normalize, starting again from the first landed file. After another
+    normalize it refuses to go on until the raw zone's ``progress`` folder has been removed.
+    """
 
     def changes_of(lines: DataFrame) -> dict[str, Change]:
         surveys, revisions = flatten_lines(lines)

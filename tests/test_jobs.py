@@ -217,3 +217,20 @@ def test_named_queries_read_a_lake_as_they_read_an_export(spark, awkward):
         assert_same_rows(queries[name](spark, lake.path("")), queries[name](spark, awkward))
     assert_same_rows(queries["flatten_surveys"](spark, lake.path("")), flatten_lines(tables.landing_lines())[0])
     assert "Window" not in queries["score_cube"](spark, lake.path(""))._jdf.queryExecution().toString()
+
+
+def test_incremental_daily_runs_give_the_tables_of_a_rebuild(spark, awkward):
+    tables = Tables(spark, awkward)
+    lake, api, runs = replay.lake_with_cursors(tables)
+    warehouse = replay.warehouse_of(lake)
+    append_lines(tables.landing_lines(), lake.landing)
+    for _ in range(2):
+        daily.run_daily(lake, api, runs, warehouse, incremental=True)
+    assert lake.current.head().step == 1
+
+    streamed = lake.raw.read_all()
+    normalize(lake)
+    curate(lake)
+    for table, name in PUBLISHED.items():
+        assert_same_rows(streamed[name], lake.raw.read(name))
+        assert_same_rows(warehouse.read(spark, lake.environment, table), lake.current.read(name))

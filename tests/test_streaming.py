@@ -99,6 +99,7 @@ def test_a_late_action_joins_two_sessions(deliver):
 def test_streamed_raw_tables_equal_a_rebuild_despite_a_replayed_batch(lake, awkward, monkeypatch):
     first, second = Tables(lake.spark, awkward).landing_lines().randomSplit([1.0, 1.0], seed=1)
     append_lines(first, lake.landing)
+    normalize(lake)
     zones.extend_raw(lake).awaitTermination()
     append_lines(second, lake.landing)
     stop_once(monkeypatch, after_commit=True)
@@ -111,6 +112,10 @@ def test_streamed_raw_tables_equal_a_rebuild_despite_a_replayed_batch(lake, awkw
     for name, rebuilt in lake.raw.read_all().items():
         assert_same_rows(streamed[name], rebuilt)
 
+    append_lines(first, lake.landing)
+    with pytest.raises(StreamingQueryException, match="has taken in 0 batches"):
+        zones.extend_raw(lake).awaitTermination()
+
 
 def test_polling_halts_before_an_incomplete_day(lake):
     today = (datetime.now(UTC) + BUSINESS_OFFSET).date()
