@@ -22,7 +22,6 @@ _CURSORS = Table(
         "header": "false",
         "multiLine": "true",
         "lineSep": "\n",
-        "escape": '"',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     },

@@ -31,7 +31,8 @@ def read_inferred(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str, batch_bytes: int = 64 << 30) -> DataFrame:
     """The folder's lines as a stream of batches, each of about ``batch_bytes`` at most."""
-    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    # By default Spark would silently skip a file that is copied in with a date over a week old.
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
     return _located(reader.text(folder, lineSep="\n"))
 
 

@@ -1,6 +1,7 @@
 """Ingest: windows, failures, and what a stop leaves behind."""
 
 import json
+import random
 from datetime import date
 from pathlib import Path
 
@@ -138,3 +139,12 @@ def test_the_cursor_file_of_a_single_feed_can_be_taken_over(lake, tmp_path):
     path.write_text("soon\n")
     with pytest.raises(ValueError, match="does not begin with a date"):
         lake.cursors.adopt(3, str(path))
+
+
+def test_unreadable_cursor_text_is_kept_exactly(lake):
+    # The cursors are random junk, made up for the test.
+    rng = random.Random(0)
+    junk = {feed: "".join(rng.choices(' \t\r\n|"\\#a😀\ufeff\0', k=rng.randrange(6))) for feed in range(3000)}
+    start(lake, junk, "2024-01-01 06:00:00")
+    assert {feed: (text, junk[feed]) for feed, text in stored_cursors(lake).items() if text != junk[feed]} == {}
+    assert lake.cursors.read().count() == len(junk)

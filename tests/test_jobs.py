@@ -90,6 +90,18 @@ def test_inference_finds_fields_that_the_fixed_schema_lacks(curated):
     assert column(read_inferred(curated.spark, curated.landing).where("id = 4"), "other") == [None, 1]
 
 
+def test_extreme_values_do_not_stop_the_jobs(lake):
+    # Made up for the test: times at the ends of the calendar, and nesting far deeper than any parser allows.
+    lines = [line(1, 2, "0001-01-01"), line(2, 2, "9999-12-31 23:59:59.999999"), line(3, 2, "1582-10-10", 10**400)]
+    lines += ['{"id": 4, "deep": ' + "[" * 5000 + "]" * 5000 + "}"]
+    append_lines(frame(lake.spark, [{"line": text} for text in lines], "line string"), lake.landing)
+    normalize(lake)
+    curate(lake)
+    times = [utc("0001-01-01"), utc("1582-10-10"), utc("9999-12-31 23:59:59.999999")]
+    assert column(lake.surveys().where("id < 4"), "rating_lastUpdate") == times
+    assert lake.raw.read("surveys").count() == 4
+
+
 def test_only_known_environments_exist(spark, tmp_path):
     with pytest.raises(ValueError, match="environment"):
         Lake(spark, str(tmp_path), "production")

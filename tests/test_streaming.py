@@ -1,5 +1,6 @@
 """Streams: what each batch changes, and what a stop at the worst moment changes."""
 
+import os
 import time
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -132,3 +133,13 @@ def test_polling_halts_before_an_incomplete_day(lake):
     query.stop()
     assert column(lake.cursors.read(), "content") == [days[-2].isoformat()]
     assert read_lines(lake.spark, lake.landing).count() == 7
+
+
+def test_a_file_with_an_old_date_is_not_skipped(lake):
+    Path(lake.landing).mkdir(parents=True)
+    for survey, modified in ((1, time.time()), (2, utc("2001-01-01").timestamp())):
+        path = Path(lake.landing, f"{survey}.json")
+        path.write_text(f'{{"id": {survey}}}')
+        os.utime(path, (modified, modified))
+        zones.refresh_current(lake).awaitTermination()
+    assert column(lake.surveys(), "id") == [1, 2]
