@@ -22,6 +22,7 @@ from survey_lake.plans.ingest import Policy, catch_up, ingest, runs_at
 from survey_lake.plans.publish import PUBLISHED, publish
 from survey_lake.plans.quarantine import quarantine
 from survey_lake.plans.rebuild import curate, normalize
+from survey_lake.quality.profile import describe_tables
 from survey_lake.session import start_session
 from survey_lake.sources.api import LiveApi
 from survey_lake.sources.http_client import Credentials, PageClient
@@ -99,7 +100,12 @@ def _curate(args: Namespace) -> None:
 
 def _publish(args: Namespace) -> None:
     """Replace the warehouse's tables with the current ones."""
-    publish(_lake(args), _warehouse(args), args.table or tuple(PUBLISHED))
+    lake, warehouse, tables = _lake(args), _warehouse(args), args.table or tuple(PUBLISHED)
+    publish(lake, warehouse, tables)
+    if args.describe:
+        arrived = {table: warehouse.read(lake.spark, lake.environment, table) for table in tables}
+        n_columns = sum(len(rows.columns) for rows in arrived.values())
+        describe_tables(arrived).orderBy("table_name", "position").show(n_columns, truncate=False)
 
 
 def _daily(args: Namespace) -> int:
@@ -208,6 +214,7 @@ def _parser() -> ArgumentParser:
     options.add_argument("--null-safe", action="store_true", help="keep the logs of versions whose key has a null")
     options = command("publish", _publish, lake, warehouse)
     options.add_argument("--table", action="append", choices=PUBLISHED, help="load only this table")
+    options.add_argument("--describe", action="store_true", help="read the tables back and count what arrived")
     options = command("daily", _daily, lake, api, window, warehouse)
     options.add_argument("--incremental", action="store_true", help="read only what has landed since the last run")
 

@@ -36,6 +36,8 @@ def test_a_daily_run_and_its_upkeep(spark, run, source, tmp_path, monkeypatch, c
     assert run("daily", *source, "--warehouse", tmp_path / "warehouse", "--schema", "cli") == 0
     assert "ok: 1 runs, 2 requests, 1 records appended" in capsys.readouterr().out
     assert column(spark.table("cli_prd.satisfaction_survey"), "id") == [7]
+    assert run("publish", "--warehouse", tmp_path / "warehouse", "--schema", "cli", "--describe") == 0
+    assert capsys.readouterr().out.count("|satisfaction_survey") >= 44
 
     assert run("refresh") == run("vacuum") == run("compact", "--output", tmp_path / "compacted") == 0
     assert run("quarantine", "--output", tmp_path / "sorted") == 0
