@@ -9,6 +9,9 @@ from survey_lake.model import TEXT, struct
 # What ingest adds to a record besides datalog: the feed and the day that it was fetched for.
 FEED_FIELD, DAY_FIELD = "_feed_id", "_feed_day"
 
+# By default a stream silently skips a file that is copied in with a date over a week old.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 _TEXT_FILE = struct(value=TEXT)
 
 
@@ -31,8 +34,7 @@ def read_inferred(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str, batch_bytes: int = 64 << 30) -> DataFrame:
     """The folder's lines as a stream of batches, each of about ``batch_bytes`` at most."""
-    # By default Spark would silently skip a file that is copied in with a date over a week old.
-    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, **FILES_OF_ANY_AGE)
     return _located(reader.text(folder, lineSep="\n"))
 
 

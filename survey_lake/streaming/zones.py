@@ -13,7 +13,7 @@ from survey_lake.plans.ingest import Policy, ingest, runs_at
 from survey_lake.plans.merge import merge
 from survey_lake.session import materialize
 from survey_lake.sources.api import Api, RecordedApi
-from survey_lake.sources.landing import stream_lines
+from survey_lake.sources.landing import FILES_OF_ANY_AGE, stream_lines
 from survey_lake.sources.store import Change
 from survey_lake.streaming.runner import maintain, start
 
@@ -51,7 +51,7 @@ def follow_responses(
         runs = materialize(runs, lake.path("work/runs"), reuse=True)
         ingest(lake, RecordedApi(lake.spark.read.schema(RESPONSES).parquet(inbox)), runs, FOLLOW)
 
-    arrivals = lake.spark.readStream.schema(RESPONSES).parquet(inbox).select("feed_id")
+    arrivals = lake.spark.readStream.schema(RESPONSES).options(**FILES_OF_ANY_AGE).parquet(inbox).select("feed_id")
     return start(arrivals, on_batch, lake.path("progress/responses"), every)
 
 

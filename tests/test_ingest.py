@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from survey_lake.model import RESPONSES
 from survey_lake.operators.fetch_windows import next_window
 from survey_lake.plans import ingest as job
-from survey_lake.sources.api import RecordedApi
+from survey_lake.sources.api import RecordedApi, scan
 from survey_lake.sources.landing import read_lines
 from tests.compare import assert_same_rows, column, frame, records, utc
 
@@ -148,3 +148,12 @@ def test_unreadable_cursor_text_is_kept_exactly(lake):
     start(lake, junk, "2024-01-01 06:00:00")
     assert {feed: (text, junk[feed]) for feed, text in stored_cursors(lake).items() if text != junk[feed]} == {}
     assert lake.cursors.read().count() == len(junk)
+
+
+def test_a_scan_reports_every_day_that_it_leaves_out(spark, tmp_path, caplog):
+    days = {(1, 1): [ONE, EMPTY], (1, 2): [ONE], (1, 3): [ONE, '{"records": [7]}'], (1, 4): [ONE] * 24}
+    found = scan(recording(spark, days).recording, str(tmp_path))
+    assert column(found, "day") == [date(2024, 1, 1)]
+    assert "3 days could not be read" in caplog.text
+    outcomes = column(spark.read.parquet(str(tmp_path / "days")), "outcome")
+    assert outcomes == ["complete", "endless", "malformed", "unanswered"]
