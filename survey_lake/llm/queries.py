@@ -3,7 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from survey_lake.llm import decontamination, exact_dedup, language_id, quality_ranking, url_filter
+from survey_lake.llm import (
+    decontamination,
+    exact_dedup,
+    language_id,
+    length_buckets,
+    line_dedup,
+    quality_ranking,
+    shingle_join,
+    suffix_dedup,
+    url_filter,
+)
 from survey_lake.session import configure
 
 QUALITY_THRESHOLD = 0.3
@@ -48,6 +58,22 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("doc_id", _held_out(), "score", F.col("kept").cast("int").alias("predicted"), "quantile")
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as sequences of at most 2,048 tokens, each with its place in a batch."""
+    return length_buckets.pack(read_table(spark, data_dir, "documents"), length_buckets.Vocabulary.load())
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats earlier passages of 100 bytes or more, and a digest of what is left."""
+    return suffix_dedup.remove_repeats(read_table(spark, data_dir, "documents"), length=100).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of benchmark items, and of which items."""
     docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
@@ -61,6 +87,11 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under a Jaccard similarity of 0.85 between four-word shingles."""
+    return shingle_join.group_similar(read_table(spark, data_dir, "documents"), width=4, similarity=0.85)
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the one of its copies that stays."""
     return exact_dedup.group_copies(read_table(spark, data_dir, "documents"))
@@ -70,3 +101,10 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, by its own rule or through an alias."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_filter.judge_pages(read_table(spark, data_dir, "pages"), F.broadcast(rules))
+
+
+def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that resemble an earlier one, and how many it had and lost."""
+    n_lines = line_dedup.count_lines(F.col("text")).cast("long")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", n_lines.alias("n_lines"))
+    return line_dedup.remove_similar_lines(docs).withColumn("n_removed", F.col("n_lines") - n_lines)

@@ -3,6 +3,7 @@
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from survey_lake.session import scratch_folder
 
@@ -39,3 +40,9 @@ class Scratch:
     def _write(self, rows: DataFrame, path: str) -> DataFrame:
         rows.write.options(**_FORMAT).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
+
+
+def broadcast_if_small(table: DataFrame, max_rows: int = 250_000, max_bytes: int = 4 << 20) -> DataFrame:
+    """A written table, marked for broadcasting if its rows and its files are within bounds; else Spark shuffles it."""
+    stored = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return F.broadcast(table) if stored <= max_bytes and table.count() <= max_rows else table
