@@ -18,10 +18,13 @@ from survey_lake.lake import ENVIRONMENTS, Lake
 from survey_lake.operators.paging import MAX_PAGES
 from survey_lake.plans import upkeep
 from survey_lake.plans.daily import run_daily
+from survey_lake.plans.erase import erase_into
 from survey_lake.plans.ingest import Policy, catch_up, ingest, runs_at
 from survey_lake.plans.publish import PUBLISHED, publish
 from survey_lake.plans.quarantine import quarantine
 from survey_lake.plans.rebuild import curate, normalize
+from survey_lake.plans.retract import retract
+from survey_lake.plans.upgrade import upgrade
 from survey_lake.quality.profile import describe_tables
 from survey_lake.session import start_session
 from survey_lake.sources.api import LiveApi
@@ -57,8 +60,7 @@ def _warehouse(args: Namespace) -> Warehouse:
 def _fetching(job: Callable[..., DataFrame], args: Namespace) -> int:
     """Run a job that fetches for every feed with a cursor, and print how it went."""
     lake = _lake(args)
-    now = args.now or datetime.now(UTC)
-    runs = runs_at(lake.cursors.read(), F.lit(now if now.tzinfo else now.replace(tzinfo=UTC)))
+    runs = runs_at(lake.cursors.read(), F.lit(args.now or datetime.now(UTC)))
     report = job(lake, _api(args), runs, policy=Policy(lookback_days=args.lookback_days))
     outcomes = report.groupBy(F.coalesce("failure", F.lit("ok")).alias("outcome")).agg(
         F.count("*").alias("runs"), F.sum("n_requests").alias("requests"), F.sum("n_landed").alias("records")
@@ -133,6 +135,23 @@ def _vacuum(args: Namespace) -> None:
     upkeep.vacuum(_lake(args), timedelta(days=args.days)).groupBy("table_name").sum().show()
 
 
+def _retract(args: Namespace) -> None:
+    """Roll back the batches of some days."""
+    affected = retract(_lake(args), args.first, args.last or args.first, args.null_safe)
+    print(f"{affected.count()} surveys lost their current version")
+
+
+def _erase(args: Namespace) -> None:
+    """Copy the lake without the identity and comments of long-inactive customers."""
+    lake = _lake(args)
+    erase_into(lake, Lake(lake.spark, args.output, args.environment), args.cutoff)
+
+
+def _upgrade(args: Namespace) -> None:
+    """Write the raw tables with a wider schema, backfilled from landing."""
+    upgrade(_lake(args))
+
+
 def _compact(args: Namespace) -> None:
     """Copy the raw surveys into few files per day of batches."""
     upkeep.compact(_lake(args).raw.read("surveys"), args.output, args.one_file_per_day)
@@ -160,6 +179,11 @@ def _query(args: Namespace) -> None:
         result.show()
 
 
+def _instant(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
 def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
@@ -180,7 +204,7 @@ def _parser() -> ArgumentParser:
     api.add_argument("--exclusive-end", action="store_true", help="the service leaves date_to out of a range")
 
     window = ArgumentParser(add_help=False)
-    window.add_argument("--now", type=datetime.fromisoformat, help="the run's clock, UTC by default")
+    window.add_argument("--now", type=_instant, help="the run's clock, UTC by default")
     window.add_argument("--lookback-days", type=int, default=0, help="also fetch this many days before the cursor")
 
     warehouse = ArgumentParser(add_help=False)
@@ -225,6 +249,14 @@ def _parser() -> ArgumentParser:
 
     options = command("vacuum", _vacuum, lake)
     options.add_argument("--days", type=int, default=upkeep.RETENTION.days, help="keep all that is this recent")
+    options = command("retract", _retract, lake)
+    options.add_argument("--first", required=True, type=date.fromisoformat, help="the first UTC date of the batches")
+    options.add_argument("--last", type=date.fromisoformat, help="the last date, by default the first")
+    options.add_argument("--null-safe", action="store_true", help="as the lake was curated")
+    options = command("erase", _erase, lake)
+    options.add_argument("--cutoff", required=True, type=_instant, help="customers unseen since then are erased")
+    options.add_argument("--output", required=True, help="the root of a new lake")
+    command("upgrade", _upgrade, lake)
     options = command("compact", _compact, lake)
     options.add_argument("--output", required=True, help="a new folder")
     options.add_argument("--one-file-per-day", action="store_true")

@@ -74,6 +74,8 @@ DOCUMENT = struct(
     transactionId=LONG,
     type=TEXT,
 )
+# A landed document with the number of its line.
+NUMBERED_DOCUMENT = StructType([*struct(delivery_id=LONG), *DOCUMENT])
 
 
 class Field(NamedTuple):
@@ -156,6 +158,8 @@ VERSION = ("rating_lastUpdate", "datalog")
 VERSION_KEY = ("id", *VERSION)
 # The version key as the revision tables spell it.
 PARENT_KEY = {f"satisfaction_survey_{name}": name for name in VERSION_KEY}
+# The column that holds the time of the batch, in each of a zone's tables.
+DATALOG = {"surveys": "datalog", "revisions": "satisfaction_survey_datalog"}
 
 # One response of the paged API. The status is null after a timeout.
 RESPONSES = struct(response_id=LONG, feed_id=LONG, day=DATE, page=INT, attempt=INT, status=INT, body=TEXT)

@@ -3,7 +3,7 @@
 Results are read back from what the job wrote.
 """
 
-from datetime import timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +14,14 @@ from survey_lake.model import LONG, TEXT, struct
 from survey_lake.operators.fetch_windows import cursor_date
 from survey_lake.operators.flatten import flatten_revisions, flatten_surveys, parse_lines
 from survey_lake.operators.joins import join_on
-from survey_lake.plans import exports, replay, upkeep
+from survey_lake.plans import erase, exports, replay, upgrade, upkeep
 from survey_lake.plans.daily import run_daily
 from survey_lake.plans.ingest import catch_up, ingest, land, runs_at
 from survey_lake.plans.merge import merge
 from survey_lake.plans.publish import publish
 from survey_lake.plans.quarantine import quarantine
-from survey_lake.plans.rebuild import normalize
+from survey_lake.plans.rebuild import curate, normalize
+from survey_lake.plans.retract import retract
 from survey_lake.session import scratch_folder
 from survey_lake.sources.landing import FEED_FIELD, append_lines, read_lines
 from survey_lake.sources.tables import open_tables
@@ -141,6 +142,50 @@ def job_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return surveys.join(logs, "id", "left").fillna({"n_revisions": 0})
 
 
+def job_erase_customers(
+    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 5, 1, tzinfo=UTC)
+) -> DataFrame:
+    """The personal values left per table and survey, after erasing customers who are inactive since the cutoff."""
+    tables = open_tables(spark, data_dir)
+    store = erase.archive(spark, scratch_folder(spark, "archive"))
+    store.replace(
+        {"raw_surveys": tables.raw_surveys(), "raw_revisions": tables.raw_revisions(), "survey_docs": tables.survey_docs()}
+    )
+    erase.erase(store, cutoff)
+    return erase.count_personal(store.read_all())
+
+
+def job_retract_batches(
+    spark: SparkSession, data_dir: str, first: date = date(2024, 3, 15), last: date = date(2024, 3, 17)
+) -> DataFrame:
+    """What became of each survey when the batches of some days were rolled back, and the size of its log."""
+    lake = replay.lake_with_raw(open_tables(spark, data_dir))
+    curate(lake)
+    affected = retract(lake, first, last)
+    current = lake.current.read_all()
+    surveys = current["surveys"].select("id", "rating_lastUpdate", "datalog", "rating_value")
+    reverted = join_on(surveys, affected.withColumn("action", F.lit("reverted")), ["id"], "left")
+    removed = join_on(affected, surveys, ["id"], "left_anti").withColumn("action", F.lit("removed"))
+    logs = current["revisions"].groupBy(F.col("satisfaction_survey_id").alias("id")).agg(F.count("*").alias("n_revisions"))
+    return (
+        reverted.unionByName(removed, allowMissingColumns=True)
+        .join(logs, "id", "left")
+        .fillna({"action": "kept", "n_revisions": 0})
+        .select("id", "action", "rating_lastUpdate", "datalog", "rating_value", "n_revisions")
+    )
+
+
+def job_schema_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw surveys after widening the stored table and backfilling it from the landed lines."""
+    tables = open_tables(spark, data_dir)
+    lake = replay.lake_with_raw(tables)
+    append_lines(tables.landing_lines(), lake.landing)
+    upgrade.upgrade(lake)
+    return upgrade.raw_tables(lake)["surveys"].select(
+        "origin", "id", "datalog", "amount", "transactionId", "customer_cpf", "rating_value", "channel", "rating_effort"
+    )
+
+
 def compact_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folders of the raw survey table, rewritten as one file per day of batches."""
     folder = scratch_folder(spark, "compacted")

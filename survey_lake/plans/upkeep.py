@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from survey_lake.functions.times import micros, utc_date
 from survey_lake.lake import Lake
-from survey_lake.model import DATE, PARENT_KEY, SURVEYS, VERSION_KEY, struct
+from survey_lake.model import DATALOG, DATE, PARENT_KEY, SURVEYS, VERSION_KEY, struct
 from survey_lake.operators.joins import join_on
 from survey_lake.operators.selection import union_batches
 from survey_lake.operators.versions import winning_versions
 
 RETENTION = timedelta(days=30)
 
-_DATALOG = {"surveys": "datalog", "revisions": "satisfaction_survey_datalog"}
-
 
 def vacuum(lake: Lake, retention: timedelta = RETENTION) -> DataFrame:
     """Drop superseded deliveries fetched more than ``retention`` before the newest batch.
@@ -29,7 +27,7 @@ def vacuum(lake: Lake, retention: timedelta = RETENTION) -> DataFrame:
     winners = lake.raw.stage("winners", winning_versions(before["surveys"]))
 
     def survivors(name: str, keys: dict[str, str] | tuple[str, ...]) -> DataFrame:
-        recent = F.col(_DATALOG[name]) >= cutoff
+        recent = F.col(DATALOG[name]) >= cutoff
         old = before[name].where(~recent | recent.isNull())
         return before[name].where(recent).unionByName(join_on(old, winners, keys, "left_semi"))
 
@@ -38,7 +36,7 @@ def vacuum(lake: Lake, retention: timedelta = RETENTION) -> DataFrame:
     dated = [
         rows.select(
             F.lit(f"raw_{name}").alias("table_name"),
-            utc_date(_DATALOG[name]).alias("batch_date"),
+            utc_date(DATALOG[name]).alias("batch_date"),
             F.lit(after).alias("after"),
         )
         for after, tables in ((False, before), (True, lake.raw.read_all()))

@@ -39,6 +39,10 @@ class Cursors:
     def _store(self) -> Store:
         return Store(self.spark, self.folder, {"cursors": _CURSORS})
 
+    def exist(self) -> bool:
+        """Whether any have been saved."""
+        return self._store.head() is not None
+
     def read(self) -> DataFrame:
         """The ``feed_id`` and ``content`` of every feed that has a cursor."""
         # CSV reads empty text as null.
@@ -47,7 +51,7 @@ class Cursors:
     def save(self, cursors: DataFrame) -> None:
         """Set the ``content`` of the given feeds, and keep that of all others. Null removes a cursor."""
         cursors = cursors.select("feed_id", "content")
-        if self._store.head():
+        if self.exist():
             cursors = self.read().join(cursors, "feed_id", "left_anti").unionByName(cursors)
         self._store.replace({"cursors": cursors.where("content IS NOT NULL")})
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from survey_lake.lake import ENVIRONMENTS, Lake
-from survey_lake.model import DOCUMENT, LONG, RESPONSES, REVISIONS, SURVEY_FIELDS, SURVEYS, TEXT, TIME, struct
+from survey_lake.model import LONG, NUMBERED_DOCUMENT, RESPONSES, REVISIONS, SURVEY_FIELDS, SURVEYS, TEXT, TIME, struct
 from survey_lake.operators import versions
 from survey_lake.operators.flatten import parse_lines
 from survey_lake.session import configure
@@ -17,7 +17,7 @@ SCHEMAS = {
     "feed_cursors": struct(feed_id=LONG, content=TEXT, run_at=TIME),
     "api_pages": RESPONSES,
     "landing_lines": struct(line_id=LONG, file_name=TEXT, line=TEXT),
-    "survey_docs": struct(delivery_id=LONG, **{field.name: field.dataType for field in DOCUMENT}),
+    "survey_docs": NUMBERED_DOCUMENT,
     "raw_surveys": SURVEYS,
     "raw_revisions": REVISIONS,
 }

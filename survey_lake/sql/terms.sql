@@ -51,6 +51,9 @@ json_extract_string($doc, '$.' || $path)
 -- @integer(doc, path): an integer field of a JSON object
 CASE WHEN json_type($doc, '$.' || $path) IN ('BIGINT', 'UBIGINT') THEN try_cast(@text($doc, $path) AS BIGINT) END
 
+-- @digits(doc, path): an integer of any size, or a string of digits, in a JSON object, as text
+CASE WHEN regexp_full_match(json_extract($doc, '$.' || $path), '-?[0-9]+|"[0-9]+"') THEN @text($doc, $path) END
+
 -- @flag(doc, path): a boolean field of a JSON object
 CASE WHEN json_type($doc, '$.' || $path) = 'BOOLEAN' THEN @text($doc, $path) = 'true' END
 
