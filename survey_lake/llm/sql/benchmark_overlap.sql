@@ -1,27 +1,30 @@
 WITH texts AS (
     SELECT doc_id, NULL AS item_id, text FROM documents
-    UNION ALL SELECT NULL, item_id::VARCHAR, text FROM benchmark),
-worded AS (
-    SELECT doc_id, item_id, regexp_extract_all(
+    UNION ALL SELECT NULL, item_id::VARCHAR, text FROM benchmark
+), worded AS (
+    SELECT row_number() OVER () AS text_no, doc_id, item_id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM texts),
-items AS (SELECT item_id, words, least(len(words), 10) AS width FROM worded WHERE doc_id IS NULL AND len(words) > 0),
-item_windows AS (
-    SELECT item_id, width,
-        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS spelled
-    FROM items),
-document_windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - width + 2)) AS start,
-        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS spelled
-    FROM worded, (SELECT DISTINCT width FROM items) WHERE doc_id IS NOT NULL),
-hits AS (
-    SELECT doc_id, item_id, unnest(range(start, start + width)) AS word
-    FROM document_windows JOIN item_windows USING (spelled)),
-found AS (
-    SELECT doc_id, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
+    FROM texts
+), placed AS (
+    SELECT text_no, doc_id, item_id, least(len(words), 10) AS width, unnest(words) AS word,
+        generate_subscripts(words, 1) AS place
+    FROM worded
+), runs AS (
+    SELECT *, list(word) OVER (PARTITION BY text_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS run
+    FROM placed
+), windows AS (
+    SELECT item_id, width, run FROM runs WHERE doc_id IS NULL AND len(run) = width
+), scanned AS (
+    SELECT doc_id, place, run[:widths.width] AS run
+    FROM runs, (SELECT DISTINCT width FROM windows) widths WHERE doc_id IS NOT NULL
+), hits AS (
+    SELECT doc_id, item_id, unnest(range(place, place + width)) AS place FROM scanned JOIN windows USING (run)
+), found AS (
+    SELECT doc_id, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
         string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS item_ids
-    FROM hits GROUP BY doc_id)
+    FROM hits GROUP BY doc_id
+)
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
     sha256(coalesce(item_ids, '')) AS items_sha256, n_hit IS NOT NULL AS contaminated
 FROM worded LEFT JOIN found USING (doc_id) WHERE doc_id IS NOT NULL

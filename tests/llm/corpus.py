@@ -1,11 +1,16 @@
 """Small made-up corpora with copies, edits and odd rows, and the exported tables as plain rows."""
 
 import random
+from collections.abc import Callable
+from pathlib import Path
 
+import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from survey_lake.specs import spec_of
 from tests.compare import frame
 
 Row = tuple[int | None, str | None]
@@ -45,5 +50,13 @@ def exported(folder: str, table: str) -> list[dict]:
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 
 
+def run_spec(folder: str, query: Callable) -> pa.Table:
+    """What a query's SQL returns in DuckDB, over the tables in a folder."""
+    with duckdb.connect() as connection:
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
+        return connection.sql(spec_of(query)).to_arrow_table()
+
+
 def ascii_lower(text: str | None) -> str:
     return (text or "").encode().lower().decode()
