@@ -34,10 +34,16 @@ class Threshold:
         part, whole = self.share.as_integer_ratio()
         return F.call_function("div", size.cast("long") * part + whole - 1, F.lit(whole)).cast("int")
 
-    def bits_allow(self, differing_bits: Column, size: Column, other_size: Column) -> Column:
-        """Whether sets can match whose signatures differ in so many bits.
+    def reach(self, room: Column, size: Column) -> Column:
+        """The largest size of a partner whose first common element with this set has the given room in it."""
+        part, whole = self.share.as_integer_ratio()
+        return F.call_function("div", room.cast("long") * (part + whole), F.lit(part)) - size
+
+    @staticmethod
+    def most_shared(differing_bits: Column, size: Column, other_size: Column) -> Column:
+        """The largest overlap of sets whose signatures differ in so many bits.
 
         Each element flips one bit of its set's signature, so each differing bit proves an element that
         only one of the sets has (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
         """
-        return self.reached(F.shiftright(size + other_size - differing_bits, 1), size, other_size)
+        return F.shiftright(size + other_size - differing_bits, 1)

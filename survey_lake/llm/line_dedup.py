@@ -9,6 +9,9 @@ Lines with equal sets are merged beforehand. A large family of similar lines is
 comparing each with its predecessor only; a line that is known to go looks for no further partner.
 """
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,13 +22,13 @@ _PLACE = ["doc_id", "line_no"]
 _PAIR = [*_PLACE, "earlier_doc_id", "earlier_line_no"]
 _SOME_TOKEN = r"[^ \t\r\n]"
 # Rarity is looked up in a table of hashed tokens, whose size is fixed. Any order keeps the join exact.
-_SLOTS, _LEVELS_PER_DOUBLING = 1 << 20, 3
+_SLOT_BITS, _LEVELS_PER_DOUBLING = 20, 3
 _LEVEL_SHIFT = 56
 # Tokens from about 2 ** 7 occurrences on can gather a large family.
 _CROWDED_LEVEL = 7 * _LEVELS_PER_DOUBLING
 
 
-def remove_similar_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+def remove_similar_lines(docs: DataFrame, similarity: float = 0.8, n_passes: int = 2) -> DataFrame:
     """All rows and columns, without the lines of ``text`` that match an earlier line.
 
     Lines end at line feeds. Tokens are lower-cased and end at spaces, tabs and carriage returns. Two lines
@@ -34,7 +37,7 @@ def remove_similar_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     Lines without tokens stay, and null stays null. A row without an id takes no part and loses nothing.
     Repeated rows are one document and each get its result; of different texts under one id, a line stays in
-    all or none, by its number.
+    all or none, by its number. The join takes ``n_passes``, each of which shuffles its share of the tokens.
     """
     threshold = Threshold.of(similarity)
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
@@ -43,7 +46,9 @@ def remove_similar_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         settled = _verified(scratch, texts, _predecessor_pairs(sets, threshold), threshold)
         sets = sets.join(broadcast_if_small(settled).withColumn("settled", F.lit(True)), _PLACE, "left")
         sets = sets.fillna(False, ["settled"])
-        matched = _verified(scratch, texts, _prefix_pairs(sets, threshold), threshold)
+        shares = [_postings(sets).where(F.pmod("key", F.lit(n_passes)) == number) for number in range(n_passes)]
+        pairs = reduce(DataFrame.union, [scratch.table(_prefix_pairs(postings, threshold)) for postings in shares])
+        matched = _verified(scratch, texts, pairs.distinct(), threshold)
         staying = sets.where("NOT settled").select(*_PLACE).join(matched, _PLACE, "left_anti")
         staying = scratch.result(staying.groupBy("doc_id").agg(F.collect_list("line_no").alias("staying")))
 
@@ -69,66 +74,86 @@ def _tokens(text: Column) -> Column:
 
 
 def _slot(token_hash: Column) -> Column:
-    return token_hash.bitwiseAND(_SLOTS - 1).cast("int")
+    return F.shiftrightunsigned(token_hash, 64 - _SLOT_BITS)
 
 
 def _rarity_levels(texts: DataFrame) -> DataFrame:
-    """One row, whose array holds the logarithm of the number of occurrences in each slot."""
+    """One row, whose array holds the logarithm of each slot's number of occurrences, in the highest byte."""
     tokens = texts.select(F.explode(_tokens(F.col("text"))).alias("token"))
     counts = tokens.groupBy(_slot(F.xxhash64("token")).alias("id")).count()
     level = F.least(F.floor(F.log2(F.coalesce("count", F.lit(1))) * _LEVELS_PER_DOUBLING), F.lit(127))
-    coded = texts.sparkSession.range(_SLOTS).join(counts, "id", "left").select((F.col("id") * 128 + level).alias("code"))
-    return coded.agg(F.transform(F.sort_array(F.collect_list("code")), lambda code: (code % 128).cast("byte")).alias("levels"))
+    slots = texts.sparkSession.range(1 << _SLOT_BITS).join(counts, "id", "left")
+    by_slot = F.sort_array(F.collect_list(F.shiftleft("id", 8) + level))
+    return slots.agg(F.transform(by_slot, lambda entry: F.shiftleft(entry, _LEVEL_SHIFT)).alias("levels"))
+
+
+def _signed(size: Column, threshold: Threshold) -> Column:
+    """How many of a set's rarest tokens go into its signature. Common ones would hardly tell lines apart."""
+    return F.least(size, (size - threshold.least_overlap(size)) * 2 + 2)
 
 
 def _distinct_sets(texts: DataFrame, levels: DataFrame, threshold: Threshold) -> DataFrame:
     """The first place of each distinct token set, with its size, signature and prefix."""
 
+    # Spark interprets these functions once per token, so every operation in them counts.
     def rank_key(token_hash: Column) -> Column:
-        level = F.get("levels", _slot(token_hash)).cast("long")
-        return F.shiftleft(level, _LEVEL_SHIFT).bitwiseOR(F.shiftrightunsigned(token_hash, 64 - _LEVEL_SHIFT))
+        return F.col("levels")[_slot(token_hash)].bitwiseOR(F.shiftrightunsigned(token_hash, 64 - _LEVEL_SHIFT))
 
-    def signature(half: int) -> Column:
+    def signature(bit_of: Callable[[Column], Column]) -> Column:
         def flip(bits: Column, key: Column) -> Column:
-            own = F.shiftright(key, 6).bitwiseAND(1).bitwiseXOR(half)
-            return bits.bitwiseXOR(F.call_function("shiftleft", own, key.bitwiseAND(63).cast("int")))
+            return bits.bitwiseXOR(F.call_function("shiftleft", bit_of(key), F.shiftrightunsigned(key, 33).cast("int")))
 
-        return F.aggregate("keys", F.lit(0).cast("long"), flip).alias(f"bits_{half}")
+        return F.aggregate("signed", F.lit(0).cast("long"), flip)
 
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.where(F.col("line").rlike(_SOME_TOKEN)).withColumn("levels", levels.scalar())
     keys = F.transform(F.transform(_tokens(F.col("line")), lambda token: F.xxhash64(token)), rank_key)
-    keyed = lines.select(*_PLACE, F.sort_array(F.array_distinct(keys)).alias("keys"))
     size = F.size("keys")
-    prefix = F.slice("keys", 1, size - threshold.least_overlap(size) + 1).alias("prefix")
-    described = keyed.select(*_PLACE, F.xxhash64("keys").alias("digest"), size.alias("size"), *map(signature, (0, 1)), prefix)
-    traits = ["size", "bits_0", "bits_1", "prefix"]
-    return described.groupBy("digest", *traits).agg(F.min(F.struct(*_PLACE)).alias("first")).select("first.*", *traits)
+    described = lines.select(*_PLACE, F.sort_array(F.array_distinct(keys)).alias("keys")).select(
+        *_PLACE,
+        F.xxhash64("keys").alias("digest"),
+        size.alias("size"),
+        F.slice("keys", 1, size - threshold.least_overlap(size) + 1).alias("prefix"),
+        F.slice("keys", 1, _signed(size, threshold)).alias("signed"),
+    )
+    # Odd keys flip a bit of one word and even keys a bit of another, which is the difference of these two.
+    bits = {"all_bits": signature(lambda _: F.lit(1).cast("long")), "odd_bits": signature(lambda k: k.bitwiseAND(1))}
+    traits = ["size", "prefix", *bits]
+    first = described.withColumns(bits).groupBy("digest", *traits).agg(F.min(F.struct(*_PLACE)).alias("first"))
+    return first.select("first.*", *traits)
 
 
 def _postings(sets: DataFrame) -> DataFrame:
-    """One row per token of each prefix, with the token's ``key`` and ``room``."""
-    exploded = sets.select("*", F.posexplode("prefix").alias("position", "key"))
-    return exploded.withColumn("room", F.col("size") - F.col("position")).drop("prefix", "position")
+    """One row per token of each prefix, with the token's ``position`` and ``key``."""
+    return sets.select("*", F.posexplode("prefix").alias("position", "key")).drop("prefix")
 
 
 def _differing_bits(one: str, other: str) -> Column:
-    return F.expr(" + ".join(f"bit_count({one}.bits_{half} ^ {other}.bits_{half})" for half in (0, 1)))
+    odd = f"{one}.odd_bits ^ {other}.odd_bits"
+    return F.expr(f"bit_count({odd}) + bit_count({odd} ^ {one}.all_bits ^ {other}.all_bits)")
+
+
+def _signatures_allow(one: str, other: str, threshold: Threshold) -> Column:
+    """Whether two lines can match, if they share all that their signatures allow and all that follows in one."""
+    sizes = F.col(f"{one}.size"), F.col(f"{other}.size")
+    signed = [_signed(size, threshold) for size in sizes]
+    shared = threshold.most_shared(_differing_bits(one, other), *signed)
+    return threshold.reached(F.least(*sizes, shared + F.greatest(sizes[0] - signed[0], sizes[1] - signed[1])), *sizes)
 
 
 def _predecessor_pairs(sets: DataFrame, threshold: Threshold) -> DataFrame:
     """For each line, the likeliest of the lines just before it in the lists of its crowded prefix tokens."""
     crowded = _postings(sets).where(F.col("key") >= _CROWDED_LEVEL << _LEVEL_SHIFT)
-    # A list is cut into as many strands as keep each near a thousand lines.
+    # A list is cut into strands of a few hundred lines, differently for each token.
     occurrences = F.pow(F.lit(2), F.shiftright("key", _LEVEL_SHIFT) / _LEVELS_PER_DOUBLING)
-    strand = F.pmod(F.xxhash64(*_PLACE), F.ceil(occurrences / 1024))
-    crowded = crowded.select("key", strand.alias("strand"), F.struct(*_PLACE, "size", "bits_0", "bits_1").alias("line"))
+    strand = F.pmod(F.xxhash64("key", *_PLACE), F.ceil(occurrences / 256))
+    line = F.struct(*_PLACE, "size", "all_bits", "odd_bits")
+    crowded = crowded.select("key", strand.alias("strand"), line.alias("line"))
     in_strand = Window.partitionBy("key", "strand").orderBy("line.doc_id", "line.line_no")
     paired = crowded.withColumn("earlier", F.lag("line").over(in_strand))
-    differing = _differing_bits("line", "earlier")
-    likeliest = F.min(F.struct(differing, "earlier.doc_id", "earlier.line_no")).alias("best")
+    likeliest = F.min(F.struct(_differing_bits("line", "earlier"), "earlier.doc_id", "earlier.line_no")).alias("best")
     return (
-        paired.where(threshold.bits_allow(differing, F.col("line.size"), F.col("earlier.size")))
+        paired.where(_signatures_allow("line", "earlier", threshold))
         .groupBy("line.doc_id", "line.line_no")
         .agg(likeliest)
         .select(*_PLACE, "best.doc_id", "best.line_no")
@@ -136,22 +161,25 @@ def _predecessor_pairs(sets: DataFrame, threshold: Threshold) -> DataFrame:
     )
 
 
-def _prefix_pairs(sets: DataFrame, threshold: Threshold) -> DataFrame:
+def _prefix_pairs(postings: DataFrame, threshold: Threshold) -> DataFrame:
     """All pairs that pass the filters and whose later line is not settled."""
-    # Half of a key tells tokens apart well enough, and shuffles lighter.
-    postings = _postings(sets).withColumn("key", F.col("key").bitwiseAND((1 << 40) - 1))
+    # Part of a key tells tokens apart well enough, and shuffles lighter.
+    postings = postings.withColumn("key", F.col("key").bitwiseAND((1 << 40) - 1))
+    postings = postings.withColumn("reach", threshold.reach(F.col("size") - F.col("position"), F.col("size")))
     # Of two open lines the smaller is looked up, and its partner's size shortens its prefix.
-    findable = F.col("settled") | threshold.reached(F.col("room"), F.col("size"), F.col("size"))
+    findable = F.col("settled") | (F.col("reach") >= F.col("size"))
     probes, index = postings.where("NOT settled").drop("settled").alias("a"), postings.where(findable).alias("b")
 
     size, other_size = F.col("a.size"), F.col("b.size")
     b_is_earlier = F.expr("b.doc_id < a.doc_id OR b.doc_id = a.doc_id AND b.line_no < a.line_no")
     b_is_smaller = (other_size < size) | (other_size == size) & b_is_earlier
-    # Room never exceeds size, so the positional filter includes the one on lengths.
+    # Reach is the positional and the length filter in one. It comes first because it takes no arithmetic,
+    # whose overflow checks would dominate the join.
     passes = (
-        threshold.reached(F.least("a.room", "b.room"), size, other_size)
-        & threshold.bits_allow(_differing_bits("a", "b"), size, other_size)
+        (other_size <= F.col("a.reach"))
+        & (size <= F.col("b.reach"))
         & F.when(F.col("b.settled"), b_is_earlier).otherwise(b_is_smaller)
+        & _signatures_allow("a", "b", threshold)
     )
     a, b = (F.struct(f"{side}.doc_id", f"{side}.line_no") for side in "ab")
     pairs = probes.join(index, (F.col("a.key") == F.col("b.key")) & passes)

@@ -151,7 +151,8 @@ def _rooms_allow(one: str, other: str, threshold: Threshold) -> Column:
 
 def _bits_allow(one: str, other: str, threshold: Threshold) -> Column:
     words = [F.bit_count(F.get(f"{one}.bits", i).bitwiseXOR(F.get(f"{other}.bits", i))) for i in range(_SIGNATURE_WORDS)]
-    return threshold.bits_allow(reduce(add, words), F.col(f"{one}.size"), F.col(f"{other}.size"))
+    sizes = F.col(f"{one}.size"), F.col(f"{other}.size")
+    return threshold.reached(threshold.most_shared(reduce(add, words), *sizes), *sizes)
 
 
 def _centre_pairs(members: DataFrame, threshold: Threshold) -> DataFrame:
