@@ -57,11 +57,11 @@ class Template:
 def format_conversations(
     turns: DataFrame, template: Template = Template(), trained_role: str = "assistant", turns_per_part: int = 512
 ) -> DataFrame:
-    """Rows of ``conv_id``, ``part``, ``text`` and ``loss_spans``, from rows of ``conv_id``, ``turn``, ``role``, ``text``.
+    """Each conversation as rows of ``conv_id``, ``part``, ``text`` and ``loss_spans``.
 
-    The spans are the ranges of code points, from 0 and without their end, that hold the texts of
-    ``trained_role``. A conversation is cut into a new part at every multiple of ``turns_per_part``, so that
-    a huge one is spread over tasks; its parts, in order, add up to a valid rendering.
+    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. The spans are the ranges of code points, from 0
+    and without their end, that hold the texts of ``trained_role``. A new part begins at every multiple of
+    ``turns_per_part``, so that a huge conversation is spread over tasks; its parts add up to a valid rendering.
 
     A null role or text is empty. Turns without a number come last, in a part without a number. Ties
     are ordered by role and text, and repeated rows are all rendered. A null ``conv_id`` is one conversation.

@@ -46,10 +46,9 @@ def group_copies(docs: DataFrame, min_chars: int = 1024, max_chars: int = 8192,
             variant = F.row_number().over(Window.partitionBy("hash").orderBy("chunk")).alias("variant")
             suspects = chunks.select(chunk_hash, "chunk").join(clashing, "hash", "left_semi").distinct()
             identified = chunks.join(scratch.table(suspects.select("chunk", variant)), "chunk", "left")
-        steps = F.sort_array(F.collect_set(F.struct("place", chunk_hash, "variant")))
-        recipes = scratch.result(
-            identified.groupBy("doc_id", "text_sha256").agg(steps.alias("recipe"), F.count_if(F.col("place") == 0).alias("n"))
-        )
+        recipe = F.sort_array(F.collect_set(F.struct("place", chunk_hash, "variant"))).alias("recipe")
+        n_rows = F.count_if(F.col("place") == 0).alias("n")
+        recipes = scratch.result(identified.groupBy("doc_id", "text_sha256").agg(recipe, n_rows))
 
     grouped = with_summary(recipes, ["recipe"], F.max("doc_id").alias("keep_id"), F.sum("n").alias("group_size"))
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")

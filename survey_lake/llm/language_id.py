@@ -94,13 +94,9 @@ def identify(
         text_of, language = np.nonzero(shares[:-1].T)
         order = np.lexsort((-shares[language, text_of], text_of))
         parts = [names.take(language[order]), pa.array(shares[language, text_of][order])]
-        return {
-            "lang": names.take(shares.argmax(axis=0)),
-            "score": score,
-            "mixture": lists(
-                np.searchsorted(text_of, np.arange(len(texts) + 1)), pa.StructArray.from_arrays(parts, ["lang", "share"])
-            ),
-        }
+        n_mixed = np.bincount(text_of, minlength=len(texts))
+        mixture = lists(offsets_of(n_mixed), pa.StructArray.from_arrays(parts, ["lang", "share"]))
+        return {"lang": names.take(shares.argmax(axis=0)), "score": score, "mixture": mixture}
 
     return per_text(infer, _FIELDS)(_padded(text))
 

@@ -46,6 +46,7 @@ class Vocabulary:
 
     @property
     def end_of_text(self) -> int:
+        """The first id that no token has."""
         return max(self.ranks.values()) + 1
 
     @property
@@ -55,7 +56,7 @@ class Vocabulary:
 
 
 def tokenize(docs: DataFrame, vocabulary: Vocabulary, max_length: int) -> DataFrame:
-    """Rows of ``doc_id``, ``part``, ``n_tokens`` and ``tokens``: each text and its end mark, cut every ``max_length``."""
+    """Each text and its end mark in parts of ``max_length``: ``doc_id``, ``part``, ``n_tokens`` and ``tokens``."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary.ranks)
     pattern, dtype, end = vocabulary.pattern, vocabulary.dtype, np.array([vocabulary.end_of_text], np.uint32)
 
@@ -128,7 +129,8 @@ def pack(
         bucket = sum((F.col("n_tokens") > int(boundary)).cast("int") for boundary in boundaries)
         shard = F.pmod("draw", of_bucket(sizes * boundaries // _SHARD_TOKENS + 1))
         sharded = sequences.withColumn("bucket", bucket).withColumn("shard", shard)
-        starts = scan_groups(sharded.groupBy("bucket", "shard").count(), ["bucket"], ["shard"], start=sum_before("count"))
+        shards = sharded.groupBy("bucket", "shard").count()
+        starts = scan_groups(shards, ["bucket"], ["shard"], start=sum_before("count"))
         in_shard = Window.partitionBy("bucket", "shard").orderBy("draw", "doc_id", "part")
         placed = sharded.join(starts, ["bucket", "shard"]).withColumns(
             {"place": F.col("start") + F.row_number().over(in_shard) - 1, "capacity": of_bucket(capacities)}
@@ -139,13 +141,13 @@ def pack(
                 (F.col("place") % F.col("capacity")).cast("int").alias("slot"),
                 "bucket",
                 of_bucket(boundaries).cast("int").alias("padded_length"),
-                *["doc_id", "part", "n_tokens", "tokens"],
+                *sequences.drop("draw").columns,
             )
         )
 
 
 def collate(packed: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """One row per ``batch_id``, with its ``padded_length`` and, by slot, ``doc_ids``, ``lengths`` and padded ``rows``."""
+    """Each ``batch_id`` with its ``padded_length`` and, by slot, ``doc_ids``, ``lengths`` and padded ``rows``."""
     filler = np.array(vocabulary.end_of_text, vocabulary.dtype).tobytes()
     padded = F.rpad("tokens", F.col("padded_length") * len(filler), F.lit(filler)).alias("tokens")
     slots = F.sort_array(F.collect_list(F.struct("slot", "doc_id", "n_tokens", padded))).alias("slots")

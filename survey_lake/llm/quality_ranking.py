@@ -96,7 +96,7 @@ def fit(docs: DataFrame, preferences: DataFrame, max_pairs: int = 20_000, ridge:
     """
     by_hash = F.xxhash64("better", "worse"), "better", "worse"
     pairs = preferences.select("better", "worse").dropna().orderBy(*by_hash).limit(max_pairs).collect()
-    named = docs.sparkSession.createDataFrame([(key,) for key in {*sum(zip(*pairs), ())}], "doc_id long")
+    named = docs.sparkSession.createDataFrame(list({(key,) for pair in pairs for key in pair}), "doc_id long")
 
     def describe(texts: pa.Array) -> dict[str, object]:
         features = text_features(texts)

@@ -14,8 +14,6 @@ prefix filter guarantees that every linked pair still meets.
 import hashlib
 import math
 from collections.abc import Callable
-from functools import reduce
-from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -50,24 +48,17 @@ def group_similar(docs: DataFrame, width: int = 5, similarity: float = 0.8, bloc
         profile = _profile(width, sampled=min(1.0, 1.4 * (1 - similarity)))("text").alias("profile")
         profiles = docs.select("doc_id", "version", profile).select("doc_id", "version", "profile.*")
         profiles = scratch.table(profiles.withColumn("node", F.monotonically_increasing_id()))
+
         suspects = broadcast_if_small(scratch.table(_suspects(profiles, threshold)))
-        texts = join_on(docs, suspects, ["doc_id", "version"]).select("node", _shingle_set(width)("text").alias("set"))
-        sets = scratch.table(top_per_group(texts.select("node", "set.*"), ["node"], ["size"], 1).drop("rank"))
+        sets = join_on(docs, suspects, ["doc_id", "version"]).select("node", _shingle_set(width)("text").alias("set"))
+        # A repeated row yields its set more than once.
+        sets = scratch.table(top_per_group(sets.select("node", "set.*"), ["node"], ["size"], 1).drop("rank"))
 
         members = scratch.table(_tile_members(scratch, sets, threshold))
         to_centre = scratch.table(_linked(_centre_pairs(members, threshold), sets, threshold))
-        others = _linked(scratch.table(_tile_pairs(scratch, members, to_centre, sets, threshold, block_size)), sets, threshold)
-        components = connected_components(to_centre.union(others))
-
-        rows = profiles.select("doc_id", "size", "digest", "node")
-        classes = rows.where("size > 0").groupBy("digest").agg(F.min("node").alias("node"), F.min("doc_id").alias("least"))
-        classes = classes.join(components, "node", "left").select("digest", "least", F.coalesce("component", "node").alias("group"))
-        classes = with_summary(scratch.table(classes), ["group"], F.min("least").alias("component_id"))
-        return scratch.result(
-            rows.join(classes, "digest", "left").select(
-                "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
-            )
-        )
+        open_pairs = scratch.table(_tile_pairs(scratch, members, to_centre, sets, threshold, block_size))
+        components = connected_components(to_centre.union(_linked(open_pairs, sets, threshold)))
+        return scratch.result(_labelled(scratch, profiles, components))
 
 
 def keep_one_per_group(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -89,7 +80,7 @@ def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _profile(width: int, sampled: float) -> Callable[..., Column]:
-    """A function of the text: its set's ``size`` and ``digest``, and the ``sample`` in a fixed part of the hash range."""
+    """A function of the text: its set's ``size`` and ``digest``, and the ``sample`` in one part of the hash range."""
 
     def profile(texts: pa.Array) -> dict[str, object]:
         shingles, offsets = _shingles(texts, width)
@@ -109,7 +100,8 @@ def _shingle_set(width: int) -> Callable[..., Column]:
     def shingle_set(texts: pa.Array) -> dict[str, object]:
         shingles, offsets = _shingles(texts, width)
         bits = np.zeros(len(texts) * _SIGNATURE_WORDS, np.int64)
-        np.bitwise_xor.at(bits, owners(offsets) * _SIGNATURE_WORDS + (shingles >> 6) % _SIGNATURE_WORDS, 1 << (shingles & 63))
+        words = owners(offsets) * _SIGNATURE_WORDS + (shingles >> 6) % _SIGNATURE_WORDS
+        np.bitwise_xor.at(bits, words, 1 << (shingles & 63))
         signatures = lists(np.arange(len(texts) + 1) * _SIGNATURE_WORDS, bits)
         return {"size": np.diff(offsets), "shingles": lists(offsets, shingles), "bits": signatures}
 
@@ -121,9 +113,8 @@ def _suspects(profiles: DataFrame, threshold: Threshold) -> DataFrame:
     distinct = top_per_group(profiles.where("size > 0"), ["digest"], ["node"], 1)
     holders = distinct.select("node", F.explode("sample").alias("shingle")).groupBy("shingle")
     unshared = holders.agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1").groupBy("node").count()
-    firsts = top_per_group(profiles.where("size > 0").drop("sample"), ["digest"], ["node"], 1).join(unshared, "node", "left")
-    can_share = F.col("size") - F.coalesce("count", F.lit(0))
-    return firsts.where(can_share >= threshold.least_overlap(F.col("size"))).select("doc_id", "version", "node")
+    can_match = F.col("size") - F.zeroifnull("count") >= threshold.least_overlap(F.col("size"))
+    return distinct.drop("sample").join(unshared, "node", "left").where(can_match).select("doc_id", "version", "node")
 
 
 def _tile_members(scratch: Scratch, sets: DataFrame, threshold: Threshold) -> DataFrame:
@@ -136,9 +127,8 @@ def _tile_members(scratch: Scratch, sets: DataFrame, threshold: Threshold) -> Da
     n_shared = F.count("*").over(whole)
     # The original of a family has nothing of its own, and even its rarest shingle is common.
     central = F.struct((n_shared / F.col("size")).alias("shared"), F.min("count").over(whole).alias("rarest"))
-    ranked = held.join(shared, "shingle").select(
-        "shingle", "node", "size", (n_shared - F.row_number().over(by_rarity) + 1).alias("room"), central.alias("central")
-    )
+    room = n_shared - F.row_number().over(by_rarity) + 1
+    ranked = held.join(shared, "shingle").withColumns({"room": room, "central": central}).drop("count")
     # Matching sets differ in size by less than a band's ratio.
     home = F.floor(F.log("size") / math.log(1.001 / threshold.share))
     prefixes = ranked.where(F.col("room") >= threshold.least_overlap(F.col("size")))
@@ -146,20 +136,23 @@ def _tile_members(scratch: Scratch, sets: DataFrame, threshold: Threshold) -> Da
 
 
 def _rooms_allow(one: str, other: str, threshold: Threshold) -> Column:
+    """Whether two members of a tile can match, if the tile's shingle is the first that they share."""
     return threshold.reached(F.least(f"{one}.room", f"{other}.room"), F.col(f"{one}.size"), F.col(f"{other}.size"))
 
 
 def _bits_allow(one: str, other: str, threshold: Threshold) -> Column:
-    words = [F.bit_count(F.get(f"{one}.bits", i).bitwiseXOR(F.get(f"{other}.bits", i))) for i in range(_SIGNATURE_WORDS)]
+    """Whether two sets can match, by their signatures."""
+    differing = F.expr(" + ".join(f"bit_count({one}.bits[{i}] ^ {other}.bits[{i}])" for i in range(_SIGNATURE_WORDS)))
     sizes = F.col(f"{one}.size"), F.col(f"{other}.size")
-    return threshold.reached(threshold.most_shared(reduce(add, words), *sizes), *sizes)
+    return threshold.reached(threshold.most_shared(differing, *sizes), *sizes)
 
 
 def _centre_pairs(members: DataFrame, threshold: Threshold) -> DataFrame:
     """Each set ``a`` with the most central set ``b`` of its tiles that it may match, if that is another one."""
     members = members.select(*_TILE, F.struct("central", "node", "size", "room").alias("member"))
-    paired = with_summary(members, _TILE, F.max("member").alias("centre")).where(_rooms_allow("member", "centre", threshold))
-    best = paired.groupBy(F.col("member.node").alias("a")).agg(F.max("centre")["node"].alias("b"))
+    paired = with_summary(members, _TILE, F.max("member").alias("centre"))
+    possible = paired.where(_rooms_allow("member", "centre", threshold))
+    best = possible.groupBy(F.col("member.node").alias("a")).agg(F.max("centre")["node"].alias("b"))
     return best.where("a != b")
 
 
@@ -167,7 +160,8 @@ def _tile_pairs(
     scratch: Scratch, members: DataFrame, to_centre: DataFrame, sets: DataFrame, threshold: Threshold, block_size: int
 ) -> DataFrame:
     """The pairs ``a`` and ``b`` that share a tile, pass its filters, and are not connected through their centres."""
-    families = to_centre.join(to_centre.toDF("b", "c"), "b", "left").select("a", F.coalesce("c", "b")).toDF("node", "family")
+    two_hops = to_centre.join(to_centre.toDF("b", "c"), "b", "left")
+    families = two_hops.select("a", F.coalesce("c", "b")).toDF("node", "family")
     members = members.drop("central").join(families, "node", "left").withColumn("family", F.coalesce("family", "node"))
     members = scratch.table(members)
     # The smaller set of a linked pair is at home in the tile, with room to match a set of its own size.
@@ -182,7 +176,8 @@ def _tile_pairs(
 
     # The largest family of a tile is never paired with itself. The others visit each block of the tile.
     blocks = tiles.withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks")).alias("b")
-    outsiders = tiles.where("family != largest").withColumn("block", F.explode(F.expr("sequence(0, n_blocks - 1)"))).alias("a")
+    each_block = F.expr("explode(sequence(0, n_blocks - 1))")
+    outsiders = tiles.where("family != largest").withColumn("block", each_block).alias("a")
     meet = F.expr(
         "a.shingle = b.shingle AND a.band = b.band AND a.block = b.block AND a.family != b.family"
         " AND a.visiting + b.visiting < 2 AND (b.family = a.largest OR a.node < b.node)"
@@ -202,7 +197,18 @@ def _linked(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFram
         return pa.array(overlaps, pa.int64())
 
     sets = sets.select("node", F.struct("size", "shingles", "bits"))
-    both = pairs.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "other"), "b").where(_bits_allow("one", "other", threshold))
+    both = pairs.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "other"), "b")
     overlap = F.arrow_udf(intersect, "long").asNondeterministic()("one.shingles", "other.shingles")
-    compared = both.select("a", "b", threshold.reached(overlap, F.col("one.size"), F.col("other.size")).alias("linked"))
-    return compared.where("linked").drop("linked")
+    linked = threshold.reached(overlap, F.col("one.size"), F.col("other.size")).alias("linked")
+    return both.where(_bits_allow("one", "other", threshold)).select("a", "b", linked).where("linked").drop("linked")
+
+
+def _labelled(scratch: Scratch, profiles: DataFrame, components: DataFrame) -> DataFrame:
+    """Every row with the least id among the rows of all sets in its set's component."""
+    firsts = F.min("node").alias("node"), F.min("doc_id").alias("least")
+    distinct = profiles.where("size > 0").groupBy("digest").agg(*firsts).join(components, "node", "left")
+    grouped = scratch.table(distinct.select("digest", "least", F.coalesce("component", "node").alias("group")))
+    named = with_summary(grouped, ["group"], F.min("least").alias("component_id"))
+    return profiles.join(named, "digest", "left").select(
+        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
+    )

@@ -97,15 +97,13 @@ def remove_repeats(docs: DataFrame, length: int = 100, bucket_size: int = 100_00
     with Scratch(spark, "repeats") as scratch:
         with Scratch(spark, "anchors") as early:
             marks = scratch.table(_repeated_anchors(early, docs.where("doc_id IS NOT NULL"), length))
-        suffixes = scratch.table(docs.join(marks, "doc_id").mapInArrow(partial(_cut_suffixes, length=length), _SUFFIXES))
+        marked = docs.join(marks, "doc_id")
+        suffixes = scratch.table(marked.mapInArrow(partial(_cut_suffixes, length=length), _SUFFIXES))
         n_buckets = max(math.ceil(suffixes.count() / bucket_size), spark.sparkContext.defaultParallelism)
         # All columns take part, so that even the copies of one suffix are spread over buckets.
         buckets = suffixes.repartitionByRange(n_buckets, *suffixes.columns)
         findings = scratch.table(buckets.mapInArrow(partial(_search_bucket, length=length), _FINDINGS))
-
-        place = F.struct("doc_id", "version", "start")
-        across = with_summary(findings.where("undecided IS NOT NULL"), ["undecided"], F.min(place).alias("earliest"))
-        repeats = findings.where("undecided IS NULL").unionByName(across.where(place > F.col("earliest")).drop("earliest"))
+        repeats = findings.where("undecided IS NULL").unionByName(_repeats_across_buckets(findings))
         spans = scratch.result(
             repeats.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
         )
@@ -122,14 +120,14 @@ def _repeated_anchors(scratch: Scratch, docs: DataFrame, length: int) -> DataFra
         hashes = texts.hashes(Words(anchors.places, anchors.places + _lead(length), anchors.offsets))
         return {"hashes": lists(anchors.offsets, hashes.view(np.int64))}
 
-    hashed = scratch.table(docs.select("doc_id", per_text(lead_hashes, "hashes array<long>")("text")["hashes"].alias("h")))
-    anchors = hashed.select("doc_id", F.posexplode("h").alias("number", "hash"))
+    hashed = scratch.table(docs.select("doc_id", per_text(lead_hashes, "hashes array<long>")("text").alias("leads")))
+    anchors = hashed.select("doc_id", F.posexplode("leads.hashes").alias("number", "hash"))
     repeated = scratch.table(anchors.groupBy("hash").count().where("count > 1").select("hash"))
     return anchors.join(repeated, "hash", "left_semi").groupBy("doc_id").agg(F.collect_set("number").alias("numbers"))
 
 
 def _cut_suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """For each marked anchor, the bytes of its windows: the ``suffix`` from it on, and those ``before`` it, reversed."""
+    """The bytes of each marked anchor's windows: the ``suffix`` from it on, and those ``before`` it, reversed."""
     for piece in (batch[rows] for batch in batches for rows in pieces(batch["text"])):
         texts = Texts.of(piece["text"])
         anchors, data = _Anchors.of(texts, length), np.frombuffer(texts.data, np.uint8)
@@ -155,6 +153,7 @@ def _strings(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, step: int
 
 
 def _binary(offsets: np.ndarray, data: np.ndarray) -> pa.Array:
+    """Binary values that lie end to end."""
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
@@ -208,6 +207,13 @@ def _search_bucket(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
     yield findings(rows, starts, ends, pa.nulls(len(rows), pa.binary()))
 
 
+def _repeats_across_buckets(findings: DataFrame) -> DataFrame:
+    """The undecided windows that are not the earliest of their kind."""
+    place = F.struct("doc_id", "version", "start")
+    compared = with_summary(findings.where("undecided IS NOT NULL"), ["undecided"], F.min(place).alias("earliest"))
+    return compared.where(place > F.col("earliest")).drop("earliest")
+
+
 def _cut_out(texts: pa.Array, spans: pa.Array) -> dict[str, object]:
     """The texts without the bytes of their spans, which may overlap."""
     texts, given = Texts.of(texts), spans.flatten()

@@ -117,8 +117,8 @@ def _with_rule(rows: DataFrame, rules: DataFrame) -> DataFrame:
     depths = F.sequence(F.lit(1), F.regexp_count("host", F.lit(r"\.")) + 1)
     places = rows.select("host", "path").select("*", F.explode(depths).alias("depth"))
     places = places.select("host", "path", F.expr("substring_index(host, '.', -depth)").alias("domain"))
-    rule = F.concat("domain", "start")
-    precedence = F.struct(F.length(rule), F.col("verdict") == ALLOW, rule.alias("rule"), F.col("verdict").alias("ruled"))
+    rule, verdict = F.concat("domain", "start"), F.col("verdict")
+    precedence = F.struct(F.length(rule), verdict == ALLOW, rule.alias("rule"), verdict.alias("ruled"))
     deciding = (
         places.join(rules, "domain")
         .where(F.col("path").startswith(F.col("start")))

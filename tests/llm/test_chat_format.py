@@ -45,12 +45,10 @@ def test_adjacent_turns_of_a_role_merge_and_only_answers_are_trained(spark):
 @pytest.mark.parametrize(("template", "turns_per_part"), [(Template(), 512), (Template(), 2), (BRACKETS, 3)])
 def test_every_turn_is_read_back_exactly(spark, template, turns_per_part):
     rng = random.Random(turns_per_part)
-    scraps = [*template.controls, *[control[:cut] for control in template.controls for cut in (1, -1)], *ODD_TEXTS[1:], "\\"]
+    scraps = [*[control[:cut] for control in template.controls for cut in (1, -1, None)], *ODD_TEXTS[1:], "\\"]
     roles = ["user", "assistant", "assistant", None, "", f"assistant{template.body}"]
-    rows = [
-        (rng.choice([None, *range(40)]), rng.choice([None, *range(-3, 6)]), rng.choice(roles), "".join(rng.choices(scraps, k=4)))
-        for _ in range(400)
-    ]
+    choices = [None, *range(40)], [None, *range(-3, 6)], roles
+    rows = [(*map(rng.choice, choices), "".join(rng.choices(scraps, k=4))) for _ in range(400)]
     rows += [*rows[:20], (50, 0, "assistant", None), (51, 0, "assistant", "long é\n" * 200_000)]
     rows += [(52, turn, rng.choice(roles), str(turn)) for turn in range(1500)]
     formatted = format_conversations(turns_of(spark, rows), template, turns_per_part=turns_per_part)

@@ -22,9 +22,12 @@ def awkward_tables(spark, tmp_path_factory):
     rng, folder = random.Random(1), tmp_path_factory.mktemp("leaks")
     items = [*[prose(rng, rng.randrange(2, 30), 10**4) for _ in range(25)], "É", None, "", "?!", TEN, TEN]
     texts = [*ODD_TEXTS, TEN[:-4], "ten " + TEN.replace(" ", "_\n").upper()]
-    texts += [" ".join([prose(rng, 5), *[edited(rng, item, rng.randrange(2)) for item in rng.sample(items[:25], 2)]]) for _ in range(80)]
+    for _ in range(80):
+        quotes = [edited(rng, item, rng.randrange(2)) for item in rng.sample(items[:25], 2)]
+        texts += [" ".join([prose(rng, 5), *quotes])]
     documents(spark, numbered(rng, texts)).write.parquet(f"{folder}/documents.parquet")
-    benchmark_of(spark, [*enumerate(items), (9, items[0]), (9, items[9]), (None, "tab and")]).write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = benchmark_of(spark, [*enumerate(items), (9, items[0]), (9, items[9]), (None, "tab and")])
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
@@ -57,7 +60,8 @@ def test_a_very_long_text_is_searched_to_its_end(spark):
 
 def test_a_hash_alone_is_no_hit(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "window_hashes", lambda hashes, room, width: np.zeros_like(hashes))
-    found = find_contamination(documents(spark, [(1, TEN), (2, TEN.replace("two", "2"))]), benchmark_of(spark, [(1, TEN)]))
+    docs = documents(spark, [(1, TEN), (2, TEN.replace("two", "2"))])
+    found = find_contamination(docs, benchmark_of(spark, [(1, TEN)]))
     assert [row["n_hit"] for row in records(found.orderBy("doc_id"))] == [10, 0]
 
 

@@ -16,8 +16,13 @@ def brute_force(rows):
     for doc_id, text in rows:
         copies = [other_id for other_id, other in rows if ascii_lower(other) == ascii_lower(text)]
         keep_id = max((other_id for other_id in copies if other_id is not None), default=None)
-        digest = hashlib.sha256(ascii_lower(text).encode()).hexdigest()
-        yield {"doc_id": doc_id, "keep_id": keep_id, "group_size": len(copies), "kept": doc_id == keep_id, "text_sha256": digest}
+        yield {
+            "doc_id": doc_id,
+            "keep_id": keep_id,
+            "group_size": len(copies),
+            "kept": doc_id == keep_id,
+            "text_sha256": hashlib.sha256(ascii_lower(text).encode()).hexdigest(),
+        }
 
 
 def test_chunks_add_up_and_realign_after_an_insertion(spark):
@@ -33,7 +38,8 @@ def test_chunks_add_up_and_realign_after_an_insertion(spark):
 def test_groups_are_exact_even_if_hashes_clash(spark, settings):
     rng = random.Random(2)
     originals = [prose(rng, rng.randrange(1, 12)) for _ in range(30)]
-    texts = [*originals, *originals[:9], *[text.upper() for text in originals], *ODD_TEXTS, *ODD_TEXTS, "É", "é", "K", "\u212a"]
+    texts = [*originals, *originals[:9], *[text.upper() for text in originals], *ODD_TEXTS, *ODD_TEXTS]
+    texts += ["É", "é", "K", "\N{KELVIN SIGN}"]
     texts += ["first line\nsecond line\n", "second line\nfirst line\n", "first line\n" * 2, "first line\n" * 3]
     rows = numbered(rng, texts)
     rows += [rows[0], rows[0], (rows[1][0], "another text"), (None, texts[2]), (None, "only without an id")]

@@ -10,7 +10,11 @@ from tests.compare import column, frame, records
 from tests.llm.corpus import documents, exported
 
 # Three made-up languages, by their syllables.
-SYLLABLES = {"aa": ["ka", "lo", "mi", "tu", "ne"], "bb": ["str", "ung", "öch", "eit", "pf"], "cc": ["жа", "ло", "ми", "ще"]}
+SYLLABLES = {
+    "aa": ["ka", "lo", "mi", "tu", "ne"],
+    "bb": ["str", "ung", "öch", "eit", "pf"],
+    "cc": ["жа", "ло", "ми", "ще"],
+}
 
 
 def speech(lang, n_words, seed=0):
@@ -64,7 +68,7 @@ def test_a_text_does_not_see_its_neighbours(spark, model):
 
 def test_rejected_rows_go_and_the_others_are_unchanged(spark, model):
     even = " ".join(speech(lang, n_words) for lang, n_words in [("aa", 300), ("bb", 220), ("cc", 170)])
-    docs = documents(spark, [(1, speech("aa", 9)), (1, speech("aa", 9)), (None, "ung"), (2, None), (3, "42"), (4, even)])
+    docs = documents(spark, [*[(1, speech("aa", 9))] * 2, (None, "ung"), (2, None), (3, "42"), (4, even)])
     kept = language_id.keep_identified(docs, model)
     assert kept.columns == docs.columns
     assert column(kept, "doc_id") == [None, 1, 1]

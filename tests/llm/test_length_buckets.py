@@ -79,7 +79,8 @@ def test_repeated_rows_rows_without_ids_and_one_endless_word(spark, vocabulary,
 
 
 def test_no_documents(spark, vocabulary):
-    assert pack(documents(spark, [(1, None)]), vocabulary).count() == pack(documents(spark, []), vocabulary).count() == 0
+    assert pack(documents(spark, [(1, None)]), vocabulary).count() == 0
+    assert pack(documents(spark, []), vocabulary).count() == 0
 
 
 def test_the_exported_documents(spark, small, vocabulary, encoding):

@@ -17,6 +17,10 @@ def tokens_of(line):
     return set(re.findall(r"[^ \t\r]+", line.lower()))
 
 
+def count_lines(text):
+    return sum(bool(tokens_of(line)) for line in text.split("\n"))
+
+
 def brute_force(rows, similarity):
     part, whole = Fraction(str(similarity)).as_integer_ratio()
     by_size, results = defaultdict(list), []
@@ -54,7 +58,8 @@ def test_exactly_the_later_matches_go(spark, similarity):
 def test_repeated_rows_rows_without_ids_and_very_long_texts(spark):
     rng = random.Random(1)
     wide, tall = prose(rng, 50_000, 10**6), "\n".join(f"line{i}" for i in range(30_000))
-    rows = [(1, "a b\n\nb a"), (1, "a b\n\nb a"), (None, "a b"), (2, wide), (3, f"{wide} more\n{tall}"), (4, f"{tall}\nend")]
+    rows = [(1, "a b\n\nb a"), (1, "a b\n\nb a"), (None, "a b")]
+    rows += [(2, wide), (3, f"{wide} more\n{tall}"), (4, f"{tall}\nend")]
     found = [(row["doc_id"], row["text"]) for row in records(remove_similar_lines(documents(spark, rows)))]
     expected = [(1, "a b\n"), (1, "a b\n"), (None, "a b"), (2, wide), (3, tall), (4, "end")]
     assert sorted(found, key=repr) == sorted(expected, key=repr)
@@ -68,6 +73,6 @@ def test_the_exported_documents(spark, small):
     rows = {row["doc_id"]: row["text"] for row in exported(small, "documents")}
     expected = brute_force(rows.items(), 0.8)
     for row in expected:
-        before, after = (sum(bool(tokens_of(line)) for line in text.split("\n")) for text in (rows[row["doc_id"]], row["text"]))
+        before, after = count_lines(rows[row["doc_id"]]), count_lines(row["text"])
         row |= {"n_lines": before, "n_removed": before - after}
     assert_same_rows(queries.distinct_lines(spark, small), expected)

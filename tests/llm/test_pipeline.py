@@ -18,17 +18,18 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long,
 def write_tables(spark, folder, texts, items):
     rows = [(doc_id, text, "xx" if doc_id else None, None, len(text or ""), "clash") for doc_id, text in texts]
     spark.createDataFrame(rows, DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(list(enumerate(items)), "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
 def test_each_stage_removes_its_own_cases_and_no_clean_document(spark, tmp_path):
     rng = random.Random(1)
     one, two, three, four, item = (prose(rng, 60, 10**6) for _ in range(5))
-    texts = {0: one, 1: None, 2: "404 - 500", 3: one, 4: f"{two}\n{one} indeed", 5: three, 7: f"{four} {item}", 8: "short"}
+    texts = {0: one, 1: None, 2: "404 - 500", 3: one, 4: f"{two}\n{one} indeed", 5: three, 7: f"{four} {item}"}
     # The same words, wrapped differently, share no line with the original.
     texts[6] = "\n".join(three.split(" ", 30))
-    folder = write_tables(spark, tmp_path, [*texts.items(), (8, "short")], [item, None])
+    folder = write_tables(spark, tmp_path, [*texts.items(), (8, "short"), (8, "short")], [item, None])
 
     docs, kept = queries.read_table(spark, folder, "documents"), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:

@@ -7,12 +7,12 @@ import pyarrow as pa
 import pytest
 
 from survey_lake.llm import quality_ranking, queries
-from tests.compare import column, frame, records
+from tests.compare import column, records
 from tests.llm.corpus import ODD_TEXTS, documents, exported, prose
 
 
 def labels_of(spark, rows):
-    return frame(spark, [{"doc_id": doc_id, "quality": quality} for doc_id, quality in rows], "doc_id long, quality int")
+    return spark.createDataFrame(rows, "doc_id long, quality int")
 
 
 def noisy(rng, n_marks):
@@ -32,7 +32,8 @@ def test_features_describe_each_text_alone():
     texts = [*ODD_TEXTS, "a a a b", "b"]
     together = quality_ranking.text_features(pa.array(texts))
     assert np.isfinite(together).all()
-    assert np.array_equal(together, np.vstack([quality_ranking.text_features(pa.array([text], pa.string())) for text in texts]))
+    alone = [quality_ranking.text_features(pa.array([text], pa.string())) for text in texts]
+    assert np.array_equal(together, np.vstack(alone))
 
 
 def test_preferences_give_an_order_that_holds_for_new_texts(spark, ranker):

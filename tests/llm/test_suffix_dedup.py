@@ -26,7 +26,7 @@ def brute_force(rows, length):
         stretches = [(gone, list(places)) for gone, places in groupby(range(len(data)), removed.__getitem__)]
         spans = [{"start": places[0], "end": places[-1] + 1} for gone, places in stretches if gone]
         kept = bytes(byte for byte, gone in zip(data, removed) if not gone)
-        results.append({"doc_id": doc_id, "n_bytes": len(data), "n_removed": sum(removed), "spans": spans, "kept": kept})
+        results += [{"doc_id": doc_id, "n_bytes": len(data), "n_removed": sum(removed), "spans": spans, "kept": kept}]
     return results
 
 

@@ -13,7 +13,8 @@ RULES = "host string, path string, verdict string"
 
 
 def pages_of(spark, rows):
-    pages = spark.createDataFrame([(number, *row) for number, row in enumerate(rows)], "page_id long, url string, html string")
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    pages = spark.createDataFrame(numbered, "page_id long, url string, html string")
     return pages.withColumns({name: F.lit("clash") for name in ("host", "path", "rule", "verdict", "address")})
 
 
@@ -34,16 +35,19 @@ def canonical(href):
 
 
 def test_the_longest_fitting_rule_decides(spark):
-    urls = [None, "", "example.org/es/", "://", "http://org", "http://org/", "x://A.Example.ORG/es/1?q#f", "http://example.org/ES/"]
-    urls += ["http://notexample.org/es/", "http://example.org/en/1", "http://example.org/en/2", "http://example.org:80/es/"]
-    urls += ["http://a.com/de/", "http://a.com/de", "http://a.com?x=/de/", "http://a.com/fr/http://b.org/", "http://É.com/de/\n"]
-    urls += ["http://example.org/es/" + "long/" * 100_000, "http://a.com/de/", "http://..com/de/", "http://" + "a." * 3000 + "com/de/"]
-    judged = judge_pages(pages_of(spark, [(url, None) for url in urls]), spark.createDataFrame(queries.URL_RULES, RULES))
+    urls = [None, "", "example.org/es/", "://", "http://org", "http://org/", "x://A.Example.ORG/es/1?q#f"]
+    urls += ["http://example.org/ES/", "http://notexample.org/es/", "http://example.org:80/es/"]
+    urls += ["http://example.org/en/1", "http://example.org/en/2", "http://example.org/es/" + "long/" * 100_000]
+    urls += ["http://a.com/de/", "http://a.com/de/", "http://a.com/de", "http://a.com?x=/de/", "http://É.com/de/\n"]
+    urls += ["http://a.com/fr/http://b.org/", "http://..com/de/", "http://" + "a." * 3000 + "com/de/"]
+    rules = spark.createDataFrame(queries.URL_RULES, RULES)
+    judged = judge_pages(pages_of(spark, [(url, None) for url in urls]), rules)
     assert_same_rows(judged, [by_own_rule(*page) for page in enumerate(urls)])
 
 
 def test_an_allow_wins_a_tie_and_faulty_rules_are_ignored(spark):
-    rules = [("a.test", "/", "block"), ("A.test", "/", "allow"), ("b.test", None, "block"), (None, "/", "block"), ("c.test", "/", None)]
+    rules = [("a.test", "/", "block"), ("A.test", "/", "allow"), ("b.test", None, "block")]
+    rules += [(None, "/", "block"), ("c.test", "/", None)]
     pages = pages_of(spark, [(f"http://{host}.test/", "") for host in "abc"])
     judged = judge_pages(pages.union(pages), spark.createDataFrame(rules, RULES)).orderBy("page_id")
     assert [row["verdict"] for row in records(judged)] == ["allow"] * 2 + ["block"] * 2 + ["allow"] * 2
@@ -70,7 +74,8 @@ def test_a_block_reaches_all_aliases_but_those_that_are_allowed(spark):
         ("http://mirror.test/1?other", canonical("")),
     ]
     hops = [(f"http://hop.test/{hop + 1}", f"http://hop.test/{hop}") for hop in range(40)]
-    redirects = spark.createDataFrame([*hops, ("http://bad.test/page", "http://hop.test/0"), (None, "x")], "source string, target string")
+    hops += [("http://bad.test/page", "http://hop.test/0"), (None, "x")]
+    redirects = spark.createDataFrame(hops, "source string, target string")
     rules = spark.createDataFrame([("bad.test", "/", "block"), ("good.test", "/", "allow")], RULES)
     judged = records(judge_pages(pages_of(spark, rows), rules, redirects).orderBy("page_id"))
     assert [row["verdict"] for row in judged] == ["block", "allow", "block", "block", "allow", "allow"]
