@@ -59,4 +59,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with Scratch(spark, "pipeline") as scratch:
         for _, stage in cleaning:
             docs = scratch.table(stage(spark, docs, sf_dir))
-        return scratch.result(last(spark, docs, sf_dir))
+        # Packing writes its own result, which outlasts the intermediate tables.
+        return last(spark, docs, sf_dir)
