@@ -148,9 +148,8 @@ def job_erase_customers(
     """The personal values left per table and survey, after erasing customers who are inactive since the cutoff."""
     tables = open_tables(spark, data_dir)
     store = erase.archive(spark, scratch_folder(spark, "archive"))
-    store.replace(
-        {"raw_surveys": tables.raw_surveys(), "raw_revisions": tables.raw_revisions(), "survey_docs": tables.survey_docs()}
-    )
+    raw = {"raw_surveys": tables.raw_surveys(), "raw_revisions": tables.raw_revisions()}
+    store.replace({**raw, "survey_docs": tables.survey_docs()})
     erase.erase(store, cutoff)
     return erase.count_personal(store.read_all())
 
@@ -166,7 +165,7 @@ def job_retract_batches(
     surveys = current["surveys"].select("id", "rating_lastUpdate", "datalog", "rating_value")
     reverted = join_on(surveys, affected.withColumn("action", F.lit("reverted")), ["id"], "left")
     removed = join_on(affected, surveys, ["id"], "left_anti").withColumn("action", F.lit("removed"))
-    logs = current["revisions"].groupBy(F.col("satisfaction_survey_id").alias("id")).agg(F.count("*").alias("n_revisions"))
+    logs = current["revisions"].groupBy("satisfaction_survey_id").count().toDF("id", "n_revisions")
     return (
         reverted.unionByName(removed, allowMissingColumns=True)
         .join(logs, "id", "left")

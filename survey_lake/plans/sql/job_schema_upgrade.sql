@@ -1,5 +1,6 @@
-SELECT 'history' AS origin, id, datalog, amount::DECIMAL(38, 2) AS amount, transactionId::DECIMAL(38, 0) AS transactionId,
-    customer_cpf, rating_value, NULL::VARCHAR AS channel, NULL::BIGINT AS rating_effort
+SELECT 'history' AS origin, id, datalog, amount::DECIMAL(38, 2) AS amount,
+    transactionId::DECIMAL(38, 0) AS transactionId, customer_cpf, rating_value,
+    NULL::VARCHAR AS channel, NULL::BIGINT AS rating_effort
 FROM raw_surveys
 UNION ALL
 SELECT 'landing', try_cast(@digits(doc, 'id') AS BIGINT), @time(doc, 'datalog'),

@@ -102,21 +102,27 @@ def _retyped(schema: DataType, kind: DataType) -> DataType:
 
 def _documents(lines: DataFrame, fields: Collection[Field]) -> DataFrame:
     """Each ``line`` as a document whose numeric fields are text, and those of them that were ``numbers`` in JSON."""
-    as_text = _retyped(narrowed(_NEWER_DOCUMENT, [field.path for field in fields]), TEXT)
-    as_numbers = _retyped(narrowed(_NEWER_DOCUMENT, [field.path for field in filter(_is_numeric, fields)]), DoubleType())
-    parsed = F.struct(parse_object("line", as_text).alias("document"), parse_object("line", as_numbers).alias("numbers"))
-    return lines.where(has_text("line")).select("line", F.inline(F.array(parsed))).select("line", "numbers", "document.*")
+
+    def parsed(chosen: Iterable[Field], kind: DataType) -> Column:
+        return parse_object("line", _retyped(narrowed(_NEWER_DOCUMENT, [field.path for field in chosen]), kind))
+
+    document, numbers = parsed(fields, TEXT), parsed(filter(_is_numeric, fields), DoubleType())
+    both = F.inline(F.array(F.struct(document.alias("document"), numbers.alias("numbers"))))
+    return lines.where(has_text("line")).select("line", both).select("line", "numbers", "document.*")
 
 
 def _flat(documents: DataFrame, fields: Iterable[Field], keep: Iterable[str] = ()) -> DataFrame:
+    """Flatten such documents, with each numeric field recovered."""
     numeric = {field.name: field for field in filter(_is_numeric, fields)}
     documents = documents.select("*", *[_number(field).alias(f"_{name}") for name, field in numeric.items()])
     return flatten(documents, [f._replace(path=f"_{f.name}") if f.name in numeric else f for f in fields], list(keep))
 
 
 def _number(field: Field) -> Column:
+    """A numeric field's value, from its text and from whether that was a number."""
     text, number = F.col(field.path), F.col(f"numbers.{field.path}")
-    whole = F.when(text.rlike(r"\A[0-9]+\z") | text.rlike(r"\A-[0-9]+\z") & number.isNotNull(), text.try_cast(field.kind))
+    is_whole = text.rlike(r"\A[0-9]+\z") | text.rlike(r"\A-[0-9]+\z") & number.isNotNull()
+    whole = F.when(is_whole, text.try_cast(field.kind))
     if field.kind != _AMOUNT:
         return whole
     # Text that comes from a fraction has been through a double, so the digits are read from the line again.

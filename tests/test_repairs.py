@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from survey_lake import cli
 from survey_lake.lake import Lake
-from survey_lake.model import NUMBERED_DOCUMENT, REVISIONS, SURVEYS
+from survey_lake.model import SURVEYS
 from survey_lake.operators.flatten import flatten_lines
 from survey_lake.operators.versions import current_revisions, current_surveys
 from survey_lake.plans import erase, replay, upgrade
@@ -72,7 +72,10 @@ def test_a_stopped_erasure_completes_and_leaves_no_trace(spark, tmp_path, monkey
         {"customer_id": 1, "customer_phone": "secret"},
         {"rating_comment": "stays"},
     ]
-    revisions = [{"satisfaction_survey_id": key, "revisions_history_comment_old": text} for key, text in [(10, "secret"), (11, "stays")]]
+    revisions = [
+        {"satisfaction_survey_id": 10, "revisions_history_comment_old": "secret"},
+        {"satisfaction_survey_id": 11, "revisions_history_comment_old": "stays"},
+    ]
     log = [None, {"callOperator": "A"}, {"history": {"comment": {"new": "secret"}, "rating": {"new": "9"}}}]
     documents = [
         {"delivery_id": 1, "id": 10, "rating": {"comment": "secret", "value": 9}, "revisions": log},
@@ -80,8 +83,8 @@ def test_a_stopped_erasure_completes_and_leaves_no_trace(spark, tmp_path, monkey
         {"delivery_id": 3, "id": 12, "customer": {"id": 1, "email": "secret"}, "timestamp": "tomorrow"},
     ]
     archive = erase.archive(spark, str(tmp_path))
-    given = {"raw_surveys": (surveys, SURVEYS), "raw_revisions": (revisions, REVISIONS), "survey_docs": (documents, NUMBERED_DOCUMENT)}
-    archive.replace({name: frame(spark, *table) for name, table in given.items()})
+    given = {"raw_surveys": surveys, "raw_revisions": revisions, "survey_docs": documents}
+    archive.replace({name: frame(spark, rows, archive.tables[name].schema) for name, rows in given.items()})
     stop_at_switch(monkeypatch, stop)
     with pytest.raises(OSError, match="stopped"):
         erase.erase(archive, CUTOFF)
@@ -124,25 +127,29 @@ def test_the_commands_repair_a_lake(spark, lake, tmp_path):
     assert column(lake.surveys(), "id") == [1]
 
 
-@pytest.mark.parametrize(
-    ("field", "name", "cases"),
-    [
-        ("amount", "amount", {
-            "1.005": "1.01", "-1.005": "-1.01", "1.00499999999999999999": "1.00", "1e2": "100", "-7": "-7", '"007"': "7",
-            "123456789012345678901234567890.125": "123456789012345678901234567890.13", "1e-999999999": "0",
-            '"1.5"': None, '"-7"': None, '""': None, '" 1"': None, "true": None, "[1]": None, "1e36": None, "1e999999999": None,
-        }),
-        ("transactionId", "transactionId", {
-            "9" * 38: "9" * 38, "-" + "9" * 30: "-" + "9" * 30, f'"{"0" * 50}1"': "1", "9" * 39: None, "100.0": None, '"-1"': None,
-        }),
-        ("id", "id", {'"0042"': "42", "-42": "-42", "9" * 19: None, "1e2": None, '"４２"': None, '"4\\n"': None}),
-    ],
-)
-def test_numbers_are_recovered_as_written(spark, field, name, cases):
-    lines = [f'{{"journey": "{number}", "{field}": {written}, "revisions": [{{}}]}}' for number, written in enumerate(cases)]
+# For each field: JSON values and what is recovered from them, then values that give null.
+NUMBERS = {
+    "amount": (
+        {"1.005": "1.01", "-1.005": "-1.01", "1.00499999999999999999": "1.00", "1e2": "100", "-7": "-7", '"007"': "7"}
+        | {"123456789012345678901234567890.125": "123456789012345678901234567890.13", "1e-999999999": "0"},
+        ['"1.5"', '"-7"', '""', '" 1"', "true", "[1]", "1e36", "1e999999999"],
+    ),
+    "transactionId": (
+        {"9" * 38: "9" * 38, "-" + "9" * 30: "-" + "9" * 30, f'"{"0" * 50}1"': "1"},
+        ["9" * 39, "100.0", '"-1"'],
+    ),
+    "id": ({'"0042"': "42", "-42": "-42"}, ["9" * 19, "1e2", '"４２"', '"4\\n"']),
+}
+
+
+@pytest.mark.parametrize("field", NUMBERS)
+def test_numbers_are_recovered_as_written(spark, field):
+    recovered, lost = NUMBERS[field]
+    expected = [*map(Decimal, recovered.values()), *[None] * len(lost)]
+    values = enumerate([*recovered, *lost])
+    lines = [f'{{"type": "{number}", "{field}": {value}, "revisions": [{{}}]}}' for number, value in values]
     surveys, revisions = upgrade.recover(lines_of(spark, *lines))
-    found = {int(row["journey"]): row[name] for row in records(surveys)}
-    assert found == {number: value and Decimal(value) for number, value in enumerate(cases.values())}
+    assert {int(row["type"]): row[field] for row in records(surveys)} == dict(enumerate(expected))
     assert column(revisions, "satisfaction_survey_id") == column(surveys, "id")
 
 
