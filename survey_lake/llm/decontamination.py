@@ -7,9 +7,9 @@ its documents, and confirms a hit by comparing the words themselves. No document
 
 import math
 import string
-from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,47 +31,59 @@ from survey_lake.llm.texts import (
     window_hashes,
 )
 
+# A broadcast takes about five times the size of its benchmark text.
+MAX_INDEX_BYTES = 16 << 20
+
 _WORD_BYTES = byte_class((string.ascii_lowercase + string.digits).encode() + bytes(range(0x80, 0x100)))
+_BETWEEN_WORDS = r"[\p{ASCII}&&[^\p{Alnum}]]+"
 _FIELDS = "n_words long, n_hit long, spans array<struct<start long, end long>>, item_ids array<string>"
-_SIEVE_BITS = 22
+_SIEVE_BITS = 24
 
 
 @dataclass(frozen=True)
 class _WindowSet:
-    """The windows of some items: their sorted hashes, and the items that hold each window."""
+    """The windows of some items, sorted by hash. Each is a start and end in ``spelled``, and an item's number."""
 
+    spelled: bytes
+    item_ids: list[str | None]
     widths: list[int]
     hashes: np.ndarray
+    windows: np.ndarray
     sieve: np.ndarray
-    items: dict[bytes, set[str]]
 
     @classmethod
-    def of(cls, benchmark: pa.Table, window: int) -> "_WindowSet":
-        texts = Texts.of(benchmark["text"].combine_chunks()).lowered()
+    def of(cls, items: pa.Table, window: int) -> "_WindowSet":
+        """Index items whose words have one space between them."""
+        texts = Texts.of(items["text"].combine_chunks()).lowered()
         words = texts.words(_WORD_BYTES)
-        room, item_of = words.room(), owners(words.offsets)
+        word_hashes, room, item_of = texts.hashes(words), words.room(), owners(words.offsets)
         widths = np.minimum(np.diff(words.offsets), window)[item_of]
-        word_hashes, item_ids = texts.hashes(words), benchmark["item_id"].to_pylist()
-        hashes, items = [np.empty(0, np.uint64)], defaultdict(set)
+        hashes = np.zeros(len(room), np.uint64)
         for width in np.unique(widths):
-            firsts = np.flatnonzero((widths == width) & (room >= width))
-            hashes.append(window_hashes(word_hashes, room, width)[firsts])
-            for first in firsts:
-                items[_spelled(texts, words, first, width)].update({item_ids[item_of[first]]} - {None})
-        hashes = np.unique(np.concatenate(hashes))
+            own = widths == width
+            hashes[own] = window_hashes(word_hashes[own], room[own], width)
+        firsts = np.flatnonzero(room >= widths)
+        firsts = firsts[np.argsort(hashes[firsts])]
+        windows = np.column_stack([words.starts[firsts], words.ends[firsts + widths[firsts] - 1], item_of[firsts]])
         sieve = np.zeros(1 << _SIEVE_BITS, bool)
-        sieve[hashes >> np.uint64(64 - _SIEVE_BITS)] = True
-        return cls(np.unique(widths).tolist(), hashes, sieve, dict(items))
+        sieve[hashes[firsts] >> np.uint64(64 - _SIEVE_BITS)] = True
+        item_ids, widths = items["item_id"].to_pylist(), np.unique(widths).tolist()
+        return cls(texts.data, item_ids, widths, hashes[firsts], windows.astype(np.uint32), np.packbits(sieve))
 
     def suspects(self, hashes: np.ndarray) -> np.ndarray:
-        """The places of the hashes that are in the set."""
-        places = np.flatnonzero(self.sieve[(hashes >> np.uint64(64 - _SIEVE_BITS)).view(np.int64)])
-        nearest = np.minimum(np.searchsorted(self.hashes, hashes[places]), len(self.hashes) - 1)
-        return places[self.hashes[nearest] == hashes[places]]
+        """The places of the hashes that are in the set. A sieve of bits spares most of them the search."""
+        cells = (hashes >> np.uint64(64 - _SIEVE_BITS)).view(np.int64)
+        places = np.flatnonzero(self.sieve[cells >> 3] & (0x80 >> (cells & 7)))
+        return places[self.hashes.take(np.searchsorted(self.hashes, hashes[places]), mode="clip") == hashes[places]]
+
+    def holders(self, spelled: bytes, hashed: np.uint64) -> set[str | None]:
+        """The ids of the items that have exactly this window."""
+        same_hash = self.windows[np.searchsorted(self.hashes, hashed) : np.searchsorted(self.hashes, hashed, "right")]
+        return {self.item_ids[item] for start, end, item in same_hash.tolist() if self.spelled[start:end] == spelled}
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, max_index_bytes: int = 4 << 20
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, max_index_bytes: int = MAX_INDEX_BYTES
 ) -> DataFrame:
     """Each row's ``doc_id``, ``n_words``, ``n_hit``, the ``spans`` of hit words and the sorted ``item_ids`` found.
 
@@ -86,13 +98,15 @@ def find_contamination(
 
 
 def remove_documents(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, max_index_bytes: int = 4 << 20
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, max_index_bytes: int = MAX_INDEX_BYTES
 ) -> DataFrame:
     """The rows, unchanged, in which ``find_contamination`` hits no word."""
     return _scanned(docs, benchmark, window, max_index_bytes).where("found.n_hit = 0").select("row.*")
 
 
-def remove_spans(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_index_bytes: int = 4 << 20) -> DataFrame:
+def remove_spans(
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, max_index_bytes: int = MAX_INDEX_BYTES
+) -> DataFrame:
     """All rows, with each span that ``find_contamination`` reports cut out of ``text``. Null stays null."""
     starts = F.concat(F.array(F.lit(0)), F.col("found.spans.end"))
     ends = F.concat(F.col("found.spans.start"), F.array(F.octet_length("row.text")))
@@ -106,7 +120,8 @@ def remove_spans(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_in
 def _scanned(docs: DataFrame, benchmark: DataFrame, window: int, max_index_bytes: int) -> DataFrame:
     """Each ``row`` with what was ``found`` in it."""
     spark = docs.sparkSession
-    items = benchmark.select(F.col("item_id").cast("string"), "text").where("text IS NOT NULL").distinct()
+    spaced = F.regexp_replace("text", _BETWEEN_WORDS, " ").alias("text")
+    items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("string"), spaced).distinct()
     n_passes = max(1, math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / max_index_bytes))
     rows = docs.select(F.struct("*").alias("row"), F.lit(None).cast(f"struct<{_FIELDS}>").alias("found"))
 
@@ -136,10 +151,12 @@ def _search(shared: Broadcast) -> Callable[..., Column]:
             for base, spans in zip(texts.offsets, earlier_spans.to_pylist())
             for span in spans or ()
         ]
+        holders = cache(known.holders)
         for width in known.widths:
-            suspects = known.suspects(window_hashes(hashes, room, width))
+            windows = window_hashes(hashes, room, width)
+            suspects = known.suspects(windows)
             for first in suspects[room[suspects] >= width].tolist():
-                if (items := known.items.get(_spelled(texts, words, first, width))) is not None:
+                if items := holders(_spelled(texts, words, first, width), windows[first]):
                     found[text_of[first]] |= items
                     ranges.append((first, first + width))
         hit = covered(*np.array(ranges, np.int64).reshape(-1, 2).T, len(hashes))
@@ -149,7 +166,7 @@ def _search(shared: Broadcast) -> Callable[..., Column]:
             "n_words": np.diff(words.offsets),
             "n_hit": sums(hit, words.offsets),
             "spans": span_lists(offsets, words.starts[firsts] - bases, words.ends[ends - 1] - bases),
-            "item_ids": pa.array([sorted(items) for items in found], pa.list_(pa.string())),
+            "item_ids": pa.array([sorted(items - {None}) for items in found], pa.list_(pa.string())),
         }
 
     return per_text(search, _FIELDS)
