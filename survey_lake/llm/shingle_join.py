@@ -42,23 +42,46 @@ def group_similar(docs: DataFrame, width: int = 5, similarity: float = 0.8, bloc
     A task compares a document with about ``block_size`` others of one tile.
     """
     threshold = Threshold.of(similarity)
-    docs = docs.select("doc_id", text_version(), "text")
     with Scratch(docs.sparkSession, "similar") as scratch:
-        # A little more of the hash range than the share of shingles in which matching sets can differ.
-        profile = _profile(width, sampled=min(1.0, 1.4 * (1 - similarity)))("text").alias("profile")
-        profiles = docs.select("doc_id", "version", profile).select("doc_id", "version", "profile.*")
-        profiles = scratch.table(profiles.withColumn("node", F.monotonically_increasing_id()))
-
-        suspects = broadcast_if_small(scratch.table(_suspects(profiles, threshold)))
-        sets = join_on(docs, suspects, ["doc_id", "version"]).select("node", _shingle_set(width)("text").alias("set"))
-        # A repeated row yields its set more than once.
-        sets = scratch.table(top_per_group(sets.select("node", "set.*"), ["node"], ["size"], 1).drop("rank"))
-
+        profiles, sets = _profiles_and_sets(scratch, docs, width, threshold)
         members = scratch.table(_tile_members(scratch, sets, threshold))
-        to_centre = scratch.table(_linked(_centre_pairs(members, threshold), sets, threshold))
-        open_pairs = scratch.table(_tile_pairs(scratch, members, to_centre, sets, threshold, block_size))
-        components = connected_components(to_centre.union(_linked(open_pairs, sets, threshold)))
-        return scratch.result(_labelled(scratch, profiles, components))
+        to_centre = scratch.table(_linked(_centre_pairs(members, threshold), sets, threshold).drop("similarity"))
+        two_hops = to_centre.join(to_centre.toDF("b", "c"), "b", "left").select("a", F.coalesce("c", "b"))
+        families = members.drop("central").join(two_hops.toDF("node", "family"), "node", "left")
+        families = scratch.table(families.withColumn("family", F.coalesce("family", "node")))
+        others = _linked(scratch.table(_tile_pairs(scratch, families, sets, threshold, block_size)), sets, threshold)
+        components = connected_components(to_centre.union(others.drop("similarity")))
+
+        grouped = _distinct_sets(profiles).join(components, "node", "left")
+        grouped = scratch.table(grouped.select("digest", "least", F.coalesce("component", "node").alias("group")))
+        named = with_summary(grouped, ["group"], F.min("least").alias("component_id"))
+        return scratch.result(
+            profiles.join(named, "digest", "left").select(
+                "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
+            )
+        )
+
+
+def similar_pairs(
+    docs: DataFrame, width: int = 5, similarity: float = 0.8, block_size: int = 1024
+) -> tuple[DataFrame, DataFrame]:
+    """Every link of ``group_similar`` between different sets, and which set each row has.
+
+    A set is named by the least id that has it. The links are rows of ``set_id``, the greater ``other_id`` and their
+    ``similarity``; the membership has ``doc_id`` and ``set_id``, which is null without words. A family of near
+    copies has a link for each pair of its members, so prefer ``group_similar`` where groups are enough.
+    """
+    threshold = Threshold.of(similarity)
+    with Scratch(docs.sparkSession, "similar") as scratch:
+        profiles, sets = _profiles_and_sets(scratch, docs, width, threshold)
+        alone = scratch.table(_tile_members(scratch, sets, threshold).withColumn("family", F.col("node")))
+        links = _linked(scratch.table(_tile_pairs(scratch, alone, sets, threshold, block_size)), sets, threshold)
+        names = scratch.table(_distinct_sets(profiles))
+        for end in "ab":
+            links = links.join(names.select(F.col("node").alias(end), F.col("least").alias(f"{end}_id")), end)
+        ends = F.least("a_id", "b_id").alias("set_id"), F.greatest("a_id", "b_id").alias("other_id")
+        membership = profiles.join(names, "digest", "left").select("doc_id", F.col("least").alias("set_id"))
+        return scratch.result(links.select(*ends, "similarity")), scratch.result(membership)
 
 
 def keep_one_per_group(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -108,6 +131,27 @@ def _shingle_set(width: int) -> Callable[..., Column]:
     return per_text(shingle_set, "size long, shingles array<long>, bits array<long>")
 
 
+def _profiles_and_sets(
+    scratch: Scratch, docs: DataFrame, width: int, threshold: Threshold
+) -> tuple[DataFrame, DataFrame]:
+    """Every row's profile under a ``node`` number of its own, and the distinct sets that may have a partner."""
+    docs = docs.select("doc_id", text_version(), "text")
+    # A little more of the hash range than the share of shingles in which matching sets can differ.
+    profile = _profile(width, sampled=min(1.0, 1.4 * (1 - threshold.share)))("text").alias("profile")
+    profiles = docs.select("doc_id", "version", profile).select("doc_id", "version", "profile.*")
+    profiles = scratch.table(profiles.withColumn("node", F.monotonically_increasing_id()))
+
+    suspects = broadcast_if_small(scratch.table(_suspects(profiles, threshold)))
+    sets = join_on(docs, suspects, ["doc_id", "version"]).select("node", _shingle_set(width)("text").alias("set"))
+    # A repeated row yields its set more than once.
+    return profiles, scratch.table(top_per_group(sets.select("node", "set.*"), ["node"], ["size"], 1).drop("rank"))
+
+
+def _distinct_sets(profiles: DataFrame) -> DataFrame:
+    """Each ``digest`` of a set that is not empty, with its first ``node`` and its ``least`` id."""
+    return profiles.where("size > 0").groupBy("digest").agg(F.min("node").alias("node"), F.min("doc_id").alias("least"))
+
+
 def _suspects(profiles: DataFrame, threshold: Threshold) -> DataFrame:
     """The first row of each distinct set that its sampled shingles do not prove to be without a partner."""
     distinct = top_per_group(profiles.where("size > 0"), ["digest"], ["node"], 1)
@@ -157,13 +201,9 @@ def _centre_pairs(members: DataFrame, threshold: Threshold) -> DataFrame:
 
 
 def _tile_pairs(
-    scratch: Scratch, members: DataFrame, to_centre: DataFrame, sets: DataFrame, threshold: Threshold, block_size: int
+    scratch: Scratch, members: DataFrame, sets: DataFrame, threshold: Threshold, block_size: int
 ) -> DataFrame:
-    """The pairs ``a`` and ``b`` that share a tile, pass its filters, and are not connected through their centres."""
-    two_hops = to_centre.join(to_centre.toDF("b", "c"), "b", "left")
-    families = two_hops.select("a", F.coalesce("c", "b")).toDF("node", "family")
-    members = members.drop("central").join(families, "node", "left").withColumn("family", F.coalesce("family", "node"))
-    members = scratch.table(members)
+    """The pairs ``a`` and ``b`` that share a tile, pass its filters, and are not of one ``family``."""
     # The smaller set of a linked pair is at home in the tile, with room to match a set of its own size.
     can_host = (F.col("visiting") == 0) & threshold.reached(F.col("room"), F.col("size"), F.col("size"))
     by_family = members.groupBy(*_TILE, "family").agg(F.count("*").alias("n"), F.bool_or(can_host).alias("hosts"))
@@ -187,7 +227,7 @@ def _tile_pairs(
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """The pairs ``a`` and ``b`` whose sets match."""
+    """The pairs ``a`` and ``b`` whose sets match, with their ``similarity``."""
 
     def intersect(ones: pa.Array, others: pa.Array) -> pa.Array:
         overlaps = []
@@ -199,16 +239,6 @@ def _linked(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFram
     sets = sets.select("node", F.struct("size", "shingles", "bits"))
     both = pairs.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "other"), "b")
     overlap = F.arrow_udf(intersect, "long").asNondeterministic()("one.shingles", "other.shingles")
-    linked = threshold.reached(overlap, F.col("one.size"), F.col("other.size")).alias("linked")
-    return both.where(_bits_allow("one", "other", threshold)).select("a", "b", linked).where("linked").drop("linked")
-
-
-def _labelled(scratch: Scratch, profiles: DataFrame, components: DataFrame) -> DataFrame:
-    """Every row with the least id among the rows of all sets in its set's component."""
-    firsts = F.min("node").alias("node"), F.min("doc_id").alias("least")
-    distinct = profiles.where("size > 0").groupBy("digest").agg(*firsts).join(components, "node", "left")
-    grouped = scratch.table(distinct.select("digest", "least", F.coalesce("component", "node").alias("group")))
-    named = with_summary(grouped, ["group"], F.min("least").alias("component_id"))
-    return profiles.join(named, "digest", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+    compared = both.where(_bits_allow("one", "other", threshold)).select("*", overlap.alias("overlap"))
+    linked = compared.where(threshold.reached(F.col("overlap"), F.col("one.size"), F.col("other.size")))
+    return linked.selectExpr("a", "b", "overlap / (one.size + other.size - overlap) AS similarity")

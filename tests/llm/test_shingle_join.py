@@ -7,16 +7,21 @@ from itertools import combinations
 import pytest
 
 from survey_lake.llm import queries
-from survey_lake.llm.shingle_join import group_similar, keep_one_per_group
+from survey_lake.llm.shingle_join import group_similar, keep_one_per_group, similar_pairs
 from tests.compare import assert_same_rows, column, records
 from tests.llm.corpus import ODD_TEXTS, documents, edited, exported, numbered, prose
 
 
-def brute_force(rows, width, similarity):
+def shingle_sets(rows, width):
     sets = {}
     for doc_id, text in rows:
         words = (text or "").encode().lower().split()
         sets[doc_id] = {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words)))}
+    return sets
+
+
+def brute_force(rows, width, similarity):
+    sets = shingle_sets(rows, width)
     groups, share = {doc_id: {doc_id} for doc_id in sets}, Fraction(str(similarity))
     for (a, one), (b, other) in combinations(sets.items(), 2):
         overlap = len(one & other)
@@ -44,6 +49,20 @@ def test_groups_are_the_components_of_all_links(spark, width, similarity, block_
     assert_same_rows(found, brute_force(rows, width, similarity))
 
 
+def test_all_links_between_different_sets_are_listed(spark):
+    rng = random.Random(1)
+    originals = [prose(rng, rng.randrange(20, 150)) for _ in range(4)]
+    rows = numbered(rng, [*originals * 2, None, *[edited(rng, text, rng.randrange(1, 4)) for text in originals * 20]])
+    sets = shingle_sets(rows, 3)
+    names = {doc_id: min(key for key in sets if sets[key] == own) if own else None for doc_id, own in sets.items()}
+    pairs = combinations(sorted(set(names.values()) - {None}), 2)
+    compared = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in pairs]
+
+    links, membership = similar_pairs(documents(spark, rows), width=3, similarity=0.75, block_size=5)
+    assert sorted(tuple(row.values()) for row in records(links)) == [link for link in compared if link[2] >= 0.75]
+    assert {row["doc_id"]: row["set_id"] for row in records(membership)} == names
+
+
 def test_repeated_rows_rows_without_ids_and_very_long_texts(spark):
     rng = random.Random(1)
     text, long = prose(rng, 100), prose(rng, 150_000, 10**6)
