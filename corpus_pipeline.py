@@ -4,13 +4,16 @@ Each stage is a function of the session, the documents that the stage before kep
 input tables. All but the last return the columns that they were given.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from survey_lake.llm import decontamination, language_id, length_buckets, line_dedup, shingle_join
 from survey_lake.llm.queries import read_table
 from survey_lake.llm.scratch import Scratch
-from survey_lake.session import configure
+from survey_lake.session import configure, start_session
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = scratch.table(stage(spark, docs, sf_dir))
         # Packing writes its own result, which outlasts the intermediate tables.
         return last(spark, docs, sf_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--tables", required=True, help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the packed sequences")
+    args = parser.parse_args(argv)
+    run(start_session("corpus-pipeline"), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
