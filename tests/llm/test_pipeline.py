@@ -43,7 +43,9 @@ def test_each_stage_removes_its_own_cases_and_no_clean_document(spark, tmp_path)
         "decontamination": [0, 4, 5, 8, 8],
     }
     assert [(row["text"], row["n_chars"]) for row in records(docs.where("doc_id = 4"))] == [(two, len(two))]
-    assert column(corpus_pipeline.run(spark, folder), "doc_id") == kept["decontamination"]
+
+    corpus_pipeline.main(["--tables", folder, "--output", f"{folder}/batches"])
+    assert column(spark.read.parquet(f"{folder}/batches"), "doc_id") == kept["decontamination"]
 
 
 def test_no_documents(spark, tmp_path):
