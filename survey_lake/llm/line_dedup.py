@@ -2,14 +2,13 @@
 
 A line is the set of its tokens, ordered from rare to common. Matching lines share a token among their
 first few, so only those *prefixes* are joined. Length, position and a small signature rule out most
-pairs inside the join, and the rest are verified on the tokens themselves (after Xiao, Wang, Lin and Yu,
+pairs inside the join, and the rest are verified on their whole sets (after Xiao, Wang, Lin and Yu,
 "Efficient similarity joins for near duplicate detection", 2008).
 
 Lines with equal sets are merged beforehand. A large family of similar lines is settled beforehand too, by
-comparing each with its predecessor only; a line that is known to go looks for no further partner.
+comparing each with a predecessor only; a line that is known to go looks for no further partner.
 """
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,152 +18,146 @@ from survey_lake.llm.jaccard import Threshold
 from survey_lake.llm.scratch import Scratch, broadcast_if_small
 
 _PLACE = ["doc_id", "line_no"]
-_PAIR = [*_PLACE, "earlier_doc_id", "earlier_line_no"]
-_SOME_TOKEN = r"[^ \t\r\n]"
+_EARLIER = ["earlier_doc_id", "earlier_line_no"]
+_BITS = ["low_bits", "high_bits"]
 # Rarity is looked up in a table of hashed tokens, whose size is fixed. Any order keeps the join exact.
-_SLOT_BITS, _LEVELS_PER_DOUBLING = 20, 3
-_LEVEL_SHIFT = 56
-# Tokens from about 2 ** 7 occurrences on can gather a large family.
-_CROWDED_LEVEL = 7 * _LEVELS_PER_DOUBLING
+_SLOT_BITS, _LEVELS_PER_DOUBLING, _LEVEL_SHIFT = 20, 3, 56
+# The least keys of tokens that are in about 2 ** 7 and 2 ** 10 lines, and so can gather a large family.
+_COMMON, _CROWDED = (doublings * _LEVELS_PER_DOUBLING << _LEVEL_SHIFT for doublings in (7, 10))
 
 
-def remove_similar_lines(docs: DataFrame, similarity: float = 0.8, n_passes: int = 2) -> DataFrame:
-    """All rows and columns, without the lines of ``text`` that match an earlier line.
+def deduplicate_lines(docs: DataFrame, similarity: float = 0.8, n_passes: int = 3) -> DataFrame:
+    """Each row's ``doc_id``, its ``text`` without the lines that match an earlier line, ``n_lines`` and ``n_removed``.
 
-    Lines end at line feeds. Tokens are lower-cased and end at spaces, tabs and carriage returns. Two lines
-    match if the Jaccard similarity of their token sets reaches ``similarity``. Earlier means in a document
-    with a smaller id or higher up in the same one, and a line counts as earlier even if it goes itself.
+    Lines end at line feeds. Tokens are lower-cased, end at spaces, tabs and carriage returns, and are compared
+    by 64-bit hashes. Two lines match if the Jaccard similarity of their token sets reaches ``similarity``.
+    Earlier means in a document with a smaller id or higher up in the same one, and a line counts as earlier
+    even if it goes itself. The join takes ``n_passes``, each of which shuffles its share of the tokens.
 
-    Lines without tokens stay, and null stays null. A row without an id takes no part and loses nothing.
-    Repeated rows are one document and each get its result; of different texts under one id, a line stays in
-    all or none, by its number. The join takes ``n_passes``, each of which shuffles its share of the tokens.
+    Lines without tokens stay, and null stays null and has no lines. A row without an id takes no part and
+    loses nothing. Repeated rows are one document and each get its result; of different texts under one id,
+    a line stays in all or none, by its number.
     """
-    threshold = Threshold.of(similarity)
-    texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
+    shortened = _shortened(docs.select("doc_id", "text"), Threshold.of(similarity), n_passes)
+    return shortened.select("row.*", "n_lines", "n_removed")
+
+
+def remove_similar_lines(docs: DataFrame, similarity: float = 0.8, n_passes: int = 3) -> DataFrame:
+    """All rows and columns, with the ``text`` that ``deduplicate_lines`` leaves."""
+    return _shortened(docs, Threshold.of(similarity), n_passes).select("row.*")
+
+
+def _shortened(docs: DataFrame, threshold: Threshold, n_passes: int) -> DataFrame:
+    """Each ``row`` with only its staying lines, and the counts."""
     with Scratch(docs.sparkSession, "lines") as scratch:
-        sets = scratch.table(_distinct_sets(texts, scratch.table(_rarity_levels(texts)), threshold))
-        settled = _verified(scratch, texts, _predecessor_pairs(sets, threshold), threshold)
+        lines = scratch.table(_hashed_lines(docs))
+        sets = scratch.table(_distinct_sets(lines, scratch.table(_rarity_levels(lines)), threshold))
+
+        settled = _verified(scratch, lines, _predecessor_pairs(sets, threshold), threshold)
         sets = sets.join(broadcast_if_small(settled).withColumn("settled", F.lit(True)), _PLACE, "left")
         sets = sets.fillna(False, ["settled"])
-        shares = [_postings(sets).where(F.pmod("key", F.lit(n_passes)) == number) for number in range(n_passes)]
-        pairs = reduce(DataFrame.union, [scratch.table(_prefix_pairs(postings, threshold)) for postings in shares])
-        matched = _verified(scratch, texts, pairs.distinct(), threshold)
-        staying = sets.where("NOT settled").select(*_PLACE).join(matched, _PLACE, "left_anti")
-        staying = scratch.result(staying.groupBy("doc_id").agg(F.collect_list("line_no").alias("staying")))
-
-    rows = docs.select(F.struct("*").alias("row")).join(staying, F.col("row.doc_id") == F.col("doc_id"), "left")
-    rows = rows.select("row", "staying", F.split("row.text", "\n").alias("lines"))
-    blank = F.transform("lines", lambda line, number: F.when(~line.rlike(_SOME_TOKEN), number))
-    numbers = F.array_union(F.array_compact(blank), F.coalesce("staying", F.array().cast("array<int>")))
-    kept = F.array_join(F.transform(F.sort_array(numbers), lambda number: F.get("lines", number)), "\n")
-    text = F.when(F.col("row.doc_id").isNull(), F.col("row.text")).otherwise(kept)
-    return rows.select(F.inline(F.array(F.col("row").withField("text", text))))
+        pairs = [scratch.table(_prefix_pairs(_postings(sets, n, n_passes), threshold)) for n in range(n_passes)]
+        matched = _verified(scratch, lines, reduce(DataFrame.union, pairs).distinct(), threshold)
 
+        unmatched = sets.where("NOT settled").select(*_PLACE).join(matched, _PLACE, "left_anti")
+        staying = unmatched.union(lines.where("size = 0").select(*_PLACE))
+        numbers = F.sort_array(F.collect_set("line_no")).alias("numbers")
+        staying = scratch.result(staying.groupBy("doc_id").agg(numbers))
 
-def count_lines(text: Column) -> Column:
-    """The number of lines that have a token."""
-    return F.size(F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: line.rlike(_SOME_TOKEN)))
+    rows = docs.select(F.struct("*").alias("row")).join(staying, F.col("row.doc_id") == F.col("doc_id"), "left")
+    # Generators make each array once, where a projection would be repeated for every element.
+    rows = rows.select("row", "numbers", F.explode(F.array(F.split("row.text", "\n"))).alias("lines"))
+    chosen = F.coalesce(F.array_compact(F.transform("numbers", lambda number: F.get("lines", number))), F.array())
+    kept = F.when(F.col("row.doc_id").isNull() | F.col("lines").isNull(), F.col("lines")).otherwise(chosen)
+    rows = rows.select("row", F.array_size("lines").alias("n_lines"), F.explode(F.array(kept)).alias("kept"))
+    return rows.select(
+        F.col("row").withField("text", F.array_join("kept", "\n")).alias("row"),
+        F.zeroifnull("n_lines").cast("long").alias("n_lines"),
+        F.zeroifnull(F.col("n_lines") - F.array_size("kept")).cast("long").alias("n_removed"),
+    )
 
 
-def _tokens(text: Column) -> Column:
+def _hashed_lines(docs: DataFrame) -> DataFrame:
+    """Each line's place, and the ``size`` and hashed ``tokens`` of its set."""
     # Splitting at one plain character is several times faster than at a pattern.
-    for separator in "\t\r\n":
-        text = F.replace(text, F.lit(separator), F.lit(" "))
-    return F.array_remove(F.split(F.lower(text), " "), "")
+    spaced = F.replace(F.replace(F.lower("line"), F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    hashes = F.transform(F.split(spaced, " "), lambda token: F.xxhash64(token))
+    tokens = F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit(""))).alias("tokens")
+    lines = docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")))
+    return lines.toDF(*_PLACE, "line").select(*_PLACE, tokens).withColumn("size", F.size("tokens"))
 
 
-def _slot(token_hash: Column) -> Column:
-    return F.shiftrightunsigned(token_hash, 64 - _SLOT_BITS)
+def _slot(token: Column) -> Column:
+    return F.shiftrightunsigned(token, 64 - _SLOT_BITS)
 
 
-def _rarity_levels(texts: DataFrame) -> DataFrame:
-    """One row, whose array holds the logarithm of each slot's number of occurrences, in the highest byte."""
-    tokens = texts.select(F.explode(_tokens(F.col("text"))).alias("token"))
-    counts = tokens.groupBy(_slot(F.xxhash64("token")).alias("id")).count()
+def _rarity_levels(lines: DataFrame) -> DataFrame:
+    """One row, whose array holds the logarithm of the number of lines with each slot's tokens, in the highest byte."""
+    counts = lines.select(F.explode("tokens").alias("token")).groupBy(_slot(F.col("token")).alias("id")).count()
     level = F.least(F.floor(F.log2(F.coalesce("count", F.lit(1))) * _LEVELS_PER_DOUBLING), F.lit(127))
-    slots = texts.sparkSession.range(1 << _SLOT_BITS).join(counts, "id", "left")
+    slots = lines.sparkSession.range(1 << _SLOT_BITS).join(counts, "id", "left")
     by_slot = F.sort_array(F.collect_list(F.shiftleft("id", 8) + level))
     return slots.agg(F.transform(by_slot, lambda entry: F.shiftleft(entry, _LEVEL_SHIFT)).alias("levels"))
 
 
-def _signed(size: Column, threshold: Threshold) -> Column:
-    """How many of a set's rarest tokens go into its signature. Common ones would hardly tell lines apart."""
-    return F.least(size, (size - threshold.least_overlap(size)) * 2 + 2)
-
+def _distinct_sets(lines: DataFrame, levels: DataFrame, threshold: Threshold) -> DataFrame:
+    """The first place of each distinct token set, with its size, prefix and 128 signature bits."""
 
-def _distinct_sets(texts: DataFrame, levels: DataFrame, threshold: Threshold) -> DataFrame:
-    """The first place of each distinct token set, with its size, signature and prefix."""
+    # Spark interprets these functions once per token, so tables stand in for arithmetic.
+    def rank_key(token: Column) -> Column:
+        return F.col("levels")[_slot(token)].bitwiseOR(F.shiftrightunsigned(token, 64 - _LEVEL_SHIFT))
 
-    # Spark interprets these functions once per token, so every operation in them counts.
-    def rank_key(token_hash: Column) -> Column:
-        return F.col("levels")[_slot(token_hash)].bitwiseOR(F.shiftrightunsigned(token_hash, 64 - _LEVEL_SHIFT))
+    def signature(word: int) -> Column:
+        masks = ", ".join(f"shiftleft({int(bit // 64 == word)}L, {bit % 64})" for bit in range(128))
+        return F.expr(f"aggregate(tokens, 0L, (bits, token) -> bits ^ array({masks})[shiftrightunsigned(token, 57)])")
 
-    def signature(bit_of: Callable[[Column], Column]) -> Column:
-        def flip(bits: Column, key: Column) -> Column:
-            return bits.bitwiseXOR(F.call_function("shiftleft", bit_of(key), F.shiftrightunsigned(key, 33).cast("int")))
-
-        return F.aggregate("signed", F.lit(0).cast("long"), flip)
-
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.where(F.col("line").rlike(_SOME_TOKEN)).withColumn("levels", levels.scalar())
-    keys = F.transform(F.transform(_tokens(F.col("line")), lambda token: F.xxhash64(token)), rank_key)
-    size = F.size("keys")
-    described = lines.select(*_PLACE, F.sort_array(F.array_distinct(keys)).alias("keys")).select(
-        *_PLACE,
-        F.xxhash64("keys").alias("digest"),
-        size.alias("size"),
-        F.slice("keys", 1, size - threshold.least_overlap(size) + 1).alias("prefix"),
-        F.slice("keys", 1, _signed(size, threshold)).alias("signed"),
-    )
-    # Odd keys flip a bit of one word and even keys a bit of another, which is the difference of these two.
-    bits = {"all_bits": signature(lambda _: F.lit(1).cast("long")), "odd_bits": signature(lambda k: k.bitwiseAND(1))}
-    traits = ["size", "prefix", *bits]
-    first = described.withColumns(bits).groupBy("digest", *traits).agg(F.min(F.struct(*_PLACE)).alias("first"))
-    return first.select("first.*", *traits)
-
-
-def _postings(sets: DataFrame) -> DataFrame:
-    """One row per token of each prefix, with the token's ``position`` and ``key``."""
-    return sets.select("*", F.posexplode("prefix").alias("position", "key")).drop("prefix")
+    size, keys = F.col("size"), F.sort_array(F.transform("tokens", rank_key)).alias("keys")
+    bits = [signature(word).alias(name) for word, name in enumerate(_BITS)]
+    ordered = lines.where(size > 0).withColumn("levels", levels.scalar()).select(*_PLACE, "size", *bits, keys)
+    prefix = F.slice("keys", 1, size - threshold.least_overlap(size) + 1).alias("prefix")
+    equal_sets = ordered.groupBy(F.xxhash64("keys"), "size", *_BITS, prefix)
+    return equal_sets.agg(F.min(F.struct(*_PLACE)).alias("first")).select("first.*", "size", *_BITS, "prefix")
 
 
 def _differing_bits(one: str, other: str) -> Column:
-    odd = f"{one}.odd_bits ^ {other}.odd_bits"
-    return F.expr(f"bit_count({odd}) + bit_count({odd} ^ {one}.all_bits ^ {other}.all_bits)")
+    return F.expr(" + ".join(f"bit_count({one}.{word} ^ {other}.{word})" for word in _BITS))
 
 
-def _signatures_allow(one: str, other: str, threshold: Threshold) -> Column:
-    """Whether two lines can match, if they share all that their signatures allow and all that follows in one."""
+def _bits_allow(one: str, other: str, threshold: Threshold) -> Column:
+    """Whether two lines can match, by their signatures."""
     sizes = F.col(f"{one}.size"), F.col(f"{other}.size")
-    signed = [_signed(size, threshold) for size in sizes]
-    shared = threshold.most_shared(_differing_bits(one, other), *signed)
-    return threshold.reached(F.least(*sizes, shared + F.greatest(sizes[0] - signed[0], sizes[1] - signed[1])), *sizes)
+    return threshold.reached(threshold.most_shared(_differing_bits(one, other), *sizes), *sizes)
 
 
 def _predecessor_pairs(sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """For each line, the likeliest of the lines just before it in the lists of its crowded prefix tokens."""
-    crowded = _postings(sets).where(F.col("key") >= _CROWDED_LEVEL << _LEVEL_SHIFT)
-    # A list is cut into strands of a few hundred lines, differently for each token.
-    occurrences = F.pow(F.lit(2), F.shiftright("key", _LEVEL_SHIFT) / _LEVELS_PER_DOUBLING)
-    strand = F.pmod(F.xxhash64("key", *_PLACE), F.ceil(occurrences / 256))
-    line = F.struct(*_PLACE, "size", "all_bits", "odd_bits")
-    crowded = crowded.select("key", strand.alias("strand"), line.alias("line"))
+    """For each line, the likeliest of the lines just before it in the lists of its commonest prefix tokens."""
+    line = F.struct(*_PLACE, "size", *_BITS).alias("line")
+    keyed = sets.select(line, F.posexplode(F.reverse("prefix")).alias("from_end", "key"))
+    crowded = keyed.where(F.col("key") >= F.when(F.col("from_end") == 0, _COMMON).otherwise(_CROWDED)).drop("from_end")
+    # A list is cut into strands of a few hundred lines at most, differently for each token.
+    n_holders = F.pow(F.lit(2), F.shiftright("key", _LEVEL_SHIFT) / _LEVELS_PER_DOUBLING)
+    crowded = crowded.withColumn("strand", F.pmod(F.xxhash64("key", "line"), F.ceil(n_holders / 256)))
     in_strand = Window.partitionBy("key", "strand").orderBy("line.doc_id", "line.line_no")
-    paired = crowded.withColumn("earlier", F.lag("line").over(in_strand))
-    likeliest = F.min(F.struct(_differing_bits("line", "earlier"), "earlier.doc_id", "earlier.line_no")).alias("best")
+    likeliest = F.min(F.struct(_differing_bits("line", "earlier"), "earlier.doc_id", "earlier.line_no"))
     return (
-        paired.where(_signatures_allow("line", "earlier", threshold))
+        crowded.withColumn("earlier", F.lag("line").over(in_strand))
+        .where(_bits_allow("line", "earlier", threshold))
         .groupBy("line.doc_id", "line.line_no")
-        .agg(likeliest)
+        .agg(likeliest.alias("best"))
         .select(*_PLACE, "best.doc_id", "best.line_no")
-        .toDF(*_PAIR)
+        .toDF(*_PLACE, *_EARLIER)
     )
 
 
-def _prefix_pairs(postings: DataFrame, threshold: Threshold) -> DataFrame:
-    """All pairs that pass the filters and whose later line is not settled."""
+def _postings(sets: DataFrame, number: int, n_passes: int) -> DataFrame:
+    """One row per prefix token of the given pass, with the token's ``position`` and ``key``."""
+    exploded = sets.select("*", F.posexplode("prefix").alias("position", "key")).drop("prefix")
     # Part of a key tells tokens apart well enough, and shuffles lighter.
-    postings = postings.withColumn("key", F.col("key").bitwiseAND((1 << 40) - 1))
+    return exploded.withColumn("key", F.col("key").bitwiseAND((1 << 40) - 1)).where(F.col("key") % n_passes == number)
+
+
+def _prefix_pairs(postings: DataFrame, threshold: Threshold) -> DataFrame:
+    """All pairs that share a key, pass the filters, and whose later line may still stay."""
     postings = postings.withColumn("reach", threshold.reach(F.col("size") - F.col("position"), F.col("size")))
     # Of two open lines the smaller is looked up, and its partner's size shortens its prefix.
     findable = F.col("settled") | (F.col("reach") >= F.col("size"))
@@ -179,25 +172,19 @@ def _prefix_pairs(postings: DataFrame, threshold: Threshold) -> DataFrame:
         (other_size <= F.col("a.reach"))
         & (size <= F.col("b.reach"))
         & F.when(F.col("b.settled"), b_is_earlier).otherwise(b_is_smaller)
-        & _signatures_allow("a", "b", threshold)
+        & _bits_allow("a", "b", threshold)
     )
     a, b = (F.struct(f"{side}.doc_id", f"{side}.line_no") for side in "ab")
     pairs = probes.join(index, (F.col("a.key") == F.col("b.key")) & passes)
     ordered = pairs.select(F.greatest(a, b).alias("later"), F.least(a, b).alias("earlier"))
-    return ordered.select("later.*", "earlier.*").toDF(*_PAIR).distinct()
+    return ordered.select("later.*", "earlier.*").toDF(*_PLACE, *_EARLIER).distinct()
 
 
-def _verified(scratch: Scratch, texts: DataFrame, pairs: DataFrame, threshold: Threshold) -> DataFrame:
-    """The places of the lines whose tokens do match those of their earlier partner."""
-    pairs = scratch.table(pairs.where(F.struct(*_PLACE) != F.struct(*_PAIR[2:])))
-    places = pairs.select(*_PLACE).union(pairs.select(*_PAIR[2:]))
-    wanted = scratch.table(places.groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers")))
-    split = texts.join(broadcast_if_small(wanted), "doc_id").select(
-        "doc_id", "numbers", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    )
-    lines = scratch.table(split.where(F.array_contains("numbers", F.col("line_no"))).select(*_PLACE, "line"))
-    both = pairs.join(lines, _PLACE).join(lines.toDF(*_PAIR[2:], "earlier_line"), _PAIR[2:])
-    tokens, earlier = (F.array_distinct(_tokens(F.col(name))) for name in ("line", "earlier_line"))
-    compared = both.select(*_PLACE, tokens.alias("tokens"), earlier.alias("earlier"))
+def _verified(scratch: Scratch, lines: DataFrame, pairs: DataFrame, threshold: Threshold) -> DataFrame:
+    """The places of the lines whose sets do match those of an earlier partner."""
+    pairs = scratch.table(pairs.where(F.struct(*_PLACE) != F.struct(*_EARLIER)))
+    places = scratch.table(pairs.select(*_PLACE).union(pairs.select(*_EARLIER)).distinct())
+    wanted = scratch.table(lines.join(broadcast_if_small(places), _PLACE, "left_semi").select(*_PLACE, "tokens"))
+    both = pairs.join(wanted, _PLACE).join(wanted.toDF(*_EARLIER, "earlier"), _EARLIER)
     matches = threshold.reached(F.size(F.array_intersect("tokens", "earlier")), F.size("tokens"), F.size("earlier"))
-    return scratch.table(compared.groupBy(*_PLACE).agg(F.bool_or(matches).alias("goes")).where("goes").drop("goes"))
+    return scratch.table(both.groupBy(*_PLACE).agg(F.bool_or(matches).alias("goes")).where("goes").drop("goes"))

@@ -105,6 +105,4 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that resemble an earlier one, and how many it had and lost."""
-    n_lines = line_dedup.count_lines(F.col("text")).cast("long")
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", n_lines.alias("n_lines"))
-    return line_dedup.remove_similar_lines(docs).withColumn("n_removed", F.col("n_lines") - n_lines)
+    return line_dedup.deduplicate_lines(read_table(spark, data_dir, "documents"))

@@ -8,7 +8,7 @@ from fractions import Fraction
 import pytest
 
 from survey_lake.llm import queries
-from survey_lake.llm.line_dedup import remove_similar_lines
+from survey_lake.llm.line_dedup import deduplicate_lines, remove_similar_lines
 from tests.compare import assert_same_rows, records
 from tests.llm.corpus import ODD_TEXTS, documents, edited, exported, numbered, prose
 
@@ -17,10 +17,6 @@ def tokens_of(line):
     return set(re.findall(r"[^ \t\r]+", line.lower()))
 
 
-def count_lines(text):
-    return sum(bool(tokens_of(line)) for line in text.split("\n"))
-
-
 def brute_force(rows, similarity):
     part, whole = Fraction(str(similarity)).as_integer_ratio()
     by_size, results = defaultdict(list), []
@@ -33,7 +29,9 @@ def brute_force(rows, similarity):
             if not any(len(own & other) * (part + whole) >= part * (len(own) + len(other)) for other in others):
                 kept.append(line)
             by_size[len(own)].append(own)
-        results.append({"doc_id": doc_id, "text": None if text is None else "\n".join(kept)})
+        n_lines = 0 if text is None else text.count("\n") + 1
+        left = None if text is None else "\n".join(kept)
+        results.append({"doc_id": doc_id, "text": left, "n_lines": n_lines, "n_removed": max(n_lines - len(kept), 0)})
     return results
 
 
@@ -49,10 +47,7 @@ def test_exactly_the_later_matches_go(spark, similarity):
     lines += [" ".join(f"n{i}" for i in range(size)) for size in (4, 5, 8, 10, 13, 79, 100, 125)]
     rng.shuffle(lines)
     rows = numbered(rng, [*["\n".join(lines[i : i + 6]) for i in range(0, len(lines), 6)], *ODD_TEXTS, *ODD_TEXTS])
-    docs = documents(spark, rows)
-    shortened = remove_similar_lines(docs, similarity)
-    assert shortened.columns == docs.columns
-    assert_same_rows(shortened.select("doc_id", "text"), brute_force(rows, similarity))
+    assert_same_rows(deduplicate_lines(documents(spark, rows), similarity), brute_force(rows, similarity))
 
 
 def test_repeated_rows_rows_without_ids_and_very_long_texts(spark):
@@ -60,7 +55,10 @@ def test_repeated_rows_rows_without_ids_and_very_long_texts(spark):
     wide, tall = prose(rng, 50_000, 10**6), "\n".join(f"line{i}" for i in range(30_000))
     rows = [(1, "a b\n\nb a"), (1, "a b\n\nb a"), (None, "a b")]
     rows += [(2, wide), (3, f"{wide} more\n{tall}"), (4, f"{tall}\nend")]
-    found = [(row["doc_id"], row["text"]) for row in records(remove_similar_lines(documents(spark, rows)))]
+    docs = documents(spark, rows)
+    shortened = remove_similar_lines(docs)
+    assert shortened.columns == docs.columns
+    found = [(row["doc_id"], row["text"]) for row in records(shortened)]
     expected = [(1, "a b\n"), (1, "a b\n"), (None, "a b"), (2, wide), (3, tall), (4, "end")]
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
@@ -70,9 +68,5 @@ def test_no_documents(spark):
 
 
 def test_the_exported_documents(spark, small):
-    rows = {row["doc_id"]: row["text"] for row in exported(small, "documents")}
-    expected = brute_force(rows.items(), 0.8)
-    for row in expected:
-        before, after = count_lines(rows[row["doc_id"]]), count_lines(row["text"])
-        row |= {"n_lines": before, "n_removed": before - after}
-    assert_same_rows(queries.distinct_lines(spark, small), expected)
+    rows = [(row["doc_id"], row["text"]) for row in exported(small, "documents")]
+    assert_same_rows(queries.distinct_lines(spark, small), brute_force(rows, 0.8))
