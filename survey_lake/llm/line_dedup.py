@@ -62,7 +62,7 @@ def _shortened(docs: DataFrame, threshold: Threshold, n_passes: int) -> DataFram
         unmatched = sets.where("NOT settled").select(*_PLACE).join(matched, _PLACE, "left_anti")
         staying = unmatched.union(lines.where("size = 0").select(*_PLACE))
         numbers = F.sort_array(F.collect_set("line_no")).alias("numbers")
-        staying = scratch.result(staying.groupBy("doc_id").agg(numbers))
+        staying = broadcast_if_small(scratch.result(staying.groupBy("doc_id").agg(numbers)))
 
     rows = docs.select(F.struct("*").alias("row")).join(staying, F.col("row.doc_id") == F.col("doc_id"), "left")
     # Generators make each array once, where a projection would be repeated for every element.
