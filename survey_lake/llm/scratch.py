@@ -4,12 +4,15 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from survey_lake.session import scratch_folder
 
 # Every step ends in a written table, so its shuffle files are of no use afterwards.
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _FORMAT = {"compression": "zstd", "parquet.block.size": str(16 << 20)}
+# What a row takes in a broadcast besides its values.
+_ROW_BYTES = 64
 
 
 class Scratch:
@@ -42,7 +45,12 @@ class Scratch:
         return self._spark.read.schema(rows.schema).parquet(path)
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = 250_000, max_bytes: int = 4 << 20) -> DataFrame:
-    """A written table, marked for broadcasting if its rows and its files are within bounds; else Spark shuffles it."""
-    stored = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return F.broadcast(table) if stored <= max_bytes and table.count() <= max_rows else table
+def broadcast_if_small(table: DataFrame, max_bytes: int = 48 << 20) -> DataFrame:
+    """A table of numbers and arrays of numbers, marked for broadcasting if it fits ``max_bytes`` in memory.
+
+    The size comes from counting values, since that of compressed files proves nothing. A larger table is shuffled.
+    """
+    arrays = [F.zeroifnull(F.array_size(field.name)) for field in table.schema if isinstance(field.dataType, ArrayType)]
+    n_values = sum(arrays, F.lit(len(table.columns)).cast("long"))
+    size = table.agg(F.zeroifnull(F.sum(_ROW_BYTES + 8 * n_values))).first()[0]
+    return F.broadcast(table) if size <= max_bytes else table
