@@ -7,8 +7,10 @@ pairs inside the join, and the rest are verified on their whole sets (after Xiao
 
 Lines with equal sets are merged beforehand. A large family of similar lines is settled beforehand too, by
 comparing each with a predecessor only; a line that is known to go looks for no further partner.
+Where many prefixes still share one token, its lines are dealt into blocks that different tasks search.
 """
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,39 +26,45 @@ _BITS = ["low_bits", "high_bits"]
 _SLOT_BITS, _LEVELS_PER_DOUBLING, _LEVEL_SHIFT = 20, 3, 56
 # The least keys of tokens that are in about 2 ** 7 and 2 ** 10 lines, and so can gather a large family.
 _COMMON, _CROWDED = (doublings * _LEVELS_PER_DOUBLING << _LEVEL_SHIFT for doublings in (7, 10))
+# This part of a key tells tokens apart well enough in the join, and leaves room for the number of a block.
+_JOIN_BITS = 40
 
 
-def deduplicate_lines(docs: DataFrame, similarity: float = 0.8, n_passes: int = 3) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, similarity: float = 0.8, n_passes: int = 3, block_size: int = 4096) -> DataFrame:
     """Each row's ``doc_id``, its ``text`` without the lines that match an earlier line, ``n_lines`` and ``n_removed``.
 
     Lines end at line feeds. Tokens are lower-cased, end at spaces, tabs and carriage returns, and are compared
     by 64-bit hashes. Two lines match if the Jaccard similarity of their token sets reaches ``similarity``.
     Earlier means in a document with a smaller id or higher up in the same one, and a line counts as earlier
-    even if it goes itself. The join takes ``n_passes``, each of which shuffles its share of the tokens.
+    even if it goes itself. The join takes ``n_passes``, each of which shuffles its share of the tokens,
+    and a task compares a line with about ``block_size`` others of one token at most. Neither changes the result.
 
     Lines without tokens stay, and null stays null and has no lines. A row without an id takes no part and
     loses nothing. Repeated rows are one document and each get its result; of different texts under one id,
     a line stays in all or none, by its number.
     """
-    shortened = _shortened(docs.select("doc_id", "text"), Threshold.of(similarity), n_passes)
+    shortened = _shortened(docs.select("doc_id", "text"), Threshold.of(similarity), n_passes, block_size)
     return shortened.select("row.*", "n_lines", "n_removed")
 
 
-def remove_similar_lines(docs: DataFrame, similarity: float = 0.8, n_passes: int = 3) -> DataFrame:
+def remove_similar_lines(
+    docs: DataFrame, similarity: float = 0.8, n_passes: int = 3, block_size: int = 4096
+) -> DataFrame:
     """All rows and columns, with the ``text`` that ``deduplicate_lines`` leaves."""
-    return _shortened(docs, Threshold.of(similarity), n_passes).select("row.*")
+    return _shortened(docs, Threshold.of(similarity), n_passes, block_size).select("row.*")
 
 
-def _shortened(docs: DataFrame, threshold: Threshold, n_passes: int) -> DataFrame:
+def _shortened(docs: DataFrame, threshold: Threshold, n_passes: int, block_size: int) -> DataFrame:
     """Each ``row`` with only its staying lines, and the counts."""
     with Scratch(docs.sparkSession, "lines") as scratch:
         lines = scratch.table(_hashed_lines(docs))
         sets = scratch.table(_distinct_sets(lines, scratch.table(_rarity_levels(lines)), threshold))
+        blocks = broadcast_if_small(scratch.table(_block_counts(sets, block_size)))
 
         settled = _verified(scratch, lines, _predecessor_pairs(sets, threshold), threshold)
         sets = sets.join(broadcast_if_small(settled).withColumn("settled", F.lit(True)), _PLACE, "left")
         sets = sets.fillna(False, ["settled"])
-        pairs = [scratch.table(_prefix_pairs(_postings(sets, n, n_passes), threshold)) for n in range(n_passes)]
+        pairs = [scratch.table(_prefix_pairs(_postings(sets, blocks, n, n_passes), threshold)) for n in range(n_passes)]
         matched = _verified(scratch, lines, reduce(DataFrame.union, pairs).distinct(), threshold)
 
         unmatched = sets.where("NOT settled").select(*_PLACE).join(matched, _PLACE, "left_anti")
@@ -149,11 +157,29 @@ def _predecessor_pairs(sets: DataFrame, threshold: Threshold) -> DataFrame:
     )
 
 
-def _postings(sets: DataFrame, number: int, n_passes: int) -> DataFrame:
-    """One row per prefix token of the given pass, with the token's ``position`` and ``key``."""
+def _block_counts(sets: DataFrame, block_size: int) -> DataFrame:
+    """Each ``key`` that is in more than ``block_size`` prefixes, with the ``n_blocks`` that its lines fill.
+
+    The work on a key grows with the square of its rows, so it is too much for a task long before
+    adaptive execution would see a large partition.
+    """
+    least_key = math.floor(math.log2(block_size) * _LEVELS_PER_DOUBLING) << _LEVEL_SHIFT
+    counts = sets.select(F.explode("prefix").alias("key")).where(F.col("key") >= least_key).groupBy("key").count()
+    n_blocks = F.ceil(F.col("count") / block_size).alias("n_blocks")
+    return counts.select("key", n_blocks).where("n_blocks > 1")
+
+
+def _postings(sets: DataFrame, blocks: DataFrame, number: int, n_passes: int) -> DataFrame:
+    """One row per prefix token of the given pass: its ``position``, ``key``, and ``n_blocks`` if it has several."""
     exploded = sets.select("*", F.posexplode("prefix").alias("position", "key")).drop("prefix")
-    # Part of a key tells tokens apart well enough, and shuffles lighter.
-    return exploded.withColumn("key", F.col("key").bitwiseAND((1 << 40) - 1)).where(F.col("key") % n_passes == number)
+    short_key = F.col("key").bitwiseAND((1 << _JOIN_BITS) - 1)
+    return exploded.where(short_key % n_passes == number).join(blocks, "key", "left").withColumn("key", short_key)
+
+
+def _in_block(postings: DataFrame, block: Column) -> DataFrame:
+    """The postings with the number of a block, null being the first, as part of their ``key``."""
+    key = F.col("key").bitwiseOR(F.shiftleft(F.zeroifnull("block"), _JOIN_BITS))
+    return postings.withColumn("block", block).withColumn("key", key).drop("block", "n_blocks")
 
 
 def _prefix_pairs(postings: DataFrame, threshold: Threshold) -> DataFrame:
@@ -161,7 +187,9 @@ def _prefix_pairs(postings: DataFrame, threshold: Threshold) -> DataFrame:
     postings = postings.withColumn("reach", threshold.reach(F.col("size") - F.col("position"), F.col("size")))
     # Of two open lines the smaller is looked up, and its partner's size shortens its prefix.
     findable = F.col("settled") | (F.col("reach") >= F.col("size"))
-    probes, index = postings.where("NOT settled").drop("settled").alias("a"), postings.where(findable).alias("b")
+    index = _in_block(postings.where(findable), F.pmod(F.xxhash64(*_PLACE), "n_blocks")).alias("b")
+    each_block = F.expr("explode_outer(sequence(0, n_blocks - 1))")
+    probes = _in_block(postings.where("NOT settled").drop("settled"), each_block).alias("a")
 
     size, other_size = F.col("a.size"), F.col("b.size")
     b_is_earlier = F.expr("b.doc_id < a.doc_id OR b.doc_id = a.doc_id AND b.line_no < a.line_no")

@@ -35,8 +35,8 @@ def brute_force(rows, similarity):
     return results
 
 
-@pytest.mark.parametrize("similarity", [0.8, 0.5, 1.0])
-def test_exactly_the_later_matches_go(spark, similarity):
+@pytest.mark.parametrize(("similarity", "block_size"), [(0.8, 4096), (0.8, 3), (0.5, 20), (1.0, 4096)])
+def test_exactly_the_later_matches_go(spark, similarity, block_size):
     rng = random.Random(similarity)
     originals = [prose(rng, rng.randrange(1, 40), 60) for _ in range(60)]
     lines = [*originals, *originals[:10], *[text.title() for text in originals[:10]], "", " ", "\r"]
@@ -47,7 +47,18 @@ def test_exactly_the_later_matches_go(spark, similarity):
     lines += [" ".join(f"n{i}" for i in range(size)) for size in (4, 5, 8, 10, 13, 79, 100, 125)]
     rng.shuffle(lines)
     rows = numbered(rng, [*["\n".join(lines[i : i + 6]) for i in range(0, len(lines), 6)], *ODD_TEXTS, *ODD_TEXTS])
-    assert_same_rows(deduplicate_lines(documents(spark, rows), similarity), brute_force(rows, similarity))
+    found = deduplicate_lines(documents(spark, rows), similarity, block_size=block_size)
+    assert_same_rows(found, brute_force(rows, similarity))
+
+
+def test_lines_of_few_words_in_many_combinations_meet_across_blocks(spark):
+    rng = random.Random(1)
+    words = [f"w{number}" for number in range(18)]
+    lines = [" ".join(rng.sample(words, rng.randrange(6, 14))) for _ in range(1500)]
+    rows = numbered(rng, ["\n".join(lines[i : i + 10]) for i in range(0, len(lines), 10)])
+    expected = brute_force(rows, 0.8)
+    assert 100 < sum(row["n_removed"] for row in expected) < 1000
+    assert_same_rows(deduplicate_lines(documents(spark, rows), block_size=50), expected)
 
 
 def test_repeated_rows_rows_without_ids_and_very_long_texts(spark):
