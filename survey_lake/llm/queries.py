@@ -8,15 +8,20 @@ from survey_lake.llm import (
     exact_dedup,
     language_id,
     length_buckets,
+    lexical_search,
     line_dedup,
     quality_ranking,
     shingle_join,
+    spelling_variants,
     suffix_dedup,
+    token_files,
     url_filter,
 )
-from survey_lake.session import configure
+from survey_lake.llm.token_encoding import read_tokenizer
+from survey_lake.session import configure, scratch_folder
 
 QUALITY_THRESHOLD = 0.3
+END_OF_DOCUMENT = 1
 # Host, start of the path, and verdict.
 URL_RULES = [
     ("org", "/", url_filter.ALLOW),
@@ -106,3 +111,23 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that resemble an earlier one, and how many it had and lost."""
     return line_dedup.deduplicate_lines(read_table(spark, data_dir, "documents"))
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place among all token ids and a checksum of its own, as read back from token files."""
+    folder = scratch_folder(spark, "tokens")
+    token_files.write_tokens(read_table(spark, data_dir, "documents"), folder, read_tokenizer(), END_OF_DOCUMENT)
+    stored = token_files.read_tokens(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25."""
+    docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return lexical_search.search(docs, benchmark, k=10)
+
+
+def word_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word of the documents with the commoner spelling that it is a variant of."""
+    words = spelling_variants.words_of(read_table(spark, data_dir, "documents"))
+    return spelling_variants.group_variants(spelling_variants.count_words(words))

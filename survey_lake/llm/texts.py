@@ -145,14 +145,14 @@ def span_lists(offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.
     return lists(offsets, pa.StructArray.from_arrays([pa.array(starts), pa.array(ends)], ["start", "end"]))
 
 
-def pieces(texts: pa.Array) -> Iterator[slice]:
+def pieces(texts: pa.Array, max_bytes: int = PIECE_BYTES, max_texts: int = PIECE_TEXTS) -> Iterator[slice]:
     """Consecutive ranges of rows that together hold all texts."""
     texts = texts.cast(pa.large_binary())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset :][: len(texts) + 1] if len(texts) else ()
     start = 0
     while start < len(texts):
-        fitting = int(np.searchsorted(offsets, offsets[start] + PIECE_BYTES, "right")) - 1
-        end = min(max(fitting, start + 1), start + PIECE_TEXTS)
+        fitting = int(np.searchsorted(offsets, offsets[start] + max_bytes, "right")) - 1
+        end = min(max(fitting, start + 1), start + max_texts)
         yield slice(start, end)
         start = end
 
