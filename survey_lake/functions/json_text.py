@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from survey_lake.functions import ColumnOrName
-from survey_lake.model import FLAG, TEXT, is_object_list, struct
+from survey_lake.model import TEXT, is_object_list, struct
 
 ANY_OBJECT = StructType()
 
 _STANDARD_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_fault')"
 )
+# JSON has no other way to spell this character, so a text that lacks these six letters cannot contain it.
+_MARK = r"\u0001"
 
 
 def parse_exact(column: str, schema: StructType) -> Column:
@@ -38,7 +40,7 @@ def parse_object(column: str, schema: StructType) -> Column:
     out to be sound; only otherwise is it parsed again, list element by list element.
     """
     lists = _lists_of(schema)
-    after_fault = f"WHEN {_exact(column, lists)} IS NOT NULL THEN parsed.values[0]"
+    after_fault = f"WHEN {_exact(column, lists)} IS NOT NULL THEN {_enclosed(schema)}"
     if lists.fields:
         after_fault += f" WHEN {_exact(column, ANY_OBJECT)} IS NOT NULL THEN {_forgiving(column, schema)}"
     return F.expr(_exact(column, schema, after_fault))
@@ -50,11 +52,27 @@ def _parsed(text: str, schema: StructType, result: str) -> str:
 
 
 def _exact(text: str, schema: StructType, otherwise: str = "") -> str:
-    """Parse inside an envelope, which closes properly only around exactly one value."""
-    envelope = struct(values=ArrayType(schema), _closed=FLAG, _fault=TEXT)
-    enveloped = f"""concat('{{"values":[', {text}, '],"_closed":true}}')"""
-    sound = "parsed._closed AND parsed._fault IS NULL AND size(parsed.values) = 1"
-    return _parsed(enveloped, envelope, f"CASE WHEN {sound} THEN parsed.values[0] {otherwise} END")
+    """Parse the text as the middle of a list, between two marks. Only one whole value leaves both in that list.
+
+    A text that could forge a mark is checked once more: one element after it must make a list one longer, which
+    it cannot if the text has closed that list.
+    """
+    envelope = struct(values=ArrayType(StructType([*schema, *struct(_edge=TEXT)])), _fault=TEXT)
+    edge = f'{{"_edge":"{_MARK}"}}'
+    enveloped = f"""concat(r'{{"values":[{edge},', {text}, r',{edge}]}}')"""
+    alone = f"json_array_length('[' || {text} || ']') = 1 AND json_array_length('[' || {text} || ',0]') = 2"
+    sound = (
+        "parsed._fault IS NULL AND size(parsed.values) = 3"
+        " AND get(parsed.values, 0)._edge = chr(1) AND get(parsed.values, 2)._edge = chr(1)"
+        f" AND (NOT contains({text}, r'{_MARK}') OR {alone})"
+    )
+    return _parsed(enveloped, envelope, f"CASE WHEN {sound} THEN {_enclosed(schema)} {otherwise} END")
+
+
+def _enclosed(schema: StructType) -> str:
+    """SQL for the value between the two marks of a ``parsed`` envelope."""
+    fields = ", ".join(f"'{name}', enclosed.`{name}`" for name in schema.names)
+    return f"transform(array(get(parsed.values, 1)), enclosed -> IF(enclosed IS NULL, NULL, named_struct({fields})))[0]"
 
 
 def _forgiving(text: str, schema: StructType) -> str:

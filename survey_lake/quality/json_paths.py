@@ -1,61 +1,59 @@
-"""Listing the field paths of JSON lines inside tasks.
+"""Listing the field paths of JSON lines, in Spark expressions only.
 
-Spark's own inference widens types as it merges them and counts nothing, and its variant type
-cannot tell ``100.0`` from ``100``.
+Spark's own inference widens types as it merges them and counts nothing. Here each line is reduced to its *shape*,
+in which every scalar is replaced by its kind. Lines of one shape are counted together, and only the distinct
+shapes are taken apart, level by level.
 """
 
-import json
-import sys
-from collections import Counter
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark import cloudpickle
-
-# Numbers are never converted: the decoder puts a marker of their kind in their place.
-_INTEGER, _NUMBER = 0, 0.0
-_KINDS = {dict: "object", list: "array", bool: "boolean", int: "integer", float: "number", str: "text"}
-
-
-def _reject(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _kinds_by_path(document: dict) -> dict[str, set[str]]:
-    found: dict[str, set[str]] = {}
-    pending = list(document.items())
-    while pending:
-        path, value = pending.pop()
-        if value is None:
-            continue
-        found.setdefault(path, set()).add(_KINDS[type(value)])
-        if isinstance(value, dict):
-            pending.extend((f"{path}.{name}", inner) for name, inner in value.items())
-        elif isinstance(value, list):
-            pending.extend((f"{path}[]", inner) for inner in value)
-    return found
-
-
-def count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each batch of ``line``: every ``path``, the ``kinds`` of its values, and ``n_lines`` having it."""
-    decoder = json.JSONDecoder(parse_int=lambda _: _INTEGER, parse_float=lambda _: _NUMBER, parse_constant=_reject)
-    schema = pa.schema({"path": pa.string(), "kinds": pa.list_(pa.string()), "n_lines": pa.int64()})
-    for batch in batches:
-        lines: Counter[str] = Counter()
-        kinds: dict[str, set[str]] = {}
-        for line in batch.column("line").to_pylist():
-            try:
-                document = decoder.decode(line)
-            except (ValueError, RecursionError):
-                continue
-            if isinstance(document, dict):
-                for path, seen in _kinds_by_path(document).items():
-                    lines[path] += 1
-                    kinds.setdefault(path, set()).update(seen)
-        # An escape can spell half of a surrogate pair, which is not valid text.
-        paths = [path.encode(errors="replace").decode() for path in lines]
-        yield pa.record_batch([paths, [sorted(kinds[path]) for path in lines], list(lines.values())], schema=schema)
-
-
-# Tasks get this module along with their work, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from survey_lake.functions.json_slices import shape
+from survey_lake.functions.json_text import is_object
+from survey_lake.session import materialize
+
+# Enough for a survey. What lies deeper is carried over to further passes.
+_LEVELS_PER_PASS = 8
+
+
+def count_paths(lines: DataFrame) -> DataFrame:
+    """Each ``path`` with a value in some ``line`` that is a JSON object, the sorted ``kinds`` there, and ``n_lines``."""
+    shapes = lines.where(is_object("line")).groupBy(shape("line").alias("rest")).agg(F.count("*").alias("n_lines"))
+    pending = shapes.withColumns({"shape": F.unhex(F.sha2("rest", 256)), "path": F.lit(None).cast("string")})
+    passes = []
+    while not passes or not pending.isEmpty():
+        nodes = pending.select("shape", "n_lines", F.inline(F.array(_node(F.col("path"), F.parse_json("rest")))))
+        for _ in range(_LEVELS_PER_PASS):
+            nodes = _opened(nodes)
+        passes.append(materialize(nodes.withColumn("rest", F.to_json("value")).drop("value")))
+        pending = passes[-1].where("rest IS NOT NULL")
+
+    found = reduce(DataFrame.union, passes).dropna(subset=["path", "kind"])
+    per_shape = found.groupBy("shape", "n_lines", "path").agg(F.sort_array(F.collect_set("kind")).alias("kinds"))
+    kinds = F.sort_array(F.array_distinct(F.flatten(F.collect_set("kinds"))))
+    return per_shape.groupBy("path").agg(kinds.alias("kinds"), F.sum("n_lines").alias("n_lines"))
+
+
+def _node(path: Column, value: Column | None = None, kind: Column | None = None) -> Column:
+    """A place in a shape. It has its ``value`` until it is opened, and its ``kind`` from then on."""
+    return F.struct(
+        path.alias("path"), F.lit(value).cast("variant").alias("value"), F.lit(kind).cast("string").alias("kind")
+    )
+
+
+def _opened(nodes: DataFrame) -> DataFrame:
+    """Every node with its kind, and the nodes one level below those that had none yet."""
+    path, value, fields, items = map(F.col, ("path", "value", "fields", "items"))
+    nodes = nodes.withColumns(
+        {"fields": value.try_cast("map<string, variant>"), "items": value.try_cast("array<variant>")}
+    )
+    kind = F.when(fields.isNotNull(), "object").when(items.isNotNull(), "array").otherwise(value.cast("string"))
+    below = F.coalesce(
+        F.transform(F.map_entries(fields), lambda entry: _node(F.concat_ws(".", path, entry["key"]), entry["value"])),
+        F.transform(items, lambda item: _node(F.concat(path, F.lit("[]")), item)),
+        F.array(),
+    )
+    itself = F.array(_node(path, kind=F.coalesce("kind", kind)))
+    return nodes.select("shape", "n_lines", F.inline(F.concat(itself, below)))

@@ -30,14 +30,13 @@ def infer_paths(lines: DataFrame) -> DataFrame:
     A list's elements add ``[]`` to its path. Integers and fractions are a ``number``; any other mix
     is ``text``, and nothing below a text is listed.
     """
-    counted = lines.select("line").mapInArrow(count_paths, "path string, kinds array<string>, n_lines bigint")
-    kinds = F.sort_array(F.array_distinct(F.flatten(F.collect_set("kinds"))))
+    kinds = F.col("kinds")
     kind = (
         F.when(F.size(kinds) == 1, kinds[0])
         .when(kinds == F.array(F.lit("integer"), F.lit("number")), "number")
         .otherwise("text")
     )
-    paths = materialize(counted.groupBy("path").agg(kind.alias("kind"), F.sum("n_lines").alias("n_lines")))
+    paths = materialize(count_paths(lines).select("path", kind.alias("kind"), "n_lines"))
 
     steps = F.split("path", r"(?=\.|\[\])")
     above = F.transform(steps, lambda _, depth: F.when(depth > 0, F.array_join(F.slice(steps, 1, depth), "")))
