@@ -1,17 +1,24 @@
-"""Where published tables go. Each environment has its own schema, ``<name>_<environment>``."""
+"""Where published tables go. Each environment has its own schema, ``<name>_<environment>``.
+
+A table is loaded beside the one that clients read and then switched in, so they never see part of a load.
+"""
 
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from survey_lake.sources.files import qualified
+
 
 class Warehouse(Protocol):
     """What publishing needs from a SQL warehouse."""
 
     def replace(self, environment: str, table: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of a table."""
+        """Make ``rows`` the whole content of a table. If the load fails, the table stays as it was."""
 
     def read(self, spark: SparkSession, environment: str, table: str) -> DataFrame:
         """A table as SQL clients see it."""
@@ -19,24 +26,40 @@ class Warehouse(Protocol):
 
 @dataclass(frozen=True)
 class CatalogWarehouse:
-    """Parquet tables in the session's catalog, with their files under ``location``."""
+    """External Parquet tables in the session's catalog, with their files under ``location``."""
 
     location: str
     name: str = "surveys"
 
     def replace(self, environment: str, table: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of a table. What a failed load left behind is overwritten."""
-        schema = f"{self.name}_{environment}"
-        folder = f"{self.location}/{schema}"
-        rows.sparkSession.sql(
-            "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:schema) LOCATION :folder", {"schema": schema, "folder": folder}
-        )
-        rows.write.saveAsTable(f"{schema}.{table}", "parquet", "overwrite", path=f"{folder}/{table}")
+        """Load ``rows`` into the spare one of the table's two folders, then point the catalog to it.
+
+        A query that is already running keeps its files until the next load. The switch is one call to the
+        catalog, which keeps the table's grants; only if the columns change is the entry dropped and made anew.
+        """
+        spark, schema = rows.sparkSession, f"{self.name}_{environment}"
+        name, home = f"{schema}.{table}", unquote(qualified(spark, f"{self.location}/{schema}"))
+        spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:schema) LOCATION :home", {"schema": schema, "home": home})
+        live, folders = self._live_folder(spark, name), (f"{table}-a", f"{table}-b")
+        spare = f"{home}/{folders[live == folders[0]]}"
+        rows.write.parquet(spare, "overwrite")
+        if live in folders and spark.table(name).dtypes == rows.dtypes:
+            spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :spare", {"name": name, "spare": spare})
+        else:
+            spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
+            spark.catalog.createTable(name, spare, "parquet", rows.schema.toNullable())
 
     def read(self, spark: SparkSession, environment: str, table: str) -> DataFrame:
         """A table as SQL clients see it."""
         return spark.table(f"{self.name}_{environment}.{table}")
 
+    @staticmethod
+    def _live_folder(spark: SparkSession, name: str) -> str | None:
+        if not spark.catalog.tableExists(name):
+            return None
+        described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": name}).collect()
+        return {row.col_name: row.data_type for row in described}.get("Location", "").rpartition("/")[2]
+
 
 @dataclass(frozen=True)
 class JdbcWarehouse:
@@ -47,10 +70,29 @@ class JdbcWarehouse:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def replace(self, environment: str, table: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of a table. It is truncated, so its grants stay."""
-        options = {"truncate": "true", "batchsize": "10000", **self.options}
-        rows.write.jdbc(self.url, f"{self.name}_{environment}.{table}", "overwrite", options)
+        """Load ``rows`` into ``<table>_staging``, then move them over in one transaction. The table's grants stay."""
+        target, options = f"{self.name}_{environment}.{table}", {"batchsize": "10000", **self.options}
+        rows.write.jdbc(self.url, f"{target}_staging", "overwrite", options)
+        rows.limit(0).write.jdbc(self.url, target, "ignore", options)
+        with closing(self._connect(rows.sparkSession)) as connection:
+            quote = connection.getMetaData().getIdentifierQuoteString()
+            columns = ", ".join(f"{quote}{name}{quote}" for name in rows.columns)
+            connection.setAutoCommit(False)
+            try:
+                statement = connection.createStatement()
+                statement.executeUpdate(f"DELETE FROM {target}")
+                statement.executeUpdate(f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {target}_staging")
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
 
     def read(self, spark: SparkSession, environment: str, table: str) -> DataFrame:
         """A table as SQL clients see it."""
         return spark.read.jdbc(self.url, f"{self.name}_{environment}.{table}", properties=dict(self.options))
+
+    def _connect(self, spark: SparkSession):
+        properties = spark._jvm.java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        return spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
