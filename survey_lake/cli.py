@@ -7,6 +7,7 @@ import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
+from fractions import Fraction
 from functools import partial
 from pathlib import Path
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from survey_lake.catalog import named_queries
 from survey_lake.lake import ENVIRONMENTS, Lake
+from survey_lake.operators.flatten import parse_lines
 from survey_lake.operators.paging import MAX_PAGES
 from survey_lake.plans import upkeep
 from survey_lake.plans.daily import run_daily
@@ -23,31 +25,32 @@ from survey_lake.plans.ingest import Policy, catch_up, ingest, runs_at
 from survey_lake.plans.publish import PUBLISHED, publish
 from survey_lake.plans.quarantine import quarantine
 from survey_lake.plans.rebuild import curate, normalize
+from survey_lake.plans.release import ALLOWED_RISE, release
+from survey_lake.plans.reload import reload
 from survey_lake.plans.retract import retract
-from survey_lake.plans.upgrade import upgrade
+from survey_lake.plans.upgrade import upgrade, wide_store
 from survey_lake.quality.profile import describe_tables
 from survey_lake.session import start_session
-from survey_lake.sources.api import LiveApi
-from survey_lake.sources.http_client import Credentials, PageClient
+from survey_lake.sources.api import LiveApi, scan_live
+from survey_lake.sources.http_client import PageClient, read_credentials
 from survey_lake.sources.landing import read_lines
 from survey_lake.sources.warehouse import CatalogWarehouse, JdbcWarehouse, Warehouse
 from survey_lake.streaming import zones
 
-SOME_FEEDS_FAILED = 3
+SOME_FEEDS_FAILED, SOME_BATCHES_HELD = 3, 4
 
 
 def _lake(args: Namespace) -> Lake:
-    return Lake(start_session(), args.root, args.environment)
+    return Lake(start_session(), args.root, args.environment, args.buckets)
+
+
+def _client(args: Namespace) -> PageClient:
+    filters = dict(pair.split("=", 1) for pair in args.parameter)
+    return PageClient(args.url, args.key_header, args.page_size, parameters=filters, exclusive_end=args.exclusive_end)
 
 
 def _api(args: Namespace) -> LiveApi:
-    secrets = json.loads(args.credentials.read_text())
-    credentials = {int(feed_id): Credentials(**pair) for feed_id, pair in secrets.items()}
-    parameters = dict(pair.split("=", 1) for pair in args.parameter)
-    client = PageClient(
-        args.url, args.key_header, args.page_size, parameters=parameters, exclusive_end=args.exclusive_end
-    )
-    return LiveApi(client, credentials.get, args.connections, args.max_pages)
+    return LiveApi(_client(args), read_credentials(args.credentials).get, args.connections, args.max_pages)
 
 
 def _warehouse(args: Namespace) -> Warehouse:
@@ -90,6 +93,16 @@ def _catch_up(args: Namespace) -> int:
     return _fetching(catch_up, args)
 
 
+def _scan(args: Namespace) -> int:
+    """Fetch the records of some days into a table, without touching a lake."""
+    days, limits = (args.first, args.last or args.first), {"connections": args.connections, "max_pages": args.max_pages}
+    found = scan_live(start_session(), _client(args), args.credentials, days, args.output, args.where, **limits)
+    outcomes = dict(found.days.groupBy("outcome").count().collect())
+    for outcome, n_days in sorted(outcomes.items()):
+        print(f"{outcome}: {n_days} days")
+    return SOME_FEEDS_FAILED if outcomes.keys() - {"complete"} else 0
+
+
 def _normalize(args: Namespace) -> None:
     """Rebuild the raw tables from landing."""
     normalize(_lake(args), args.lines)
@@ -110,6 +123,14 @@ def _publish(args: Namespace) -> None:
         describe_tables(arrived).orderBy("table_name", "position").show(n_columns, truncate=False)
 
 
+def _release(args: Namespace) -> int:
+    """Publish the landed batches whose columns have not gone empty, and hold the others back."""
+    batches = release(_lake(args), _warehouse(args), args.allowed_rise)
+    n_batches, n_held = batches.agg(F.count("*"), F.count_if(F.size("failed_columns") > 0)).first()
+    print(f"{n_batches - n_held} batches released, {n_held} held")
+    return SOME_BATCHES_HELD if n_held else 0
+
+
 def _daily(args: Namespace) -> int:
     """Ingest, normalize, curate and publish."""
     return _fetching(partial(run_daily, warehouse=_warehouse(args), incremental=args.incremental), args)
@@ -141,6 +162,21 @@ def _retract(args: Namespace) -> None:
     print(f"{affected.count()} surveys lost their current version")
 
 
+def _reload(args: Namespace) -> None:
+    """Make the raw rows of some days anew from landing."""
+    lake = _lake(args)
+    dates = reload(lake, parse_lines(read_lines(lake.spark, lake.landing)), args.first, args.last or args.first)
+    print(f"{len(dates)} dates reloaded")
+
+
+def _superseded(args: Namespace) -> None:
+    """List the folders of the raw and current tables that are no longer in use."""
+    lake = _lake(args)
+    for store in (lake.raw, wide_store(lake), lake.current):
+        for folder in store.superseded():
+            print(folder)
+
+
 def _erase(args: Namespace) -> None:
     """Copy the lake without the identity and comments of long-inactive customers."""
     lake = _lake(args)
@@ -149,7 +185,7 @@ def _erase(args: Namespace) -> None:
 
 def _upgrade(args: Namespace) -> None:
     """Write the raw tables with a wider schema, backfilled from landing."""
-    upgrade(_lake(args))
+    upgrade(_lake(args), args.disjoint)
 
 
 def _compact(args: Namespace) -> None:
@@ -192,6 +228,11 @@ def _parser() -> ArgumentParser:
     lake = ArgumentParser(add_help=False)
     lake.add_argument("--root", required=True, help="the lake's folder, on storage that all executors share")
     lake.add_argument("--environment", required=True, choices=ENVIRONMENTS)
+    lake.add_argument("--buckets", type=int, help="the parts of the current tables, once they are next written whole")
+
+    dates = ArgumentParser(add_help=False)
+    dates.add_argument("--first", required=True, type=date.fromisoformat, help="the first date")
+    dates.add_argument("--last", type=date.fromisoformat, help="the last date, by default the first")
 
     api = ArgumentParser(add_help=False)
     api.add_argument("--url", required=True, help="the survey service's endpoint")
@@ -232,6 +273,9 @@ def _parser() -> ArgumentParser:
 
     command("ingest", _ingest, lake, api, window)
     command("catch-up", _catch_up, lake, api, window)
+    options = command("scan", _scan, api, dates)
+    options.add_argument("--where", default="true", help="a SQL condition on feed_id and day")
+    options.add_argument("--output", required=True, help="a new folder")
     options = command("normalize", _normalize, lake)
     options.add_argument("--lines", help="a folder to read instead, such as what the quarantine let through")
     options = command("curate", _curate, lake)
@@ -239,6 +283,8 @@ def _parser() -> ArgumentParser:
     options = command("publish", _publish, lake, warehouse)
     options.add_argument("--table", action="append", choices=PUBLISHED, help="load only this table")
     options.add_argument("--describe", action="store_true", help="read the tables back and count what arrived")
+    options = command("release", _release, lake, warehouse)
+    options.add_argument("--allowed-rise", type=Fraction, default=ALLOWED_RISE, help="in a column's share of nulls")
     options = command("daily", _daily, lake, api, window, warehouse)
     options.add_argument("--incremental", action="store_true", help="read only what has landed since the last run")
 
@@ -249,14 +295,15 @@ def _parser() -> ArgumentParser:
 
     options = command("vacuum", _vacuum, lake)
     options.add_argument("--days", type=int, default=upkeep.RETENTION.days, help="keep all that is this recent")
-    options = command("retract", _retract, lake)
-    options.add_argument("--first", required=True, type=date.fromisoformat, help="the first UTC date of the batches")
-    options.add_argument("--last", type=date.fromisoformat, help="the last date, by default the first")
+    command("superseded", _superseded, lake)
+    command("reload", _reload, lake, dates)
+    options = command("retract", _retract, lake, dates)
     options.add_argument("--null-safe", action="store_true", help="as the lake was curated")
     options = command("erase", _erase, lake)
     options.add_argument("--cutoff", required=True, type=_instant, help="customers unseen since then are erased")
     options.add_argument("--output", required=True, help="the root of a new lake")
-    command("upgrade", _upgrade, lake)
+    options = command("upgrade", _upgrade, lake)
+    options.add_argument("--disjoint", action="store_true", help="landing holds none of the stored batches")
     options = command("compact", _compact, lake)
     options.add_argument("--output", required=True, help="a new folder")
     options.add_argument("--one-file-per-day", action="store_true")
@@ -272,6 +319,6 @@ def _parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. Returns 0, or ``SOME_FEEDS_FAILED`` if the job ran but not every feed landed."""
+    """Run one command. Returns 0, or ``SOME_FEEDS_FAILED`` or ``SOME_BATCHES_HELD`` if it did only part."""
     args = _parser().parse_args(argv)
     return args.run(args) or 0

@@ -3,10 +3,13 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from survey_lake.model import REVISIONS, SURVEYS
+from survey_lake.model import DATALOG, REVISIONS, SURVEYS
 from survey_lake.session import configure, scratch_folder
 from survey_lake.sources.cursors import Cursors
+from survey_lake.sources.layouts import ByDate, ByKey
+from survey_lake.sources.retractions import Retractions
 from survey_lake.sources.store import Store, Table
 
 ENVIRONMENTS = ("prd", "stg")
@@ -14,11 +17,15 @@ ENVIRONMENTS = ("prd", "stg")
 
 @dataclass(frozen=True)
 class Lake:
-    """Everything a job reads or writes lies under ``<root>/<environment>``."""
+    """Everything a job reads or writes lies under ``<root>/<environment>``.
+
+    ``n_buckets`` is how many parts the current tables are split into when they are next written whole.
+    """
 
     spark: SparkSession
     root: str
     environment: str
+    n_buckets: int | None = None
 
     def __post_init__(self) -> None:
         if self.environment not in ENVIRONMENTS:
@@ -49,17 +56,30 @@ class Lake:
         """How far each feed has been fetched."""
         return Cursors(self.spark, self.path("cursors"))
 
+    @property
+    def retractions(self) -> Retractions:
+        """The landed batches that no longer count."""
+        return Retractions(self.spark, self.path("retractions"))
+
     @property
     def raw(self) -> Store:
-        """Every delivery, flat: the tables ``surveys`` and ``revisions``."""
-        tables = {"surveys": Table(SURVEYS), "revisions": Table(REVISIONS)}
-        return Store(self.spark, self.path("raw"), tables, max_steps=None)
+        """Every delivery, flat, by the date of its batch: the tables ``surveys`` and ``revisions``."""
+        return self.dated_store("raw", SURVEYS)
 
     @property
     def current(self) -> Store:
-        """The latest version of each survey and its log: the tables ``surveys`` and ``revisions``."""
-        tables = {"surveys": Table(SURVEYS, ("id",)), "revisions": Table(REVISIONS, ("satisfaction_survey_id",))}
-        return Store(self.spark, self.path("current"), tables)
+        """The latest version of each survey and its log, by a hash of the id: ``surveys`` and ``revisions``."""
+        tables = {
+            "surveys": Table(SURVEYS, ("id",), ByKey(unique=True)),
+            "revisions": Table(REVISIONS, ("satisfaction_survey_id",), ByKey()),
+        }
+        return Store(self.spark, self.path("current"), tables, n_buckets=self.n_buckets)
+
+    def dated_store(self, folder: str, surveys: StructType) -> Store:
+        """Tables of ``surveys`` with the given columns and of their ``revisions``, by the date of their batch."""
+        schemas = {"surveys": surveys, "revisions": REVISIONS}
+        tables = {name: Table(schema, layout=ByDate(DATALOG[name])) for name, schema in schemas.items()}
+        return Store(self.spark, self.path(folder), tables)
 
     def surveys(self) -> DataFrame:
         """The current surveys that have an id, which is what reports work on."""

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from survey_lake.functions import let
+from survey_lake.functions.json_slices import listed_objects
 from survey_lake.functions.json_text import ANY_OBJECT, parse_exact
 from survey_lake.model import TEXT, struct
 
@@ -18,9 +20,22 @@ MAX_PAGES = 24
 DAY, PAGE = ("feed_id", "day"), ("feed_id", "day", "page")
 
 
-def record_texts(body: str) -> Column:
-    """The elements of a body's ``records`` list, each as compact text; null if there is no such list."""
-    return parse_exact(body, struct(records=ArrayType(TEXT)))["records"]
+def count_records(body: str) -> Column:
+    """The length of a body's ``records``; null unless the body is a JSON object with a list of objects there."""
+    return let(
+        parse_exact(body, struct(records=ArrayType(ANY_OBJECT)))["records"],
+        lambda records: F.when(F.forall(records, F.isnotnull), F.array_size(records)),
+    )
+
+
+def unwrap(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """In place of each sound ``body``, a row for each ``record`` as it was written, with its ``position`` from 1.
+
+    With ``keep_empty``, a row without a body or without records stays, and has neither.
+    """
+    each = (F.posexplode_outer if keep_empty else F.posexplode)(listed_objects("body", "records"))
+    records = pages.select("*", each.alias("position", "record")).drop("body")
+    return records.withColumn("position", F.col("position") + 1)
 
 
 def _of_answer(value: str) -> Column:
@@ -30,28 +45,27 @@ def _of_answer(value: str) -> Column:
 
 
 def read_pages(responses: DataFrame) -> DataFrame:
-    """One row per page: the requests it took, whether it was ``answered``, and its ``records``.
+    """One row per page: the requests it took, which response is its ``answer``, and that one's ``n_records``.
 
-    ``records`` and ``n_records`` are null unless the answer holds a list of objects.
+    Bodies are measured where they are read, so none is shuffled.
     """
-    pages = responses.groupBy(*PAGE).agg(_of_answer("body").alias("answer"), F.max("attempt").alias("attempts"))
-    objects = parse_exact("answer.value", struct(records=ArrayType(ANY_OBJECT)))["records"]
-    sound = F.forall(objects, lambda record: record.isNotNull())
+    measured = responses.withColumn("size", F.when(F.col("status") == 200, count_records("body")))
+    pages = measured.groupBy(*PAGE).agg(_of_answer("size").alias("answer"), F.max("attempt").alias("attempts"))
     return pages.select(
         *PAGE,
         F.coalesce("answer.attempt", "attempts").alias("n_requests"),
-        F.col("answer").isNotNull().alias("answered"),
-        F.when(sound, record_texts("answer.value")).alias("records"),
-    ).withColumn("n_records", F.array_size("records"))
+        F.col("answer").dropFields("value").alias("answer"),
+        F.col("answer.value").alias("n_records"),
+    )
 
 
 def judge_days(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """One row per feed and day: its ``outcome``, the ``last_page`` read, requests and records.
 
     The outcome is ``complete``, ``unanswered``, ``malformed``, or ``endless`` after ``max_pages``
-    full pages. Only a complete day has records.
+    full pages. Only a complete day has records; ``answers`` names the responses that hold them, by page.
     """
-    facts = F.struct("page", "answered", "n_requests", "n_records")
+    facts = F.struct("page", "answer", "n_requests", "n_records")
     days = pages.groupBy(*DAY).agg(F.collect_list(F.when(F.col("page").between(1, max_pages), facts)).alias("pages"))
     full = F.filter("pages", lambda page: page["n_records"] > 0)["page"]
     stop = F.array_min(F.array_except(F.sequence(F.lit(1), F.lit(max_pages)), full))
@@ -62,7 +76,7 @@ def judge_days(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     outcome = (
         F.when(last["n_records"] == 0, "complete")
         .when(last["n_records"] > 0, "endless")
-        .when(last["answered"], "malformed")
+        .when(last["answer"].isNotNull(), "malformed")
         .otherwise("unanswered")
     )
 
@@ -75,18 +89,21 @@ def judge_days(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
         "last_page",
         total("n_requests").alias("n_requests"),
         F.when(F.col("outcome") == "complete", total("n_records")).otherwise(0).alias("n_records"),
+        F.sort_array(read)["answer"].alias("answers"),
     )
 
 
-def records_of(pages: DataFrame, days: DataFrame) -> DataFrame:
+def records_of(responses: DataFrame, days: DataFrame) -> DataFrame:
     """One row per ``record`` of the complete ``days``, with its page and ``position`` from 1.
 
-    Any columns that the caller has added to ``days`` come along.
+    Any columns that the caller has added to ``days`` come along. If ``days`` is a stored table and small
+    enough to be broadcast, the bodies stay where they are.
     """
-    complete = days.where("outcome = 'complete'").drop("outcome", "n_requests", "n_records")
-    inside = pages.where("page >= 1 AND n_records > 0").select(*PAGE, "records").join(complete, list(DAY))
-    records = inside.where("page < last_page").select("*", F.posexplode("records").alias("position", "record"))
-    return records.withColumn("position", F.col("position") + 1).drop("records", "last_page")
+    complete = days.where("outcome = 'complete' AND n_records > 0").drop("outcome", "n_requests", "n_records")
+    is_answer = F.get("answers", F.col("page") - 1) == F.struct("attempt", "response_id")
+    answers = responses.where("status = 200 AND page >= 1").join(complete, list(DAY)).where(is_answer)
+    added = complete.drop(*DAY, "last_page", "answers").columns
+    return unwrap(answers.where("page < last_page").select(*PAGE, *added, "body"))
 
 
 def page_counts(responses: DataFrame) -> DataFrame:
@@ -95,7 +112,8 @@ def page_counts(responses: DataFrame) -> DataFrame:
     Bodies are measured where they are read, so none is shuffled.
     """
     answered = F.col("status").eqNullSafe(200)
-    measured = responses.withColumn("size", F.when(answered, F.array_size(record_texts("body"))))
+    listed = parse_exact("body", struct(records=ArrayType(TEXT)))["records"]
+    measured = responses.withColumn("size", F.when(answered, F.array_size(listed)))
     pages = measured.groupBy(*PAGE).agg(
         F.count("*").alias("n_requests"),
         F.count_if(~answered).alias("n_failed"),

@@ -65,6 +65,15 @@ def by_version(revisions: DataFrame) -> DataFrame:
     return revisions.withColumnsRenamed(PARENT_KEY)
 
 
+def rows_per_version(surveys: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Each version key of either table with its ``n_surveys`` and ``n_revisions``, repeats included."""
+    of_surveys = surveys.select(*VERSION_KEY, F.lit(True).alias("survey"))
+    of_revisions = by_version(revisions).select(*VERSION_KEY, F.lit(False).alias("survey"))
+    return of_surveys.union(of_revisions).groupBy(*VERSION_KEY).agg(
+        F.count_if("survey").alias("n_surveys"), F.count_if(~F.col("survey")).alias("n_revisions")
+    )
+
+
 def current_documents(documents: DataFrame, *fields: str) -> DataFrame:
     """The ``id`` and ``fields`` of each survey's latest nested document; ``delivery_id`` breaks ties.
 

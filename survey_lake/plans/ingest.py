@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from survey_lake.functions import ColumnOrName, as_column
@@ -59,17 +59,29 @@ def land(lake: Lake, api: Api, runs: DataFrame, policy: Policy = DAILY) -> DataF
     Returns one row per feed: its window, ``ok``, the first ``failure`` and its ``failed_day``,
     ``n_requests``, ``n_landed`` and the day it has ``landed_through``. What happened on each day
     is kept in the lake's ``ingest_log``.
+
+    The write is counted as it happens, and ``n_appended`` is its total for the whole run. If the lines written
+    are not those that the pages promised, every feed that landed fails as ``miscounted`` and keeps its cursor.
     """
     feeds = runs.join(lake.cursors.read(), "feed_id", "left").withColumn("cursor", cursor_date())
     wanted = with_days(next_window(feeds, policy.span_days, policy.lookback_days)).select(*_RUN, "day")
+    wanted = materialize(wanted, lake.path("work/wanted"), reuse=True)
     responses = api.responses(wanted.select(*DAY).dropna(), lake.responses)
-    pages = materialize(read_pages(responses), lake.path("work/pages"), reuse=True)
-    days = _with_verdicts(wanted.join(judge_days(pages, api.max_pages), list(DAY), "left"), policy)
+    days = _with_verdicts(wanted.join(judge_days(read_pages(responses), api.max_pages), list(DAY), "left"), policy)
+    promised, n_due = Observation(), F.when(F.col("lands"), F.col("n_records"))
+    days = days.observe(promised, F.coalesce(F.sum(n_due), F.lit(0)).alias("n_lines"), _checksum(n_due))
     days = materialize(days, lake.path(f"ingest_log/run={uuid.uuid4().hex}"))
 
-    landing = days.where("lands").select(*DAY, "outcome", "last_page", "datalog")
-    append_lines(stamped_lines(records_of(pages, landing)), lake.landing)
-    return _report(days)
+    landing = days.where("lands").select(*DAY, "outcome", "last_page", "n_records", "answers", "datalog")
+    appended = append_lines(stamped_lines(records_of(responses, landing)), lake.landing, _checksum(F.lit(1)))
+    return _report(days, confirmed=appended == promised.get).withColumn(
+        "n_appended", F.lit(appended["n_lines"]).cast("long")
+    )
+
+
+def _checksum(n_lines: Column) -> Column:
+    """A total in which each feed's day has a weight of its own, so that a surplus cannot hide a loss elsewhere."""
+    return F.coalesce(F.sum(n_lines.cast("decimal(18)") * F.hash(*DAY)), F.lit(0)).alias("checksum")
 
 
 def _with_verdicts(days: DataFrame, policy: Policy) -> DataFrame:
@@ -80,8 +92,11 @@ def _with_verdicts(days: DataFrame, policy: Policy) -> DataFrame:
     return days.withColumn("outcome", day_outcome()).withColumn("lands", all_complete)
 
 
-def _report(days: DataFrame) -> DataFrame:
+def _report(days: DataFrame, confirmed: bool) -> DataFrame:
     lands = F.col("lands")
+    if not confirmed:
+        outcome = F.when(lands, "miscounted").otherwise(F.col("outcome"))
+        days = days.withColumns({"outcome": outcome, "lands": F.lit(False)})
     first_failure = F.min(F.when(F.col("outcome") != "complete", F.struct("day", "outcome")))
     return days.groupBy(*_RUN).agg(
         F.bool_and(lands).alias("ok"),

@@ -6,10 +6,10 @@ changes nothing, so a merge that was stopped can be repeated.
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from survey_lake.model import VERSION
+from survey_lake.model import DATALOG, VERSION
 from survey_lake.operators.joins import join_on
 from survey_lake.operators.versions import current_surveys, revisions_of
 from survey_lake.sources.store import Change, Store
@@ -20,12 +20,14 @@ class Contest(NamedTuple):
 
     ``contenders`` holds each survey's best new delivery, unless it is stale, with its ``standing``:
     ``new``, ``ahead`` or ``tied``. ``tied`` holds those of the last kind, and is None if there are
-    none. ``winners`` are the contenders that take the stored row's place.
+    none; ``tied_since`` is their earliest datalog, in microseconds. ``winners`` are the contenders that
+    take the stored row's place.
     """
 
     contenders: DataFrame
     tied: DataFrame | None
     winners: DataFrame
+    tied_since: int | None = None
 
     def change(self) -> Change:
         """What the stored survey table has to do."""
@@ -35,33 +37,35 @@ class Contest(NamedTuple):
 def contest(store: Store, deliveries: DataFrame) -> Contest:
     """Compare deliveries with the store's ``surveys``.
 
-    Only the stored version keys are read, except where a delivery ties with one.
+    Only the stored version keys are read, except where a delivery ties with one. The deliveries
+    are dealt to the table's buckets, and no stored row is shuffled.
     """
-    stored = store.read_or_empty("surveys")
     version = F.struct(*VERSION)
-    held = stored.select("id", version.alias("held"))
     standing = (
         F.when(F.col("held").isNull(), "new")
         .when(version > F.col("held"), "ahead")
         .when(version == F.col("held"), "tied")
     )
-    compared = join_on(current_surveys(deliveries), held, ["id"], "left").withColumn("standing", standing)
-    contenders = store.stage("contenders", compared.where("standing IS NOT NULL").drop("held"))
+    compared = store.beside("surveys", current_surveys(deliveries), version.alias("held"))
+    contenders = compared.withColumn("standing", standing).where("standing IS NOT NULL").drop("held")
+    contenders = store.stage("contenders", contenders)
 
     tied = contenders.where("standing = 'tied'")
     oldest = tied.select(F.unix_micros("datalog").alias("micros")).orderBy("micros").first()
     if oldest is None:
         return Contest(contenders, None, contenders)
-    if oldest.micros is not None:
-        # Ties nearly always come from the last batch or two, so the scan can skip the rest.
-        stored = stored.where(F.col("datalog") >= F.timestamp_micros(F.lit(oldest.micros)))
-    # As a table of their own the ties have a true size, and a few need no shuffle of the stored rows.
+    # As a table of their own the ties have a true size, so Spark can broadcast a few.
     tied = store.stage("tied", tied)
-    rivals = join_on(stored, tied.select("id"), ["id"], "left_semi")
+    rivals = store.matching("surveys", tied).where(_fetched_since("surveys", oldest.micros))
     # The standing is the last tie-breaker, and this one sorts after "tied": a copy changes nothing.
     decided = current_surveys(tied.unionByName(rivals.withColumn("standing", F.lit("unbeaten"))))
     won_ties = store.stage("won_ties", decided.where("standing = 'tied'"))
-    return Contest(contenders, tied, contenders.where("standing != 'tied'").unionByName(won_ties))
+    return Contest(contenders, tied, contenders.where("standing != 'tied'").unionByName(won_ties), oldest.micros)
+
+
+def _fetched_since(table: str, micros: int | None) -> Column:
+    """Ties nearly always come from the last batch or two, so a scan for them can skip the rest."""
+    return F.lit(True) if micros is None else F.col(DATALOG[table]) >= F.timestamp_micros(F.lit(micros))
 
 
 def merge(store: Store, surveys: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -74,7 +78,8 @@ def merge(store: Store, surveys: DataFrame, revisions: DataFrame) -> DataFrame:
     logs = revisions_of(revisions, result.contenders).distinct()
     if result.tied is not None:
         # Deliveries that share the winning version all contribute to its log.
-        logs = join_on(logs, revisions_of(store.read("revisions"), result.tied), logs.columns, "left_anti")
+        stored = store.read("revisions").where(_fetched_since("revisions", result.tied_since))
+        logs = join_on(logs, revisions_of(stored, result.tied), logs.columns, "left_anti")
     beaten = result.contenders.where("standing = 'ahead'").select(F.col("id").alias("satisfaction_survey_id"))
     store.apply({"surveys": result.change(), "revisions": Change(logs, beaten)})
     action = F.when(F.col("standing") == "new", "inserted").otherwise("updated")

@@ -3,29 +3,37 @@
 Results are read back from what the job wrote.
 """
 
+from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from survey_lake.functions.times import parse_time, shifted
+from survey_lake.functions.times import parse_time, shifted, utc_date
 from survey_lake.lake import Lake
-from survey_lake.model import LONG, TEXT, struct
+from survey_lake.model import DATALOG, LONG, TEXT, VERSION_KEY, struct
 from survey_lake.operators.fetch_windows import cursor_date
 from survey_lake.operators.flatten import flatten_revisions, flatten_surveys, parse_lines
 from survey_lake.operators.joins import join_on
+from survey_lake.operators.versions import rows_per_version
 from survey_lake.plans import erase, exports, replay, upgrade, upkeep
 from survey_lake.plans.daily import run_daily
 from survey_lake.plans.ingest import catch_up, ingest, land, runs_at
 from survey_lake.plans.merge import merge
-from survey_lake.plans.publish import publish
+from survey_lake.plans.publish import PUBLISHED, publish
 from survey_lake.plans.quarantine import quarantine
 from survey_lake.plans.rebuild import curate, normalize
+from survey_lake.plans.release import ALLOWED_RISE, release
+from survey_lake.plans.reload import reload
 from survey_lake.plans.retract import retract
 from survey_lake.session import scratch_folder
 from survey_lake.sources.landing import FEED_FIELD, append_lines, read_lines
 from survey_lake.sources.tables import open_tables
 
+# Two overlapping ranges of batch dates.
+RELOADS = ((date(2024, 7, 1), date(2024, 8, 10)), (date(2024, 8, 1), date(2024, 9, 1)))
+
 
 def _landed(lake: Lake) -> DataFrame:
     """The feed, survey and batch of every record in the landing folder."""
@@ -179,12 +187,43 @@ def job_schema_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = open_tables(spark, data_dir)
     lake = replay.lake_with_raw(tables)
     append_lines(tables.landing_lines(), lake.landing)
-    upgrade.upgrade(lake)
+    upgrade.upgrade(lake, disjoint=True)
     return upgrade.raw_tables(lake)["surveys"].select(
         "origin", "id", "datalog", "amount", "transactionId", "customer_cpf", "rating_value", "channel", "rating_effort"
     )
 
 
+def job_reload_dates(spark: SparkSession, data_dir: str, runs: Sequence[tuple[date, date]] = RELOADS) -> DataFrame:
+    """The rows of each version in both raw tables, after ranges of dates were reloaded from the landed documents."""
+    tables = open_tables(spark, data_dir)
+    lake = replay.lake_with_raw(tables)
+    for first, last in runs:
+        reload(lake, tables.survey_docs(), first, last)
+    counted = rows_per_version(**lake.raw.read_all())
+    return counted.select(*VERSION_KEY, utc_date("datalog").alias("batch_date"), "n_surveys", "n_revisions")
+
+
+def job_gated_release(spark: SparkSession, data_dir: str, allowed_rise: Fraction = ALLOWED_RISE) -> DataFrame:
+    """Whether each landed batch was released or held, and the rows that it has in the warehouse afterwards."""
+    tables = open_tables(spark, data_dir)
+    lake = replay.lake_with_current(tables)
+    warehouse = replay.warehouse_of(lake)
+    publish(lake, warehouse)
+    append_lines(tables.landing_lines(), lake.landing)
+    raw = {"surveys": tables.raw_surveys(), "revisions": tables.raw_revisions()}
+    released = F.size("failed_columns") == 0
+    batches = release(lake, warehouse, allowed_rise, raw).select(
+        "datalog",
+        "n_rows",
+        released.alias("released"),
+        F.when(~released, F.array_join("failed_columns", ",")).alias("failed_columns"),
+    )
+    for table, name in PUBLISHED.items():
+        counts = warehouse.read(spark, lake.environment, table).groupBy(DATALOG[name]).count()
+        batches = join_on(batches, counts.toDF("datalog", f"n_{name}"), ["datalog"], "left").fillna({f"n_{name}": 0})
+    return batches
+
+
 def compact_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folders of the raw survey table, rewritten as one file per day of batches."""
     folder = scratch_folder(spark, "compacted")

@@ -15,10 +15,11 @@ def normalize(lake: Lake, folder: str | None = None) -> None:
 
     Bad input never stops the job: a bad value becomes null, and a broken line an all-null row.
     ``folder`` names other lines to start from, such as those that passed the quarantine.
+    Batches that have been retracted are left out.
     """
-    surveys, revisions = flatten_lines(read_lines(lake.spark, folder or lake.landing))
+    tables = lake.retractions.applied_to(*flatten_lines(read_lines(lake.spark, folder or lake.landing)))
     # A stream that was extending these tables must not carry on from where it was.
-    lake.raw.replace({"surveys": surveys, "revisions": revisions}, batches=0)
+    lake.raw.replace(tables, batches=0)
 
 
 def curate(lake: Lake, raw: Mapping[str, DataFrame] | None = None, null_safe: bool = False) -> None:

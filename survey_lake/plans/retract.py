@@ -10,6 +10,7 @@ from survey_lake.lake import Lake
 from survey_lake.model import DATALOG
 from survey_lake.operators.joins import join_on
 from survey_lake.operators.versions import current_surveys, revisions_of
+from survey_lake.plans.upgrade import wide_store
 from survey_lake.sources.store import Change
 
 
@@ -18,7 +19,8 @@ def retract(lake: Lake, first: date, last: date, null_safe: bool = False) -> Dat
 
     Only surveys whose current version goes are curated anew, and each gets back the log of the version
     that now wins. Each zone switches at once and is judged on its own rows, so a run that stopped can be
-    repeated, and a second run writes nothing. Landing is left alone: ``normalize`` would bring the batches back.
+    repeated, and a second run writes nothing. The raw tables, upgraded ones included, just let go of the dates'
+    partitions. Landing keeps the batches, but jobs that read it leave them out until their dates are reloaded.
 
     Returns the ``id`` of each survey that lost its current version, valid until the next retraction.
     """
@@ -29,6 +31,7 @@ def retract(lake: Lake, first: date, last: date, null_safe: bool = False) -> Dat
         return F.coalesce(utc_date(DATALOG[table]).between(first, last), F.lit(False))
 
     raw = lake.raw.read_all()
+    lake.retractions.add(first, last)
     remaining = {table: rows.where(~retracted(table)) for table, rows in raw.items()}
     affected = lake.current.stage("retracted", lake.current.read("surveys").where(retracted("surveys")).select("id"))
     if not affected.isEmpty():
@@ -38,6 +41,7 @@ def retract(lake: Lake, first: date, last: date, null_safe: bool = False) -> Dat
         lake.current.apply(
             {"surveys": Change(restored, affected), "revisions": Change(logs, affected.toDF("satisfaction_survey_id"))}
         )
-    if not all(rows.where(retracted(table)).isEmpty() for table, rows in raw.items()):
-        lake.raw.replace(remaining)
+    for store in (lake.raw, wide_store(lake)):
+        if dates := [day for day in store.dates() if day and first.isoformat() <= day <= last.isoformat()]:
+            store.replace_dates({}, dates)
     return affected

@@ -15,12 +15,12 @@ from survey_lake.functions.json_text import parse_object
 from survey_lake.functions.text import has_text
 from survey_lake.lake import Lake
 from survey_lake.model import (
+    DATALOG,
     DOCUMENT,
     ELEMENT_FIELDS,
     LONG,
     PARENT_FIELDS,
     REVISION_FIELDS,
-    REVISIONS,
     SURVEY_FIELDS,
     TEXT,
     Field,
@@ -28,8 +28,9 @@ from survey_lake.model import (
     struct,
 )
 from survey_lake.operators.flatten import flatten
+from survey_lake.operators.joins import join_on
 from survey_lake.sources.landing import read_lines
-from survey_lake.sources.store import Store, Table
+from survey_lake.sources.store import Store
 
 _AMOUNT = DecimalType(38, 2)
 _WIDENED = {"amount": _AMOUNT, "transactionId": DecimalType(38, 0)}
@@ -49,7 +50,7 @@ _NEWER_DOCUMENT = struct(
 
 def wide_store(lake: Lake) -> Store:
     """The upgraded tables ``surveys`` and ``revisions``."""
-    return Store(lake.spark, lake.path("raw_wide"), {"surveys": Table(WIDE_SURVEYS), "revisions": Table(REVISIONS)})
+    return lake.dated_store("raw_wide", WIDE_SURVEYS)
 
 
 def raw_tables(lake: Lake) -> dict[str, DataFrame]:
@@ -58,21 +59,26 @@ def raw_tables(lake: Lake) -> dict[str, DataFrame]:
     return (wide if wide.head() else lake.raw).read_all()
 
 
-def upgrade(lake: Lake) -> None:
-    """Write the wide tables: the stored rows, whose origin is ``history``, and a row for each line in ``landing``.
+def upgrade(lake: Lake, disjoint: bool = False) -> None:
+    """Write the wide tables: a row for each line in ``landing``, and the stored rows, whose origin is ``history``.
 
-    No row is shuffled. The result depends only on the narrow tables and on landing, so a run that stopped
-    can be repeated, a second run adds nothing, and a later one takes in what has arrived since.
+    The raw tables are normally made from landing, so a stored batch that landing still holds is not kept a second
+    time. If the two are known to be ``disjoint``, every stored row is kept. The result depends only on the narrow
+    tables and on landing, so a run that stopped can be repeated, a second run adds nothing, and a later one takes
+    in what has arrived since.
     """
-    stored = lake.raw.read_all()
+    stored, wide = lake.raw.read_all(), wide_store(lake)
+    landed = lake.retractions.applied_to(*recover(read_lines(lake.spark, lake.landing)))
+    if not disjoint:
+        batches = wide.stage("batches", landed["surveys"].select("datalog").distinct())
+        stored = {name: join_on(stored[name], batches, {time: "datalog"}, "anti") for name, time in DATALOG.items()}
     history = stored["surveys"].withColumns({name: F.col(name).cast(kind) for name, kind in _WIDENED.items()})
-    surveys, revisions = recover(read_lines(lake.spark, lake.landing))
-    wide_store(lake).replace(
+    wide.replace(
         {
             "surveys": history.withColumn("origin", F.lit("history")).unionByName(
-                surveys.withColumn("origin", F.lit("landing")), allowMissingColumns=True
+                landed["surveys"].withColumn("origin", F.lit("landing")), allowMissingColumns=True
             ),
-            "revisions": stored["revisions"].unionByName(revisions),
+            "revisions": stored["revisions"].unionByName(landed["revisions"]),
         }
     )
 

@@ -2,10 +2,10 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from survey_lake.functions.times import micros, utc_date
+from survey_lake.functions.times import format_date, micros, utc_date
 from survey_lake.lake import Lake
 from survey_lake.model import DATALOG, DATE, PARENT_KEY, SURVEYS, VERSION_KEY, struct
 from survey_lake.operators.joins import join_on
@@ -14,24 +14,33 @@ from survey_lake.operators.versions import winning_versions
 
 RETENTION = timedelta(days=30)
 
+_VERSION_KEYS = {"surveys": VERSION_KEY, "revisions": PARENT_KEY}
+
 
 def vacuum(lake: Lake, retention: timedelta = RETENTION) -> DataFrame:
     """Drop superseded deliveries fetched more than ``retention`` before the newest batch.
 
-    The current tables come out the same afterwards. Both raw tables switch together once they are
-    rewritten, so a stop loses nothing. Returns the rows before and after, per table and batch date.
+    The current tables come out the same afterwards. Only the dates that lose a row are rewritten, and both raw
+    tables switch together, so a stop loses nothing. Returns the rows before and after, per table and batch date.
     """
     before = lake.raw.read_all()
     newest = before["surveys"].agg(F.unix_micros(F.max("datalog"))).first()[0]
     cutoff = F.timestamp_micros(F.lit(newest).cast("bigint") - micros(retention))
     winners = lake.raw.stage("winners", winning_versions(before["surveys"]))
 
-    def survivors(name: str, keys: dict[str, str] | tuple[str, ...]) -> DataFrame:
-        recent = F.col(DATALOG[name]) >= cutoff
-        old = before[name].where(~recent | recent.isNull())
-        return before[name].where(recent).unionByName(join_on(old, winners, keys, "left_semi"))
+    def recent(name: str) -> Column:
+        return F.coalesce(F.col(DATALOG[name]) >= cutoff, F.lit(False))
+
+    def older(name: str, rows: DataFrame, how: str) -> DataFrame:
+        return join_on(rows.where(~recent(name)), winners, _VERSION_KEYS[name], how)
+
+    def survivors(name: str, rows: DataFrame) -> DataFrame:
+        return rows.where(recent(name)).unionByName(older(name, rows, "left_semi"))
 
-    lake.raw.replace({"surveys": survivors("surveys", VERSION_KEY), "revisions": survivors("revisions", PARENT_KEY)})
+    losing = [older(name, rows, "left_anti").select(utc_date(DATALOG[name])) for name, rows in before.items()]
+    dates = [day for (day,) in DataFrame.union(*losing).toDF("day").select(format_date("day")).distinct().collect()]
+    if dates:
+        lake.raw.replace_dates({name: survivors(name, rows) for name, rows in lake.raw.read_all(dates).items()}, dates)
 
     dated = [
         rows.select(

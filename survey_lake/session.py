@@ -24,6 +24,8 @@ SETTINGS = {
     "spark.sql.json.enablePartialResults": "true",
     # A field that occurs twice in a JSON object counts with its last value, as in from_json.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # A condition on days or feeds reaches the API's data source, which then asks for no others.
+    "spark.sql.python.filterPushdown.enabled": "true",
 }
 
 
@@ -81,7 +83,7 @@ def materialize(rows: DataFrame, path: str | None = None, reuse: bool = False) -
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run independent Spark actions side by side. All run to their end before a failure is raised."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     for action in running:
         action.result()

@@ -1,19 +1,22 @@
-"""The paged API as a source of responses, either live or from a recording."""
+"""The paged API as a source of responses or of records, either live or from a recording."""
 
+import json
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from datetime import date
 from functools import partial
-from typing import Protocol
+from os import PathLike, fspath
+from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from survey_lake.model import RESPONSES
-from survey_lake.operators.paging import DAY, MAX_PAGES, PAGE, judge_days, read_pages, records_of
-from survey_lake.operators.versions import one_per_key
-from survey_lake.session import materialize
+from survey_lake.operators.paging import DAY, MAX_PAGES, PAGE, judge_days, read_pages, records_of, unwrap
+from survey_lake.session import configure, materialize
+from survey_lake.sources.api_table import CONNECTIONS, SurveyApi
 from survey_lake.sources.http_client import Credentials, PageClient, fetch_days
 
 _log = logging.getLogger(__name__)
@@ -25,7 +28,7 @@ class Api(Protocol):
     max_pages: int
 
     def responses(self, days: DataFrame, folder: str) -> DataFrame:
-        """The responses for each ``feed_id`` and ``day``, failed attempts included, the same on every read."""
+        """Each response for each ``feed_id`` and ``day`` once, failed attempts included, the same on every read."""
 
 
 @dataclass(frozen=True)
@@ -50,7 +53,7 @@ class LiveApi:
 
     client: PageClient
     credentials_of: Callable[[int], Credentials | None]
-    connections: int = 32
+    connections: int = CONNECTIONS
     max_pages: int = MAX_PAGES
 
     def responses(self, days: DataFrame, folder: str) -> DataFrame:
@@ -59,18 +62,6 @@ class LiveApi:
         The task that fetches a day also writes it. If its executor is lost the whole day is fetched
         again, so pages from two different fetches never meet.
         """
-        return materialize(self._fetch(days.select(*DAY)), folder, reuse=True)
-
-    def rehearse(self, recording: DataFrame) -> DataFrame:
-        """Run the client over every day of a recording, which answers in place of the network."""
-        reachable = recording.where(
-            F.col("page").between(1, self.max_pages) & F.col("attempt").between(1, self.client.max_attempts)
-        )
-        replies = one_per_key(reachable, [*PAGE, "attempt"], ["response_id"], greatest=False)
-        recorded = F.collect_list(F.struct("page", "attempt", "status", "body")).alias("recorded")
-        return self._fetch(replies.repartition(self.connections, *DAY).groupBy(*DAY).agg(recorded))
-
-    def _fetch(self, days: DataFrame) -> DataFrame:
         fetch = partial(
             fetch_days,
             client=self.client,
@@ -78,17 +69,56 @@ class LiveApi:
             max_pages=self.max_pages,
             schema=to_arrow_schema(RESPONSES),
         )
-        return days.repartition(self.connections, *DAY).mapInArrow(fetch, RESPONSES)
+        fetched = days.select(*DAY).repartition(self.connections, *DAY).mapInArrow(fetch, RESPONSES)
+        return materialize(fetched, folder, reuse=True)
 
 
-def scan(responses: DataFrame, folder: str, max_pages: int = MAX_PAGES) -> DataFrame:
-    """Read responses as a table with one row per ``record`` of each complete day.
+class Scan(NamedTuple):
+    """The API as tables.
+
+    ``records`` has each ``record`` of a complete day as JSON text, with its feed, day, page and ``position``.
+    ``days`` has the ``outcome``, ``last_page``, ``n_requests`` and ``n_records`` of every feed and day.
+    """
 
-    The pages are kept in ``<folder>/pages`` and the outcome of every day in ``<folder>/days``.
-    Days that could not be read to their end are also counted in a warning.
+    records: DataFrame
+    days: DataFrame
+
+
+def scan(responses: DataFrame, folder: str, max_pages: int = MAX_PAGES) -> Scan:
+    """Read recorded responses as tables, keeping the outcome of every day in the new ``folder``.
+
+    Days are judged on a few numbers per response, and bodies are unwrapped where they are read.
+    """
+    days = materialize(judge_days(read_pages(responses), max_pages), folder)
+    return _reported(Scan(records_of(responses, days), days.drop("answers")), folder)
+
+
+def scan_live(
+    spark: SparkSession,
+    client: PageClient,
+    credentials: str | PathLike,
+    days: tuple[date, date],
+    folder: str,
+    where: Column | str = "true",
+    source: type[SurveyApi] = SurveyApi,
+    **options: object,
+) -> Scan:
+    """Fetch a range of ``days`` for all feeds in a ``credentials`` file, once, into the new ``folder``.
+
+    ``where`` is a condition on ``feed_id`` and ``day``; what its comparisons rule out is never asked for.
+    Nothing is shuffled. ``options`` are further ones of the data source.
     """
-    pages = materialize(read_pages(responses), f"{folder}/pages")
-    days = materialize(judge_days(pages, max_pages), f"{folder}/days")
-    if incomplete := days.where("outcome != 'complete'").count():
-        _log.warning("%d days could not be read to their end; see %s/days", incomplete, folder)
-    return records_of(pages, days)
+    configure(spark).dataSource.register(source)
+    settings = {name: value if isinstance(value, str) else json.dumps(value) for name, value in asdict(client).items()}
+    settings |= {"credentials": fspath(credentials), "first_day": days[0], "last_day": days[1], "push_filters": True}
+    pages = spark.read.load(format=source.name(), **settings, **options).where(where)
+    rows = materialize(unwrap(pages, keep_empty=True), folder)
+    outcomes = *DAY, "outcome", F.col("page").alias("last_page"), "n_requests", "n_records"
+    records = rows.where("outcome IS NULL").select(*PAGE, "position", "record")
+    return _reported(Scan(records, rows.where("outcome IS NOT NULL").select(*outcomes)), folder)
+
+
+def _reported(result: Scan, folder: str) -> Scan:
+    if incomplete := result.days.where("outcome != 'complete'").count():
+        _log.warning("%d days could not be read to their end; see %s", incomplete, folder)
+    return result

@@ -12,20 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from survey_lake.model import LONG, TEXT, struct
 from survey_lake.operators.fetch_windows import cursor_date
+from survey_lake.sources.layouts import Layout
 from survey_lake.sources.store import Store, Table
 
-_CURSORS = Table(
-    struct(feed_id=LONG, content=TEXT),
-    format="csv",
-    options={
-        "sep": "|",
-        "header": "false",
-        "multiLine": "true",
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    },
-)
+_PIPE_DELIMITED = {
+    "sep": "|",
+    "header": "false",
+    "multiLine": "true",
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+_CURSORS = Table(struct(feed_id=LONG, content=TEXT), layout=Layout(format="csv", options=_PIPE_DELIMITED))
 
 
 @dataclass(frozen=True)

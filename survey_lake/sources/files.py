@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -20,15 +22,38 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file; fail if it exists."""
+def create_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears with all of its text at once; fail if it exists."""
+    system, location = _locate(spark, path)
+    _, hidden = _locate(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
+    stream = system.create(hidden, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if system.exists(location) or not system.rename(hidden, location):
+        raise FileExistsError(f"{path} was created by another writer")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
     system, location = _locate(spark, path)
-    system.create(location, False).close()
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in a folder that match a glob pattern, in order."""
+    system, location = _locate(spark, f"{folder}/{pattern}")
+    return [entry.getPath().getName() for entry in system.globStatus(location) or ()]
 
 
 def last_name_in(spark: SparkSession, folder: str) -> str | None:
-    """The name that sorts last in a folder; None if the folder is missing or empty."""
-    system, pattern = _locate(spark, f"{folder}/*")
+    """The name that sorts last in a folder, hidden files aside; None if the folder is missing or empty."""
+    system, pattern = _locate(spark, f"{folder}/[^.]*")
     # Matches come back sorted, so only the last has to be fetched from the JVM.
     entries = system.globStatus(pattern)
     return entries[len(entries) - 1].getPath().getName() if entries else None

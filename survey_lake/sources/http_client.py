@@ -3,13 +3,14 @@
 import json
 import sys
 import time
-from collections import Counter
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 from http.client import HTTPException
+from os import PathLike
+from pathlib import Path
 from urllib.error import HTTPError
-from urllib.parse import parse_qs, urlencode, urlsplit
+from urllib.parse import urlencode
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
@@ -35,6 +36,11 @@ class Credentials:
     token: str = field(repr=False)
 
 
+def read_credentials(path: str | PathLike) -> dict[int, Credentials]:
+    """Each feed's credentials, from a file of ``{"<feed>": {"api_key": ..., "token": ...}}``."""
+    return {int(feed_id): Credentials(**pair) for feed_id, pair in json.loads(Path(path).read_text()).items()}
+
+
 def send(request: Request, timeout: float) -> Reply:
     """Send a request. Errors become replies, because their messages may quote the URL and its token."""
     try:
@@ -47,25 +53,17 @@ def send(request: Request, timeout: float) -> Reply:
         return None, None
 
 
-def playback(recorded: list[dict]) -> Transport:
-    """A transport that answers the n-th request for a page as its n-th attempt was recorded."""
-    replies = {(reply["page"], reply["attempt"]): (reply["status"], reply["body"]) for reply in recorded}
-    asked: Counter[int] = Counter()
-
-    def answer(request: Request, timeout: float) -> Reply:
-        page = int(parse_qs(urlsplit(request.full_url).query)["page"][-1])
-        asked[page] += 1
-        return replies.get((page, asked[page]), (None, None))
+def _reject(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
 
-    return answer
 
-
-def _has_records(body: str | None) -> bool:
+def _count_records(body: str | None) -> int | None:
+    """The length of a body's records; None unless it is a JSON object with a list of objects there."""
     try:
-        records = json.loads(body)["records"]
+        records = json.loads(body, parse_constant=_reject)["records"]
     except (ValueError, TypeError, KeyError, RecursionError):
-        return False
-    return isinstance(records, list) and len(records) > 0
+        return None
+    return len(records) if isinstance(records, list) and all(isinstance(one, dict) for one in records) else None
 
 
 @dataclass(frozen=True)
@@ -114,10 +112,11 @@ class PageClient:
                 if attempt > 1:
                     time.sleep(self.backoff_seconds * 2 ** (attempt - 2))
                 status, body = transport(self.request(credentials, day, page), self.timeout_seconds)
-                yield {"page": page, "attempt": attempt, "status": status, "body": body}
+                n_records = _count_records(body) if status == 200 else None
+                yield {"page": page, "attempt": attempt, "status": status, "body": body, "n_records": n_records}
                 if status == 200:
                     break
-            if status != 200 or not _has_records(body):
+            if not n_records:
                 return
 
 
@@ -128,23 +127,27 @@ def fetch_days(
     max_pages: int,
     schema: pa.Schema,
 ) -> Iterator[pa.RecordBatch]:
-    """Fetch each ``feed_id`` and ``day``, from the row's ``recorded`` responses if it has that column.
-
-    A feed without credentials is not asked, so that it fails alone.
-    """
-    responses, size = [], 0
-    for wanted in (row for batch in batches for row in batch.to_pylist()):
-        credentials = credentials_of(wanted["feed_id"])
-        if credentials is None:
-            continue
-        transport = playback(wanted.pop("recorded")) if "recorded" in wanted else send
-        for response in client.fetch_day(credentials, wanted["day"], max_pages, transport):
-            responses.append(wanted | response)
-            size += _ROW_OVERHEAD + len(response["body"] or "")
-            if size >= _BATCH_SIZE:
-                yield pa.RecordBatch.from_pylist(responses, schema)
-                responses, size = [], 0
-    yield pa.RecordBatch.from_pylist(responses, schema)
+    """Fetch each ``feed_id`` and ``day``. A feed without credentials is not asked, so that it fails alone."""
+    responses = (
+        wanted | response
+        for batch in batches
+        for wanted in batch.to_pylist()
+        if (credentials := credentials_of(wanted["feed_id"]))
+        for response in client.fetch_day(credentials, wanted["day"], max_pages)
+    )
+    return in_batches(responses, schema)
+
+
+def in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Rows that may have a large ``body``, in batches of bounded size."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += _ROW_OVERHEAD + len(row.get("body") or "")
+        if size >= _BATCH_SIZE:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, size = [], 0
+    yield pa.RecordBatch.from_pylist(held, schema)
 
 
 # Tasks get this module along with their work, so executors need not have the package installed.

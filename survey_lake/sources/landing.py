@@ -1,6 +1,6 @@
 """The landing folder: every delivery ever fetched, as JSON lines that are only ever appended to."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from survey_lake.functions.json_text import encode, with_fields
@@ -38,9 +38,15 @@ def stream_lines(spark: SparkSession, folder: str, batch_bytes: int = 64 << 30)
     return _located(reader.text(folder, lineSep="\n"))
 
 
-def append_lines(lines: DataFrame, folder: str) -> None:
-    """Add each ``line`` to the folder, leaving earlier files alone."""
-    lines.select("line").write.mode("append").text(folder, lineSep="\n")
+def append_lines(lines: DataFrame, folder: str, *totals: Column) -> dict[str, int]:
+    """Add each ``line`` to the folder, leaving earlier files alone.
+
+    Returns ``n_lines`` and any further ``totals``, as observed on the rows that the writing tasks were given.
+    """
+    written = Observation()
+    counted = lines.observe(written, F.count("line").alias("n_lines"), *totals)
+    counted.select("line").write.mode("append").text(folder, lineSep="\n")
+    return written.get
 
 
 def document_lines(documents: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -13,14 +13,13 @@ from survey_lake.operators.fetch_windows import cursor_date, next_window
 from survey_lake.operators.flatten import parse_lines
 from survey_lake.session import scratch_folder
 from survey_lake.sources import landing
-from survey_lake.sources.api import LiveApi, scan
-from survey_lake.sources.http_client import Credentials, PageClient
+from survey_lake.sources.api import scan
 from survey_lake.sources.tables import open_tables
 
 
 def api_paged_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every day that can be read to its end, with its place in the pages."""
-    records = scan(open_tables(spark, data_dir).api_pages(), scratch_folder(spark, "scan"))
+    records = scan(open_tables(spark, data_dir).api_pages(), scratch_folder(spark, "scan")).records
     wanted = narrowed(DOCUMENT, ["id", "amount", "rating.value", "rating.comment", "rating.lastUpdate"])
     return records.withColumn("record", parse_object("record", wanted)).select(
         *paging.PAGE,
@@ -33,30 +32,22 @@ def api_paged_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def api_live_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each feed's day goes for the HTTP client, with the recording answering for the network."""
-    placeholder = Credentials(api_key="unused", token="unused")
-    client = PageClient("https://surveys.invalid/ratings", backoff_seconds=0)
-    api = LiveApi(client, lambda feed_id: placeholder, connections=spark.sparkContext.defaultParallelism)
-    return paging.judge_days(paging.read_pages(api.rehearse(open_tables(spark, data_dir).api_pages())))
-
-
 def page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, failures and records per page, day and feed, and overall."""
     return paging.page_counts(open_tables(spark, data_dir).api_pages())
 
 
 def json_unwrap_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of elements in the records list of each successful response; null if it has none."""
+    """Each record of every successful response that holds a list of objects, as the text it was sent in."""
     answered = open_tables(spark, data_dir).api_pages().where("status = 200")
-    return answered.select("response_id", F.array_size(paging.record_texts("body")).alias("n_records"))
+    return paging.unwrap(answered.where(paging.count_records("body") > 0).select("response_id", *paging.PAGE, "body"))
 
 
 def stamp_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The API's records stamped with their feed's clock, as read back from the lines made of them."""
     tables = open_tables(spark, data_dir)
     clocks = tables.feed_cursors().select("feed_id", F.col("run_at").alias("datalog"))
-    records = scan(tables.api_pages(), scratch_folder(spark, "scan")).join(clocks, "feed_id")
+    records = scan(tables.api_pages(), scratch_folder(spark, "scan")).records.join(clocks, "feed_id")
     stamped = parse_lines(landing.stamped_lines(records), narrowed(DOCUMENT, ["id", "datalog"]), keep=paging.PAGE)
     return stamped.withColumn("datalog", parse_time("datalog"))
 

@@ -1,29 +1,38 @@
 """Tables that change together, all or nothing, on plain files.
 
-Spark cannot overwrite a folder that it is reading, and two overwrites are never atomic. So a store
-writes next to the live data and then switches over by creating one marker file::
+Spark cannot overwrite a folder that it is reading, and two overwrites are never atomic. So every write
+makes a *layer* next to the live data, and takes effect when one marker file appears::
 
-    commits/<generation>-<step>-<batch>     the marker that sorts last names the live state
-    a/<table>/base                          the whole table; generations alternate between a and b
-    a/<table>/added/step=<n>                rows added since
-    a/<table>/removed/step=<n>              keys whose earlier rows no longer count
+    commits/<number>                   the marker that sorts last lists the live partitions of each layer
+    <table>/layer=a/<partition>        a whole table; overwrites alternate between a and b
+    <table>/layer=<n>/<partition>      rows added and keys removed, or single partitions rewritten, since
 
-A run that stops before its marker leaves the live state untouched and can simply be repeated.
-There must be one writer at a time. A reader keeps its state until the second rewrite after it.
+A run that stops before its marker leaves the live state untouched and can simply be repeated. There must be
+one writer at a time. The folder of a layer that is no longer live is reused in time, but never by the write that
+ends it, so a reader keeps its state at least until the second write after it.
 """
 
-from collections.abc import Mapping
+import json
+import math
+from collections import Counter
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
+from datetime import date
 from functools import partial
+from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from survey_lake.model import INT, struct
+from survey_lake.model import FLAG, INT, struct
 from survey_lake.session import run_together
-from survey_lake.sources.files import create_marker, last_name_in
+from survey_lake.sources.files import create_marker, last_name_in, names_in, read_text
+from survey_lake.sources.layouts import KEY, ByDate, Layout
+
+# Numbered layers are taken in a cycle of this length.
+_CYCLE = 128
 
 
 @dataclass(frozen=True)
@@ -32,8 +41,21 @@ class Table:
 
     schema: StructType
     key: tuple[str, ...] = ()
-    format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
+    layout: Layout = field(default_factory=Layout)
+
+    @property
+    def stored_schema(self) -> StructType:
+        """With a key, each row also tells which commit wrote it, and whether it only marks its key as removed."""
+        more = struct(**{KEY: self._key_type}, _commit=INT, _removes=FLAG) if self.key else ()
+        return StructType([*self.schema, *more])
+
+    @property
+    def _key_type(self) -> StructType:
+        return struct(**{name: self.schema[name].dataType for name in self.key})
+
+    def keyed(self, rows: DataFrame) -> DataFrame:
+        """Rows with their key as one column."""
+        return rows.withColumn(KEY, F.struct(*self.key).cast(self._key_type))
 
 
 class Change(NamedTuple):
@@ -43,92 +65,112 @@ class Change(NamedTuple):
     removed: DataFrame | None = None
 
 
+class Layer(NamedTuple):
+    """The ``partitions`` of one write that are still live, and whether that write ``removes`` earlier rows."""
+
+    folder: str
+    partitions: list[str]
+    removes: bool
+
+
 class Commit(NamedTuple):
-    """A state of the store, and how many stream batches it has taken in."""
+    """A state of the store: how many stream batches it has taken in, and each table's layers."""
 
-    generation: int
-    step: int
+    number: int
     batches: int
+    n_buckets: int
+    layers: dict[str, list[Layer]]
+
+    def depths(self, name: str) -> Counter[str]:
+        """The number of layers in each partition of a table."""
+        return Counter(partition for layer in self.layers[name] for partition in layer.partitions)
 
 
 @dataclass(frozen=True)
 class Store:
-    """Named tables under one ``root``. After ``max_steps`` changes they are rewritten as one base."""
+    """Named tables under one ``root``. A partition with more than ``max_layers`` is rewritten as one layer.
+
+    ``n_buckets`` takes effect with the next overwrite. By default a store keeps its number, and a new one has as
+    many buckets as the cluster has cores.
+    """
 
     spark: SparkSession
     root: str
     tables: Mapping[str, Table]
-    max_steps: int | None = 32
+    max_layers: int = 16
+    n_buckets: int | None = None
 
     def head(self) -> Commit | None:
         """The live state; None before the first write."""
         marker = last_name_in(self.spark, f"{self.root}/commits")
-        return Commit(*map(int, marker.split("-"))) if marker else None
+        if marker is None:
+            return None
+        commit = Commit(**json.loads(read_text(self.spark, f"{self.root}/commits/{marker}")))
+        return commit._replace(layers={name: [Layer(*layer) for layer in own] for name, own in commit.layers.items()})
 
-    def read(self, name: str, at: Commit | None = None) -> DataFrame:
-        """A table in the live state, or ``at`` a state taken earlier from ``head``."""
-        at = at or self.head()
-        if at is None:
-            raise FileNotFoundError(f"nothing has been written to {self.root} yet")
-        table, folder = self.tables[name], self._folder(name, at)
-        reader = self.spark.read.format(table.format).options(**table.options)
-        rows = reader.schema(table.schema).load(f"{folder}/base")
-        if at.step == 0:
-            return rows
-        rows = rows.withColumn("step", F.lit(0)).unionByName(self._steps(f"{folder}/added", table.schema, at))
-        if table.key:
-            keys = struct(**{column: table.schema[column].dataType for column in table.key})
-            removed = self._steps(f"{folder}/removed", keys, at)
-            same_key = " AND ".join(f"kept.`{column}` <=> removed.`{column}`" for column in table.key)
-            outdated = F.expr(f"{same_key} AND kept.step < removed.step")
-            rows = rows.alias("kept").join(removed.alias("removed"), outdated, "left_anti")
-        return rows.drop("step")
+    def read(self, name: str) -> DataFrame:
+        """A table in the live state."""
+        return self._read(name, self._written_head())
 
     def read_or_empty(self, name: str) -> DataFrame:
         """A table in the live state, which has no rows before the first write."""
-        at = self.head()
-        return self.read(name, at) if at else self.spark.createDataFrame([], self.tables[name].schema).limit(0)
+        return self._read(name, self._head_or_empty())
+
+    def read_all(self, dates: Iterable[date | str | None] | None = None) -> dict[str, DataFrame]:
+        """Every table, all in the same state. With ``dates``, no file of any other date is even listed."""
+        at, partitions = self._written_head(), None if dates is None else set(map(ByDate.partition_of, dates))
+        return {name: self._read(name, at, partitions) for name in self.tables}
+
+    def dates(self) -> set[str | None]:
+        """The dates, as ISO text, that a store of dated tables has rows of."""
+        at = self._head_or_empty()
+        return {ByDate.date_of(partition) for name in self.tables for partition in at.depths(name)}
+
+    def matching(self, name: str, rows: DataFrame) -> DataFrame:
+        """The stored rows that share their key with any of ``rows``; null matches null."""
+        table = self.tables[name]
+        stored = self._live(name, self._head_or_empty())
+        return stored.join(table.keyed(rows).select(KEY), KEY, "left_semi").select(*table.schema.names)
 
-    def read_all(self) -> dict[str, DataFrame]:
-        """Every table, all in the same state."""
-        at = self.head()
-        return {name: self.read(name, at) for name in self.tables}
+    def beside(self, name: str, rows: DataFrame, *values: Column) -> DataFrame:
+        """``rows`` with ``values`` of the stored row that has the same key; those are null where there is none."""
+        stored = self._live(name, self._head_or_empty()).select(KEY, *values)
+        return self.tables[name].keyed(rows).join(stored, KEY, "left").drop(KEY)
 
     def replace(self, contents: Mapping[str, DataFrame], batches: int | None = None) -> None:
         """Overwrite every table. The new contents may be computed from the live ones.
 
         The count of ``batches`` stays as it is unless one is given.
         """
-        head = self.head() or Commit(-1, 0, 0)
-        commit = Commit(head.generation + 1, 0, head.batches if batches is None else batches)
+        head = self._head_or_empty()
+        changes = {name: Change(contents[name]) for name in self.tables}
+        everything = {name: head.depths(name) for name in self.tables}
+        self._commit(head._replace(n_buckets=self.n_buckets or head.n_buckets), changes, everything, batches)
 
-        def write(name: str, table: Table) -> None:
-            writer = contents[name].select(*table.schema.names).write.mode("overwrite")
-            writer.format(table.format).options(**table.options).save(f"{self._folder(name, commit)}/base")
+    def replace_dates(self, contents: Mapping[str, DataFrame], dates: Iterable[date | str | None]) -> None:
+        """Make ``contents`` all the rows that the tables have on ``dates``, and touch no file of another date.
 
-        run_together(self.spark, *[partial(write, name, table) for name, table in self.tables.items()])
-        self._switch_to(commit)
+        A table that is left out of ``contents`` just loses those dates.
+        """
+        partitions = set(map(ByDate.partition_of, dates))
+        changes = {name: Change(rows) for name, rows in contents.items()}
+        self._commit(self._head_or_empty(), changes, dict.fromkeys(self.tables, partitions), only=partitions)
 
     def apply(self, changes: Mapping[str, Change], batches: int | None = None) -> None:
-        """Change every table, writing only the changes."""
-        head = self.head()
-        if head is None:
-            self.replace({name: change.added for name, change in changes.items()}, batches)
-            return
-        commit = Commit(head.generation, head.step + 1, head.batches if batches is None else batches)
-        writes = []
-        for name, table in self.tables.items():
-            added, removed = changes[name]
-            parts = {"added": added.select(*table.schema.names)}
-            if table.key:
-                parts["removed"] = (added.limit(0) if removed is None else removed).select(*table.key)
-            for part, rows in parts.items():
-                path = f"{self._folder(name, commit)}/{part}/step={commit.step}"
-                writes.append(partial(rows.write.mode("overwrite").parquet, path))
-        run_together(self.spark, *writes)
-        self._switch_to(commit)
-        if self.max_steps and commit.step >= self.max_steps:
-            self.replace(self.read_all())
+        """Change the tables, writing only the changes.
+
+        Then the partitions with too many layers are folded. They take turns, so that no change pays for
+        much more than one in ``max_layers`` of them.
+        """
+        head = self._commit(self._head_or_empty(), changes, {}, batches)
+        due = {}
+        for name in changes:
+            depths = head.depths(name)
+            deepest = depths.most_common(math.ceil(len(depths) / self.max_layers))
+            if partitions := [partition for partition, depth in deepest if depth > self.max_layers]:
+                due[name] = partitions
+        if due:
+            self._commit(head, {name: Change(self._read(name, head, due[name])) for name in due}, due)
 
     def stage(self, name: str, rows: DataFrame) -> DataFrame:
         """Compute an intermediate table once. It is valid until the same name is staged again."""
@@ -137,12 +179,82 @@ class Store:
         # Read through the store's own session: that of a stream with state cannot split common keys.
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def _folder(self, name: str, commit: Commit) -> str:
-        return f"{self.root}/{'ab'[commit.generation % 2]}/{name}"
+    def superseded(self) -> list[str]:
+        """The folders that the live state does not use. Their owner may delete them while no job is running."""
+        unused = []
+        for name, layers in self._head_or_empty().layers.items():
+            live, root = {layer.folder: set(layer.partitions) for layer in layers}, f"{self.root}/{name}"
+            for folder in names_in(self.spark, root, "layer=*"):
+                inside = names_in(self.spark, f"{root}/{folder}", "*=*") if folder in live else [""]
+                unused += [f"{root}/{folder}/{part}" for part in inside if part not in live.get(folder, ())]
+        return unused
+
+    def _written_head(self) -> Commit:
+        if (head := self.head()) is None:
+            raise FileNotFoundError(f"nothing has been written to {self.root} yet")
+        return head
+
+    def _head_or_empty(self) -> Commit:
+        n_buckets = self.n_buckets or self.spark.sparkContext.defaultParallelism
+        return self.head() or Commit(-1, 0, n_buckets, {name: [] for name in self.tables})
 
-    def _steps(self, folder: str, schema: StructType, commit: Commit) -> DataFrame:
-        reader = self.spark.read.schema(StructType([*schema, *struct(step=INT)])).option("basePath", folder)
-        return reader.parquet(*[f"{folder}/step={step}" for step in range(1, commit.step + 1)])
+    def _read(self, name: str, at: Commit, partitions: Collection[str] | None = None) -> DataFrame:
+        return self._live(name, at, partitions).select(*self.tables[name].schema.names)
+
+    def _live(self, name: str, at: Commit, partitions: Collection[str] | None = None) -> DataFrame:
+        """The stored rows, of all partitions or some, whose key no later commit has removed."""
+        table = self.tables[name]
+
+        def scan(layers: list[Layer]) -> DataFrame:
+            folders = [
+                f"{layer.folder}/{partition}"
+                for layer in layers
+                for partition in layer.partitions
+                if partitions is None or partition in partitions
+            ]
+            if not folders:
+                return self.spark.createDataFrame([], table.stored_schema).limit(0)
+            return table.layout.read(self.spark, f"{self.root}/{name}", folders, table.stored_schema, at.n_buckets)
+
+        rows = scan(at.layers[name])
+        if removing := [layer for layer in at.layers[name] if layer.removes]:
+            removed = scan(removing).where("_removes").select(KEY, "_commit").toDF("_removed", "_removed_by")
+            outdated = F.expr(f"{KEY} = _removed AND _commit < _removed_by")
+            return rows.where("NOT _removes").join(removed, outdated, "left_anti")
+        return rows
+
+    def _commit(
+        self,
+        head: Commit,
+        changes: Mapping[str, Change],
+        dropped: Mapping[str, Collection[str]],
+        batches: int | None = None,
+        only: set[str] | None = None,
+    ) -> Commit:
+        """Write a layer for each change, then switch to a state with those and without the ``dropped`` partitions."""
+        number, layers = head.number + 1, {}
+        for name, own in head.layers.items():
+            gone = dropped.get(name, ())
+            thinned = [layer._replace(partitions=[p for p in layer.partitions if p not in gone]) for layer in own]
+            layers[name] = [layer for layer in thinned if layer.partitions]
+
+        def write(name: str, added: DataFrame, removed: DataFrame | None) -> None:
+            table, taken = self.tables[name], {layer.folder for layer in head.layers[name]}
+            names = count(number % _CYCLE, _CYCLE) if layers[name] else "ab"
+            folder = next(folder for folder in map("layer={}".format, names) if folder not in taken)
+            rows, removes = added.select(*table.schema.names), bool(table.key and layers[name] and removed is not None)
+            if table.key:
+                rows = rows.withColumn("_removes", F.lit(False))
+                if removes:
+                    rows = rows.unionByName(removed.select(*table.key, F.lit(True).alias("_removes")), True)
+                rows = table.keyed(rows).withColumn("_commit", F.lit(number))
+            partitions = table.layout.write(rows, f"{self.root}/{name}/{folder}", head.n_buckets)
+            if only is not None and not only.issuperset(partitions):
+                raise ValueError(f"{name} was given rows of {min(set(partitions) - only)}, which is not replaced")
+            if partitions:
+                layers[name].append(Layer(folder, partitions, removes))
 
-    def _switch_to(self, commit: Commit) -> None:
-        create_marker(self.spark, f"{self.root}/commits/" + "-".join(f"{number:010d}" for number in commit))
+        run_together(self.spark, *[partial(write, name, *change) for name, change in changes.items()])
+        commit = Commit(number, head.batches if batches is None else batches, head.n_buckets, layers)
+        create_marker(self.spark, f"{self.root}/commits/{number:010d}", json.dumps(commit._asdict()))
+        return commit

@@ -19,6 +19,7 @@ from survey_lake.operators.selection import union_batches
 from survey_lake.operators.sessions import with_session_start
 from survey_lake.operators.versions import by_version
 from survey_lake.plans.merge import contest
+from survey_lake.sources.layouts import ByKey
 from survey_lake.sources.store import Change, Store, Table
 from survey_lake.streaming.runner import add_counts, first_sightings, maintain
 
@@ -31,7 +32,8 @@ _REVISED = {"revisions_callOperator": TEXT, "revisions_dateTime": TEXT}
 def score_store(spark: SparkSession, folder: str) -> Store:
     """The daily ``scores`` of each store, and the ``surveys`` that they currently count."""
     scores = struct(store_id=LONG, day=DATE, **dict.fromkeys(_TALLY, LONG), score=DoubleType())
-    return Store(spark, folder, {"surveys": Table(SURVEYS, ("id",)), "scores": Table(scores, ("store_id", "day"))})
+    surveys = Table(SURVEYS, ("id",), ByKey(unique=True))
+    return Store(spark, folder, {"surveys": surveys, "scores": Table(scores, ("store_id", "day"))})
 
 
 def keep_daily_score(deliveries: DataFrame, store: Store, every: timedelta | None = None) -> StreamingQuery:
@@ -48,7 +50,7 @@ def keep_daily_score(deliveries: DataFrame, store: Store, every: timedelta | Non
 
     def changes_of(batch: DataFrame) -> dict[str, Change]:
         surveys = contest(store, batch).change()
-        beaten = store.read_or_empty("surveys").join(surveys.removed, "id", "left_semi")
+        beaten = store.matching("surveys", surveys.removed)
         totals = add_counts(store, "scores", votes(surveys.added, 1).union(votes(beaten, -1)), _TALLY)
         return {"surveys": surveys, "scores": Change(totals.added.withColumn("score", score()), totals.removed)}
 

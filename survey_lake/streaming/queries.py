@@ -15,7 +15,7 @@ from survey_lake.functions.times import parse_date
 from survey_lake.lake import Lake
 from survey_lake.model import LONG, TEXT, VERSION_KEY, struct
 from survey_lake.operators.flatten import parse_lines
-from survey_lake.operators.versions import by_version
+from survey_lake.operators.versions import rows_per_version
 from survey_lake.plans.replay import lake_with_cursors
 from survey_lake.session import run_together, scratch_folder
 from survey_lake.sources.files import make_folder
@@ -77,12 +77,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each version key has in the two raw tables, after streaming the lines into them."""
-    raw = _replay_landing(spark, data_dir, zones.extend_raw).raw.read_all()
-    surveys = raw["surveys"].select(*VERSION_KEY, F.lit(True).alias("survey"))
-    revisions = by_version(raw["revisions"]).select(*VERSION_KEY, F.lit(False).alias("survey"))
-    return surveys.union(revisions).groupBy(*VERSION_KEY).agg(
-        F.count_if("survey").alias("n_surveys"), F.count_if(~F.col("survey")).alias("n_revisions")
-    )
+    return rows_per_version(**_replay_landing(spark, data_dir, zones.extend_raw).raw.read_all())
 
 
 def stream_refresh_surveys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,18 +8,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from survey_lake.lake import Lake
 from survey_lake.model import RESPONSES
+from survey_lake.operators.fetch_windows import cursor_date
 from survey_lake.operators.flatten import flatten_lines
+from survey_lake.operators.joins import join_on
+from survey_lake.operators.paging import DAY, PAGE
+from survey_lake.operators.versions import one_per_key
 from survey_lake.plans.ingest import Policy, ingest, runs_at
 from survey_lake.plans.merge import merge
-from survey_lake.session import materialize
 from survey_lake.sources.api import Api, RecordedApi
 from survey_lake.sources.landing import FILES_OF_ANY_AGE, stream_lines
-from survey_lake.sources.store import Change
+from survey_lake.sources.store import Change, Store, Table
 from survey_lake.streaming.runner import maintain, start
 
 # Go as far as today, but halt before the first incomplete day and try it again next time.
 FOLLOW = Policy(span_days=None, whole_window=False)
 
+_RESPONSE = (*PAGE, "attempt", "response_id")
+
 
 def follow_api(lake: Lake, api: Api, every: timedelta, policy: Policy = FOLLOW) -> StreamingQuery:
     """Poll the API for every feed that has a cursor. Progress is the cursors, saved after landing.
@@ -34,25 +39,40 @@ def follow_api(lake: Lake, api: Api, every: timedelta, policy: Policy = FOLLOW)
     return start(ticks, poll, lake.path("progress/poll"), every)
 
 
+def open_days(lake: Lake) -> Store:
+    """The ``responses`` that have arrived for the days that no cursor has passed yet."""
+    return Store(lake.spark, lake.path("open_days"), {"responses": Table(RESPONSES, DAY)}, max_layers=4)
+
+
 def follow_responses(
     lake: Lake, inbox: str, every: timedelta | None = None, as_of: DataFrame | None = None
 ) -> StreamingQuery:
     """Land the API responses that arrive as Parquet files in ``inbox``.
 
-    A batch wakes the feeds that it has responses for. They are judged on everything that has
-    arrived, so a day's pages may come in different batches and days in any order. ``as_of`` gives
-    each ``feed_id`` a fixed ``today``, to replay the past.
+    A batch wakes the feeds that it has responses for, and they are judged on those and on their ``open_days``.
+    So a day's pages may come in different batches and days in any order, and yet a file is never read again and
+    may be deleted once its batch is done. A response that comes twice counts once, and one for a day that the
+    cursor has passed is dropped. ``as_of`` gives each ``feed_id`` a fixed ``today``, to replay the past.
     """
+    store = open_days(lake)
 
-    def on_batch(responses: DataFrame, batch_id: int) -> None:
-        runs = runs_at(responses.distinct(), F.lit(datetime.now(UTC)))
+    def changes_of(arrived: DataFrame) -> dict[str, Change]:
+        runs = runs_at(arrived.select("feed_id").distinct(), F.lit(datetime.now(UTC)))
         if as_of is not None:
-            runs = as_of.select("feed_id", "today").join(runs.drop("today"), "feed_id")
-        runs = materialize(runs, lake.path("work/runs"), reuse=True)
-        ingest(lake, RecordedApi(lake.spark.read.schema(RESPONSES).parquet(inbox)), runs, FOLLOW)
+            runs = runs.drop("today").join(as_of.select("feed_id", "today"), "feed_id", "left")
+        runs = store.stage("runs", runs)
+        waiting = store.read_or_empty("responses").join(runs, "feed_id", "left_semi")
+        distinct = one_per_key(arrived, _RESPONSE, ["status", "body"])
+        new = store.stage("new", join_on(distinct, waiting.select(*_RESPONSE), _RESPONSE, "left_anti"))
+        ingest(lake, RecordedApi(waiting.unionByName(new)), runs, FOLLOW)
+
+        cursors = lake.cursors.read().select(F.col("feed_id").alias("followed"), cursor_date().alias("cursor"))
+        passed = F.expr("feed_id = followed AND day < cursor")
+        closed = waiting.select(*DAY).join(cursors, passed, "left_semi").distinct()
+        return {"responses": Change(new.join(cursors, passed, "left_anti"), closed)}
 
-    arrivals = lake.spark.readStream.schema(RESPONSES).options(**FILES_OF_ANY_AGE).parquet(inbox).select("feed_id")
-    return start(arrivals, on_batch, lake.path("progress/responses"), every)
+    arrivals = lake.spark.readStream.schema(RESPONSES).options(**FILES_OF_ANY_AGE).parquet(inbox)
+    return maintain(arrivals, store, changes_of, every, staged=False)
 
 
 def extend_raw(lake: Lake, every: timedelta | None = None) -> StreamingQuery:
@@ -63,8 +83,7 @@ def extend_raw(lake: Lake, every: timedelta | None = None) -> StreamingQuery:
     """
 
     def changes_of(lines: DataFrame) -> dict[str, Change]:
-        surveys, revisions = flatten_lines(lines)
-        return {"surveys": Change(surveys), "revisions": Change(revisions)}
+        return {name: Change(rows) for name, rows in lake.retractions.applied_to(*flatten_lines(lines)).items()}
 
     return maintain(stream_lines(lake.spark, lake.landing), lake.raw, changes_of, every, staged=False)
 
@@ -73,6 +92,6 @@ def refresh_current(lake: Lake, every: timedelta | None = None) -> StreamingQuer
     """Merge newly landed documents into both current tables. A replayed batch changes nothing."""
 
     def on_batch(lines: DataFrame, batch_id: int) -> None:
-        merge(lake.current, *flatten_lines(lines))
+        merge(lake.current, **lake.retractions.applied_to(*flatten_lines(lines)))
 
     return start(stream_lines(lake.spark, lake.landing), on_batch, lake.path("progress/refresh"), every)

@@ -71,3 +71,13 @@ def column(result: DataFrame, name: str) -> list:
 def utc(text: str) -> datetime:
     """ISO text as a time in UTC."""
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as it was finally run if the result has been collected."""
+    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def files_of(*tables: DataFrame) -> set[str]:
+    """The files that reading the tables would open."""
+    return {path for table in tables for path in table.inputFiles()}

@@ -9,11 +9,8 @@ from urllib.response import addinfourl
 
 import pytest
 
-from survey_lake.operators import paging
-from survey_lake.sources import http_client, queries
+from survey_lake.sources import http_client
 from survey_lake.sources.http_client import Credentials, PageClient
-from survey_lake.sources.tables import Tables
-from tests.compare import assert_same_rows
 
 CREDENTIALS = Credentials(api_key="made-up-key", token="made-up-token")
 CLIENT = PageClient("https://surveys.invalid/ratings", max_attempts=3, parameters={"with_comments": "1"})
@@ -99,13 +96,3 @@ def test_secrets_stay_out_of_reprs_and_redirects(service):
     service.fetch((302, ""), EMPTY)
     redirected = service.requests[1]
     assert "made-up" not in repr(CREDENTIALS) + redirected.full_url + str(redirected.header_items())
-
-
-@pytest.mark.parametrize("tables", ["small", "awkward"])
-def test_the_client_reads_a_recording_as_the_table_scan_does(request, spark, tables):
-    folder = request.getfixturevalue(tables)
-    shown = ["feed_id", "day", "outcome", "last_page", "n_records"]
-    scanned = paging.judge_days(paging.read_pages(Tables(spark, folder).api_pages()))
-    fetched = queries.api_live_fetch(spark, folder)
-    assert_same_rows(fetched.select(*shown), scanned.select(*shown))
-    assert "unused" not in fetched._jdf.queryExecution().toString()

@@ -12,7 +12,7 @@ from survey_lake.model import RESPONSES
 from survey_lake.operators.fetch_windows import next_window
 from survey_lake.plans import ingest as job
 from survey_lake.sources.api import RecordedApi, scan
-from survey_lake.sources.landing import read_lines
+from survey_lake.sources.landing import read_lines, stamped_lines
 from tests.compare import assert_same_rows, column, frame, records, utc
 
 ONE, EMPTY = '{"records": [{"id": 1}]}', '{"records": []}'
@@ -94,10 +94,33 @@ def test_records_keep_their_types_and_unknown_fields_on_one_line(lake):
     )
     stamp = '"datalog":"2024-01-01T06:00:00.000Z","_feed_id":1,"_feed_day":"2024-01-01"}'
     assert landed(lake) == ['{"amount":100,' + stamp, '{"amount":100.0,"new":{"a":["x\\ny"]},' + stamp]
-    files = Path(lake.path("cursors")).glob("b/cursors/base/*.csv")
+    files = Path(lake.path("cursors")).glob("cursors/layer=b/*.csv")
     assert "".join(path.read_text() for path in files) == "1|2024-01-01\n"
 
 
+def test_numbers_and_escapes_land_as_they_were_written(lake):
+    sent = [f'{{"amount":{n}}}' for n in ("-0", "1234567890123456.785", "1E+2", "1e400", "2.6749999999999999999")]
+    sent += [r'{"text":"\u00E9\/\ud800 ]}"}']
+    api = recording(lake.spark, {(1, 1): [f'{{"records": [{", ".join(sent)}]}}', EMPTY]})
+    report = job.ingest(lake, api, start(lake, {1: "2024-01-01"}, "2024-01-01 06:00:00"))
+    assert [line.partition(',"datalog"')[0] + "}" for line in landed(lake)] == sent
+    assert column(report, "n_appended") == [6]
+
+
+@pytest.mark.parametrize(("condition", "copies", "n_appended"), [("feed_id = 1", 1, 1), ("feed_id = 2", 2, 2)])
+def test_no_cursor_moves_unless_the_promised_lines_were_written(lake, monkeypatch, condition, copies, n_appended):
+    def faulty(fetched):
+        return stamped_lines(fetched.where(condition)).withColumn("copy", F.explode(F.lit([0] * copies)))
+
+    monkeypatch.setattr(job, "stamped_lines", faulty)
+    cursors = dict.fromkeys([1, 2, 3], "2024-01-01")
+    api = recording(lake.spark, {(1, 1): [ONE, EMPTY], (1, 2): [EMPTY], (2, 1): [ONE, EMPTY], (2, 2): [EMPTY]})
+    report = job.ingest(lake, api, start(lake, cursors, "2024-01-02 06:00:00"))
+    outcomes = sorted((row["failure"], row["ok"], row["n_appended"]) for row in records(report))
+    assert outcomes == [(failure, False, n_appended) for failure in ("miscounted", "miscounted", "unanswered")]
+    assert stored_cursors(lake) == cursors
+
+
 def test_the_cursor_stays_if_landing_fails(lake, monkeypatch):
     def full_disk(*_):
         raise OSError("disk full")
@@ -152,8 +175,8 @@ def test_unreadable_cursor_text_is_kept_exactly(lake):
 
 def test_a_scan_reports_every_day_that_it_leaves_out(spark, tmp_path, caplog):
     days = {(1, 1): [ONE, EMPTY], (1, 2): [ONE], (1, 3): [ONE, '{"records": [7]}'], (1, 4): [ONE] * 24}
-    found = scan(recording(spark, days).recording, str(tmp_path))
-    assert column(found, "day") == [date(2024, 1, 1)]
+    found = scan(recording(spark, days).recording, str(tmp_path / "days"))
+    assert column(found.records, "day") == [date(2024, 1, 1)]
     assert "3 days could not be read" in caplog.text
     outcomes = column(spark.read.parquet(str(tmp_path / "days")), "outcome")
     assert outcomes == ["complete", "endless", "malformed", "unanswered"]

@@ -1,6 +1,7 @@
 """Normalize, curate, merge, publish and upkeep, on a hand-written landing file and on awkward tables."""
 
 import json
+from contextlib import nullcontext
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -152,12 +153,38 @@ def test_one_failed_load_does_not_stop_the_other(curated):
     assert loaded == ["satisfaction_survey_revisions"]
 
 
-def test_a_database_table_is_truncated_and_its_password_hidden():
+def test_a_load_that_fails_midway_leaves_the_earlier_table(spark, tmp_path):
+    warehouse = CatalogWarehouse(str(tmp_path / "with space"), "switching")
+    failing = spark.range(0, 8, numPartitions=8).selectExpr("IF(id < 7, id, raise_error('lost')) AS id")
+    for size in (1, 2, 3):
+        warehouse.replace("stg", "t", spark.range(size))
+        with pytest.raises(Exception, match="lost"):
+            warehouse.replace("stg", "t", failing)
+        assert column(spark.sql("SELECT * FROM switching_stg.t"), "id") == list(range(size))
+
+    running = spark.newSession().table("switching_stg.t")
+    warehouse.replace("stg", "t", spark.range(1).toDF("renamed"))
+    assert column(running, "id") == [0, 1, 2]
+    assert column(spark.table("switching_stg.t"), "renamed") == [0]
+
+
+@pytest.mark.parametrize(("outcomes", "ending"), [([0, 0], "commit"), ([0, OSError("refused")], "rollback")])
+def test_a_database_table_is_replaced_from_staging_in_one_transaction(outcomes, ending):
     # The password is made up.
-    warehouse, rows = JdbcWarehouse("jdbc:example://db.invalid", options={"password": "made-up"}), Mock()
-    warehouse.replace("prd", "satisfaction_survey", rows)
-    _, table, mode, options = rows.write.jdbc.call_args.args
-    assert (table, mode, options["truncate"]) == ("surveys_prd.satisfaction_survey", "overwrite", "true")
+    warehouse = JdbcWarehouse("jdbc:example://db.invalid", options={"password": "made-up"})
+    rows = Mock(columns=["id", "type"])
+    connection = rows.sparkSession._jvm.java.sql.DriverManager.getConnection.return_value
+    connection.getMetaData().getIdentifierQuoteString.return_value = '"'
+    execute = connection.createStatement().executeUpdate
+    execute.side_effect = outcomes
+    with pytest.raises(OSError) if ending == "rollback" else nullcontext():
+        warehouse.replace("prd", "t", rows)
+    assert rows.write.jdbc.call_args.args[1:3] == ("surveys_prd.t_staging", "overwrite")
+    assert [call.args[0] for call in execute.call_args_list] == [
+        "DELETE FROM surveys_prd.t",
+        'INSERT INTO surveys_prd.t ("id", "type") SELECT "id", "type" FROM surveys_prd.t_staging',
+    ]
+    assert [name for name, *_ in connection.method_calls][-4:] == ["setAutoCommit", "createStatement", ending, "close"]
     assert "made-up" not in repr(warehouse)
 
 
@@ -238,7 +265,7 @@ def test_incremental_daily_runs_give_the_tables_of_a_rebuild(spark, awkward):
     append_lines(tables.landing_lines(), lake.landing)
     for _ in range(2):
         daily.run_daily(lake, api, runs, warehouse, incremental=True)
-    assert lake.current.head().step == 1
+    assert lake.current.head().number == 1
 
     streamed = lake.raw.read_all()
     normalize(lake)

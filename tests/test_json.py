@@ -1,12 +1,14 @@
 """Queries over JSON text that SQL cannot state, against Python's own JSON module."""
 
 import json
+import random
 import re
 from collections import defaultdict
 
 import pytest
 from pyspark.sql.types import ArrayType, StructType
 
+from survey_lake.functions.json_slices import listed_objects
 from survey_lake.model import DOCUMENT, FLAG, LONG
 from survey_lake.operators.flatten import parse_lines
 from survey_lake.quality import landing
@@ -106,6 +108,82 @@ def test_randomly_damaged_lines_are_read_as_a_strict_parser_reads_them(spark):
     assert_same_rows(parse_lines(table, keep=["n"]), expected)
 
 
+def test_a_line_cannot_close_what_the_parser_puts_around_it(spark):
+    # The lines are made up, and all but the last three corrupted on purpose.
+    edge = r'{"_edge":"\u0001"}'
+    lines = ['{"id":1}],"x":[', '{"id":2}],"_closed":true} junk', '{"id":3}],"x":[{}', '{"id":4},{}]}', "{},{}"]
+    lines += ['{}],"values":[{},{"id":5}', f'{{"id":6}},{edge}]}} junk', f'{{}}],"values":[{edge},{{"id":7}}']
+    lines += [f'{{"id":8,"amount":"x"}},{edge}],"x":[0', '{"id":9,"_edge":[1]}', edge[:-1] + ',"id":10}', ' {"id":11}\r']
+    table = frame(spark, [{"line": line} for line in lines], "line string")
+    assert column(parse_lines(table), "id") == [*[None] * 9, 9, 10, 11]
+
+
+def record_texts(body: str) -> list[str]:
+    """The records of a body whose first list they are, without the white space between their tokens."""
+    body, texts = re.sub(r'("(?:[^"\\]|\\.)*")|\s+', r"\1", body), []
+    place = body.index("[")
+    for _ in json.loads(body)["records"]:
+        start, (_, place) = place + 1, json.JSONDecoder().raw_decode(body, place + 1)
+        texts.append(body[start:place])
+    return texts
+
+
+def test_unwrapping_gives_each_record_its_own_text(spark, folder):
+    expected = []
+    for response in records(Tables(spark, folder).api_pages().where("status = 200").drop("attempt", "status")):
+        body = response.pop("body") or ""
+        listed = (parsed(body) or {}).get("records")
+        if isinstance(listed, list) and all(isinstance(record, dict) for record in listed):
+            expected += [response | {"position": n, "record": text} for n, text in enumerate(record_texts(body), 1)]
+    assert expected
+    assert_same_rows(sources.json_unwrap_records(spark, folder), expected)
+
+
+def test_objects_are_sliced_at_any_depth_and_size_whatever_their_strings_hold(spark):
+    rng = random.Random(1)
+    scalars = ["1e400", "-0.10", "9" * 40, "null", "true", '"]}"', r'"\\"', r'"\"records\":[{"', r'" \u005B\n é😀"']
+
+    def tokens(depth, opening="{"):
+        inside = []
+        for _ in range(rng.randrange(4) if depth else 0):
+            key = [rng.choice(['"records"', *scalars[5:]]), ":"] if opening == "{" else []
+            inside += [",", *key, *rng.choice([[rng.choice(scalars)], tokens(depth - 1, rng.choice("[{"))])]
+        return [opening, *inside[1:], "}" if opening == "{" else "]"]
+
+    lists = [[tokens(4) for _ in range(rng.randrange(4))] for _ in range(300)]
+    lists += [[['{"a":[1]}']] * 50_000, [['{"a":' * 900, "1", "}" * 900]], [['{"a":"' + r"\"[ " * 200_000 + '"}']]]
+    rows = []
+    for listed in lists:
+        before = ['"records"', ":", *tokens(3, rng.choice("[{")), ",", '"n"', ":", "1", ","][: rng.choice([0, None])]
+        after = [",", r'"x\"records"', ":", *tokens(3, "[")][: rng.choice([0, None])]
+        elements = [token for element in listed for token in (",", *element)][1:]
+        body = ["{", *before, rng.choice(['"records"', r'"rec\u006Frds"']), ":", "[", *elements, "]", *after, "}"]
+        spaced = "".join(rng.choice(["", "", " ", "\r\n\t"]) + token for token in body)
+        rows.append({"body": spaced, "expected": ["".join(element) for element in listed]})
+    table = frame(spark, rows, "body string, expected array<string>")
+    assert table.where(listed_objects("body", "records") == table["expected"]).count() == len(rows)
+
+
+def test_inference_tells_numbers_by_their_spelling_and_reaches_any_depth(spark):
+    lines = ['{"whole": -7, "point": 100.0, "power": 1E2, "t1f": "1: true", "a.b": 1, "a": {"b": 2}, "x": 1, "x": false}']
+    lines += [f'{{"whole" : {10**400}, "power": 2, "\\"": ["\\\\", null], "deep": {"[" * 20}{{"": 1}}{"]" * 20}}}'] * 2
+    found = landing.infer_paths(frame(spark, [{"line": line} for line in lines], "line string"))
+    assert {row["path"]: (row["kind"], row["n_lines"]) for row in records(found)} == {
+        "whole": ("integer", 3),
+        "point": ("number", 1),
+        "power": ("number", 3),
+        "t1f": ("text", 1),
+        "a": ("object", 1),
+        "a.b": ("integer", 1),
+        "x": ("boolean", 1),
+        '"': ("array", 2),
+        '"[]': ("text", 2),
+        **{"deep" + "[]" * depth: ("array", 2) for depth in range(20)},
+        "deep" + "[]" * 20: ("object", 2),
+        "deep" + "[]" * 20 + ".": ("integer", 2),
+    }
+
+
 def test_inferred_paths(spark, folder):
     names = {dict: "object", list: "array", bool: "boolean", int: "integer", float: "number", str: "text"}
 

@@ -5,18 +5,29 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from survey_lake.lake import Lake
 from survey_lake.operators import queries as operators
 from survey_lake.operators.flatten import flatten_lines
 from survey_lake.operators.joins import with_summary
+from survey_lake.operators.paging import judge_days, read_pages
+from survey_lake.plans.merge import contest, merge
 from survey_lake.quality import queries as quality
 from survey_lake.reports import queries as reports
 from survey_lake.session import configure
 from survey_lake.sources import queries as sources
+from survey_lake.sources.store import Store
 from survey_lake.sources.tables import Tables
+from tests.compare import plan_of
 
 
-def plan_of(result) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
+def with_ancestors(plan: str):
+    """Each line of a plan, with the lines of the nodes above it from the top down."""
+    above = {}
+    for line in filter(None, plan.splitlines()):
+        depth = len(re.match(r"[ :+-]*", line)[0])
+        above = {level: node for level, node in above.items() if level < depth}
+        yield line, "\n".join(above.values())
+        above[depth] = line
 
 
 def test_curating_keeps_one_row_per_survey_before_its_only_shuffle(spark, small):
@@ -43,9 +54,38 @@ def test_a_date_range_reaches_the_scan(spark, small):
     )
 
 
-def test_counting_pages_shuffles_no_body(spark, small):
-    above_first_shuffle = plan_of(sources.page_counts(spark, small)).rpartition("Exchange")[0]
-    assert "body" not in above_first_shuffle
+def test_counting_pages_and_judging_days_shuffles_no_body(spark, small):
+    for result in (sources.page_counts(spark, small), judge_days(read_pages(Tables(spark, small).api_pages()))):
+        above_first_shuffle = plan_of(result).rpartition("Exchange")[0]
+        assert "body" not in above_first_shuffle
+
+
+def test_records_are_unwrapped_where_they_are_read_and_a_day_reaches_the_scan(spark, small):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    plan = plan_of(sources.api_paged_scan(session, small).where("day = '2024-10-02'"))
+    assert not re.search(r"\bExchange|Python|Arrow", plan)
+    assert re.search(r"api_pages.*PushedFilters: \[.*EqualTo\(day,2024-10-02", plan)
+
+
+def test_a_merge_shuffles_no_stored_row(spark, small, tmp_path, monkeypatch):
+    session, plans, stage = spark.newSession(), {}, Store.stage
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    current, tables = Lake(session, str(tmp_path), "stg", n_buckets=3).current, Tables(session, small)
+    for month in (1, 2):
+        merge(current, tables.raw_surveys().where(F.month("datalog") == month), tables.raw_revisions())
+
+    def noting(store, name, rows):
+        plans[name] = plan_of(rows)
+        return stage(store, name, rows)
+
+    monkeypatch.setattr(Store, "stage", noting)
+    contest(current, tables.raw_surveys())
+    for plan in (plans["contenders"], plans["won_ties"], plan_of(current.read("surveys"))):
+        above_scans = [above for node, above in with_ancestors(plan) if re.search("FileScan.*survey_lake_", node)]
+        assert len(above_scans) == 2
+        # Only the stored rows that a delivery has been matched with may move.
+        assert all("Join" in above and "Exchange" not in above.partition("Join")[2] for above in above_scans)
 
 
 @pytest.mark.parametrize(

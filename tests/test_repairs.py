@@ -1,7 +1,8 @@
-"""Retracting batches, erasing customers and upgrading the schema, also when they stop midway."""
+"""Retracting and reloading batches, erasing customers and upgrading the schema, also when they stop midway."""
 
 import json
-from datetime import date
+import re
+from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -10,16 +11,18 @@ from pyspark.sql import functions as F
 
 from survey_lake import cli
 from survey_lake.lake import Lake
-from survey_lake.model import SURVEYS
-from survey_lake.operators.flatten import flatten_lines
+from survey_lake.model import DOCUMENT, REVISIONS, SURVEYS
+from survey_lake.operators.flatten import flatten_lines, flatten_revisions, flatten_surveys
 from survey_lake.operators.versions import current_revisions, current_surveys
 from survey_lake.plans import erase, replay, upgrade
 from survey_lake.plans.rebuild import curate, normalize
+from survey_lake.plans.reload import reload
 from survey_lake.plans.retract import retract
+from survey_lake.plans.upkeep import vacuum
 from survey_lake.sources import store
 from survey_lake.sources.landing import append_lines
 from survey_lake.sources.tables import Tables
-from tests.compare import assert_same_rows, column, frame, records, utc
+from tests.compare import assert_same_rows, column, files_of, frame, records, utc
 
 CUTOFF = utc("2024-05-01")
 
@@ -28,10 +31,10 @@ def stop_at_switch(monkeypatch, number):
     """Make the given switch of any store fail, once."""
     create_marker, calls = store.create_marker, iter(range(1, 100))
 
-    def failing(spark, path):
+    def failing(*arguments):
         if next(calls) == number:
             raise OSError("stopped")
-        create_marker(spark, path)
+        create_marker(*arguments)
 
     monkeypatch.setattr(store, "create_marker", failing)
 
@@ -91,7 +94,7 @@ def test_a_stopped_erasure_completes_and_leaves_no_trace(spark, tmp_path, monkey
 
     for _ in range(2):
         erase.erase(archive, CUTOFF)
-        everything = [row for path in tmp_path.glob("[ab]/*/base") for row in records(spark.read.parquet(str(path)))]
+        everything = [row for path in tmp_path.glob("*/layer=*") for row in records(spark.read.parquet(str(path)))]
         assert len(everything) == 2 * 10
         assert "secret" not in repr(everything) and repr(everything).count("stays") == 2 * 4
         assert column(archive.read("raw_surveys"), "rating_value") == [None, None, None, 3, 3]
@@ -122,9 +125,56 @@ def test_the_commands_repair_a_lake(spark, lake, tmp_path):
     with pytest.raises(FileExistsError):
         cli.main(erasing)
 
-    assert cli.main(["upgrade", *where]) == cli.main(["retract", *where, "--first", "2024-06-02"]) == 0
-    assert column(upgrade.raw_tables(lake)["surveys"], "amount") == [None, None, None, Decimal("1.5")]
-    assert column(lake.surveys(), "id") == [1]
+    assert cli.main(["upgrade", *where]) == 0
+    assert column(upgrade.raw_tables(lake)["surveys"], "amount") == [None, Decimal("1.5")]
+    assert cli.main(["retract", *where, "--first", "2024-06-02"]) == 0
+    assert column(upgrade.raw_tables(lake)["surveys"], "id") == column(lake.surveys(), "id") == [1]
+
+    assert cli.main(["normalize", *where]) == cli.main(["refresh", *where]) == 0
+    assert column(lake.raw.read("surveys"), "id") == column(lake.surveys(), "id") == [1]
+    for command in (["reload", "--first", "2024-06-01", "--last", "2024-06-30"], ["normalize"]):
+        assert cli.main([*command, *where]) == 0
+        assert column(lake.raw.read("surveys"), "id") == [1, 2]
+
+
+def test_a_retraction_spares_later_batches_and_is_lifted_date_by_date(lake):
+    now = datetime.now(UTC)
+    times = [None, *[now - timedelta(days=back) for back in (4, 3, 2, 1, 0)], now + timedelta(hours=1)]
+    surveys = frame(lake.spark, [{"id": number, "datalog": time} for number, time in enumerate(times)], SURVEYS)
+    lake.retractions.add(times[2].date(), now.date())
+    lake.retractions.lift([times[3].date()])
+    remaining = lake.retractions.applied_to(surveys, frame(lake.spark, [], REVISIONS))
+    assert column(remaining["surveys"], "id") == [0, 1, 3, 6]
+
+
+def test_reloading_retracting_and_vacuuming_touch_only_their_own_dates(spark, lake, monkeypatch):
+    def documents(*deliveries):
+        rows = [{"id": survey, "datalog": f"2024-{day}", "revisions": [{}] * n} for survey, day, n in deliveries]
+        return frame(spark, rows, DOCUMENT)
+
+    def dates_touched(job, *arguments):
+        before = files_of(*lake.raw.read_all().values())
+        job(lake, *arguments)
+        return {re.search("=2024-(.*?)/", path)[1] for path in before ^ files_of(*lake.raw.read_all().values())}
+
+    stored = documents((1, "01-01", 1), (2, "01-02", 1), (3, "01-03", 1), (4, "never", 1), (5, "03-01", 0))
+    lake.raw.replace({"surveys": flatten_surveys(stored), "revisions": flatten_revisions(stored)})
+    landed = documents((6, "01-01", 1), (5, "01-02", 0), (7, "01-02", 0), (8, "01-04", 2), (9, "never", 1))
+    january = date(2024, 1, 2), date(2024, 1, 31)
+    stop_at_switch(monkeypatch, 1)
+    with pytest.raises(OSError, match="stopped"):
+        reload(lake, landed, *january)
+    assert column(lake.raw.read("surveys"), "id") == [1, 2, 3, 4, 5]
+    for _ in range(2):
+        assert dates_touched(reload, landed, *january) == {"01-02", "01-04"}
+        assert column(lake.raw.read("surveys"), "id") == [1, 3, 4, 5, 5, 7, 8]
+        assert column(lake.raw.read("revisions"), "satisfaction_survey_id") == [1, 3, 4, 8, 8]
+
+    assert dates_touched(vacuum) == {"01-02"}
+    assert dates_touched(vacuum) == set()
+    curate(lake)
+    assert dates_touched(retract, date(2024, 1, 3), date(2024, 2, 1)) == {"01-03", "01-04"}
+    assert column(lake.raw.read("surveys"), "id") == [1, 4, 5, 7]
 
 
 # For each field: JSON values and what is recovered from them, then values that give null.

@@ -1,21 +1,25 @@
 """Stored tables switch all at once, and survive a writer that stops."""
 
+import shutil
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from survey_lake.model import LONG, TEXT, struct
+from survey_lake.model import LONG, TEXT, TIME, struct
 from survey_lake.session import shared_folder
+from survey_lake.sources.files import create_marker, last_name_in, read_text
+from survey_lake.sources.layouts import ByDate, ByKey
 from survey_lake.sources.store import Change, Store, Table
-from tests.compare import column, frame
+from tests.compare import assert_same_rows, column, files_of, frame, utc
 
 ROWS = struct(key=LONG, value=TEXT)
 
 
 @pytest.fixture
 def store(spark, tmp_path):
-    return Store(spark, str(tmp_path), {"left": Table(ROWS, ("key",)), "right": Table(ROWS)}, max_steps=3)
+    return Store(spark, str(tmp_path), {"left": Table(ROWS, ("key",)), "right": Table(ROWS)}, max_layers=3)
 
 
 @pytest.fixture
@@ -38,15 +42,66 @@ def test_removing_a_key_affects_only_earlier_rows(store, rows):
     assert column(store.read("right"), "value") == ["x", "x"]
 
 
-def test_changes_are_folded_and_folders_reused(store, rows, tmp_path):
+def test_changes_are_folded_and_folders_reused(store, rows):
     for number in range(8):
         store.apply(
             {"left": Change(rows((1, str(number))), rows((1, None))), "right": Change(rows((number, "")))}, number + 1
         )
-    assert store.head() == (2, 1, 8)
+    assert (store.head().batches, store.head().depths("left")) == (8, {"": 2})
     assert column(store.read("left"), "value") == ["7"]
     assert column(store.read("right"), "key") == list(range(8))
-    assert {path.name for path in tmp_path.iterdir()} == {"a", "b", "commits"}
+    assert [layer.folder for layer in store.head().layers["left"]] == ["layer=a", "layer=9"]
+
+
+@pytest.mark.parametrize("unique", [True, False])
+def test_buckets_are_folded_in_turn(spark, rows, tmp_path, unique):
+    tables, expected = {"t": Table(ROWS, ("key",), ByKey(unique))}, dict.fromkeys([None, *range(30)], "first")
+    store = Store(spark, str(tmp_path / "with space"), tables, max_layers=2, n_buckets=4)
+    store.replace({"t": rows(*expected.items())})
+    for number, depths in enumerate([[2, 2, 2, 2], [1, 1, 3, 3], [1, 1, 2, 2]]):
+        changed = dict.fromkeys([None, *range(5 + 5 * number, 25 + 5 * number)], str(number))
+        store.apply({"t": Change(rows(*changed.items()), rows(*changed.items(), (number, expected.pop(number))))})
+        expected |= changed
+        assert sorted(store.head().depths("t").values()) == depths
+        assert_same_rows(store.read("t"), rows(*expected.items()))
+
+    asked = rows((None, "a"), (0, "b"), (4, "c"))
+    assert column(store.matching("t", asked), "value") == ["2", "first"]
+    assert column(store.beside("t", asked, F.col("value").alias("held")), "held") == [None, "2", "first"]
+
+    for folder in store.superseded():
+        shutil.rmtree(folder)
+    Store(spark, store.root, tables, n_buckets=2).replace(store.read_all())
+    assert store.head().depths("t") == {"bucket=0": 1, "bucket=1": 1}
+    assert_same_rows(store.matching("t", rows(*expected.items())), rows(*expected.items()))
+
+
+def test_a_date_is_replaced_and_read_without_the_files_of_others(spark, tmp_path):
+    def dated(**times):
+        return frame(spark, [{"at": time and utc(time), "value": value} for value, time in times.items()], schema)
+
+    schema = struct(at=TIME, value=TEXT)
+    store = Store(spark, str(tmp_path), {name: Table(schema, layout=ByDate("at")) for name in ("t", "u")})
+    old = dated(a="2024-01-01 23:59:59.999999", b="2024-01-02", c=None)
+    store.replace({"t": old, "u": old})
+    others = files_of(*store.read_all(["2024-01-01", None]).values())
+    assert others and not any("2024-01-02" in path for path in others)
+
+    with pytest.raises(ValueError, match="2024-01-03, which is not replaced"):
+        store.replace_dates({"t": dated(x="2024-01-03")}, ["2024-01-02"])
+    store.replace_dates({"t": dated(d="2024-01-02 05:00"), "u": dated()}, [date(2024, 1, 2)])
+    assert [column(table, "value") for table in store.read_all().values()] == [["a", "c", "d"], ["a", "c"]]
+    assert {path for path in files_of(*store.read_all().values()) if "2024-01-02" not in path} == others
+    assert store.dates() == {None, "2024-01-01", "2024-01-02"}
+    unused = ["t/layer=a/batch_date=2024-01-02", "u/layer=1/", "u/layer=a/batch_date=2024-01-02"]
+    assert store.superseded() == [f"{tmp_path}/{folder}" for folder in unused]
+
+
+def test_a_marker_is_never_overwritten(spark, tmp_path):
+    create_marker(spark, f"{tmp_path}/1", "first")
+    with pytest.raises(FileExistsError):
+        create_marker(spark, f"{tmp_path}/1", "second")
+    assert (last_name_in(spark, str(tmp_path)), read_text(spark, f"{tmp_path}/1")) == ("1", "first")
 
 
 @pytest.mark.parametrize("whole", [True, False])

@@ -1,9 +1,11 @@
 """Streams: what each batch changes, and what a stop at the worst moment changes."""
 
+import json
 import os
 import time
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -135,6 +137,34 @@ def test_polling_halts_before_an_incomplete_day(lake):
     assert read_lines(lake.spark, lake.landing).count() == 7
 
 
+def test_following_needs_no_earlier_file_and_keeps_only_open_days(lake, tmp_path, monkeypatch):
+    def follow(*pages):
+        rows = [
+            {"feed_id": 1, "day": date(2024, 1, day), "page": page, "attempt": 1, "status": 200, "body": body}
+            for day, page in pages
+            for body in [json.dumps({"records": [{"id": day}] if page == 1 else []})]
+        ]
+        frame(lake.spark, rows, RESPONSES).coalesce(1).write.parquet(str(inbox), "append")
+        zones.follow_responses(lake, str(inbox), as_of=today).awaitTermination()
+        for path in inbox.glob("*.parquet"):
+            path.unlink()
+        waiting = [day.day for day in column(zones.open_days(lake).read("responses"), "day")]
+        return column(lake.cursors.read(), "content"), waiting
+
+    inbox = tmp_path / "inbox"
+    today = frame(lake.spark, [{"feed_id": 1, "today": date(2024, 1, 9)}], "feed_id long, today date")
+    lake.cursors.start(1, date(2024, 1, 2))
+    assert follow((1, 1), (2, 1), (2, 1), (3, 2), (4, 1), (4, 2)) == (["2024-01-02"], [2, 3, 4, 4])
+
+    # This run stops after it has moved the cursor, but before it has saved the open days.
+    with monkeypatch.context() as stopped, pytest.raises(StreamingQueryException):
+        stopped.setattr(store_module.Store, "apply", Mock(side_effect=OSError("stopped")))
+        follow((2, 1), (2, 2), (3, 1), (6, 1))
+    assert follow((5, 1), (5, 2)) == (["2024-01-05"], [5, 5, 6])
+    landed = [json.loads(line)["id"] for line in column(read_lines(lake.spark, lake.landing), "line")]
+    assert [survey for survey in landed if survey != 4] == [2, 3, 5] and 4 in landed
+
+
 def test_a_file_with_an_old_date_is_not_skipped(lake):
     Path(lake.landing).mkdir(parents=True)
     for survey, modified in ((1, time.time()), (2, utc("2001-01-01").timestamp())):
