@@ -23,7 +23,9 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 
 _ORDERS, _BUCKET_BITS = (2, 4), 18
-_SEGMENT_BYTES, _ITERATIONS = 24, 8
+_SEGMENT_BYTES = 24
+# A text's estimate has converged once no share moves by more than this.
+_TOLERANCE = 1e-4
 # Neighbouring n-grams overlap, so together they say less than their number suggests.
 _TEMPERATURE = 4.0
 _LETTERS = bytes(value if value >= 0x80 or chr(value).isalpha() else 0x20 for value in range(256))
@@ -41,7 +43,8 @@ class LanguageModel:
 def train(labelled: DataFrame) -> LanguageModel:
     """Count the n-grams of every ``text`` under its ``lang``. Rows that lack either are ignored.
 
-    Repeated rows count each time. Without any usable row the model knows no language.
+    Repeated rows count each time. Without any usable row the model knows no language. More than
+    ``MAX_LANGUAGES`` different labels raise an error, since such a model could not be broadcast.
     """
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", _padded(F.col("text")))
     languages = sorted(row.lang for row in labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
@@ -70,15 +73,14 @@ def train(labelled: DataFrame) -> LanguageModel:
     return LanguageModel(languages, np.log(0.98 * shares + 0.02 * pooled + 1e-7))
 
 
-def identify(
-    spark: SparkSession, model: LanguageModel, text: Column, max_mixed: int = 3, penalty: float = 2.0
-) -> Column:
+def identify(spark: SparkSession, model: LanguageModel, text: Column, penalty: float = 2.0) -> Column:
     """A struct of the whole text's main ``lang``, its ``score``, and its ``mixture`` of languages and shares.
 
     The score is the main language's share times the certainty that this part is in that language.
-    A further language, up to ``max_mixed``, must raise the log-likelihood by ``penalty`` times the
+    Each further language, of any number, must raise the log-likelihood by ``penalty`` times the
     logarithm of the number of segments. Ties go to the language that sorts first. A text that is null
     or has no letter, and any text if the model knows no language, is ``und`` with score 0 and no mixture.
+    A very long text is judged whole, by one task.
     """
     shared = spark.sparkContext.broadcast(vars(model))
 
@@ -90,7 +92,7 @@ def identify(
         shares[-1] = ~readable
         if readable.any():
             evidence, offsets = _segment_evidence(known, texts.filter(readable))
-            shares[:-1, readable], score[readable] = _best_mixture(evidence, offsets, max_mixed, penalty)
+            shares[:-1, readable], score[readable] = _best_mixture(evidence, offsets, penalty)
         text_of, language = np.nonzero(shares[:-1].T)
         order = np.lexsort((-shares[language, text_of], text_of))
         parts = [names.take(language[order]), pa.array(shares[language, text_of][order])]
@@ -102,7 +104,12 @@ def identify(
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, whose ``text`` has a language with at least ``min_score``."""
+    """The rows, unchanged, whose ``text`` has a language with at least ``min_score``.
+
+    A model that knows no language cannot tell texts apart, so it rejects only those without a letter.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.select(F.struct("*").alias("row"), identify(docs.sparkSession, model, F.col("text")).alias("found"))
     return found.where((F.size("found.mixture") > 0) & (F.col("found.score") >= min_score)).select("row.*")
 
@@ -136,18 +143,22 @@ def _segment_evidence(model: LanguageModel, padded: pa.Array) -> tuple[np.ndarra
     return (evidence - evidence.max(axis=0)) / _TEMPERATURE, offsets_of(n_segments)
 
 
-def _best_mixture(
-    evidence: np.ndarray, offsets: np.ndarray, max_mixed: int, penalty: float
-) -> tuple[np.ndarray, np.ndarray]:
+def _best_mixture(evidence: np.ndarray, offsets: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
     """The shares of the languages in each text, and its score."""
     likelihoods, n_segments = np.exp(np.maximum(evidence, -40)), np.diff(offsets)
-    everything, _ = _fit_shares(likelihoods, offsets, np.ones((len(evidence), len(n_segments)), bool))
+    everything, ceiling = _fit_shares(likelihoods, n_segments, np.ones((len(evidence), len(n_segments)), bool))
     rank = np.argsort(np.argsort(-everything, axis=0, kind="stable"), axis=0)
-    best, best_fit = everything, np.full(len(n_segments), -np.inf)
-    for size in range(1, min(max_mixed, len(evidence)) + 1):
-        shares, fit = _fit_shares(likelihoods, offsets, rank < size, _ITERATIONS if size > 1 else 0)
-        fit = fit - penalty * size * np.log(n_segments + 1)
-        best, best_fit = np.where(fit > best_fit, shares, best), np.maximum(fit, best_fit)
+    best, best_fit, price = everything, np.full(len(n_segments), -np.inf), penalty * np.log(n_segments + 1)
+    for size in range(1, len(evidence) + 1):
+        # No set fits better than all languages together, which soon rules out larger sets for most texts.
+        hopeful = ceiling - size * price > best_fit
+        if not hopeful.any():
+            break
+        own = likelihoods.compress(np.repeat(hopeful, n_segments), axis=1)
+        shares, fit = _fit_shares(own, n_segments[hopeful], rank[:, hopeful] < size)
+        fit -= size * price[hopeful]
+        best[:, hopeful] = np.where(fit > best_fit[hopeful], shares, best[:, hopeful])
+        best_fit[hopeful] = np.maximum(fit, best_fit[hopeful])
 
     main, text_of = best.argmax(axis=0), owners(offsets)
     joint = likelihoods * best[:, text_of]
@@ -158,14 +169,19 @@ def _best_mixture(
     return best, np.clip(best.max(axis=0) * certainty, 0, 1)
 
 
-def _fit_shares(
-    likelihoods: np.ndarray, offsets: np.ndarray, allowed: np.ndarray, iterations: int = _ITERATIONS
-) -> tuple[np.ndarray, np.ndarray]:
+def _fit_shares(likelihoods: np.ndarray, n_segments: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Expectation-maximisation over each text's ``allowed`` languages: the shares, and their log-likelihood."""
-    n_segments = np.diff(offsets)
-    shares = (allowed / allowed.sum(axis=0)).astype(np.float32)
-    for _ in range(iterations):
-        joint = likelihoods * np.repeat(shares, n_segments, axis=1)
-        shares = np.add.reduceat(joint / joint.sum(axis=0), offsets[:-1], axis=1) / n_segments.astype(np.float32)
+
+    def per_text_sum(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values, offsets_of(sizes)[:-1], axis=-1)
+
+    shares, moving, own = allowed / allowed.sum(axis=0), np.arange(len(n_segments)), likelihoods
+    while len(moving):
+        sizes = n_segments[moving]
+        joint = own * np.repeat(shares[:, moving], sizes, axis=1)
+        updated = per_text_sum(joint / joint.sum(axis=0), sizes) / sizes
+        moved = np.abs(updated - shares[:, moving]).max(axis=0) > _TOLERANCE
+        shares[:, moving] = updated
+        moving, own = moving[moved], own.compress(np.repeat(moved, sizes), axis=1)
     mixed = (likelihoods * np.repeat(shares, n_segments, axis=1)).sum(axis=0)
-    return shares, np.add.reduceat(np.log(mixed), offsets[:-1])
+    return shares, per_text_sum(np.log(mixed), n_segments)

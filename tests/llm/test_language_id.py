@@ -1,11 +1,14 @@
 """Language identification, by held-out accuracy and on made-up mixtures."""
 
 import random
+from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from survey_lake.llm import language_id, queries
+from survey_lake.llm.texts import offsets_of
 from tests.compare import column, frame, records
 from tests.llm.corpus import documents, exported
 
@@ -55,6 +58,39 @@ def test_the_shares_of_a_mixture_are_estimated(spark, model):
     ]
 
 
+def test_any_number_of_languages_is_found(spark):
+    def words(letters, seed):
+        rng = random.Random(seed)
+        return " ".join("".join(rng.choices(letters, k=5)) for _ in range(300))
+
+    alphabets = ["abcd", "efgh", "ijkl", "mnop", "qrst", "uvwx"]
+    many = language_id.train(labelled(spark, [(letters, words(letters, 1)) for letters in alphabets]))
+    texts = [" ".join(words(letters, 2) for letters in alphabets[:size]) for size in range(1, 7)]
+    for size, found in enumerate(identified(spark, many, texts), 1):
+        shares = {part["lang"]: part["share"] for part in found["mixture"]}
+        assert shares == dict.fromkeys(alphabets[:size], pytest.approx(1 / size, abs=0.02))
+
+
+def test_the_chosen_mixture_is_the_best_of_all_sets_of_languages():
+    def fitted(likelihoods, chosen):
+        shares = np.isin(range(5), chosen) / len(chosen)
+        for _ in range(300):
+            shares = (likelihoods * shares[:, None] / (shares @ likelihoods)).mean(axis=1)
+        return np.log(shares @ likelihoods).sum() - 2 * len(chosen) * np.log(likelihoods.shape[1] + 1), shares.tolist()
+
+    rng, sets = np.random.default_rng(1), [own for size in range(1, 6) for own in combinations(range(5), size)]
+    spoken = [rng.choice(5, rng.integers(1, 90), p=rng.dirichlet([0.6] * 5)) for _ in range(25)]
+    texts = [np.where(np.arange(5)[:, None] == own, 0, -rng.uniform(5, 9, (5, len(own)))) for own in spoken]
+    found, _ = language_id._best_mixture(np.hstack(texts), offsets_of(list(map(len, spoken))), penalty=2)
+    expected = [max(fitted(np.exp(evidence), chosen) for chosen in sets)[1] for evidence in texts]
+    assert found.T == pytest.approx(np.array(expected), abs=1e-3)
+
+
+def test_too_many_labels_are_refused(spark):
+    with pytest.raises(ValueError, match="more than"):
+        language_id.train(labelled(spark, [(str(n), "x") for n in range(language_id.MAX_LANGUAGES + 1)]))
+
+
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
     found = identified(spark, model, [None, "", " \n", "12 + 3", "… ☃ €", "x", "漢"])
     assert found[:5] == [{"lang": "und", "score": 0.0, "mixture": []}] * 5
