@@ -15,6 +15,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from survey_lake.operators.ordered import previous, scan_groups
+
 _MESSAGES = "array<struct<role string, texts array<string>>>"
 _RENDERED = "struct<size long, pieces array<string>, spans array<struct<start long, end long>>>"
 
@@ -61,14 +63,23 @@ def format_conversations(
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. The spans are the ranges of code points, from 0
     and without their end, that hold the texts of ``trained_role``. A new part begins at every multiple of
-    ``turns_per_part``, so that a huge conversation is spread over tasks; its parts add up to a valid rendering.
+    ``turns_per_part``, so that a huge conversation is spread over tasks. A message may go on in the next part,
+    and the parts always add up to the same rendering.
 
     A null role or text is empty. Turns without a number come last, in a part without a number. Ties
     are ordered by role and text, and repeated rows are all rendered. A null ``conv_id`` is one conversation.
+    An empty table gives no rows.
     """
     turn = F.struct("turn", *[F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")])
-    part = F.expr(f"turn div {turns_per_part}").alias("part")
-    collected = turns.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    turns = turns.select("conv_id", F.expr(f"turn div {turns_per_part}").alias("part"), turn.alias("turn"))
+    collected = (
+        turns.unionByName(_seams(turns), allowMissingColumns=True)
+        .groupBy("conv_id", "part")
+        .agg(
+            F.sort_array(F.collect_list("turn")).alias("turns"),
+            *[(F.count_if(F.col("open_at") == end) > 0).alias(f"open_at_{end}") for end in ("start", "end")],
+        )
+    )
 
     def merge(messages: Column, turn: Column) -> Column:
         last, texts = F.try_element_at(messages, F.lit(-1)), F.array(template.escape(turn["text"]))
@@ -77,18 +88,26 @@ def format_conversations(
         begun = F.concat(messages, F.array(F.struct(turn["role"].alias("role"), texts.alias("texts"))))
         return F.when(last["role"] == turn["role"], extended).otherwise(begun)
 
-    def pieces_of(message: Column) -> Column:
+    def pieces_of(message: Column, goes_on: Column, left_open: Column) -> Column:
         header = F.concat(F.lit(template.opening), template.escape(message["role"]), F.lit(template.body))
+        last = F.size(message["texts"]) - 1
         return F.transform(
             message["texts"],
             lambda text, place: F.struct(
-                F.when(place == 0, header).otherwise(template.more).alias("before"),
+                F.when((place == 0) & ~goes_on, header).otherwise(template.more).alias("before"),
                 text.alias("text"),
-                F.when(place == F.size(message["texts"]) - 1, template.closing).otherwise("").alias("after"),
+                F.when((place == last) & ~left_open, template.closing).otherwise("").alias("after"),
                 (message["role"] == trained_role).alias("trained"),
             ),
         )
 
+    def all_pieces(messages: Column) -> Column:
+        def of_message(message: Column, place: Column) -> Column:
+            is_first, is_last = place == 0, place == F.size(messages) - 1
+            return pieces_of(message, is_first & F.col("open_at_start"), is_last & F.col("open_at_end"))
+
+        return F.flatten(F.transform(messages, of_message))
+
     def append(done: Column, piece: Column) -> Column:
         start = done["size"] + F.length(piece["before"])
         end = start + F.length(piece["text"])
@@ -102,10 +121,18 @@ def format_conversations(
     def finish(done: Column) -> Column:
         return F.array(F.struct(F.array_join(done["pieces"], "").alias("text"), done["spans"].alias("loss_spans")))
 
-    messages = F.aggregate("turns", F.array().cast(_MESSAGES), merge)
+    pieces = F.aggregate("turns", F.array().cast(_MESSAGES), merge, all_pieces)
     nothing = F.struct(F.lit(0), F.array(), F.array()).cast(_RENDERED)
-    rendered = F.aggregate(F.flatten(F.transform(messages, pieces_of)), nothing, append, finish)
-    return collected.select("conv_id", "part", F.inline_outer(rendered))
+    return collected.select("conv_id", "part", F.inline_outer(F.aggregate(pieces, nothing, append, finish)))
+
+
+def _seams(turns: DataFrame) -> DataFrame:
+    """A row for each end of a part at which a message goes on in the neighbouring part. No text is read."""
+    speaker = F.struct("turn.turn", "turn.role")
+    ends = turns.groupBy("conv_id", "part").agg(F.min(speaker).alias("first"), F.max(speaker).alias("last"))
+    ends = scan_groups(ends, ["conv_id"], [F.asc_nulls_last("part")], before=previous(F.struct("part", "last.role")))
+    seams = ends.where("before.role = first.role")
+    return seams.selectExpr("conv_id", "stack(2, before.part, 'end', part, 'start') AS (part, open_at)")
 
 
 def read_turns(text: Column, template: Template = Template()) -> Column:
@@ -132,26 +159,16 @@ def audit(formatted: DataFrame, template: Template = Template()) -> DataFrame:
     They are ``n_turns``, ``turns_sha256`` (role and text of each turn, each followed by a line break),
     ``loss_chars``, ``loss_sha256`` and ``formatted_chars``. A digest needs its whole conversation in one row.
     """
-    parts = formatted.select(
-        "conv_id",
-        "part",
-        F.length("text").alias("n_chars"),
-        read_turns(F.col("text"), template).alias("turns"),
-        read_loss_text(F.col("text"), F.col("loss_spans"), template).alias("loss"),
-    )
+    loss = read_loss_text(F.col("text"), F.col("loss_spans"), template).alias("loss")
+    parts = F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", "text", loss))).alias("parts")
+    joined = [F.array_join(f"parts.{name}", "").alias(name) for name in ("text", "loss")]
+    whole = formatted.groupBy("conv_id").agg(parts).select("conv_id", *joined)
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    part = F.struct(F.isnull("part"), "part", F.array_join(lines, "").alias("lines"), "loss")
-    whole = parts.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sum(F.length("loss")).alias("loss_chars"),
-        F.sum("n_chars").alias("formatted_chars"),
-        F.sort_array(F.collect_list(part)).alias("parts"),
-    )
-    return whole.select(
+    return whole.withColumn("turns", read_turns(F.col("text"), template)).select(
         "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("parts.lines", ""), 256).alias("turns_sha256"),
-        "loss_chars",
-        F.sha2(F.array_join("parts.loss", ""), 256).alias("loss_sha256"),
-        "formatted_chars",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.length("text").cast("long").alias("formatted_chars"),
     )

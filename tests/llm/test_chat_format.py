@@ -3,6 +3,7 @@
 import hashlib
 import random
 from collections import defaultdict
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,19 +20,31 @@ def turns_of(spark, rows):
     return turns.withColumns({"part": F.lit("clash"), "turns": F.lit(1)})
 
 
-def digests(rows):
+def digests(rows, template=Template()):
+    def escaped(text):
+        text = text.replace("\\", "\\\\")
+        for control in template.controls:
+            text = text.replace(control, f"{control[0]}\\{control[1:]}")
+        return text
+
     conversations = defaultdict(list)
     for conv_id, turn, role, text in rows:
         conversations[conv_id].append((turn is None, turn or 0, role or "", text or ""))
     for conv_id, turns in conversations.items():
         lines = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(turns))
         loss = "".join(text for *_, role, text in sorted(turns) if role == "assistant")
+        rendering = "".join(
+            f"{template.opening}{escaped(role)}{template.body}"
+            f"{template.more.join(escaped(text) for *_, text in message)}{template.closing}"
+            for role, message in groupby(sorted(turns), key=lambda turn: turn[2])
+        )
         yield {
             "conv_id": conv_id,
             "n_turns": len(turns),
             "turns_sha256": hashlib.sha256(lines.encode()).hexdigest(),
             "loss_chars": len(loss),
             "loss_sha256": hashlib.sha256(loss.encode()).hexdigest(),
+            "formatted_chars": len(rendering),
         }
 
 
@@ -52,7 +65,20 @@ def test_every_turn_is_read_back_exactly(spark, template, turns_per_part):
     rows += [*rows[:20], (50, 0, "assistant", None), (51, 0, "assistant", "long é\n" * 200_000)]
     rows += [(52, turn, rng.choice(roles), str(turn)) for turn in range(1500)]
     formatted = format_conversations(turns_of(spark, rows), template, turns_per_part=turns_per_part)
-    assert_same_rows(audit(formatted, template).drop("formatted_chars"), list(digests(rows)))
+    assert_same_rows(audit(formatted, template), list(digests(rows, template)))
+
+
+def test_the_rendering_does_not_depend_on_the_size_of_the_parts(spark):
+    rng = random.Random(1)
+    choices = [None, 1, 2], [None, *range(-4, 12), 511, 512], ["user", "assistant", "assistant", None]
+    turns, renderings = turns_of(spark, [(*map(rng.choice, choices), str(n)) for n in range(60)]), []
+    for turns_per_part in (1, 3, 512):
+        whole = defaultdict(str)
+        parts = records(format_conversations(turns, turns_per_part=turns_per_part))
+        for row in sorted(parts, key=lambda row: (row["part"] is None, row["part"] or 0)):
+            whole[row["conv_id"]] += row["text"]
+        renderings.append(whole)
+    assert renderings[0] == renderings[1] == renderings[2]
 
 
 def test_a_text_cannot_forge_a_marker(spark):
@@ -74,4 +100,4 @@ def test_no_turns(spark):
 
 def test_the_exported_conversations(spark, small):
     rows = [tuple(row.values()) for row in exported(small, "conversations")]
-    assert_same_rows(audit(format_conversations(turns_of(spark, rows))).drop("formatted_chars"), list(digests(rows)))
+    assert_same_rows(audit(format_conversations(turns_of(spark, rows))), list(digests(rows)))
