@@ -7,13 +7,14 @@ A bucket's sequences are then shuffled and dealt into batches that fill a budget
 
 import base64
 import os
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,9 +26,8 @@ from survey_lake.operators.ordered import scan_groups, sum_before
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 # How the public byte-level vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Merging takes quadratic time in the length of a word. Blocks therefore end between a word and a
-# space, where the pattern splits anyway; only a stretch of 8,192 characters without such a place is cut.
-_BLOCK = re.compile(r".{1,8192}\Z|.{0,8191}\S(?= )|.{8192}", re.DOTALL)
+# The tokenizer's own matcher gives up on a word or gap of a million characters, so longer texts are split here.
+_LONG_TEXT = 1 << 18
 _SHARD_TOKENS = 1 << 16
 
 
@@ -55,18 +55,27 @@ class Vocabulary:
         return np.dtype("<u2" if self.end_of_text < 1 << 16 else "<u4")
 
 
+def _encoding(ranks: dict[bytes, int], pattern: str) -> tiktoken.Encoding:
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
 def tokenize(docs: DataFrame, vocabulary: Vocabulary, max_length: int) -> DataFrame:
     """Each text and its end mark in parts of ``max_length``: ``doc_id``, ``part``, ``n_tokens`` and ``tokens``."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary.ranks)
     pattern, dtype, end = vocabulary.pattern, vocabulary.dtype, np.array([vocabulary.end_of_text], np.uint32)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=shared.value, special_tokens={})
+        encoding, unsplit = _encoding(shared.value, pattern), None
         for piece in (batch[rows] for batch in batches for rows in pieces(batch["text"])):
             sequences = []
             for row, text in enumerate(piece["text"].to_pylist()):
-                blocks = [encoding.encode_to_numpy(block, disallowed_special=()) for block in _BLOCK.findall(text)]
-                ids = np.concatenate([*blocks, end]).astype(dtype)
+                if len(text) <= _LONG_TEXT:
+                    ids = encoding.encode_to_numpy(text, disallowed_special=())
+                else:
+                    unsplit = unsplit or _encoding(shared.value, "(?s).+")
+                    words = (unsplit.encode_ordinary(word[0]) for word in regex.finditer(pattern, text))
+                    ids = np.fromiter(chain.from_iterable(words), np.uint32)
+                ids = np.concatenate([ids, end]).astype(dtype)
                 cuts = enumerate(range(0, len(ids), max_length))
                 sequences += [(row, part, ids[start : start + max_length]) for part, start in cuts]
             rows, parts, tokens = zip(*sequences)
@@ -108,6 +117,7 @@ def pack(
     A batch holds as many sequences of one bucket as fit ``token_budget`` with their padding; only the last
     of a bucket may hold fewer. Batches are numbered from 0 without gaps, and the result does not depend on
     partitioning. No token is lost. A null or empty text gives no sequence, and repeated rows are each packed.
+    A very long text is tokenized whole, by one task. An empty table gives no batch.
     """
     if not (n_buckets >= 1 and 1 <= max_length <= token_budget):
         raise ValueError("there must be a bucket, and token_budget must hold one sequence of max_length")

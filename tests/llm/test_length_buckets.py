@@ -9,7 +9,7 @@ import pytest
 import tiktoken
 
 from survey_lake.llm import queries
-from survey_lake.llm.length_buckets import Vocabulary, collate, optimal_boundaries, pack
+from survey_lake.llm.length_buckets import Vocabulary, collate, optimal_boundaries, pack, tokenize
 from tests.compare import assert_same_rows, records
 from tests.llm.corpus import ODD_TEXTS, documents, exported, numbered, prose
 
@@ -78,6 +78,13 @@ def test_repeated_rows_rows_without_ids_and_one_endless_word(spark, vocabulary,
     assert (len(tokens[1]), len(tokens[None]), encoding.decode(tokens[2][:-1])) == (4, 2, "z" * 300_000)
 
 
+def test_long_texts_have_the_ids_of_the_uncut_text(spark, vocabulary, encoding):
+    texts = ["information\n" * 1000, "It's  12 é\n\n  x!?" * 20_000, "z" * 300_001, " " * 1_200_000 + "a"]
+    tokens = tokens_by_document(records(tokenize(documents(spark, [*enumerate(texts)]), vocabulary, 999)), vocabulary)
+    assert [tokens[row][:-1] for row in range(3)] == list(map(encoding.encode_ordinary, texts[:3]))
+    assert tokens[3][:-1] == encoding.encode_ordinary(" ") * 1_199_999 + encoding.encode_ordinary(" a")
+
+
 def test_no_documents(spark, vocabulary):
     assert pack(documents(spark, [(1, None)]), vocabulary).count() == 0
     assert pack(documents(spark, []), vocabulary).count() == 0
