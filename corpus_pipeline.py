@@ -1,7 +1,8 @@
 """From raw documents to training batches: identify, deduplicate, decontaminate and pack.
 
 Each stage is a function of the session, the documents that the stage before kept, and the folder of
-input tables. All but the last return the columns that they were given.
+input tables. All but the last return the columns that they were given, whatever further ones are called.
+In every stage an empty table gives an empty result, and a very long text is worked on whole, by one task.
 """
 
 from argparse import ArgumentParser
@@ -16,32 +17,51 @@ from survey_lake.llm.scratch import Scratch
 from survey_lake.session import configure, start_session
 
 
-def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters or without a main language. The model learns from their own ``lang``."""
+def keep_identified_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: language_id.LanguageModel | None = None
+) -> DataFrame:
+    """Drop documents without letters, null ones included, or without a main language.
+
+    Unless a ``model`` is given, one learns from the documents' own ``lang``; if that is all null, only documents
+    without letters go. Repeated rows stay or go together, and a tie between languages goes to the first by name.
+    """
     configure(spark)
-    return language_id.keep_identified(docs, language_id.train(docs))
+    return language_id.keep_identified(docs, model or language_id.train(docs))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that resemble an earlier one, then documents without any word; ``n_chars`` follows the text."""
+    """Drop lines that resemble an earlier one, then documents without any word; an ``n_chars`` follows the text.
+
+    Of equal lines the first in the document with the least id stays. Repeated rows are one document and all stay,
+    and a row without an id loses no line.
+    """
     configure(spark)
-    shortened = line_dedup.remove_similar_lines(docs)
-    return shortened.where(F.col("text").rlike(r"\S")).withColumn("n_chars", F.length("text").cast("long"))
+    kept = line_dedup.remove_similar_lines(docs).where(F.col("text").rlike(r"\S"))
+    return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that five-word shingles link at a similarity of 0.8."""
+    """Keep the first document of each group that five-word shingles link at a similarity of 0.8.
+
+    The first is the one with the least id, in all of its repeated rows. Rows without an id or without words stay.
+    """
     configure(spark)
     return shingle_join.keep_one_per_group(docs, width=5, similarity=0.8)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that quote ten words in a row of an item of the ``benchmark`` table, or all of a shorter one."""
+    """Drop documents that quote ten words in a row of an item of the ``benchmark`` table, or all of a shorter one.
+
+    Each row is judged by itself, repeated or not. Null and empty texts quote nothing.
+    """
     return decontamination.remove_documents(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize what is left and deal it into batches; one row per sequence."""
+    """Tokenize what is left and deal it into batches; one row per sequence.
+
+    Repeated rows are each packed, null and empty texts give nothing, and a hash orders the sequences of a bucket.
+    """
     configure(spark)
     return length_buckets.pack(docs, length_buckets.Vocabulary.load())
 
