@@ -44,5 +44,11 @@ def test_each_stage_removes_its_own_cases_and_no_clean_document(spark, tmp_path)
     assert column(spark.read.parquet(f"{folder}/batches"), "doc_id") == kept["decontamination"]
 
 
+def test_a_corpus_without_labels_keeps_every_text_that_has_a_letter(spark):
+    rows = [(doc_id, text, None, None, None, None) for doc_id, text in enumerate(["é", None, "42", "long " * 10**5])]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    assert column(corpus_pipeline.keep_identified_languages(spark, docs, ""), "doc_id") == [0, 3]
+
+
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).count() == 0
