@@ -1,5 +1,6 @@
 """Who is likely to give a bad rating, and who can then be won back."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression
@@ -15,18 +16,25 @@ from survey_lake.models import held_out
 from survey_lake.operators.versions import first_versions
 from survey_lake.session import materialize
 
-# Features are hashed into at most this many coefficients, however many stores and employees there are.
+# The coefficients are held in memory, by the driver and by each task.
 MAX_COEFFICIENTS = 1 << 22
 
 
 def predict_outcome(
-    rows: DataFrame, outcome: str, features: Mapping[str, Column], name: str, penalty: float = 20.0
+    rows: DataFrame,
+    outcome: str,
+    features: Mapping[str, Column],
+    name: str,
+    penalty: float = 20.0,
+    max_coefficients: int | None = MAX_COEFFICIENTS,
 ) -> DataFrame:
     """Each ``id`` with ``held_out``, its ``outcome`` and, under ``name``, the probability of it being true.
 
     A logistic regression learns from the rows that have an outcome and are not held out. Text features
     are categories, numbers are used as they are, and null or unseen values count for nothing. The
     penalty is not scaled per feature, so a rarely seen store or employee stays near the average.
+    Values are hashed into eight times as many coefficients as there are values, but no more than
+    ``max_coefficients`` unless that is None; beyond it, ever more values share one.
     """
     shown = ["id", "held_out", outcome]
     inputs = [value.alias(feature) for feature, value in features.items()]
@@ -38,7 +46,7 @@ def predict_outcome(
     if n_true in (0, n):
         return rows.select(*shown, F.lit((n_true + 1) / (n + 2)).alias(name))
 
-    width = min(MAX_COEFFICIENTS, 1 << (8 * sum(n_values)).bit_length())
+    width = min(max_coefficients or math.inf, 1 << (8 * sum(n_values)).bit_length())
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=width)
     learner = LogisticRegression(regParam=penalty / n, standardization=False, maxIter=25)
     model = learner.fit(hasher.transform(training).select("features", F.col(outcome).cast("double").alias("label")))
@@ -63,13 +71,16 @@ def _purchase_features() -> dict[str, Column]:
     }
 
 
-def detractor_risk(surveys: DataFrame) -> DataFrame:
+def detractor_risk(surveys: DataFrame, max_coefficients: int | None = MAX_COEFFICIENTS) -> DataFrame:
     """The probability of a bad rating for every survey, rated or not, from the purchase alone."""
     labelled = surveys.withColumn("is_detractor", F.when(is_rating(), in_class("detractor")))
-    return predict_outcome(labelled, "is_detractor", _purchase_features(), "risk", penalty=5.0)
+    features = _purchase_features()
+    return predict_outcome(labelled, "is_detractor", features, "risk", penalty=5.0, max_coefficients=max_coefficients)
 
 
-def recovery_propensity(deliveries: DataFrame, surveys: DataFrame) -> DataFrame:
+def recovery_propensity(
+    deliveries: DataFrame, surveys: DataFrame, max_coefficients: int | None = MAX_COEFFICIENTS
+) -> DataFrame:
     """The probability that a survey whose first version was bad ends up rated 7 or more.
 
     Only the first version is used, since that is all an operator has when choosing whom to call.
@@ -85,4 +96,6 @@ def recovery_propensity(deliveries: DataFrame, surveys: DataFrame) -> DataFrame:
         "commented": has_text("rating_comment"),
         "reachable": has_text("customer_phone"),
     }
-    return predict_outcome(detractors, "recovered", features, "propensity", penalty=50.0)
+    return predict_outcome(
+        detractors, "recovered", features, "propensity", penalty=50.0, max_coefficients=max_coefficients
+    )

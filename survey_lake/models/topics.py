@@ -1,5 +1,7 @@
 """The recurring topics of the comments, by latent Dirichlet allocation."""
 
+import math
+
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.ml.functions import vector_to_array
@@ -12,20 +14,27 @@ from survey_lake.functions.vectors import sparse_vector
 from survey_lake.reports.motives import POLARITIES
 from survey_lake.session import materialize
 
-# Words are hashed into at most this many slots, so the model's size does not grow with the vocabulary.
-MAX_SLOTS = 1 << 18
-
-# Each iteration of online learning looks at a fresh batch of about this many comments at most.
-_BATCH_SIZE = 50_000
 _COLUMNS = "month date, topic int, terms string, n_comments bigint, share double, unticked_share double"
 
 
-def topics_by_month(surveys: DataFrame, n_topics: int = 12, language: str = "portuguese", seed: int = 0) -> DataFrame:
+def topics_by_month(
+    surveys: DataFrame,
+    n_topics: int = 12,
+    language: str = "portuguese",
+    seed: int = 0,
+    max_slots: int | None = 1 << 18,
+    batch_size: int | None = 50_000,
+    n_batches: int = 15,
+) -> DataFrame:
     """One row per month and topic, which is described by its leading ``terms``.
 
     ``share`` is the topic's part of all that was written in the month, and ``n_comments`` counts the
     comments that it leads. ``unticked_share`` is how much of it comes from surveys that ticked no
     motive: where that is high, the motive lists miss something.
+
+    Every comment is scored. The model hashes words into at most ``max_slots``, and learns from ``n_batches``
+    random batches of at most about ``batch_size`` comments. With None, the slots grow with the vocabulary and
+    every batch holds all comments.
     """
     stop_words = terms(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords(language))))
     lists = [F.nullif(f"rating_motives_{polarity}_description", F.lit("[]")) for polarity in POLARITIES]
@@ -41,9 +50,9 @@ def topics_by_month(surveys: DataFrame, n_topics: int = 12, language: str = "por
     if n_comments == 0:
         return surveys.sparkSession.createDataFrame([], _COLUMNS)
 
-    n_slots = min(MAX_SLOTS, max(1024, 8 * n_terms))
-    rate = min(0.2, _BATCH_SIZE / n_comments)
-    learner = LDA(k=n_topics, maxIter=15, subsamplingRate=rate, learningOffset=2.0, seed=seed)
+    n_slots = min(max_slots or math.inf, max(1024, 8 * n_terms))
+    rate = min(0.2, batch_size / n_comments) if batch_size else 1.0
+    learner = LDA(k=n_topics, maxIter=n_batches, subsamplingRate=rate, learningOffset=2.0, seed=seed)
     model = learner.fit(_with_features(comments, n_slots))
 
     # Short comments repeat, so each distinct one is judged once a month.
