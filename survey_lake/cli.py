@@ -28,7 +28,7 @@ from survey_lake.plans.rebuild import curate, normalize
 from survey_lake.plans.release import ALLOWED_RISE, release
 from survey_lake.plans.reload import reload
 from survey_lake.plans.retract import retract
-from survey_lake.plans.upgrade import upgrade, wide_store
+from survey_lake.plans.upgrade import upgrade
 from survey_lake.quality.profile import describe_tables
 from survey_lake.session import start_session
 from survey_lake.sources.api import LiveApi, scan_live
@@ -41,7 +41,8 @@ SOME_FEEDS_FAILED, SOME_BATCHES_HELD = 3, 4
 
 
 def _lake(args: Namespace) -> Lake:
-    return Lake(start_session(), args.root, args.environment, args.buckets)
+    lake = Lake(start_session(), args.root, args.environment, args.buckets)
+    return lake.wide if getattr(args, "wide", False) else lake
 
 
 def _client(args: Namespace) -> PageClient:
@@ -172,7 +173,7 @@ def _reload(args: Namespace) -> None:
 def _superseded(args: Namespace) -> None:
     """List the folders of the raw and current tables that are no longer in use."""
     lake = _lake(args)
-    for store in (lake.raw, wide_store(lake), lake.current):
+    for store in (lake.raw, lake.current, lake.wide.raw, lake.wide.current):
         for folder in store.superseded():
             print(folder)
 
@@ -228,7 +229,10 @@ def _parser() -> ArgumentParser:
     lake = ArgumentParser(add_help=False)
     lake.add_argument("--root", required=True, help="the lake's folder, on storage that all executors share")
     lake.add_argument("--environment", required=True, choices=ENVIRONMENTS)
-    lake.add_argument("--buckets", type=int, help="the parts of the current tables, once they are next written whole")
+    lake.add_argument("--buckets", type=int, help="of the current tables; by default this follows their size")
+
+    wide = ArgumentParser(add_help=False)
+    wide.add_argument("--wide", action="store_true", help="work on the tables that upgrade has written")
 
     dates = ArgumentParser(add_help=False)
     dates.add_argument("--first", required=True, type=date.fromisoformat, help="the first date")
@@ -278,9 +282,9 @@ def _parser() -> ArgumentParser:
     options.add_argument("--output", required=True, help="a new folder")
     options = command("normalize", _normalize, lake)
     options.add_argument("--lines", help="a folder to read instead, such as what the quarantine let through")
-    options = command("curate", _curate, lake)
+    options = command("curate", _curate, lake, wide)
     options.add_argument("--null-safe", action="store_true", help="keep the logs of versions whose key has a null")
-    options = command("publish", _publish, lake, warehouse)
+    options = command("publish", _publish, lake, wide, warehouse)
     options.add_argument("--table", action="append", choices=PUBLISHED, help="load only this table")
     options.add_argument("--describe", action="store_true", help="read the tables back and count what arrived")
     options = command("release", _release, lake, warehouse)
@@ -293,7 +297,7 @@ def _parser() -> ArgumentParser:
     command("extend-raw", _extend_raw, lake, stream)
     command("refresh", _refresh, lake, stream)
 
-    options = command("vacuum", _vacuum, lake)
+    options = command("vacuum", _vacuum, lake, wide)
     options.add_argument("--days", type=int, default=upkeep.RETENTION.days, help="keep all that is this recent")
     command("superseded", _superseded, lake)
     command("reload", _reload, lake, dates)

@@ -3,9 +3,8 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from survey_lake.model import DATALOG, REVISIONS, SURVEYS
+from survey_lake.model import DATALOG, REVISIONS, SURVEYS, WIDE_SURVEYS
 from survey_lake.session import configure, scratch_folder
 from survey_lake.sources.cursors import Cursors
 from survey_lake.sources.layouts import ByDate, ByKey
@@ -19,7 +18,7 @@ ENVIRONMENTS = ("prd", "stg")
 class Lake:
     """Everything a job reads or writes lies under ``<root>/<environment>``.
 
-    ``n_buckets`` is how many parts the current tables are split into when they are next written whole.
+    ``n_buckets`` fixes how many parts the current tables are split into; by default that follows their size.
     """
 
     spark: SparkSession
@@ -27,6 +26,9 @@ class Lake:
     environment: str
     n_buckets: int | None = None
 
+    _schemas = {"surveys": SURVEYS, "revisions": REVISIONS}
+    _suffix = ""
+
     def __post_init__(self) -> None:
         if self.environment not in ENVIRONMENTS:
             raise ValueError(f"the environment must be one of {ENVIRONMENTS}, not {self.environment!r}")
@@ -64,22 +66,22 @@ class Lake:
     @property
     def raw(self) -> Store:
         """Every delivery, flat, by the date of its batch: the tables ``surveys`` and ``revisions``."""
-        return self.dated_store("raw", SURVEYS)
+        tables = {name: Table(schema, layout=ByDate(DATALOG[name])) for name, schema in self._schemas.items()}
+        return Store(self.spark, self.path(f"raw{self._suffix}"), tables)
 
     @property
     def current(self) -> Store:
         """The latest version of each survey and its log, by a hash of the id: ``surveys`` and ``revisions``."""
         tables = {
-            "surveys": Table(SURVEYS, ("id",), ByKey(unique=True)),
-            "revisions": Table(REVISIONS, ("satisfaction_survey_id",), ByKey()),
+            "surveys": Table(self._schemas["surveys"], ("id",), ByKey(unique=True)),
+            "revisions": Table(self._schemas["revisions"], ("satisfaction_survey_id",), ByKey()),
         }
-        return Store(self.spark, self.path("current"), tables, n_buckets=self.n_buckets)
+        return Store(self.spark, self.path(f"current{self._suffix}"), tables, n_buckets=self.n_buckets)
 
-    def dated_store(self, folder: str, surveys: StructType) -> Store:
-        """Tables of ``surveys`` with the given columns and of their ``revisions``, by the date of their batch."""
-        schemas = {"surveys": surveys, "revisions": REVISIONS}
-        tables = {name: Table(schema, layout=ByDate(DATALOG[name])) for name, schema in schemas.items()}
-        return Store(self.spark, self.path(folder), tables)
+    @property
+    def wide(self) -> "Lake":
+        """The same environment, with the upgraded tables as its raw and current zones."""
+        return _WideLake(self.spark, self.root, self.environment, self.n_buckets)
 
     def surveys(self) -> DataFrame:
         """The current surveys that have an id, which is what reports work on."""
@@ -88,3 +90,8 @@ class Lake:
     def revisions(self) -> DataFrame:
         """The current revisions."""
         return self.current.read("revisions")
+
+
+class _WideLake(Lake):
+    _schemas = {"surveys": WIDE_SURVEYS, "revisions": REVISIONS}
+    _suffix = "_wide"

@@ -12,6 +12,7 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     DateType,
+    DecimalType,
     IntegerType,
     LongType,
     StringType,
@@ -153,6 +154,16 @@ REVISION_FIELDS = PARENT_FIELDS + ELEMENT_FIELDS
 SURVEYS = struct(**{field.name: field.kind for field in SURVEY_FIELDS})
 REVISIONS = struct(**{field.name: field.kind for field in REVISION_FIELDS})
 
+# After an upgrade, the survey tables hold amounts with cents, transaction ids beyond 64 bits, two newer
+# fields, and where each row came from.
+WIDENED = {"amount": DecimalType(38, 2), "transactionId": DecimalType(38, 0)}
+WIDE_FIELDS = (
+    *[field._replace(kind=WIDENED.get(field.name, field.kind)) for field in SURVEY_FIELDS],
+    Field("channel", "channel"),
+    Field("rating_effort", "rating.effort", LONG),
+)
+WIDE_SURVEYS = struct(**{field.name: field.kind for field in WIDE_FIELDS}, origin=TEXT)
+
 # Versions are ordered by update time first, so a stale delivery loses however late it arrives.
 VERSION = ("rating_lastUpdate", "datalog")
 VERSION_KEY = ("id", *VERSION)

@@ -2,46 +2,46 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from survey_lake.functions.times import utc_date
 from survey_lake.lake import Lake
-from survey_lake.model import DATALOG
 from survey_lake.operators.joins import join_on
 from survey_lake.operators.versions import current_surveys, revisions_of
-from survey_lake.plans.upgrade import wide_store
 from survey_lake.sources.store import Change
 
 
 def retract(lake: Lake, first: date, last: date, null_safe: bool = False) -> DataFrame:
     """Remove the rows whose ``datalog`` falls on the UTC dates ``first`` to ``last``; rows without one stay.
 
-    Only surveys whose current version goes are curated anew, and each gets back the log of the version
-    that now wins. Each zone switches at once and is judged on its own rows, so a run that stopped can be
-    repeated, and a second run writes nothing. The raw tables, upgraded ones included, just let go of the dates'
-    partitions. Landing keeps the batches, but jobs that read it leave them out until their dates are reloaded.
+    Only surveys whose current version goes are curated anew, and each gets back the log of the version that now
+    wins. The raw tables just let go of the dates' partitions. Upgraded tables are treated alike. Each zone switches
+    at once and is judged on its own rows, so a run that stopped can be repeated, and a second run writes nothing.
+    Landing keeps the batches, but the jobs that read it leave them out until their dates are reloaded.
 
     Returns the ``id`` of each survey that lost its current version, valid until the next retraction.
     """
     if first > last:
         raise ValueError(f"the first date {first} is after the last date {last}")
+    lake.retractions.add(first, last)
+    if lake.wide.raw.head():
+        _roll_back(lake.wide, first, last, null_safe)
+    return _roll_back(lake, first, last, null_safe)
 
-    def retracted(table: str) -> Column:
-        return F.coalesce(utc_date(DATALOG[table]).between(first, last), F.lit(False))
 
-    raw = lake.raw.read_all()
-    lake.retractions.add(first, last)
-    remaining = {table: rows.where(~retracted(table)) for table, rows in raw.items()}
-    affected = lake.current.stage("retracted", lake.current.read("surveys").where(retracted("surveys")).select("id"))
+def _roll_back(lake: Lake, first: date, last: date, null_safe: bool) -> DataFrame:
+    dates = lake.raw.dates()
+    retracted = {day for day in dates if day and first.isoformat() <= day <= last.isoformat()}
+    affected = lake.current.read_or_empty("surveys").where(utc_date("datalog").between(first, last))
+    affected = lake.current.stage("retracted", affected.select("id"))
     if not affected.isEmpty():
+        remaining = lake.raw.read_all(dates - retracted)
         deliveries = join_on(remaining["surveys"], affected, ["id"], "left_semi")
         restored = lake.current.stage("restored", current_surveys(deliveries))
         logs = revisions_of(remaining["revisions"], restored, null_safe).distinct()
         lake.current.apply(
             {"surveys": Change(restored, affected), "revisions": Change(logs, affected.toDF("satisfaction_survey_id"))}
         )
-    for store in (lake.raw, wide_store(lake)):
-        if dates := [day for day in store.dates() if day and first.isoformat() <= day <= last.isoformat()]:
-            store.replace_dates({}, dates)
+    if retracted:
+        lake.raw.replace_dates({}, retracted)
     return affected

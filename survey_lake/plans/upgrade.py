@@ -2,7 +2,8 @@
 
 The wide survey table holds amounts with cents, transaction ids beyond 64 bits, two newer fields, and each
 row's ``origin``. It is written beside the narrow tables, so jobs that know only those carry on, and
-``raw_tables`` moves readers over to both new tables at once.
+``raw_tables`` moves readers over to both new tables at once. Curate, publish and vacuum work on them when
+given ``lake.wide``.
 """
 
 from collections.abc import Collection, Iterable
@@ -21,8 +22,9 @@ from survey_lake.model import (
     LONG,
     PARENT_FIELDS,
     REVISION_FIELDS,
-    SURVEY_FIELDS,
     TEXT,
+    WIDE_FIELDS,
+    WIDENED,
     Field,
     narrowed,
     struct,
@@ -30,17 +32,8 @@ from survey_lake.model import (
 from survey_lake.operators.flatten import flatten
 from survey_lake.operators.joins import join_on
 from survey_lake.sources.landing import read_lines
-from survey_lake.sources.store import Store
 
-_AMOUNT = DecimalType(38, 2)
-_WIDENED = {"amount": _AMOUNT, "transactionId": DecimalType(38, 0)}
-
-WIDE_FIELDS = (
-    *[field._replace(kind=_WIDENED.get(field.name, field.kind)) for field in SURVEY_FIELDS],
-    Field("channel", "channel"),
-    Field("rating_effort", "rating.effort", LONG),
-)
-WIDE_SURVEYS = struct(**{field.name: field.kind for field in WIDE_FIELDS}, origin=TEXT)
+_AMOUNT = WIDENED["amount"]
 
 _NEWER_DOCUMENT = struct(
     **{field.name: field.dataType for field in DOCUMENT}
@@ -48,14 +41,9 @@ _NEWER_DOCUMENT = struct(
 )
 
 
-def wide_store(lake: Lake) -> Store:
-    """The upgraded tables ``surveys`` and ``revisions``."""
-    return lake.dated_store("raw_wide", WIDE_SURVEYS)
-
-
 def raw_tables(lake: Lake) -> dict[str, DataFrame]:
     """Both raw tables: the upgraded ones once an upgrade has ended, and the narrow ones until then."""
-    wide = wide_store(lake)
+    wide = lake.wide.raw
     return (wide if wide.head() else lake.raw).read_all()
 
 
@@ -67,12 +55,12 @@ def upgrade(lake: Lake, disjoint: bool = False) -> None:
     tables and on landing, so a run that stopped can be repeated, a second run adds nothing, and a later one takes
     in what has arrived since.
     """
-    stored, wide = lake.raw.read_all(), wide_store(lake)
+    stored, wide = lake.raw.read_all(), lake.wide.raw
     landed = lake.retractions.applied_to(*recover(read_lines(lake.spark, lake.landing)))
     if not disjoint:
         batches = wide.stage("batches", landed["surveys"].select("datalog").distinct())
         stored = {name: join_on(stored[name], batches, {time: "datalog"}, "anti") for name, time in DATALOG.items()}
-    history = stored["surveys"].withColumns({name: F.col(name).cast(kind) for name, kind in _WIDENED.items()})
+    history = stored["surveys"].withColumns({name: F.col(name).cast(kind) for name, kind in WIDENED.items()})
     wide.replace(
         {
             "surveys": history.withColumn("origin", F.lit("history")).unionByName(

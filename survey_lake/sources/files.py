@@ -45,6 +45,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes in all files below a folder."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The names in a folder that match a glob pattern, in order."""
     system, location = _locate(spark, f"{folder}/{pattern}")

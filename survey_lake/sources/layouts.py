@@ -19,6 +19,8 @@ KEY = "_key"
 BATCH_DATE = "batch_date"
 # How Spark names the partition of nulls.
 _NULL = "__HIVE_DEFAULT_PARTITION__"
+# Nothing of an earlier write to a folder may stay, whatever the session says; and a store has its own markers.
+_WRITING = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 @dataclass(frozen=True)
@@ -41,8 +43,7 @@ class Layout:
         return spark.read.load([f"{root}/{folder}" for folder in folders], self.format, schema, **self.options)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """A writer that leaves nothing of an earlier write to its folder, whatever the session's settings."""
-        return rows.write.format(self.format).mode("overwrite").options(partitionOverwriteMode="static", **self.options)
+        return rows.write.format(self.format).mode("overwrite").options(**_WRITING, **self.options)
 
 
 @dataclass(frozen=True)
@@ -81,14 +82,13 @@ class ByKey(Layout):
     unique: bool = False
 
     def write(self, rows: DataFrame, folder: str, n_buckets: int) -> list[str]:
-        spark = rows.sparkSession
-        dealt = rows.withColumn("bucket", F.pmod(F.hash(KEY), F.lit(n_buckets))).hint("rebalance", "bucket")
-        writer = self._writer(dealt).partitionBy("bucket")
+        spark, dealt = rows.sparkSession, rows.withColumn("bucket", F.pmod(F.hash(KEY), F.lit(n_buckets)))
         if self.unique:
+            writer = self._writer(dealt.repartition(n_buckets, KEY)).partitionBy("bucket").bucketBy(n_buckets, KEY)
             with _catalog_entry(spark) as name:
-                writer.bucketBy(n_buckets, KEY).saveAsTable(name, path=unquote(qualified(spark, folder)))
+                writer.saveAsTable(name, path=unquote(qualified(spark, folder)))
         else:
-            writer.save(folder)
+            self._writer(dealt.hint("rebalance", "bucket")).partitionBy("bucket").save(folder)
         return names_in(spark, folder, "bucket=*")
 
     def read(

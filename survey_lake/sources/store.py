@@ -28,8 +28,8 @@ from pyspark.sql.types import StructType
 
 from survey_lake.model import FLAG, INT, struct
 from survey_lake.session import run_together
-from survey_lake.sources.files import create_marker, last_name_in, names_in, read_text
-from survey_lake.sources.layouts import KEY, ByDate, Layout
+from survey_lake.sources.files import create_marker, last_name_in, names_in, read_text, size_of
+from survey_lake.sources.layouts import KEY, ByDate, ByKey, Layout
 
 # Numbered layers are taken in a cycle of this length.
 _CYCLE = 128
@@ -57,6 +57,16 @@ class Table:
         """Rows with their key as one column."""
         return rows.withColumn(KEY, F.struct(*self.key).cast(self._key_type))
 
+    def stored_rows(self, added: DataFrame, removed: DataFrame | None, commit: int) -> DataFrame:
+        """What a commit writes, in the ``stored_schema``."""
+        rows = added.select(*self.schema.names)
+        if not self.key:
+            return rows
+        rows = rows.withColumn("_removes", F.lit(False))
+        if removed is not None:
+            rows = rows.unionByName(removed.select(*self.key, F.lit(True).alias("_removes")), allowMissingColumns=True)
+        return self.keyed(rows).withColumn("_commit", F.lit(commit))
+
 
 class Change(NamedTuple):
     """The rows to add to a table, and the distinct keys whose stored rows go."""
@@ -66,10 +76,11 @@ class Change(NamedTuple):
 
 
 class Layer(NamedTuple):
-    """The ``partitions`` of one write that are still live, and whether that write ``removes`` earlier rows."""
+    """The live ``partitions`` of one write, their mean size, and whether that write ``removes`` earlier rows."""
 
     folder: str
     partitions: list[str]
+    mean_bytes: int
     removes: bool
 
 
@@ -90,8 +101,8 @@ class Commit(NamedTuple):
 class Store:
     """Named tables under one ``root``. A partition with more than ``max_layers`` is rewritten as one layer.
 
-    ``n_buckets`` takes effect with the next overwrite. By default a store keeps its number, and a new one has as
-    many buckets as the cluster has cores.
+    A new store has as many buckets as the cluster has cores, and is dealt into more whenever they have grown to
+    twice ``bucket_bytes``. ``n_buckets`` fixes their number instead, from the next overwrite on.
     """
 
     spark: SparkSession
@@ -99,6 +110,7 @@ class Store:
     tables: Mapping[str, Table]
     max_layers: int = 16
     n_buckets: int | None = None
+    bucket_bytes: int = 256 << 20
 
     def head(self) -> Commit | None:
         """The live state; None before the first write."""
@@ -143,9 +155,10 @@ class Store:
         The count of ``batches`` stays as it is unless one is given.
         """
         head = self._head_or_empty()
+        n_buckets = self.n_buckets or max(head.n_buckets, self._buckets_filled(head))
         changes = {name: Change(contents[name]) for name in self.tables}
         everything = {name: head.depths(name) for name in self.tables}
-        self._commit(head._replace(n_buckets=self.n_buckets or head.n_buckets), changes, everything, batches)
+        self._commit(head._replace(n_buckets=n_buckets), changes, everything, batches)
 
     def replace_dates(self, contents: Mapping[str, DataFrame], dates: Iterable[date | str | None]) -> None:
         """Make ``contents`` all the rows that the tables have on ``dates``, and touch no file of another date.
@@ -163,6 +176,9 @@ class Store:
         much more than one in ``max_layers`` of them.
         """
         head = self._commit(self._head_or_empty(), changes, {}, batches)
+        if self.n_buckets is None and self._buckets_filled(head) >= 2 * head.n_buckets:
+            self.replace(self.read_all())
+            return
         due = {}
         for name in changes:
             depths = head.depths(name)
@@ -189,6 +205,12 @@ class Store:
                 unused += [f"{root}/{folder}/{part}" for part in inside if part not in live.get(folder, ())]
         return unused
 
+    def _buckets_filled(self, at: Commit) -> int:
+        """How many times the largest bucketed table fills ``bucket_bytes``."""
+        bucketed = [at.layers[name] for name, table in self.tables.items() if isinstance(table.layout, ByKey)]
+        sizes = [sum(layer.mean_bytes * len(layer.partitions) for layer in layers) for layers in bucketed]
+        return max(sizes, default=0) // self.bucket_bytes
+
     def _written_head(self) -> Commit:
         if (head := self.head()) is None:
             raise FileNotFoundError(f"nothing has been written to {self.root} yet")
@@ -242,17 +264,14 @@ class Store:
             table, taken = self.tables[name], {layer.folder for layer in head.layers[name]}
             names = count(number % _CYCLE, _CYCLE) if layers[name] else "ab"
             folder = next(folder for folder in map("layer={}".format, names) if folder not in taken)
-            rows, removes = added.select(*table.schema.names), bool(table.key and layers[name] and removed is not None)
-            if table.key:
-                rows = rows.withColumn("_removes", F.lit(False))
-                if removes:
-                    rows = rows.unionByName(removed.select(*table.key, F.lit(True).alias("_removes")), True)
-                rows = table.keyed(rows).withColumn("_commit", F.lit(number))
-            partitions = table.layout.write(rows, f"{self.root}/{name}/{folder}", head.n_buckets)
+            removed = removed if table.key and layers[name] else None
+            path = f"{self.root}/{name}/{folder}"
+            partitions = table.layout.write(table.stored_rows(added, removed, number), path, head.n_buckets)
             if only is not None and not only.issuperset(partitions):
                 raise ValueError(f"{name} was given rows of {min(set(partitions) - only)}, which is not replaced")
             if partitions:
-                layers[name].append(Layer(folder, partitions, removes))
+                mean_bytes = size_of(self.spark, path) // len(partitions)
+                layers[name].append(Layer(folder, partitions, mean_bytes, removed is not None))
 
         run_together(self.spark, *[partial(write, name, *change) for name, change in changes.items()])
         commit = Commit(number, head.batches if batches is None else batches, head.n_buckets, layers)

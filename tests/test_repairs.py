@@ -127,7 +127,11 @@ def test_the_commands_repair_a_lake(spark, lake, tmp_path):
 
     assert cli.main(["upgrade", *where]) == 0
     assert column(upgrade.raw_tables(lake)["surveys"], "amount") == [None, Decimal("1.5")]
+    publishing = ["publish", *where, "--wide", "--warehouse", str(tmp_path / "warehouse"), "--schema", "wide"]
+    assert cli.main(["curate", *where, "--wide"]) == cli.main(publishing) == 0
+    assert column(spark.table("wide_stg.satisfaction_survey"), "amount") == [None, Decimal("1.5")]
     assert cli.main(["retract", *where, "--first", "2024-06-02"]) == 0
+    assert column(lake.wide.surveys(), "id") == [1]
     assert column(upgrade.raw_tables(lake)["surveys"], "id") == column(lake.surveys(), "id") == [1]
 
     assert cli.main(["normalize", *where]) == cli.main(["refresh", *where]) == 0

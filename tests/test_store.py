@@ -76,6 +76,17 @@ def test_buckets_are_folded_in_turn(spark, rows, tmp_path, unique):
     assert_same_rows(store.matching("t", rows(*expected.items())), rows(*expected.items()))
 
 
+def test_a_growing_table_is_dealt_into_more_buckets(spark, rows, tmp_path):
+    tables = {"t": Table(ROWS, ("key",), ByKey(unique=True))}
+    Store(spark, str(tmp_path), tables, n_buckets=1).replace({"t": rows((0, "old"), (None, "stays"))})
+    store = Store(spark, str(tmp_path), tables, bucket_bytes=50_000)
+    more = spark.range(3000).selectExpr("id AS key", "sha2(string(id), 256) AS value")
+    store.apply({"t": Change(more, rows((0, None)))}, batches=7)
+    head = store.head()
+    assert head.n_buckets > 2 and head.batches == 7 and list(head.depths("t").values()) == [1] * head.n_buckets
+    assert (store.matching("t", more).count(), store.read("t").count()) == (3000, 3001)
+
+
 def test_a_date_is_replaced_and_read_without_the_files_of_others(spark, tmp_path):
     def dated(**times):
         return frame(spark, [{"at": time and utc(time), "value": value} for value, time in times.items()], schema)
