@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from survey_lake.operators.joins import join_on, with_summary
-from survey_lake.session import materialize
+from survey_lake.session import materialize, passing_folder
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,18 +20,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two columns of node ids. An edge from a node to itself links nothing.
     """
-    edges = _simple(edges.toDF("a", "b"))
-    contractions = []
+    with passing_folder(edges.sparkSession, "components") as folder:
+        members = materialize(_contracted(edges.toDF("a", "b"), folder))
+    described = F.min("node").alias("component"), F.count("*").alias("size")
+    return with_summary(members, ["group"], *described).drop("group")
+
+
+def _contracted(edges: DataFrame, folder: str) -> DataFrame:
+    """Each linked ``node`` with the ``group`` that its component shrinks to. Every pass is written to ``folder``."""
+    edges, contractions = materialize(_simple(edges), f"{folder}/edges"), []
     for salt in count():
         ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
         least = F.least(*[F.struct(F.xxhash64(end, F.lit(salt)), F.col(end).alias("id")) for end in ("a", "b")])
-        groups = materialize(ends.groupBy("node").agg(F.min(least)["id"].alias("group")))
+        groups = materialize(ends.groupBy("node").agg(F.min(least)["id"].alias("group")), f"{folder}/groups-{salt}")
         contractions.append(groups)
-        edges = _simple(
-            edges.join(groups.toDF("a", "group_a"), "a")
-            .join(groups.toDF("b", "group_b"), "b")
-            .select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
-        )
+        redrawn = edges.join(groups.toDF("a", "group_a"), "a").join(groups.toDF("b", "group_b"), "b")
+        edges = materialize(_simple(redrawn.select("group_a", "group_b").toDF("a", "b")), f"{folder}/edges-{salt}")
         if edges.isEmpty():
             break
 
@@ -41,11 +45,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         members = join_on(groups, members.toDF("group", "root"), ["group"], "left").select(
             "node", F.coalesce("root", "group").alias("group")
         )
-    described = F.min("node").alias("component"), F.count("*").alias("size")
-    return with_summary(materialize(members), ["group"], *described).drop("group")
+    return members
 
 
 def _simple(edges: DataFrame) -> DataFrame:
-    """The distinct undirected edges between different nodes, written down."""
-    undirected = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(undirected.distinct())
+    """The distinct undirected edges between different nodes."""
+    return edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

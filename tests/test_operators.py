@@ -17,6 +17,8 @@ from survey_lake.operators.naive_bayes import likeliest_labels
 from survey_lake.operators.raking import rake
 from survey_lake.operators.sessions import with_session_start
 from survey_lake.operators.versions import rank_versions
+from survey_lake.session import shared_folder
+from survey_lake.sources.files import names_in
 from tests.compare import assert_same_rows, column, frame, records, utc
 
 
@@ -70,7 +72,9 @@ def test_components_follow_long_chains_and_large_stars(spark):
     edges = frame(spark, [{"a": a, "b": b} for a, b in chain + star + chain + [(7000, 7000)]], "a bigint, b bigint")
     expected = [{"node": node, "component": -5, "size": 126} for node in range(-5, 121)]
     expected += [{"node": node, "component": 1000, "size": 201} for node in [*range(1000, 1200), 2000]]
+    before = names_in(spark, shared_folder(spark), "*")
     assert_same_rows(connected_components(edges), expected)
+    assert len(names_in(spark, shared_folder(spark), "*")) == len(before) + 1
 
 
 def test_itemsets_stop_at_the_size_limit(spark):
