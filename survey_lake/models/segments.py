@@ -10,16 +10,22 @@ from survey_lake.operators.ordered import row_number, scan_groups
 from survey_lake.reports.motives import cited_motives
 from survey_lake.session import materialize
 
-# The centres are held in memory. Should there be more motives than this, some share a dimension.
+# The first centres are held in memory. Should there be more motives than this, some share a dimension.
 MAX_DIMENSIONS = 1 << 20
 
 _ATTEMPTS = 20
+# A store moves only if that lowers its squared distance by more than rounding could.
+_LEAST_GAIN = 1e-9
 
 
-def store_segments(documents: DataFrame, n_segments: int = 5, min_mentions: int = 5) -> DataFrame:
+def store_segments(
+    documents: DataFrame, n_segments: int = 5, min_mentions: int = 5, max_dimensions: int = MAX_DIMENSIONS
+) -> DataFrame:
     """Each store's ``segment`` by k-means, and the ``distance`` of its profile from the segment's mean.
 
-    A store's profile is each negative motive's share of its mentions.
+    A store's profile is each negative motive's share of its mentions. The first segments come from centres of
+    at most ``max_dimensions``. Stores then move by their whole profiles, with the means as tables, until no
+    other segment's mean is nearer; so the bound changes where k-means starts, but not what it guarantees.
     """
     cited = cited_motives(documents, "store.id AS store_id")
     mentions = cited.select("store_id", F.explode_outer("negative").alias("motive"))
@@ -30,25 +36,40 @@ def store_segments(documents: DataFrame, n_segments: int = 5, min_mentions: int
         .withColumn("share", F.col("count") / F.col("n_mentions"))
     )
 
-    members = materialize(shares.join(_cluster(shares, n_segments), "store_id"))
-    # Sizes and norms have one row per segment.
-    sizes = F.broadcast(members.groupBy("segment").agg(F.count_distinct("store_id").alias("size")))
-    sums = members.groupBy("segment", "motive").agg(F.sum("share").alias("sum"))
-    means = sums.join(sizes, "segment").select("segment", "motive", (F.col("sum") / F.col("size")).alias("mean"))
-    mean = F.col("mean")
-    norms = F.broadcast(means.groupBy("segment").agg(F.sum(mean * mean).alias("norm")))
-    # A motive that a store lacks adds its squared mean. The norm holds them all; cited ones are exchanged.
-    own = join_on(members, means, ["segment", "motive"]).groupBy("store_id", "n_mentions", "segment").agg(
-        F.sum(F.pow(F.col("share") - mean, 2) - mean * mean).alias("own")
+    segments = _cluster(shares, n_segments, max_dimensions)
+    while True:
+        stores = materialize(_measured(materialize(shares.join(segments, "store_id"))))
+        moves = F.col("nearest.squared") < F.col("squared") - _LEAST_GAIN
+        if stores.where(moves).isEmpty():
+            distance = F.sqrt(F.greatest("squared", F.lit(0.0))).alias("distance")
+            return stores.select("store_id", "n_mentions", "segment", distance)
+        # A segment that all would leave keeps one store.
+        keeper = F.min(F.struct(moves.alias("moves"), "store_id"))["store_id"].alias("keeper")
+        leaves = moves & (F.col("store_id") != F.col("keeper"))
+        segment = F.when(leaves, F.col("nearest.segment")).otherwise(F.col("segment")).alias("segment")
+        segments = with_summary(stores, ["segment"], keeper).select("store_id", segment)
+
+
+def _measured(members: DataFrame) -> DataFrame:
+    """Each store with its ``squared`` distance from its segment's mean, and the ``nearest`` segment with that."""
+    sizes = dict(members.groupBy("segment").agg(F.count_distinct("store_id")).collect()) or {1: 1}
+    share, mean = F.col("share"), {segment: F.col(f"mean_{segment}") for segment in sizes}
+    means = members.groupBy("motive").agg(
+        *[F.expr(f"sum(if(segment = {number}, share, 0)) / {size} AS mean_{number}") for number, size in sizes.items()]
     )
-    distance = F.sqrt(F.greatest(F.col("own") + F.col("norm"), F.lit(0.0)))
-    return own.join(norms, "segment").select("store_id", "n_mentions", "segment", distance.alias("distance"))
+    norms = means.agg(*[F.zeroifnull(F.sum(value * value)) for value in mean.values()]).first()
+    # A motive that a store lacks adds its squared mean. The norm holds them all; cited ones are exchanged.
+    squared = {segment: F.sum(share * (share - 2 * mean[segment])) + norm for segment, norm in zip(sizes, norms)}
+    options = [F.struct(value.alias("squared"), F.lit(segment).alias("segment")) for segment, value in squared.items()]
+    own = F.coalesce(*[F.when(F.col("segment") == segment, value) for segment, value in squared.items()])
+    stores = join_on(members, means, ["motive"]).groupBy("store_id", "n_mentions", "segment")
+    return stores.agg(own.alias("squared"), F.array_min(F.array(*options)).alias("nearest"))
 
 
-def _cluster(shares: DataFrame, n_segments: int) -> DataFrame:
+def _cluster(shares: DataFrame, n_segments: int, max_dimensions: int) -> DataFrame:
     """Each store's segment from 1. None is empty, so there are fewer if there are fewer profiles."""
     motives = scan_groups(shares.select("motive").distinct(), [], ["motive"], number=row_number())
-    size = min(MAX_DIMENSIONS, motives.agg(F.max("number")).first()[0] or 1)
+    size = min(max_dimensions, motives.agg(F.max("number")).first()[0] or 1)
     indexed = join_on(shares, motives, ["motive"]).withColumn("index", (F.col("number") % size).cast("int"))
     entries = indexed.groupBy("store_id", "index").agg(F.sum("share").alias("share"))
     profiles = materialize(

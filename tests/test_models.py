@@ -230,6 +230,21 @@ def test_fewer_profiles_give_fewer_segments(spark, motives):
     assert column(found, "distance") == [0.0] * len(motives)
 
 
+def test_segments_are_settled_on_whole_profiles_even_if_motives_share_dimensions(spark):
+    rng = np.random.default_rng(1)
+    cited = [rng.choice(8, 12, p=rng.dirichlet([0.5] * 8)) for _ in range(20)]
+    mentions = [(store, {"negative": [{"description": f"m{n}"}]}) for store, own in enumerate(cited) for n in own]
+    documents = [
+        {"delivery_id": n, "id": n, "store": {"id": store}, "rating": {"motives": motives}}
+        for n, (store, motives) in enumerate(mentions)
+    ]
+    found = segments.store_segments(frame(spark, documents, SCHEMAS["survey_docs"]), 3, max_dimensions=2)
+    segment = found.toPandas().sort_values("store_id").segment.to_numpy() - 1
+    profiles = np.array([np.bincount(own, minlength=8) / 12 for own in cited])
+    means = np.array([profiles[segment == number].mean(axis=0) for number in range(3)])
+    assert (np.linalg.norm(profiles[:, None] - means, axis=2).argmin(axis=1) == segment).all()
+
+
 @pytest.mark.parametrize("tables", ["small", "large"])
 def test_the_forecast_beats_the_mean_of_four_weekdays(request, spark, tables):
     folder = request.getfixturevalue(tables)
