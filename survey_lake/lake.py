@@ -48,6 +48,11 @@ class Lake:
         """The folder of landed JSON lines."""
         return self.path("landing")
 
+    @property
+    def ingest_log(self) -> str:
+        """The folder in which each ingest run keeps what happened on each feed's days."""
+        return self.path("ingest_log")
+
     @property
     def responses(self) -> str:
         """The folder that holds the API's responses to the latest live fetch."""

@@ -19,22 +19,28 @@ def next_window(feeds: DataFrame, span_days: int | None = SPAN_DAYS, lookback_da
     """Add ``date_from`` and ``date_to`` to feeds that have a cursor ``content`` and a ``today``.
 
     The window starts on the cursor's own date, which was fetched before it was over, or
-    ``lookback_days`` earlier to catch edits. It ends ``span_days`` after the cursor, but never
+    ``lookback_days`` earlier to catch edits. It ends ``span_days`` after its start, but never
     after today. Both ends are null without a readable cursor. A cursor in the future gives a
     reversed window.
     """
-    cursor = cursor_date()
-    end = F.col("today") if span_days is None else F.least(F.date_add(cursor, span_days), "today")
-    return feeds.withColumns(
-        {"date_from": F.date_sub(cursor, lookback_days), "date_to": F.when(cursor.isNotNull(), end)}
-    )
+    if span_days is not None and lookback_days >= span_days:
+        raise ValueError("the span must be longer than the lookback, or no cursor would ever move")
+    start = F.date_sub(cursor_date(), lookback_days)
+    end = F.col("today") if span_days is None else F.least(F.date_add(start, span_days), "today")
+    return feeds.withColumns({"date_from": start, "date_to": F.when(start.isNotNull(), end)})
+
 
+def with_days(windows: DataFrame, step: int = 1) -> DataFrame:
+    """One row for each range of up to ``step`` days of each window, from ``day`` and ``through`` its last.
 
-def with_days(windows: DataFrame) -> DataFrame:
-    """One row per ``day`` of each window. A missing or reversed window keeps one row, without a day."""
+    A missing or reversed window keeps one row, without a day.
+    """
     # Day numbers, because a sequence of dates steps through the session's time zone.
-    days = F.when(F.col("date_from") <= F.col("date_to"), F.sequence(F.unix_date("date_from"), F.unix_date("date_to")))
-    return windows.withColumn("day", F.explode_outer(days)).withColumn("day", F.date_from_unix_date("day"))
+    numbers = F.sequence(F.unix_date("date_from"), F.unix_date("date_to"), F.lit(step))
+    ranges = windows.withColumn("day", F.explode_outer(F.when(F.col("date_from") <= F.col("date_to"), numbers)))
+    day = F.date_from_unix_date("day")
+    through = F.when(day.isNotNull(), F.least(F.date_add(day, step - 1), "date_to"))
+    return ranges.withColumns({"day": day, "through": through})
 
 
 def day_outcome() -> Column:

@@ -1 +1,2 @@
-SELECT feed_id, date_from - 1 AS date_from, date_to FROM @next_windows
+SELECT feed_id, "cursor" - 1 AS date_from, CASE WHEN "cursor" IS NOT NULL THEN least("cursor" + 4, today) END AS date_to
+FROM @feeds

@@ -64,13 +64,13 @@ def land(lake: Lake, api: Api, runs: DataFrame, policy: Policy = DAILY) -> DataF
     are not those that the pages promised, every feed that landed fails as ``miscounted`` and keeps its cursor.
     """
     feeds = runs.join(lake.cursors.read(), "feed_id", "left").withColumn("cursor", cursor_date())
-    wanted = with_days(next_window(feeds, policy.span_days, policy.lookback_days)).select(*_RUN, "day")
-    wanted = materialize(wanted, lake.path("work/wanted"), reuse=True)
-    responses = api.responses(wanted.select(*DAY).dropna(), lake.responses)
+    wanted = with_days(next_window(feeds, policy.span_days, policy.lookback_days), api.days_per_request)
+    wanted = materialize(wanted.select(*_RUN, "day", "through"), lake.path("work/wanted"), reuse=True)
+    responses = api.responses(wanted.select(*DAY, "through").dropna(), lake.responses)
     days = _with_verdicts(wanted.join(judge_days(read_pages(responses), api.max_pages), list(DAY), "left"), policy)
     promised, n_due = Observation(), F.when(F.col("lands"), F.col("n_records"))
     days = days.observe(promised, F.coalesce(F.sum(n_due), F.lit(0)).alias("n_lines"), _checksum(n_due))
-    days = materialize(days, lake.path(f"ingest_log/run={uuid.uuid4().hex}"))
+    days = materialize(days, f"{lake.ingest_log}/run={uuid.uuid4().hex}")
 
     landing = days.where("lands").select(*DAY, "outcome", "last_page", "n_records", "answers", "datalog")
     appended = append_lines(stamped_lines(records_of(responses, landing)), lake.landing, _checksum(F.lit(1)))
@@ -104,7 +104,7 @@ def _report(days: DataFrame, confirmed: bool) -> DataFrame:
         first_failure["day"].alias("failed_day"),
         F.zeroifnull(F.sum("n_requests")).alias("n_requests"),
         F.zeroifnull(F.sum(F.when(lands, F.col("n_records")))).alias("n_landed"),
-        F.max(F.when(lands, F.col("day"))).alias("landed_through"),
+        F.max(F.when(lands, F.col("through"))).alias("landed_through"),
     )
 
 

@@ -17,7 +17,7 @@ from survey_lake.model import RESPONSES
 from survey_lake.operators.paging import DAY, MAX_PAGES, PAGE, judge_days, read_pages, records_of, unwrap
 from survey_lake.session import configure, materialize
 from survey_lake.sources.api_table import CONNECTIONS, SurveyApi
-from survey_lake.sources.http_client import Credentials, PageClient, fetch_days
+from survey_lake.sources.http_client import Credentials, PageClient, Transport, fetch_days, send
 
 _log = logging.getLogger(__name__)
 
@@ -26,9 +26,13 @@ class Api(Protocol):
     """What ingest needs from a source."""
 
     max_pages: int
+    days_per_request: int
 
     def responses(self, days: DataFrame, folder: str) -> DataFrame:
-        """Each response for each ``feed_id`` and ``day`` once, failed attempts included, the same on every read."""
+        """Each response for each ``feed_id`` and ``day`` once, failed attempts included, the same on every read.
+
+        A request covers the days from ``day`` ``through`` the last of its range, and goes by the first.
+        """
 
 
 @dataclass(frozen=True)
@@ -37,6 +41,7 @@ class RecordedApi:
 
     recording: DataFrame
     max_pages: int = MAX_PAGES
+    days_per_request: int = 1
 
     def responses(self, days: DataFrame, folder: str) -> DataFrame:
         """The recorded responses for each ``feed_id`` and ``day``."""
@@ -48,13 +53,17 @@ class LiveApi:
     """Fetches over HTTP from the executors, with at most ``connections`` requests at a time.
 
     The number of pages is unknown in advance, so days are fetched side by side and a day's pages
-    in turn. Credentials travel inside the task's function and appear in no plan or table.
+    in turn. Small feeds need far fewer requests with more ``days_per_request``; such a range then has
+    to fit ``max_pages``, and lands whole or not at all. Credentials travel inside the task's function
+    and appear in no plan or table.
     """
 
     client: PageClient
     credentials_of: Callable[[int], Credentials | None]
     connections: int = CONNECTIONS
     max_pages: int = MAX_PAGES
+    days_per_request: int = 1
+    transport: Transport = send
 
     def responses(self, days: DataFrame, folder: str) -> DataFrame:
         """Fetch each ``feed_id`` and ``day`` into a table that takes over the work ``folder``.
@@ -67,9 +76,10 @@ class LiveApi:
             client=self.client,
             credentials_of=self.credentials_of,
             max_pages=self.max_pages,
+            transport=self.transport,
             schema=to_arrow_schema(RESPONSES),
         )
-        fetched = days.select(*DAY).repartition(self.connections, *DAY).mapInArrow(fetch, RESPONSES)
+        fetched = days.select(*DAY, "through").repartition(self.connections, *DAY).mapInArrow(fetch, RESPONSES)
         return materialize(fetched, folder, reuse=True)
 
 

@@ -83,14 +83,14 @@ class PageClient:
     parameters: Mapping[str, str] = field(default_factory=dict)
     exclusive_end: bool = False
 
-    def request(self, credentials: Credentials, day: date, page: int) -> Request:
-        """The GET request for one page of one day."""
+    def request(self, credentials: Credentials, day: date, page: int, through: date | None = None) -> Request:
+        """The GET request for one page of one day, or of the days from it ``through`` another."""
         query = {
             **FIXED_PARAMETERS,
             **self.parameters,
             "token": credentials.token,
             "date_from": day.isoformat(),
-            "date_to": (day + timedelta(days=self.exclusive_end)).isoformat(),
+            "date_to": ((through or day) + timedelta(days=self.exclusive_end)).isoformat(),
             "rows_limit": self.page_size,
             "page": page,
         }
@@ -101,9 +101,14 @@ class PageClient:
         return request
 
     def fetch_day(
-        self, credentials: Credentials, day: date, max_pages: int, transport: Transport = send
+        self,
+        credentials: Credentials,
+        day: date,
+        max_pages: int,
+        transport: Transport = send,
+        through: date | None = None,
     ) -> Iterator[dict]:
-        """Every response on the way through a day's pages, up to one that brings no records.
+        """Every response on the way through the pages of a day or range, up to one that brings no records.
 
         A failed request is repeated with doubling pauses, ``max_attempts`` times in all.
         """
@@ -111,7 +116,7 @@ class PageClient:
             for attempt in range(1, self.max_attempts + 1):
                 if attempt > 1:
                     time.sleep(self.backoff_seconds * 2 ** (attempt - 2))
-                status, body = transport(self.request(credentials, day, page), self.timeout_seconds)
+                status, body = transport(self.request(credentials, day, page, through), self.timeout_seconds)
                 n_records = _count_records(body) if status == 200 else None
                 yield {"page": page, "attempt": attempt, "status": status, "body": body, "n_records": n_records}
                 if status == 200:
@@ -125,15 +130,16 @@ def fetch_days(
     client: PageClient,
     credentials_of: Callable[[int], Credentials | None],
     max_pages: int,
+    transport: Transport,
     schema: pa.Schema,
 ) -> Iterator[pa.RecordBatch]:
-    """Fetch each ``feed_id`` and ``day``. A feed without credentials is not asked, so that it fails alone."""
+    """Fetch each feed's range of days. A feed without credentials is not asked, so that it fails alone."""
     responses = (
         wanted | response
         for batch in batches
         for wanted in batch.to_pylist()
         if (credentials := credentials_of(wanted["feed_id"]))
-        for response in client.fetch_day(credentials, wanted["day"], max_pages)
+        for response in client.fetch_day(credentials, wanted["day"], max_pages, transport, wanted["through"])
     )
     return in_batches(responses, schema)
 

@@ -4,6 +4,7 @@ import json
 import random
 from datetime import date
 from pathlib import Path
+from urllib.parse import parse_qsl, urlsplit
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from survey_lake.model import RESPONSES
 from survey_lake.operators.fetch_windows import next_window
 from survey_lake.plans import ingest as job
-from survey_lake.sources.api import RecordedApi, scan
+from survey_lake.sources.api import LiveApi, RecordedApi, scan
+from survey_lake.sources.http_client import Credentials, PageClient
 from survey_lake.sources.landing import read_lines, stamped_lines
 from tests.compare import assert_same_rows, column, frame, records, utc
 
@@ -57,6 +59,30 @@ def test_windows_start_on_the_cursor_and_end_within_five_days_and_today(spark):
     assert_same_rows(next_window(frame(spark, expected, "content string, today date")), expected)
 
 
+def test_the_span_counts_from_the_start_of_a_lookback(spark):
+    feeds = frame(spark, [{"content": "2024-01-10", "today": date(2024, 1, 20)}], "content string, today date")
+    [window] = records(next_window(feeds, lookback_days=2))
+    assert (window["date_from"], window["date_to"]) == (date(2024, 1, 8), date(2024, 1, 13))
+    with pytest.raises(ValueError, match="longer than the lookback"):
+        next_window(feeds, lookback_days=5)
+
+
+@pytest.mark.parametrize(("days_per_request", "n_requests"), [(1, 12), (4, 4), (6, 2)])
+def test_a_range_of_days_brings_the_same_records_in_fewer_requests(lake, days_per_request, n_requests):
+    def one_survey_a_day(request, timeout):
+        query = dict(parse_qsl(urlsplit(request.full_url).query))
+        days = range(int(query["date_from"][-2:]), int(query["date_to"][-2:]) + 1)
+        return 200, json.dumps({"records": [{"id": day} for day in days if query["page"] == "1"]})
+
+    # The address and the credentials are made up for the test.
+    client, secrets = PageClient("https://surveys.invalid/"), {1: Credentials("made-up", "made-up")}
+    api = LiveApi(client, secrets.get, connections=2, days_per_request=days_per_request, transport=one_survey_a_day)
+    report = job.ingest(lake, api, start(lake, {1: "2024-01-01"}, "2024-01-20 06:00:00"))
+    assert column(report, "n_requests") == [n_requests]
+    assert [json.loads(line)["id"] for line in landed(lake)] == [1, 2, 3, 4, 5, 6]
+    assert stored_cursors(lake) == {1: "2024-01-06"}
+
+
 def test_each_feed_fails_alone_and_says_why(lake):
     days = {
         (1, 1): [[(500, ONE), (200, ONE), (200, EMPTY)], ONE, EMPTY, ONE],
