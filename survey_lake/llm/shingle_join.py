@@ -5,15 +5,18 @@ overlap from above, and only pairs that pass have their sorted arrays intersecte
 band would take quadratic time, so each is narrowed to the documents that share one rare shingle; the
 prefix filter guarantees that every linked pair still meets.
 
-1. Equal sets are merged, and a set with too many shingles of its own to match anything is set aside.
+1. Texts with the same words are merged, and a set with too many shingles of its own to match anything is set aside.
 2. The rest enter the tiles of their rarest shingles, in their size band and the one below.
 3. Each is first compared with one central document of its tiles, which settles a family of near copies
    in linear time. Then every pair that is not yet known to be connected is compared, in blocks.
+
+Shingles travel as 64-bit hashes, one for each even if two are equal. So a collision can only overstate an overlap,
+and a pair that passes on hashes is confirmed on its words.
 """
 
 import hashlib
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,21 +39,22 @@ def group_similar(docs: DataFrame, width: int = 5, similarity: float = 0.8, bloc
     """Each row's ``doc_id``, ``n_shingles`` and ``component_id``: the least id that links lead to, or its own.
 
     Words end at ASCII white space, and A to Z count as lower case. A document is the set of its runs of
-    ``width`` words, or of all its words as one if it has fewer; shingles are compared by 64-bit hashes. Two
-    documents link if their Jaccard similarity reaches ``similarity``. A null text, or one without words, links
-    with nothing. Every row counts as a document, even if its id is repeated or null.
-    A task compares a document with about ``block_size`` others of one tile.
+    ``width`` words, or of all its words as one if it has fewer. Two documents link if their Jaccard similarity
+    reaches ``similarity``. A task compares a document with about ``block_size`` others of one tile.
+
+    A null text, or one without words, links with nothing. Every row counts as a document, even if its id is repeated
+    or null. A very long text is held by one task, in some tens of times its size. An empty table gives no rows.
     """
     threshold = Threshold.of(similarity)
     with Scratch(docs.sparkSession, "similar") as scratch:
         profiles, sets = _profiles_and_sets(scratch, docs, width, threshold)
         members = scratch.table(_tile_members(scratch, sets, threshold))
-        to_centre = scratch.table(_linked(_centre_pairs(members, threshold), sets, threshold).drop("similarity"))
+        to_centre = scratch.table(_linked(_centre_pairs(members, threshold), sets, width, threshold).drop("similarity"))
         two_hops = to_centre.join(to_centre.toDF("b", "c"), "b", "left").select("a", F.coalesce("c", "b"))
         families = members.drop("central").join(two_hops.toDF("node", "family"), "node", "left")
         families = scratch.table(families.withColumn("family", F.coalesce("family", "node")))
-        others = _linked(scratch.table(_tile_pairs(scratch, families, sets, threshold, block_size)), sets, threshold)
-        components = connected_components(to_centre.union(others.drop("similarity")))
+        others = scratch.table(_tile_pairs(scratch, families, sets, threshold, block_size))
+        components = connected_components(to_centre.union(_linked(others, sets, width, threshold).drop("similarity")))
 
         grouped = _distinct_sets(profiles).join(components, "node", "left")
         grouped = scratch.table(grouped.select("digest", "least", F.coalesce("component", "node").alias("group")))
@@ -65,17 +69,18 @@ def group_similar(docs: DataFrame, width: int = 5, similarity: float = 0.8, bloc
 def similar_pairs(
     docs: DataFrame, width: int = 5, similarity: float = 0.8, block_size: int = 1024
 ) -> tuple[DataFrame, DataFrame]:
-    """Every link of ``group_similar`` between different sets, and which set each row has.
+    """Every link of ``group_similar`` between different sequences of words, and which of those each row has.
 
-    A set is named by the least id that has it. The links are rows of ``set_id``, the greater ``other_id`` and their
-    ``similarity``; the membership has ``doc_id`` and ``set_id``, which is null without words. A family of near
+    A sequence is named by the least id that has it. The links are rows of ``set_id``, the greater ``other_id`` and
+    their ``similarity``; the membership has ``doc_id`` and ``set_id``, which is null without words. A family of near
     copies has a link for each pair of its members, so prefer ``group_similar`` where groups are enough.
     """
     threshold = Threshold.of(similarity)
     with Scratch(docs.sparkSession, "similar") as scratch:
         profiles, sets = _profiles_and_sets(scratch, docs, width, threshold)
         alone = scratch.table(_tile_members(scratch, sets, threshold).withColumn("family", F.col("node")))
-        links = _linked(scratch.table(_tile_pairs(scratch, alone, sets, threshold, block_size)), sets, threshold)
+        pairs = scratch.table(_tile_pairs(scratch, alone, sets, threshold, block_size))
+        links = _linked(pairs, sets, width, threshold)
         names = scratch.table(_distinct_sets(profiles))
         for end in "ab":
             links = links.join(names.select(F.col("node").alias(end), F.col("least").alias(f"{end}_id")), end)
@@ -90,27 +95,52 @@ def keep_one_per_group(docs: DataFrame, width: int = 5, similarity: float = 0.8)
     return docs.join(dropped, "doc_id", "left_anti").select(*[f"`{name}`" for name in docs.columns])
 
 
-def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct shingle hashes in ascending order, laid end to end; and the offsets."""
-    texts = Texts.of(texts).lowered()
-    words = texts.words(NOT_WHITE_SPACE)
-    hashes = window_hashes(texts.hashes(words), words.room(), width).view(np.int64)
-    sets = []
-    for start, end in zip(words.offsets[:-1].tolist(), words.offsets[1:].tolist()):
-        own = np.sort(hashes[start : max(end - width + 1, min(start + 1, end))])
-        sets += [own[:1], own[1:][own[1:] != own[:-1]]]
-    return np.concatenate(sets), offsets_of([len(part) for part in sets])[::2]
+def _words(texts: pa.Array) -> Iterator[list[bytes]]:
+    """The words of each text in turn."""
+    return ((text.as_py() or b"").lower().split() for text in texts.cast(pa.large_binary()))
+
+
+def _spelled_shingles(words: list[bytes], width: int) -> set[tuple[bytes, ...]]:
+    return set(zip(*[words[start:] for start in range(min(width, len(words)))]))
+
+
+def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """The ascending hashes of each text's distinct shingles, end to end; their offsets; and a digest of its words."""
+    lowered = Texts.of(texts).lowered()
+    located = lowered.words(NOT_WHITE_SPACE)
+    hashes = window_hashes(lowered.hashes(located), located.room(), width).view(np.int64)
+    sets, digests = [], []
+    for start, words in zip(located.offsets.tolist(), _words(texts)):
+        own = hashes[start : start + max(len(words) - width + 1, bool(words))]
+        sets.append(_once_each(own, words, width))
+        digests.append(hashlib.sha256(b" ".join(words)).digest())
+    return np.concatenate(sets), offsets_of([len(own) for own in sets]), digests
+
+
+def _once_each(hashes: np.ndarray, words: list[bytes], width: int) -> np.ndarray:
+    """One text's hashes in ascending order, without those of shingles that are spelled like another."""
+    ascending = np.sort(hashes)
+    repeated = ascending[1:][ascending[1:] == ascending[:-1]]
+    if not len(repeated):
+        return ascending
+    in_doubt = _found_in(repeated, hashes)
+    spelled = {tuple(words[place : place + width]): place for place in np.flatnonzero(in_doubt).tolist()}
+    return np.sort(np.concatenate([hashes[~in_doubt], hashes[list(spelled.values())]]))
+
+
+def _found_in(ascending: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return ascending.take(ascending.searchsorted(values), mode="clip") == values
 
 
 def _profile(width: int, sampled: float) -> Callable[..., Column]:
-    """A function of the text: its set's ``size`` and ``digest``, and the ``sample`` in one part of the hash range."""
+    """A function of the text: its ``digest``, its set's ``size``, and the ``sample`` in one part of the hash range."""
 
     def profile(texts: pa.Array) -> dict[str, object]:
-        shingles, offsets = _shingles(texts, width)
+        shingles, offsets, digests = _shingles(texts, width)
         chosen = (shingles & 0xFFFF) < sampled * 0x10000
         return {
             "size": np.diff(offsets),
-            "digest": [hashlib.sha256(own).digest()[:16] for own in np.split(shingles, offsets[1:-1])],
+            "digest": digests,
             "sample": lists(offsets_of(sums(chosen, offsets)), shingles[chosen]),
         }
 
@@ -121,7 +151,7 @@ def _shingle_set(width: int) -> Callable[..., Column]:
     """A function of the text: its set's ``size``, sorted ``shingles`` and signature ``bits``."""
 
     def shingle_set(texts: pa.Array) -> dict[str, object]:
-        shingles, offsets = _shingles(texts, width)
+        shingles, offsets, _ = _shingles(texts, width)
         bits = np.zeros(len(texts) * _SIGNATURE_WORDS, np.int64)
         words = owners(offsets) * _SIGNATURE_WORDS + (shingles >> 6) % _SIGNATURE_WORDS
         np.bitwise_xor.at(bits, words, 1 << (shingles & 63))
@@ -142,13 +172,15 @@ def _profiles_and_sets(
     profiles = scratch.table(profiles.withColumn("node", F.monotonically_increasing_id()))
 
     suspects = broadcast_if_small(scratch.table(_suspects(profiles, threshold)))
-    sets = join_on(docs, suspects, ["doc_id", "version"]).select("node", _shingle_set(width)("text").alias("set"))
+    described = _shingle_set(width)("text").alias("set")
+    sets = join_on(docs, suspects, ["doc_id", "version"]).select("node", "text", described)
     # A repeated row yields its set more than once.
-    return profiles, scratch.table(top_per_group(sets.select("node", "set.*"), ["node"], ["size"], 1).drop("rank"))
+    sets = top_per_group(sets.select("node", "text", "set.*"), ["node"], ["size"], 1)
+    return profiles, scratch.table(sets.drop("rank"))
 
 
 def _distinct_sets(profiles: DataFrame) -> DataFrame:
-    """Each ``digest`` of a set that is not empty, with its first ``node`` and its ``least`` id."""
+    """Each ``digest`` of a text with words, with its first ``node`` and its ``least`` id."""
     return profiles.where("size > 0").groupBy("digest").agg(F.min("node").alias("node"), F.min("doc_id").alias("least"))
 
 
@@ -226,19 +258,24 @@ def _tile_pairs(
     return pairs.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
+def _linked(pairs: DataFrame, sets: DataFrame, width: int, threshold: Threshold) -> DataFrame:
     """The pairs ``a`` and ``b`` whose sets match, with their ``similarity``."""
+    part, whole = threshold.share.as_integer_ratio()
 
-    def intersect(ones: pa.Array, others: pa.Array) -> pa.Array:
+    def intersect(ones: pa.Array, others: pa.Array, *texts: pa.Array) -> pa.Array:
         overlaps = []
-        for one, other in zip(ones, others):
-            one, other = one.values.to_numpy(), other.values.to_numpy()
-            overlaps.append(np.count_nonzero(other.take(np.searchsorted(other, one), mode="clip") == one))
+        for row, (one, other) in enumerate(zip(ones, others)):
+            overlap = int(np.count_nonzero(_found_in(other.values.to_numpy(), one.values.to_numpy())))
+            if overlap * (part + whole) >= (len(one) + len(other)) * part:
+                spelled = (_spelled_shingles(*_words(side[row : row + 1]), width) for side in texts)
+                overlap = len(set.intersection(*spelled))
+            overlaps.append(overlap)
         return pa.array(overlaps, pa.int64())
 
-    sets = sets.select("node", F.struct("size", "shingles", "bits"))
+    sets = sets.select("node", F.struct("size", "shingles", "bits", "text"))
     both = pairs.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "other"), "b")
-    overlap = F.arrow_udf(intersect, "long").asNondeterministic()("one.shingles", "other.shingles")
+    overlap_of = F.arrow_udf(intersect, "long").asNondeterministic()
+    overlap = overlap_of("one.shingles", "other.shingles", "one.text", "other.text")
     compared = both.where(_bits_allow("one", "other", threshold)).select("*", overlap.alias("overlap"))
     linked = compared.where(threshold.reached(F.col("overlap"), F.col("one.size"), F.col("other.size")))
     return linked.selectExpr("a", "b", "overlap / (one.size + other.size - overlap) AS similarity")

@@ -4,10 +4,12 @@ import random
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from survey_lake.llm import queries
+from survey_lake.llm import queries, shingle_join
 from survey_lake.llm.shingle_join import group_similar, keep_one_per_group, similar_pairs
+from survey_lake.llm.texts import window_hashes
 from tests.compare import assert_same_rows, column, records
 from tests.llm.corpus import ODD_TEXTS, documents, edited, exported, numbered, prose
 
@@ -63,6 +65,16 @@ def test_all_links_between_different_sets_are_listed(spark):
     assert {row["doc_id"]: row["set_id"] for row in records(membership)} == names
 
 
+def test_colliding_hashes_change_neither_sizes_nor_links(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "window_hashes", lambda *windows: window_hashes(*windows) % np.uint64(7))
+    rng = random.Random(1)
+    originals = [prose(rng, 60) for _ in range(6)]
+    texts = [*originals, *[edited(rng, text, rng.randrange(1, 4)) for text in originals * 6], "a b a b a", "b a b a b"]
+    # Two words that were made up to have the same hash.
+    rows = numbered(rng, [*texts, "{y<|p71jɐ)徔kv", "qq}ߊb'hӘ聤iux"])
+    assert_same_rows(group_similar(documents(spark, rows), 4, 0.85), brute_force(rows, 4, 0.85))
+
+
 def test_repeated_rows_rows_without_ids_and_very_long_texts(spark):
     rng = random.Random(1)
     text, long = prose(rng, 100), prose(rng, 150_000, 10**6)
