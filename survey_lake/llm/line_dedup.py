@@ -3,128 +3,164 @@
 A line is the set of its tokens, ordered from rare to common. Matching lines share a token among their
 first few, so only those *prefixes* are joined. Length, position and a small signature rule out most
 pairs inside the join, and the rest are verified on their whole sets (after Xiao, Wang, Lin and Yu,
-"Efficient similarity joins for near duplicate detection", 2008).
+"Efficient similarity joins for near duplicate detection", 2008). Long lines have longer prefixes and must share
+several of their tokens (Wang, Li and Feng, "Can we beat the prefix filtering?", 2012).
 
-Lines with equal sets are merged beforehand. A large family of similar lines is settled beforehand too, by
+Copies of a line are merged beforehand. A large family of similar lines is settled beforehand too, by
 comparing each with a predecessor only; a line that is known to go looks for no further partner.
 Where many prefixes still share one token, its lines are dealt into blocks that different tasks search.
+
+Whole sets are never stored, since splitting a text again costs less than writing and reading its tokens.
 """
 
 import math
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from survey_lake.llm.jaccard import Threshold
 from survey_lake.llm.scratch import Scratch, broadcast_if_small
+from survey_lake.operators.ordered import top_per_group
 
 _PLACE = ["doc_id", "line_no"]
 _EARLIER = ["earlier_doc_id", "earlier_line_no"]
 _BITS = ["low_bits", "high_bits"]
 # Rarity is looked up in a table of hashed tokens, whose size is fixed. Any order keeps the join exact.
 _SLOT_BITS, _LEVELS_PER_DOUBLING, _LEVEL_SHIFT = 20, 3, 56
-# The least keys of tokens that are in about 2 ** 7 and 2 ** 10 lines, and so can gather a large family.
+# The least keys of tokens that occur about 2 ** 7 and 2 ** 10 times, and so can gather a large family.
 _COMMON, _CROWDED = (doublings * _LEVELS_PER_DOUBLING << _LEVEL_SHIFT for doublings in (7, 10))
 # This part of a key tells tokens apart well enough in the join, and leaves room for the number of a block.
 _JOIN_BITS = 40
+# Signatures tell little about lines with several times this many tokens.
+_TOKENS_PER_EXTENSION = 48
+# A line's role under a key: it only looks for partners, it can be found as well, or it can only be found.
+_LOOKING, _OPEN, _SETTLED = range(3)
 
 
-def deduplicate_lines(docs: DataFrame, similarity: float = 0.8, n_passes: int = 3, block_size: int = 4096) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, similarity: float = 0.8, block_size: int = 4096) -> DataFrame:
     """Each row's ``doc_id``, its ``text`` without the lines that match an earlier line, ``n_lines`` and ``n_removed``.
 
-    Lines end at line feeds. Tokens are lower-cased, end at spaces, tabs and carriage returns, and are compared
-    by 64-bit hashes. Two lines match if the Jaccard similarity of their token sets reaches ``similarity``.
-    Earlier means in a document with a smaller id or higher up in the same one, and a line counts as earlier
-    even if it goes itself. The join takes ``n_passes``, each of which shuffles its share of the tokens,
-    and a task compares a line with about ``block_size`` others of one token at most. Neither changes the result.
+    Lines end at line feeds. Tokens are lower-cased, and end at spaces, tabs and carriage returns. Two lines match
+    if the Jaccard similarity of their token sets reaches ``similarity``. The filters count tokens by 64-bit hashes,
+    but a line goes only after its tokens themselves, or its SHA-256, have been compared. Earlier means in a document
+    with a smaller id or higher up in the same one, and a line counts as earlier even if it goes itself.
+    A task compares a line with about ``block_size`` others of one token at most, which does not change the result.
 
     Lines without tokens stay, and null stays null and has no lines. A row without an id takes no part and
     loses nothing. Repeated rows are one document and each get its result; of different texts under one id,
-    a line stays in all or none, by its number.
+    a line stays in all or none, by its number. A very long text is held by one task, in some tens of times
+    its size. An empty table gives an empty result.
     """
-    shortened = _shortened(docs.select("doc_id", "text"), Threshold.of(similarity), n_passes, block_size)
+    shortened = _shortened(docs.select("doc_id", "text"), Threshold.of(similarity), block_size)
     return shortened.select("row.*", "n_lines", "n_removed")
 
 
-def remove_similar_lines(
-    docs: DataFrame, similarity: float = 0.8, n_passes: int = 3, block_size: int = 4096
-) -> DataFrame:
+def remove_similar_lines(docs: DataFrame, similarity: float = 0.8, block_size: int = 4096) -> DataFrame:
     """All rows and columns, with the ``text`` that ``deduplicate_lines`` leaves."""
-    return _shortened(docs, Threshold.of(similarity), n_passes, block_size).select("row.*")
+    return _shortened(docs, Threshold.of(similarity), block_size).select("row.*")
 
 
-def _shortened(docs: DataFrame, threshold: Threshold, n_passes: int, block_size: int) -> DataFrame:
+def _shortened(docs: DataFrame, threshold: Threshold, block_size: int) -> DataFrame:
     """Each ``row`` with only its staying lines, and the counts."""
+    texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n"))).toDF(*_PLACE, "line")
     with Scratch(docs.sparkSession, "lines") as scratch:
-        lines = scratch.table(_hashed_lines(docs))
-        sets = scratch.table(_distinct_sets(lines, scratch.table(_rarity_levels(lines)), threshold))
+        firsts = scratch.table(_distinct_lines(lines, scratch.table(_rarity_levels(lines)), threshold))
+        sets = firsts.where("size > 0")
         blocks = broadcast_if_small(scratch.table(_block_counts(sets, block_size)))
 
-        settled = _verified(scratch, lines, _predecessor_pairs(sets, threshold), threshold)
-        sets = sets.join(broadcast_if_small(settled).withColumn("settled", F.lit(True)), _PLACE, "left")
-        sets = sets.fillna(False, ["settled"])
-        pairs = [scratch.table(_prefix_pairs(_postings(sets, blocks, n, n_passes), threshold)) for n in range(n_passes)]
-        matched = _verified(scratch, lines, reduce(DataFrame.union, pairs).distinct(), threshold)
+        settled = _verified(scratch, texts, _predecessor_pairs(sets, threshold), threshold)
+        sets = sets.join(settled.withColumn("settled", F.lit(True)).hint("shuffle_hash"), _PLACE, "left")
+        matched = _verified(scratch, texts, _prefix_pairs(_postings(sets, blocks, threshold), threshold), threshold)
 
-        unmatched = sets.where("NOT settled").select(*_PLACE).join(matched, _PLACE, "left_anti")
-        staying = unmatched.union(lines.where("size = 0").select(*_PLACE))
-        numbers = F.sort_array(F.collect_set("line_no")).alias("numbers")
-        staying = broadcast_if_small(scratch.result(staying.groupBy("doc_id").agg(numbers)))
+        staying = _by_document(firsts).join(_by_document(settled.union(matched), "going"), "doc_id", "left")
+        numbers = F.sort_array(F.coalesce(F.array_except("numbers", "going"), "numbers")).alias("numbers")
+        staying = scratch.result(staying.select("doc_id", numbers)).hint("shuffle_hash")
 
     rows = docs.select(F.struct("*").alias("row")).join(staying, F.col("row.doc_id") == F.col("doc_id"), "left")
-    # Generators make each array once, where a projection would be repeated for every element.
-    rows = rows.select("row", "numbers", F.explode(F.array(F.split("row.text", "\n"))).alias("lines"))
+    text = F.col("row.text")
+    n_lines = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"))) + 1
+    rows = rows.select("row", "numbers", _once(F.zeroifnull(n_lines)).alias("n_lines"))
+    # Most texts lose nothing, and are not split at all.
+    is_whole = F.isnull("row.doc_id") | F.get("numbers", F.col("n_lines") - 1).eqNullSafe(F.col("n_lines") - 1)
+    rows = rows.withColumn("lines", _once(F.when(~is_whole, F.split(text, "\n"))))
     chosen = F.coalesce(F.array_compact(F.transform("numbers", lambda number: F.get("lines", number))), F.array())
-    kept = F.when(F.col("row.doc_id").isNull() | F.col("lines").isNull(), F.col("lines")).otherwise(chosen)
-    rows = rows.select("row", F.array_size("lines").alias("n_lines"), F.explode(F.array(kept)).alias("kept"))
+    rows = rows.select("row", "n_lines", _once(F.when(F.isnotnull("lines"), chosen)).alias("kept"))
     return rows.select(
-        F.col("row").withField("text", F.array_join("kept", "\n")).alias("row"),
-        F.zeroifnull("n_lines").cast("long").alias("n_lines"),
+        F.col("row").withField("text", F.coalesce(F.array_join("kept", "\n"), text)).alias("row"),
+        F.col("n_lines").cast("long"),
         F.zeroifnull(F.col("n_lines") - F.array_size("kept")).cast("long").alias("n_removed"),
     )
 
 
-def _hashed_lines(docs: DataFrame) -> DataFrame:
-    """Each line's place, and the ``size`` and hashed ``tokens`` of its set."""
-    # Splitting at one plain character is several times faster than at a pattern.
-    spaced = F.replace(F.replace(F.lower("line"), F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-    hashes = F.transform(F.split(spaced, " "), lambda token: F.xxhash64(token))
-    tokens = F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit(""))).alias("tokens")
-    lines = docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")))
-    return lines.toDF(*_PLACE, "line").select(*_PLACE, tokens).withColumn("size", F.size("tokens"))
+def _once(value: Column) -> Column:
+    """A value as a generator's, which Spark neither repeats where it is used nor moves a filter past."""
+    return F.explode(F.array(value))
+
+
+def _by_document(places: DataFrame, name: str = "numbers") -> DataFrame:
+    """Each ``doc_id`` with the numbers of its lines."""
+    return places.groupBy("doc_id").agg(F.collect_set("line_no").alias(name))
+
+
+def _pieces(line: str) -> Column:
+    """A line's tokens, with repeats and empty ones. Splitting at a pattern would be several times slower."""
+    return F.split(F.replace(F.replace(F.lower(line), F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" ")), " ")
+
+
+def _tokens(line: str) -> Column:
+    return F.array_except(_pieces(line), F.array(F.lit("")))
+
+
+def _hash(token: Column) -> Column:
+    return F.xxhash64(token)
 
 
 def _slot(token: Column) -> Column:
     return F.shiftrightunsigned(token, 64 - _SLOT_BITS)
 
 
+def _extension(size: Column, threshold: Threshold) -> Column:
+    """How many tokens a long line's prefix has beyond the least. Two such prefixes must share as many more."""
+    return F.call_function("div", threshold.least_overlap(size), F.lit(_TOKENS_PER_EXTENSION)).cast("int")
+
+
 def _rarity_levels(lines: DataFrame) -> DataFrame:
-    """One row, whose array holds the logarithm of the number of lines with each slot's tokens, in the highest byte."""
-    counts = lines.select(F.explode("tokens").alias("token")).groupBy(_slot(F.col("token")).alias("id")).count()
+    """One row, whose array holds the logarithm of how often each slot's tokens occur, in the highest byte."""
+    tokens = lines.select(F.explode(_pieces("line")).alias("token"))
+    counts = tokens.groupBy(_slot(_hash(F.col("token"))).alias("id")).count()
     level = F.least(F.floor(F.log2(F.coalesce("count", F.lit(1))) * _LEVELS_PER_DOUBLING), F.lit(127))
     slots = lines.sparkSession.range(1 << _SLOT_BITS).join(counts, "id", "left")
     by_slot = F.sort_array(F.collect_list(F.shiftleft("id", 8) + level))
     return slots.agg(F.transform(by_slot, lambda entry: F.shiftleft(entry, _LEVEL_SHIFT)).alias("levels"))
 
 
-def _distinct_sets(lines: DataFrame, levels: DataFrame, threshold: Threshold) -> DataFrame:
-    """The first place of each distinct token set, with its size, prefix and 128 signature bits."""
+def _distinct_lines(lines: DataFrame, levels: DataFrame, threshold: Threshold) -> DataFrame:
+    """The first place of each line, and every place of a blank one, with its size, prefix and 128 signature bits."""
 
     # Spark interprets these functions once per token, so tables stand in for arithmetic.
     def rank_key(token: Column) -> Column:
-        return F.col("levels")[_slot(token)].bitwiseOR(F.shiftrightunsigned(token, 64 - _LEVEL_SHIFT))
+        # Keys that cannot be null are sorted as plain numbers.
+        level = F.coalesce(F.col("levels")[_slot(token)], F.lit(0))
+        return level.bitwiseOR(F.shiftrightunsigned(token, 64 - _LEVEL_SHIFT))
 
     def signature(word: int) -> Column:
         masks = ", ".join(f"shiftleft({int(bit // 64 == word)}L, {bit % 64})" for bit in range(128))
-        return F.expr(f"aggregate(tokens, 0L, (bits, token) -> bits ^ array({masks})[shiftrightunsigned(token, 57)])")
-
-    size, keys = F.col("size"), F.sort_array(F.transform("tokens", rank_key)).alias("keys")
-    bits = [signature(word).alias(name) for word, name in enumerate(_BITS)]
-    ordered = lines.where(size > 0).withColumn("levels", levels.scalar()).select(*_PLACE, "size", *bits, keys)
-    prefix = F.slice("keys", 1, size - threshold.least_overlap(size) + 1).alias("prefix")
-    equal_sets = ordered.groupBy(F.xxhash64("keys"), "size", *_BITS, prefix)
-    return equal_sets.agg(F.min(F.struct(*_PLACE)).alias("first")).select("first.*", "size", *_BITS, "prefix")
+        return F.expr(f"aggregate(hashes, 0L, (bits, token) -> bits ^ array({masks})[shiftrightunsigned(token, 57)])")
+
+    hashes = F.array_remove(F.array_distinct(F.transform(_pieces("line"), _hash)), _hash(F.lit("")))
+    hashed = lines.withColumn("hashes", _once(hashes))
+    size, keys = F.size("hashes"), F.sort_array(F.transform("hashes", rank_key))
+    content = F.when(size > 0, F.col("line")).otherwise(F.concat_ws("\n", *_PLACE))
+    # The levels must be used exactly once here, or Spark would copy them into every row.
+    described = hashed.withColumn("levels", levels.scalar()).select(
+        F.unhex(F.sha2(content, 256)).alias("digest"),
+        *_PLACE,
+        size.alias("size"),
+        *[signature(word).alias(name) for word, name in enumerate(_BITS)],
+        F.slice(keys, 1, size - threshold.least_overlap(size) + 1 + _extension(size, threshold)).alias("prefix"),
+    )
+    return top_per_group(described, ["digest"], _PLACE, 1).drop("digest", "rank")
 
 
 def _differing_bits(one: str, other: str) -> Column:
@@ -169,27 +205,28 @@ def _block_counts(sets: DataFrame, block_size: int) -> DataFrame:
     return counts.select("key", n_blocks).where("n_blocks > 1")
 
 
-def _postings(sets: DataFrame, blocks: DataFrame, number: int, n_passes: int) -> DataFrame:
-    """One row per prefix token of the given pass: its ``position``, ``key``, and ``n_blocks`` if it has several."""
-    exploded = sets.select("*", F.posexplode("prefix").alias("position", "key")).drop("prefix")
-    short_key = F.col("key").bitwiseAND((1 << _JOIN_BITS) - 1)
-    return exploded.where(short_key % n_passes == number).join(blocks, "key", "left").withColumn("key", short_key)
-
-
-def _in_block(postings: DataFrame, block: Column) -> DataFrame:
-    """The postings with the number of a block, null being the first, as part of their ``key``."""
-    key = F.col("key").bitwiseOR(F.shiftleft(F.zeroifnull("block"), _JOIN_BITS))
-    return postings.withColumn("block", block).withColumn("key", key).drop("block", "n_blocks")
+def _postings(sets: DataFrame, blocks: DataFrame, threshold: Threshold) -> DataFrame:
+    """One row per prefix token and block that a line enters, with both as its ``key``, its ``reach`` and ``role``."""
+    exploded = sets.select("*", F.posexplode("prefix").alias("position", "key")).join(blocks, "key", "left")
+    n_blocks = F.coalesce("n_blocks", F.lit(1))
+    home = F.when(n_blocks > 1, F.pmod(F.xxhash64(*_PLACE), n_blocks)).otherwise(0)
+    entered = exploded.select(
+        "*", F.explode_outer(F.when(F.isnull("settled"), F.sequence(F.lit(0), F.col("n_blocks") - 1))).alias("block")
+    )
+    block, size = F.coalesce("block", home), F.col("size")
+    reach = threshold.reach(size - F.col("position") + _extension(size, threshold), size)
+    # Of two open lines the smaller is looked up, and its partner's size shortens its prefix.
+    role = F.when(F.col("settled"), _SETTLED).when((reach >= size) & (block == home), _OPEN).otherwise(_LOOKING)
+    key = F.col("key").bitwiseAND((1 << _JOIN_BITS) - 1).bitwiseOR(F.shiftleft(block, _JOIN_BITS))
+    return entered.select(key.alias("key"), *_PLACE, "size", *_BITS, reach.alias("reach"), role.alias("role"))
 
 
 def _prefix_pairs(postings: DataFrame, threshold: Threshold) -> DataFrame:
-    """All pairs that share a key, pass the filters, and whose later line may still stay."""
-    postings = postings.withColumn("reach", threshold.reach(F.col("size") - F.col("position"), F.col("size")))
-    # Of two open lines the smaller is looked up, and its partner's size shortens its prefix.
-    findable = F.col("settled") | (F.col("reach") >= F.col("size"))
-    index = _in_block(postings.where(findable), F.pmod(F.xxhash64(*_PLACE), "n_blocks")).alias("b")
-    each_block = F.expr("explode_outer(sequence(0, n_blocks - 1))")
-    probes = _in_block(postings.where("NOT settled").drop("settled"), each_block).alias("a")
+    """All pairs that share enough keys, pass the filters, and whose later line may still stay."""
+    # Roles are told apart only after the shuffle, so both sides of the join read the same one.
+    postings = postings.repartition("key").withColumn("role", _once(F.col("role")))
+    probes = postings.where(F.col("role") != _SETTLED).alias("a")
+    index = postings.where(F.col("role") != _LOOKING).alias("b")
 
     size, other_size = F.col("a.size"), F.col("b.size")
     b_is_earlier = F.expr("b.doc_id < a.doc_id OR b.doc_id = a.doc_id AND b.line_no < a.line_no")
@@ -199,20 +236,26 @@ def _prefix_pairs(postings: DataFrame, threshold: Threshold) -> DataFrame:
     passes = (
         (other_size <= F.col("a.reach"))
         & (size <= F.col("b.reach"))
-        & F.when(F.col("b.settled"), b_is_earlier).otherwise(b_is_smaller)
+        & F.when(F.col("b.role") == _SETTLED, b_is_earlier).otherwise(b_is_smaller)
         & _bits_allow("a", "b", threshold)
     )
     a, b = (F.struct(f"{side}.doc_id", f"{side}.line_no") for side in "ab")
-    pairs = probes.join(index, (F.col("a.key") == F.col("b.key")) & passes)
-    ordered = pairs.select(F.greatest(a, b).alias("later"), F.least(a, b).alias("earlier"))
-    return ordered.select("later.*", "earlier.*").toDF(*_PLACE, *_EARLIER).distinct()
+    pairs = probes.join(index.hint("merge"), (F.col("a.key") == F.col("b.key")) & passes)
+    extension = _extension(F.least(size, other_size), threshold).alias("extension")
+    ordered = pairs.select(F.greatest(a, b).alias("later"), F.least(a, b).alias("earlier"), extension)
+    met = ordered.select("later.*", "earlier.*", "extension").toDF(*_PLACE, *_EARLIER, "extension")
+    return met.groupBy(*met.columns).count().where("count > extension").select(*_PLACE, *_EARLIER)
 
 
-def _verified(scratch: Scratch, lines: DataFrame, pairs: DataFrame, threshold: Threshold) -> DataFrame:
-    """The places of the lines whose sets do match those of an earlier partner."""
+def _verified(scratch: Scratch, texts: DataFrame, pairs: DataFrame, threshold: Threshold) -> DataFrame:
+    """The places of the lines whose tokens do match those of an earlier partner."""
     pairs = scratch.table(pairs.where(F.struct(*_PLACE) != F.struct(*_EARLIER)))
-    places = scratch.table(pairs.select(*_PLACE).union(pairs.select(*_EARLIER)).distinct())
-    wanted = scratch.table(lines.join(broadcast_if_small(places), _PLACE, "left_semi").select(*_PLACE, "tokens"))
+    places = _by_document(pairs.select(*_PLACE).union(pairs.select(*_EARLIER))).hint("shuffle_hash")
+    split = texts.join(places, "doc_id").select("doc_id", "numbers", _once(F.split("text", "\n")).alias("lines"))
+    picked = F.transform("numbers", lambda number: F.struct(number, F.get("lines", number)))
+    wanted = scratch.table(split.select("doc_id", F.inline(picked)).toDF(*_PLACE, "line"))
+
     both = pairs.join(wanted, _PLACE).join(wanted.toDF(*_EARLIER, "earlier"), _EARLIER)
-    matches = threshold.reached(F.size(F.array_intersect("tokens", "earlier")), F.size("tokens"), F.size("earlier"))
+    both = both.select(*_PLACE, _tokens("line").alias("one"), _tokens("earlier").alias("other"))
+    matches = threshold.reached(F.size(F.array_intersect("one", "other")), F.size("one"), F.size("other"))
     return scratch.table(both.groupBy(*_PLACE).agg(F.bool_or(matches).alias("goes")).where("goes").drop("goes"))

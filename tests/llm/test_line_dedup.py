@@ -6,8 +6,9 @@ from collections import defaultdict
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
-from survey_lake.llm import queries
+from survey_lake.llm import line_dedup, queries
 from survey_lake.llm.line_dedup import deduplicate_lines, remove_similar_lines
 from tests.compare import assert_same_rows, records
 from tests.llm.corpus import ODD_TEXTS, documents, edited, exported, numbered, prose
@@ -61,6 +62,26 @@ def test_lines_of_few_words_in_many_combinations_meet_across_blocks(spark):
     assert_same_rows(deduplicate_lines(documents(spark, rows), block_size=50), expected)
 
 
+def test_long_lines_match_even_if_they_differ_in_all_their_rarest_tokens(spark):
+    rng, lines = random.Random(1), []
+    for size in (54, 60, 63, 108, 120, 180, 450):
+        shared = [f"s{size}-{number}" for number in range(size)]
+        for n_shared in (size * 8 // 9 - 1, size * 8 // 9, -(-size * 8 // 9)):
+            own = [[f"o{rng.random()}" for _ in range(size - n_shared)] for _ in range(2)]
+            lines += [" ".join([f"{word}-{len(lines)}" for word in shared[:n_shared]] + words) for words in own]
+        lines += [" ".join(shared), " ".join(shared[: -(-size * 4 // 5)]), " ".join(shared[size // 5 + 1 :])]
+    rows = numbered(rng, lines)
+    expected = brute_force(rows, 0.8)
+    assert sum(row["n_removed"] for row in expected) >= 14
+    assert_same_rows(deduplicate_lines(documents(spark, rows)), expected)
+
+
+def test_equal_hashes_alone_remove_no_line(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_hash", lambda token: F.xxhash64(F.length(token)))
+    rows = [(1, "a bb ccc"), (2, "x yy zzz"), (3, "ZZZ yy x")]
+    assert_same_rows(deduplicate_lines(documents(spark, rows)), brute_force(rows, 0.8))
+
+
 def test_repeated_rows_rows_without_ids_and_very_long_texts(spark):
     rng = random.Random(1)
     wide, tall = prose(rng, 50_000, 10**6), "\n".join(f"line{i}" for i in range(30_000))
