@@ -18,7 +18,7 @@ from survey_lake.catalog import named_queries
 from survey_lake.lake import ENVIRONMENTS, Lake
 from survey_lake.operators.flatten import parse_lines
 from survey_lake.operators.paging import MAX_PAGES
-from survey_lake.plans import upkeep
+from survey_lake.plans import reconcile, upkeep
 from survey_lake.plans.daily import run_daily
 from survey_lake.plans.erase import erase_into
 from survey_lake.plans.ingest import Policy, catch_up, ingest, runs_at
@@ -37,7 +37,7 @@ from survey_lake.sources.landing import read_lines
 from survey_lake.sources.warehouse import CatalogWarehouse, JdbcWarehouse, Warehouse
 from survey_lake.streaming import zones
 
-SOME_FEEDS_FAILED, SOME_BATCHES_HELD = 3, 4
+SOME_FEEDS_FAILED, SOME_BATCHES_HELD, ZONES_DIFFER = 3, 4, 5
 
 
 def _lake(args: Namespace) -> Lake:
@@ -51,7 +51,8 @@ def _client(args: Namespace) -> PageClient:
 
 
 def _api(args: Namespace) -> LiveApi:
-    return LiveApi(_client(args), read_credentials(args.credentials).get, args.connections, args.max_pages)
+    credentials_of = read_credentials(args.credentials).get
+    return LiveApi(_client(args), credentials_of, args.connections, args.max_pages, args.days_per_request)
 
 
 def _warehouse(args: Namespace) -> Warehouse:
@@ -65,7 +66,7 @@ def _fetching(job: Callable[..., DataFrame], args: Namespace) -> int:
     """Run a job that fetches for every feed with a cursor, and print how it went."""
     lake = _lake(args)
     runs = runs_at(lake.cursors.read(), F.lit(args.now or datetime.now(UTC)))
-    report = job(lake, _api(args), runs, policy=Policy(lookback_days=args.lookback_days))
+    report = job(lake, _api(args), runs, policy=Policy(args.span_days, args.lookback_days))
     outcomes = report.groupBy(F.coalesce("failure", F.lit("ok")).alias("outcome")).agg(
         F.count("*").alias("runs"), F.sum("n_requests").alias("requests"), F.sum("n_landed").alias("records")
     )
@@ -124,6 +125,12 @@ def _publish(args: Namespace) -> None:
         describe_tables(arrived).orderBy("table_name", "position").show(n_columns, truncate=False)
 
 
+def _revert(args: Namespace) -> None:
+    """Point the catalog's tables back to the load before their last."""
+    warehouse = CatalogWarehouse(args.warehouse, args.schema)
+    warehouse.revert(start_session(), args.environment, args.table or tuple(PUBLISHED))
+
+
 def _release(args: Namespace) -> int:
     """Publish the landed batches whose columns have not gone empty, and hold the others back."""
     batches = release(_lake(args), _warehouse(args), args.allowed_rise)
@@ -170,6 +177,26 @@ def _reload(args: Namespace) -> None:
     print(f"{len(dates)} dates reloaded")
 
 
+def _reconcile(args: Namespace) -> int:
+    """Hold each zone against the one before it, and on request mend what differs."""
+    lake = _lake(args)
+    landing, landed = lake.raw.stage("landing_audit", reconcile.audit_landing(lake)), reconcile.landed_tables(lake)
+    if args.repair:
+        if lake.cursors.exist():
+            print(f"{reconcile.rewind(lake, landing).count()} feeds rewound")
+        if (head := lake.raw.head()) and head.batches:
+            zones.extend_raw(lake).awaitTermination()
+        raw, current = reconcile.repair_raw(lake, landed), reconcile.repair_current(lake, args.null_safe)
+    else:
+        raw = lake.raw.stage("audit", reconcile.audit_raw(lake, landed))
+        current = lake.current.stage("audit", reconcile.audit_current(lake, args.null_safe))
+    for zone, audit in {"landing": landing, "raw": raw, "current": current}.items():
+        for status, n in sorted(audit.groupBy("status").count().collect()):
+            print(f"{zone}: {n} {status}")
+    to_mend = reconcile.lost_days(landing), raw.where(reconcile.RELOADABLE), current
+    return 0 if args.repair or all(rows.isEmpty() for rows in to_mend) else ZONES_DIFFER
+
+
 def _superseded(args: Namespace) -> None:
     """List the folders of the raw and current tables that are no longer in use."""
     lake = _lake(args)
@@ -248,9 +275,13 @@ def _parser() -> ArgumentParser:
     api.add_argument("--parameter", action="append", default=[], metavar="NAME=VALUE", help="an extra API filter")
     api.add_argument("--exclusive-end", action="store_true", help="the service leaves date_to out of a range")
 
-    window = ArgumentParser(add_help=False)
+    ranges = ArgumentParser(add_help=False)
+    ranges.add_argument("--days-per-request", type=int, default=1, help="more save requests for small feeds")
+
+    window = ArgumentParser(add_help=False, parents=[ranges])
+    window.add_argument("--span-days", type=int, default=Policy.span_days, help="from a window's first day to its last")
     window.add_argument("--now", type=_instant, help="the run's clock, UTC by default")
-    window.add_argument("--lookback-days", type=int, default=0, help="also fetch this many days before the cursor")
+    window.add_argument("--lookback-days", type=int, default=0, help="start this many days before the cursor")
 
     warehouse = ArgumentParser(add_help=False)
     target = warehouse.add_mutually_exclusive_group(required=True)
@@ -287,12 +318,17 @@ def _parser() -> ArgumentParser:
     options = command("publish", _publish, lake, wide, warehouse)
     options.add_argument("--table", action="append", choices=PUBLISHED, help="load only this table")
     options.add_argument("--describe", action="store_true", help="read the tables back and count what arrived")
+    options = command("revert", _revert)
+    options.add_argument("--environment", required=True, choices=ENVIRONMENTS)
+    options.add_argument("--warehouse", required=True, help="the folder that was published to")
+    options.add_argument("--schema", default=CatalogWarehouse.name, help="gets the environment as a suffix")
+    options.add_argument("--table", action="append", choices=PUBLISHED, help="switch only this table")
     options = command("release", _release, lake, warehouse)
     options.add_argument("--allowed-rise", type=Fraction, default=ALLOWED_RISE, help="in a column's share of nulls")
     options = command("daily", _daily, lake, api, window, warehouse)
     options.add_argument("--incremental", action="store_true", help="read only what has landed since the last run")
 
-    options = command("follow", _follow, lake, api)
+    options = command("follow", _follow, lake, api, ranges)
     options.add_argument("--every", type=_seconds, required=True, metavar="SECONDS")
     command("extend-raw", _extend_raw, lake, stream)
     command("refresh", _refresh, lake, stream)
@@ -301,6 +337,9 @@ def _parser() -> ArgumentParser:
     options.add_argument("--days", type=int, default=upkeep.RETENTION.days, help="keep all that is this recent")
     command("superseded", _superseded, lake)
     command("reload", _reload, lake, dates)
+    options = command("reconcile", _reconcile, lake)
+    options.add_argument("--repair", action="store_true", help="rewind feeds, reload dates and curate surveys anew")
+    options.add_argument("--null-safe", action="store_true", help="as the lake was curated")
     options = command("retract", _retract, lake, dates)
     options.add_argument("--null-safe", action="store_true", help="as the lake was curated")
     options = command("erase", _erase, lake)
@@ -323,6 +362,6 @@ def _parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. Returns 0, or ``SOME_FEEDS_FAILED`` or ``SOME_BATCHES_HELD`` if it did only part."""
+    """Run one command. Returns 0, ``SOME_FEEDS_FAILED``, ``SOME_BATCHES_HELD`` or ``ZONES_DIFFER``."""
     args = _parser().parse_args(argv)
     return args.run(args) or 0

@@ -17,7 +17,7 @@ from survey_lake.operators.fetch_windows import cursor_date
 from survey_lake.operators.flatten import flatten_revisions, flatten_surveys, parse_lines
 from survey_lake.operators.joins import join_on
 from survey_lake.operators.versions import rows_per_version
-from survey_lake.plans import erase, exports, replay, upgrade, upkeep
+from survey_lake.plans import erase, exports, reconcile, replay, upgrade, upkeep
 from survey_lake.plans.daily import run_daily
 from survey_lake.plans.ingest import catch_up, ingest, land, runs_at
 from survey_lake.plans.merge import merge
@@ -224,6 +224,37 @@ def job_gated_release(spark: SparkSession, data_dir: str, allowed_rise: Fraction
     return batches
 
 
+def job_reconcile_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that a daily ingest promised for each feed and day, against those found in landing afterwards."""
+    lake, api, runs = replay.lake_with_cursors(open_tables(spark, data_dir))
+    ingest(lake, api, runs)
+    return reconcile.audit_landing(lake)
+
+
+def job_reconcile_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each date of the raw tables compares with the landed documents, and its surveys after the repair."""
+    tables = open_tables(spark, data_dir)
+    lake, documents = replay.lake_with_raw(tables), tables.survey_docs()
+    landed = {"surveys": flatten_surveys(documents), "revisions": flatten_revisions(documents)}
+    audit = reconcile.repair_raw(lake, landed)
+    after = lake.raw.read("surveys").groupBy(utc_date("datalog")).count().toDF("batch_date", "n_after")
+    return join_on(audit, after, ["batch_date"], "left").fillna({"n_after": 0})
+
+
+def job_reconcile_current(
+    spark: SparkSession, data_dir: str, first: date = date(2024, 1, 1), last: date = date(2024, 12, 31)
+) -> DataFrame:
+    """The current surveys that a reload of the raw tables left wrong, with their version and log after the repair."""
+    tables = open_tables(spark, data_dir)
+    lake = replay.lake_with_raw(tables)
+    curate(lake)
+    reload(lake, tables.survey_docs(), first, last)
+    audit, current = reconcile.repair_current(lake), lake.current.read_all()
+    logs = current["revisions"].groupBy("satisfaction_survey_id").count().toDF("id", "n_revisions")
+    versions = join_on(audit, current["surveys"].select(*VERSION_KEY), ["id"], "left")
+    return versions.join(logs, "id", "left").fillna({"n_revisions": 0})
+
+
 def compact_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folders of the raw survey table, rewritten as one file per day of batches."""
     folder = scratch_folder(spark, "compacted")

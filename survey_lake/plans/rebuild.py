@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 
 from survey_lake.lake import Lake
 from survey_lake.operators.flatten import flatten_lines
-from survey_lake.operators.versions import current_revisions, current_surveys
+from survey_lake.operators.joins import join_on
+from survey_lake.operators.versions import current_revisions, current_surveys, revisions_of
 from survey_lake.sources.landing import read_lines
+from survey_lake.sources.store import Change
 
 
 def normalize(lake: Lake, folder: str | None = None) -> None:
@@ -35,3 +37,10 @@ def curate(lake: Lake, raw: Mapping[str, DataFrame] | None = None, null_safe: bo
             "revisions": current_revisions(raw["revisions"], raw["surveys"], null_safe),
         }
     )
+
+
+def curate_anew(lake: Lake, raw: Mapping[str, DataFrame], ids: DataFrame, null_safe: bool = False) -> None:
+    """Do as ``curate`` does, but only for a table of distinct ``id``. A survey without deliveries goes."""
+    surveys = lake.current.stage("restored", current_surveys(join_on(raw["surveys"], ids, ["id"], "left_semi")))
+    logs = revisions_of(raw["revisions"], surveys, null_safe).distinct()
+    lake.current.apply({"surveys": Change(surveys, ids), "revisions": Change(logs, ids.toDF("satisfaction_survey_id"))})

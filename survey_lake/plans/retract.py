@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame
 
 from survey_lake.functions.times import utc_date
 from survey_lake.lake import Lake
-from survey_lake.operators.joins import join_on
-from survey_lake.operators.versions import current_surveys, revisions_of
-from survey_lake.sources.store import Change
+from survey_lake.plans.rebuild import curate_anew
 
 
 def retract(lake: Lake, first: date, last: date, null_safe: bool = False) -> DataFrame:
@@ -35,13 +33,7 @@ def _roll_back(lake: Lake, first: date, last: date, null_safe: bool) -> DataFram
     affected = lake.current.read_or_empty("surveys").where(utc_date("datalog").between(first, last))
     affected = lake.current.stage("retracted", affected.select("id"))
     if not affected.isEmpty():
-        remaining = lake.raw.read_all(dates - retracted)
-        deliveries = join_on(remaining["surveys"], affected, ["id"], "left_semi")
-        restored = lake.current.stage("restored", current_surveys(deliveries))
-        logs = revisions_of(remaining["revisions"], restored, null_safe).distinct()
-        lake.current.apply(
-            {"surveys": Change(restored, affected), "revisions": Change(logs, affected.toDF("satisfaction_survey_id"))}
-        )
+        curate_anew(lake, lake.raw.read_all(dates - retracted), affected, null_safe)
     if retracted:
         lake.raw.replace_dates({}, retracted)
     return affected

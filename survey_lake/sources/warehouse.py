@@ -3,15 +3,16 @@
 A table is loaded beside the one that clients read and then switched in, so they never see part of a load.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
 from typing import Protocol
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from survey_lake.sources.files import qualified
+from survey_lake.sources.files import names_in, qualified
 
 
 class Warehouse(Protocol):
@@ -38,21 +39,41 @@ class CatalogWarehouse:
         catalog, which keeps the table's grants; only if the columns change is the entry dropped and made anew.
         """
         spark, schema = rows.sparkSession, f"{self.name}_{environment}"
-        name, home = f"{schema}.{table}", unquote(qualified(spark, f"{self.location}/{schema}"))
+        home = unquote(qualified(spark, f"{self.location}/{schema}"))
         spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:schema) LOCATION :home", {"schema": schema, "home": home})
-        live, folders = self._live_folder(spark, name), (f"{table}-a", f"{table}-b")
-        spare = f"{home}/{folders[live == folders[0]]}"
-        rows.write.parquet(spare, "overwrite")
-        if live in folders and spark.table(name).dtypes == rows.dtypes:
-            spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :spare", {"name": name, "spare": spare})
-        else:
-            spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
-            spark.catalog.createTable(name, spare, "parquet", rows.schema.toNullable())
+        spare = self._spare_folder(spark, schema, table)
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(spare, "overwrite")
+        self._switch(spark, schema, table, rows.schema)
+
+    def revert(self, spark: SparkSession, environment: str, tables: Sequence[str]) -> None:
+        """Point tables back to the load before their last, without copying a row. Doing so again undoes it.
+
+        A table's next load, even one that fails, takes that folder over. If any table has none, none is switched.
+        """
+        schema = f"{self.name}_{environment}"
+        spares = {table: self._spare_folder(spark, schema, table) for table in tables}
+        if lacking := [table for table, spare in spares.items() if not names_in(spark, spare, "_SUCCESS")]:
+            raise FileNotFoundError(f"{schema}.{lacking[0]} has no earlier load to go back to")
+        for table, spare in spares.items():
+            self._switch(spark, schema, table, spark.read.parquet(spare).schema)
 
     def read(self, spark: SparkSession, environment: str, table: str) -> DataFrame:
         """A table as SQL clients see it."""
         return spark.table(f"{self.name}_{environment}.{table}")
 
+    def _spare_folder(self, spark: SparkSession, schema: str, table: str) -> str:
+        side = "b" if self._live_folder(spark, f"{schema}.{table}") == f"{table}-a" else "a"
+        return unquote(qualified(spark, f"{self.location}/{schema}/{table}-{side}"))
+
+    def _switch(self, spark: SparkSession, schema: str, table: str, columns: StructType) -> None:
+        name, spare = f"{schema}.{table}", self._spare_folder(spark, schema, table)
+        ours = self._live_folder(spark, name) in (f"{table}-a", f"{table}-b")
+        if ours and spark.table(name).schema.simpleString() == columns.simpleString():
+            spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :spare", {"name": name, "spare": spare})
+        else:
+            spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
+            spark.catalog.createTable(name, spare, "parquet", columns.toNullable())
+
     @staticmethod
     def _live_folder(spark: SparkSession, name: str) -> str | None:
         if not spark.catalog.tableExists(name):
