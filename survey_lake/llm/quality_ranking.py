@@ -16,7 +16,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from survey_lake.llm.scratch import Scratch
-from survey_lake.llm.texts import NOT_WHITE_SPACE, Texts, Words, lists, owners, per_text, sums, window_hashes
+from survey_lake.llm.texts import (
+    NOT_WHITE_SPACE,
+    Texts,
+    Words,
+    lists,
+    offsets_of,
+    owners,
+    per_text,
+    sums,
+    window_hashes,
+)
 
 # Quantiles are exact on a grid of strengths, which has at most 2 * 64 * 64 + 1 steps.
 _STEPS_PER_UNIT, _MAX_STRENGTH = 64, 64
@@ -135,6 +145,69 @@ def _minimise_pair_loss(differences: np.ndarray, ridge: float) -> np.ndarray:
     return weights
 
 
+@dataclass(frozen=True)
+class Ranking:
+    """A corpus in order of strength: each row's ``doc_id``, ``strength`` and ``step``, and the histogram of steps.
+
+    ``steps`` ascend and end with one above all rows; ``quantiles`` are the shares of all rows below each.
+    """
+
+    strengths: DataFrame
+    steps: np.ndarray
+    quantiles: np.ndarray
+
+    @classmethod
+    def of(cls, docs: DataFrame, ranker: Ranker) -> "Ranking":
+        """Weigh every whole text. Null counts as empty, and repeated rows count each time.
+
+        A very long text is held by one task, in some tens of times its size. An empty table gives no rows.
+        """
+        with Scratch(docs.sparkSession, "strengths") as scratch:
+            strengths = scratch.result(docs.select("doc_id", ranker.strength(F.col("text")).alias("strength")))
+        clipped = F.greatest(F.least("strength", F.lit(_MAX_STRENGTH)), F.lit(-_MAX_STRENGTH))
+        strengths = strengths.withColumn("step", F.floor(clipped * _STEPS_PER_UNIT))
+        histogram = strengths.groupBy("step").count().toArrow().sort_by("step")
+        steps, below = histogram["step"].to_numpy(), offsets_of(histogram["count"].to_numpy())
+        return cls(strengths, np.append(steps, steps[-1] + 1 if len(steps) else 0), below / max(below[-1], 1))
+
+    def best_quantile(self, labels: DataFrame) -> float:
+        """The quantile with the fewest documents of ``quality`` 1 below it and of 0 above it.
+
+        Of several, it is the one in the middle of their strengths. Without any label it is 0.
+        """
+        votes = (
+            self.strengths.join(labels.select("doc_id", "quality").where("quality IN (0, 1)").distinct(), "doc_id")
+            .groupBy("step")
+            .agg(F.sum(2 * F.col("quality") - 1).alias("vote"))
+            .toArrow()
+        )
+        if not len(votes):
+            return 0.0
+        by_step = np.zeros(self.steps[-1] - self.steps[0], np.int64)
+        by_step[votes["step"].to_numpy() - self.steps[0]] = votes["vote"].to_numpy()
+        errors = offsets_of(by_step)
+        best = np.flatnonzero(errors == errors.min()) + self.steps[0]
+        return float(self.quantiles[self.steps.searchsorted(best[(len(best) - 1) // 2])])
+
+    def cut(self, drop_quantile: float, score_at_cut: float = 0.5) -> DataFrame:
+        """Each row's ``doc_id``, ``strength``, ``quantile`` (the share of weaker rows), ``score`` and ``kept``.
+
+        The weakest ``drop_quantile`` of all rows are not kept, but ties at the cut all are. The score is logistic
+        in the strength, and reaches ``score_at_cut`` exactly for the rows that are kept.
+        """
+        if not (0 <= drop_quantile <= 1 and 0 < score_at_cut < 1):
+            raise ValueError("the quantile must be from 0 to 1, and the score at the cut between them")
+        cut = int(self.steps[self.quantiles.searchsorted(drop_quantile, "right") - 1])
+        kept = F.col("step") >= cut
+        score = 1 / (1 + F.exp(cut / _STEPS_PER_UNIT - F.col("strength")) * (1 - score_at_cut) / score_at_cut)
+        just_under = F.lit(math.nextafter(score_at_cut, 0))
+        score = F.when(kept, F.greatest(score, F.lit(score_at_cut))).otherwise(F.least(score, just_under))
+        grid = self.strengths.sparkSession.createDataFrame(pa.table({"step": self.steps, "quantile": self.quantiles}))
+        return self.strengths.join(F.broadcast(grid), "step").select(
+            "doc_id", "strength", "quantile", score.alias("score"), kept.alias("kept")
+        )
+
+
 def rank(
     docs: DataFrame,
     ranker: Ranker,
@@ -142,49 +215,8 @@ def rank(
     labels: DataFrame | None = None,
     score_at_cut: float = 0.5,
 ) -> DataFrame:
-    """Each row's ``doc_id``, ``strength``, ``quantile`` (the share of weaker rows), ``score`` and ``kept``.
-
-    The weakest ``drop_quantile`` of all rows are not kept. If it is not given, the quantile is the one
-    that contradicts the fewest ``labels``. Ties at the cut are all kept. The score is logistic in the
-    strength, and reaches ``score_at_cut`` exactly for the rows that are kept. Null text is scored as
-    empty, and repeated rows count each time.
-    """
+    """The ``Ranking`` of ``docs``, cut at ``drop_quantile`` or else at the quantile that suits ``labels`` best."""
     if (drop_quantile is None) == (labels is None):
         raise ValueError("give either drop_quantile or labels")
-    with Scratch(docs.sparkSession, "strengths") as scratch:
-        strengths = scratch.result(docs.select("doc_id", ranker.strength(F.col("text")).alias("strength")))
-    clipped = F.greatest(F.least("strength", F.lit(_MAX_STRENGTH)), F.lit(-_MAX_STRENGTH))
-    strengths = strengths.withColumn("step", F.floor(clipped * _STEPS_PER_UNIT))
-
-    histogram = strengths.groupBy("step").count().toArrow().sort_by("step")
-    steps, counts = histogram["step"].to_numpy(), histogram["count"].to_numpy()
-    quantiles = (np.cumsum(counts) - counts) / max(counts.sum(), 1)
-    if labels is not None:
-        cut = _least_contradicted_cut(strengths, labels)
-    else:
-        cut = int(steps[np.searchsorted(quantiles, drop_quantile, "right") - 1]) if len(steps) else 0
-
-    grid = docs.sparkSession.createDataFrame(pa.table({"step": steps, "quantile": quantiles}))
-    kept = F.col("step") >= cut
-    score = 1 / (1 + F.exp(cut / _STEPS_PER_UNIT - F.col("strength")) * (1 - score_at_cut) / score_at_cut)
-    just_under = F.lit(math.nextafter(score_at_cut, 0))
-    score = F.when(kept, F.greatest(score, F.lit(score_at_cut))).otherwise(F.least(score, just_under))
-    return strengths.join(F.broadcast(grid), "step").select(
-        "doc_id", "strength", "quantile", score.alias("score"), kept.alias("kept")
-    )
-
-
-def _least_contradicted_cut(strengths: DataFrame, labels: DataFrame) -> int:
-    """The middle one of the steps that have the fewest good documents below them and bad ones from them on."""
-    votes = (
-        strengths.join(labels.select("doc_id", "quality").where("quality IN (0, 1)").distinct(), "doc_id")
-        .groupBy("step")
-        .agg(F.sum(2 * F.col("quality") - 1).alias("vote"))
-        .toArrow()
-    )
-    lowest = -_MAX_STRENGTH * _STEPS_PER_UNIT
-    by_step = np.zeros(-2 * lowest + 1, np.int64)
-    by_step[votes["step"].to_numpy() - lowest] = votes["vote"].to_numpy()
-    errors = np.cumsum(by_step) - by_step
-    best = np.flatnonzero(errors == errors.min())
-    return int(best[len(best) // 2]) + lowest
+    ranking = Ranking.of(docs, ranker)
+    return ranking.cut(drop_quantile if labels is None else ranking.best_quantile(labels), score_at_cut)

@@ -1,13 +1,15 @@
 """Quality ranking, by held-out accuracy and on made-up junk."""
 
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from survey_lake.llm import quality_ranking, queries
-from tests.compare import column, records
+from tests.compare import assert_same_rows, column, records
 from tests.llm.corpus import ODD_TEXTS, documents, exported, prose
 
 
@@ -44,6 +46,31 @@ def test_preferences_give_an_order_that_holds_for_new_texts(spark, ranker):
     assert [row["kept"] for row in ranked] == [row["score"] >= 0.3 for row in ranked] == [True] * 7 + [False] * 3
 
 
+def test_the_fit_is_that_of_plain_gradient_descent(spark):
+    rng, ridge = random.Random(3), 0.5
+    texts = [noisy(rng, rng.randrange(40)) for _ in range(12)]
+    pairs = [rng.sample(range(12), 2) for _ in range(80)]
+    preferences = spark.createDataFrame(pairs, "better long, worse long")
+    fitted = quality_ranking.fit(documents(spark, list(enumerate(texts))), preferences, ridge=ridge)
+
+    features = quality_ranking.text_features(pa.array(texts))
+    scaled, weights = features / (features.std(axis=0) + 0.01), np.zeros(features.shape[1])
+    for _ in range(600):
+        odds = np.exp(scaled @ weights)
+        pull = sum((scaled[a] - scaled[b]) * odds[b] / (odds[a] + odds[b]) for a, b in pairs) / len(pairs)
+        weights += 0.1 * (pull - ridge * weights)
+    expected = scaled @ weights - (scaled @ weights).mean()
+    assert (features - fitted.centre) @ fitted.weights == pytest.approx(expected, abs=1e-4)
+
+
+def test_labels_choose_the_quantile_that_contradicts_the_fewest(spark, ranker):
+    rng = random.Random(2)
+    ranking = quality_ranking.Ranking.of(documents(spark, [(n, noisy(rng, 12 * n)) for n in range(10)]), ranker)
+    assert ranking.best_quantile(labels_of(spark, list(enumerate([1, 0, 1, 1, 1, 1, 0, 0, 1, 0])))) == 0.4
+    assert column(ranking.cut(0.4).where("kept"), "doc_id") == list(range(6))
+    assert ranking.cut(0).where("NOT kept").isEmpty() and ranking.cut(1).where("kept").isEmpty()
+
+
 def test_odd_repeated_and_very_long_texts_are_scored(spark, ranker):
     rows = [*enumerate(ODD_TEXTS), (None, "same"), (50, "same"), (50, "same"), (51, "long " * 400_000)]
     ranked = records(quality_ranking.rank(documents(spark, rows), ranker, drop_quantile=0.5))
@@ -67,3 +94,12 @@ def test_held_out_accuracy(spark, small):
     assert len(found) == len(exported(small, "documents"))
     assert all(row["predicted"] == (row["score"] >= 0.3) for row in found)
     assert sum(right) / len(right) >= 0.97
+
+
+def test_held_out_labels_change_no_score(spark, small, tmp_path):
+    labels = exported(small, "labels")
+    for row in labels:
+        row["quality"] ^= zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0
+    for name, rows in {"labels": labels, "documents": exported(small, "documents")}.items():
+        pq.write_table(pa.Table.from_pylist(rows), tmp_path / f"{name}.parquet")
+    assert_same_rows(queries.document_quality(spark, str(tmp_path)), queries.document_quality(spark, small))
