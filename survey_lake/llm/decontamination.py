@@ -90,7 +90,8 @@ def find_contamination(
     ``benchmark`` has ``item_id`` and ``text``. A window is ``window`` consecutive words of an item, or all
     words of a shorter one, and a word is hit if it lies in any occurrence of a window. Spans are byte
     ranges of the text. Null has no words, and repeated rows each get their result. Items that share an
-    id count as one; an item without an id hits words but is not listed.
+    id count as one; an item without an id hits words but is not listed. A very long text is held by one task, in
+    some tens of times its size. No documents give no rows, and an empty benchmark hits nothing.
 
     About ``max_index_bytes`` of benchmark text are broadcast at a time; more takes several passes.
     """

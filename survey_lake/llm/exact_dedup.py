@@ -29,6 +29,7 @@ def group_copies(docs: DataFrame, min_chars: int = 1024, max_chars: int = 8192,
     Texts are equal if they are identical with A to Z in lower case, and null counts as empty; the digest
     is of that form. Of equal texts the largest ``doc_id`` stays. Repeated rows are all returned and
     counted, and share their verdict. A row without an id is kept only if no copy has one.
+    A very long text is cut by one task, and only its chunks move. An empty table gives an empty result.
     The chunk sizes and ``hash_bits`` change the work but never the result.
     """
     texts = docs.select("doc_id", ascii_lower(F.coalesce("text", F.lit(""))).alias("text"))

@@ -89,6 +89,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, bucket_size: int = 100_00
 
     Repeated rows are one document and each get its result; different texts under one id are ordered by a
     hash. A row without an id takes no part and loses nothing. A task sorts about ``bucket_size`` suffixes.
+    A very long text is scanned and cut by one task, in some tens of times its size. An empty table gives no rows.
     """
     if length < 8:
         raise ValueError("length must be at least 8")

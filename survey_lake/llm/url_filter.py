@@ -85,6 +85,7 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
 
     A URL that is null or lacks ``://`` has an empty host and path and is allowed. Repeated rows each get
     their result. Rules without a host or a known verdict are ignored, and a null path fits every path.
+    A very long page is searched for links by one task, and never shuffled. An empty table gives an empty result.
     """
     links = declared_links(pages)
     if redirects is not None:

@@ -1,6 +1,7 @@
 """Decontamination, against its SQL and on a made-up benchmark."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from survey_lake.llm import decontamination, queries
 from survey_lake.llm.decontamination import find_contamination, remove_documents, remove_spans
 from tests.compare import assert_same_rows, column, frame, records
-from tests.llm.corpus import ODD_TEXTS, documents, edited, numbered, prose, run_spec
+from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, edited, numbered, prose, run_spec
 
 TEN = "one two three four five six seven eight nine ten"
 
@@ -39,6 +40,25 @@ def test_the_query_matches_its_sql(request, spark, tables):
     assert_same_rows(queries.benchmark_overlap(spark, folder), expected)
 
 
+def test_hits_are_those_of_trying_every_window_at_every_word(spark, awkward_tables):
+    def words_of(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
+
+    docs, benchmark = (queries.read_table(spark, awkward_tables, name) for name in ("documents", "benchmark"))
+    items = [(item["item_id"], words) for item in records(benchmark) if (words := words_of(item["text"]))]
+    windows = [(key, words[start : start + 10]) for key, words in items for start in range(max(len(words) - 9, 1))]
+    expected = []
+    for doc in records(docs):
+        words, hit, keys = words_of(doc["text"]), set(), set()
+        for key, window in windows:
+            for start in (start for start in range(len(words)) if words[start : start + len(window)] == window):
+                hit.update(range(start, start + len(window)))
+                keys.add(key)
+        found = {"n_words": len(words), "n_hit": len(hit), "item_ids": sorted(map(str, keys - {None}))}
+        expected.append({"doc_id": doc["doc_id"]} | found)
+    assert_same_rows(find_contamination(docs, benchmark).drop("spans"), expected)
+
+
 def test_a_large_benchmark_takes_several_passes_to_the_same_result(spark, awkward_tables):
     tables = [queries.read_table(spark, awkward_tables, name) for name in ("documents", "benchmark")]
     assert_same_rows(find_contamination(*tables, max_index_bytes=900), find_contamination(*tables))

@@ -1,15 +1,18 @@
 """Language identification, by held-out accuracy and on made-up mixtures."""
 
 import random
+import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from survey_lake.llm import language_id, queries
 from survey_lake.llm.texts import offsets_of
-from tests.compare import column, frame, records
+from tests.compare import assert_same_rows, column, frame, records
 from tests.llm.corpus import documents, exported
 
 # Three made-up languages, by their syllables.
@@ -121,3 +124,10 @@ def test_held_out_accuracy(spark, small):
     right = [row["lang_pred"] == truth[row["doc_id"]] for row in found if row["held_out"]]
     assert len(found) == len(truth)
     assert sum(right) / len(right) >= 0.97
+
+
+def test_held_out_labels_change_no_prediction(spark, small, tmp_path):
+    rows = exported(small, "documents")
+    relabelled = [row | {"lang": "xx"} if zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0 else row for row in rows]
+    pq.write_table(pa.Table.from_pylist(relabelled), tmp_path / "documents.parquet")
+    assert_same_rows(queries.document_languages(spark, str(tmp_path)), queries.document_languages(spark, small))

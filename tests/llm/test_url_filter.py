@@ -1,5 +1,6 @@
 """URL rules and their spread to aliases. All addresses and pages here are made up."""
 
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -82,6 +83,34 @@ def test_a_block_reaches_all_aliases_but_those_that_are_allowed(spark):
     assert {row["blocked_by"] for row in judged if row["verdict"] == "block"} == {"bad.test/page"}
 
 
+def test_blocks_spread_as_union_find_says(spark):
+    rng = random.Random(1)
+    urls = [f"http://{rng.choices(['bad', 'good', 'plain'], [1, 2, 17])[0]}.test/{number}" for number in range(500)]
+    declared = dict(zip(rng.sample(urls[:400], 150), rng.choices(urls, k=150)))
+    hops = [tuple(rng.choices(urls, k=2)) for _ in range(100)]
+    parents = {}
+
+    def root(url):
+        return root(parents[url]) if url in parents else url
+
+    for one, other in [*declared.items(), *hops]:
+        if root(one) != root(other):
+            parents[root(one)] = root(other)
+    blocked = {root(url) for url in urls if "bad" in url}
+    expected = ["block" if root(url) in blocked and "good" not in url else "allow" for url in urls[:400]]
+    assert 50 < expected.count("block") < 350
+
+    pages = pages_of(spark, [(url, canonical(declared[url]) if url in declared else None) for url in urls[:400]])
+    rules = spark.createDataFrame([("bad.test", "/", "block"), ("good.test", "/", "allow")], RULES)
+    judged = judge_pages(pages, rules, spark.createDataFrame(hops, "source string, target string"))
+    assert [row["verdict"] for row in records(judged.orderBy("page_id"))] == expected
+
+
+def test_a_very_long_page_is_read_to_its_end(spark):
+    html = "<p>filler <!-- note --><a href=/x>text</a></p>" * 50_000 + canonical("/end")
+    assert column(declared_links(pages_of(spark, [("https://a.test/", html)])), "target") == ["https://a.test/end"]
+
+
 def test_no_pages_and_no_rules(spark):
     assert judge_pages(pages_of(spark, []), spark.createDataFrame([], RULES)).count() == 0
 
