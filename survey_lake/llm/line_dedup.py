@@ -70,7 +70,7 @@ def _shortened(docs: DataFrame, threshold: Threshold, block_size: int) -> DataFr
         blocks = broadcast_if_small(scratch.table(_block_counts(sets, block_size)))
 
         settled = _verified(scratch, texts, _predecessor_pairs(sets, threshold), threshold)
-        sets = sets.join(settled.withColumn("settled", F.lit(True)).hint("shuffle_hash"), _PLACE, "left")
+        sets = sets.join(broadcast_if_small(settled).withColumn("settled", F.lit(True)), _PLACE, "left")
         matched = _verified(scratch, texts, _prefix_pairs(_postings(sets, blocks, threshold), threshold), threshold)
 
         staying = _by_document(firsts).join(_by_document(settled.union(matched), "going"), "doc_id", "left")
@@ -144,12 +144,16 @@ def _distinct_lines(lines: DataFrame, levels: DataFrame, threshold: Threshold) -
         level = F.coalesce(F.col("levels")[_slot(token)], F.lit(0))
         return level.bitwiseOR(F.shiftrightunsigned(token, 64 - _LEVEL_SHIFT))
 
-    def signature(word: int) -> Column:
-        masks = ", ".join(f"shiftleft({int(bit // 64 == word)}L, {bit % 64})" for bit in range(128))
-        return F.expr(f"aggregate(hashes, 0L, (bits, token) -> bits ^ array({masks})[shiftrightunsigned(token, 57)])")
+    def signature(tokens: str) -> Column:
+        masks = ", ".join(f"shiftleft(1L, {bit % 64})" for bit in range(128))
+        return F.expr(f"aggregate({tokens}, 0L, (bits, token) -> bits ^ array({masks})[shiftrightunsigned(token, 57)])")
 
     hashes = F.array_remove(F.array_distinct(F.transform(_pieces("line"), _hash)), _hash(F.lit("")))
-    hashed = lines.withColumn("hashes", _once(hashes))
+    # A 0 among the sorted hashes shows where those of the first signature word end, so each is visited only once.
+    marked = lines.withColumn("marked", F.sort_array(F.concat(hashes, F.array(F.lit(0).cast("long")))))
+    marked = marked.withColumn("mark", F.array_position("marked", 0).cast("int"))
+    halves = "slice(marked, 1, mark - 1) AS low", "slice(marked, mark + 1, size(marked)) AS high"
+    hashed = marked.selectExpr(*_PLACE, "line", *halves).withColumn("hashes", _once(F.concat("low", "high")))
     size, keys = F.size("hashes"), F.sort_array(F.transform("hashes", rank_key))
     content = F.when(size > 0, F.col("line")).otherwise(F.concat_ws("\n", *_PLACE))
     # The levels must be used exactly once here, or Spark would copy them into every row.
@@ -157,7 +161,7 @@ def _distinct_lines(lines: DataFrame, levels: DataFrame, threshold: Threshold) -
         F.unhex(F.sha2(content, 256)).alias("digest"),
         *_PLACE,
         size.alias("size"),
-        *[signature(word).alias(name) for word, name in enumerate(_BITS)],
+        *[signature(half).alias(name) for half, name in zip(("low", "high"), _BITS)],
         F.slice(keys, 1, size - threshold.least_overlap(size) + 1 + _extension(size, threshold)).alias("prefix"),
     )
     return top_per_group(described, ["digest"], _PLACE, 1).drop("digest", "rank")
@@ -249,8 +253,9 @@ def _prefix_pairs(postings: DataFrame, threshold: Threshold) -> DataFrame:
 
 def _verified(scratch: Scratch, texts: DataFrame, pairs: DataFrame, threshold: Threshold) -> DataFrame:
     """The places of the lines whose tokens do match those of an earlier partner."""
-    pairs = scratch.table(pairs.where(F.struct(*_PLACE) != F.struct(*_EARLIER)))
-    places = _by_document(pairs.select(*_PLACE).union(pairs.select(*_EARLIER))).hint("shuffle_hash")
+    # Filtered any earlier, Spark would build these structs for every pair that the join looks at.
+    pairs = scratch.table(pairs).where(F.struct(*_PLACE) != F.struct(*_EARLIER))
+    places = broadcast_if_small(scratch.table(_by_document(pairs.select(*_PLACE).union(pairs.select(*_EARLIER)))))
     split = texts.join(places, "doc_id").select("doc_id", "numbers", _once(F.split("text", "\n")).alias("lines"))
     picked = F.transform("numbers", lambda number: F.struct(number, F.get("lines", number)))
     wanted = scratch.table(split.select("doc_id", F.inline(picked)).toDF(*_PLACE, "line"))
