@@ -16,14 +16,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from survey_lake.llm.scratch import Scratch
 from survey_lake.llm.texts import Texts, lists, offsets_of, owners, per_text, pieces, ranks_within
 
 UNDETERMINED = "und"
-# The model is broadcast, and takes one megabyte per language.
-MAX_LANGUAGES = 256
+# The model is broadcast. It takes eight bytes for each bucket that a language uses, so at most 2 MB per language.
+MAX_MODEL_BYTES = 256 << 20
 
 _ORDERS, _BUCKET_BITS = (2, 4), 18
 _SEGMENT_BYTES = 24
+# A task hands its counts on once it holds those of this many languages.
+_LANGUAGES_PER_TASK = 32
 # A text's estimate has converged once no share moves by more than this.
 _TOLERANCE = 1e-4
 # Neighbouring n-grams overlap, so together they say less than their number suggests.
@@ -34,43 +37,48 @@ _FIELDS = "lang string, score double, mixture array<struct<lang string, share do
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each language, the logarithm of the likelihood of each n-gram bucket."""
+    """The n-gram ``buckets`` that each language uses, between its ``offsets``.
+
+    A bucket is equally likely in all languages that do not use it. ``gains`` holds by how much the logarithm
+    of its likelihood is greater in one that does, which is all that comparing languages needs.
+    """
 
     languages: list[str]
-    log_likelihoods: np.ndarray
+    offsets: np.ndarray
+    buckets: np.ndarray
+    gains: np.ndarray
 
+    def tables(self) -> Iterator[np.ndarray]:
+        """For one language after the other, the gain of every bucket."""
+        for start, end in zip(self.offsets, self.offsets[1:]):
+            table = np.zeros(1 << _BUCKET_BITS, np.float32)
+            table[self.buckets[start:end]] = self.gains[start:end]
+            yield table
 
-def train(labelled: DataFrame) -> LanguageModel:
+
+def train(labelled: DataFrame, max_model_bytes: int = MAX_MODEL_BYTES) -> LanguageModel:
     """Count the n-grams of every ``text`` under its ``lang``. Rows that lack either are ignored.
 
-    Repeated rows count each time. Without any usable row the model knows no language. More than
-    ``MAX_LANGUAGES`` different labels raise an error, since such a model could not be broadcast.
+    Repeated rows count each time. There may be any number of languages, but a label whose texts have no
+    n-gram is none, and without any usable row the model knows no language. A model that would be larger than
+    ``max_model_bytes`` raises an error before it is collected.
     """
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", _padded(F.col("text")))
-    languages = sorted(row.lang for row in labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
-    size = len(languages) << _BUCKET_BITS
-
-    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(size, np.int64)
-        for labels, texts in (batch.columns for batch in batches):
-            first_cell = pc.index_in(labels, pa.array(languages)).to_numpy().astype(np.int64) << _BUCKET_BITS
-            for rows in pieces(texts):
-                buckets, offsets = _grams(texts[rows])
-                for of_order in buckets:
-                    np.add.at(totals, np.repeat(first_cell[rows], np.diff(offsets)) + of_order, 1)
-        cells = np.flatnonzero(totals)
-        yield pa.record_batch({"cell": cells, "n": totals[cells]})
-
-    found = labelled.mapInArrow(count_grams, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(size, np.float32)
-    counts[found["cell"].to_numpy()] = found["n"].to_numpy()
-    shares = counts.reshape(len(languages), 1 << _BUCKET_BITS)
-    shares /= np.maximum(shares.sum(axis=1, keepdims=True), 1)
+    counts = labelled.mapInArrow(_count_grams, "lang string, bucket int, n long").groupBy("lang", "bucket")
+    with Scratch(labelled.sparkSession, "languages") as scratch:
+        counts = scratch.table(counts.agg(F.sum("n").cast("float").alias("n")))
+        if (size := 8 * counts.count()) > max_model_bytes:
+            raise ValueError(f"the model would take {size} bytes, and max_model_bytes is {max_model_bytes}")
+        used = F.sort_array(F.collect_list(F.struct("bucket", "n"))).alias("used")
+        found = counts.groupBy("lang").agg(used).toArrow().sort_by("lang")
+
+    offsets = offsets_of(pc.list_value_length(found["used"]).to_numpy())
+    buckets, n = (field.to_numpy() for field in found["used"].combine_chunks().flatten().flatten())
+    shares = n / np.repeat(np.add.reduceat(n, offsets[:-1]), np.diff(offsets))
     # Smoothing towards the mean of the languages favours neither the large nor the small ones.
-    pooled = shares.sum(axis=0) / max(len(languages), 1)
-    return LanguageModel(languages, np.log(0.98 * shares + 0.02 * pooled + 1e-7))
+    pooled = np.bincount(buckets, shares, 1 << _BUCKET_BITS).astype(np.float32) / max(len(found), 1)
+    gains = np.log1p(0.98 * shares / (0.02 * pooled + 1e-7)[buckets])
+    return LanguageModel(found["lang"].to_pylist(), offsets, buckets, gains)
 
 
 def identify(spark: SparkSession, model: LanguageModel, text: Column, penalty: float = 2.0) -> Column:
@@ -130,6 +138,29 @@ def _grams(padded: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
     return buckets, np.searchsorted(places, texts.offsets)
 
 
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts ``n`` of each ``lang`` and ``bucket`` in batches of labels and padded texts."""
+    totals: dict[str, np.ndarray] = {}
+
+    def hand_on() -> Iterator[pa.RecordBatch]:
+        while totals:
+            lang, counts = totals.popitem()
+            used = np.flatnonzero(counts).astype(np.int32)
+            yield pa.record_batch({"lang": pa.repeat(lang, len(used)), "bucket": used, "n": counts[used]})
+
+    for labels, texts in (batch.columns for batch in batches):
+        for lang in labels.unique().to_pylist():
+            if lang not in totals:
+                if len(totals) == _LANGUAGES_PER_TASK:
+                    yield from hand_on()
+                totals[lang] = np.zeros(1 << _BUCKET_BITS, np.int64)
+            own = texts.filter(pc.equal(labels, lang))
+            for rows in pieces(own):
+                for of_order in _grams(own[rows])[0]:
+                    np.add.at(totals[lang], of_order, 1)
+    yield from hand_on()
+
+
 def _segment_evidence(model: LanguageModel, padded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The log-likelihood of each segment in each language, less that in its best; and each text's offsets."""
     buckets, offsets = _grams(padded)
@@ -138,7 +169,7 @@ def _segment_evidence(model: LanguageModel, padded: pa.Array) -> tuple[np.ndarra
     text_of = np.repeat(np.arange(len(lengths)), n_segments)
     starts = offsets[text_of] + ranks_within(n_segments) * lengths[text_of] // n_segments[text_of]
     evidence = np.stack(
-        [np.add.reduceat(sum(table.take(of_order) for of_order in buckets), starts) for table in model.log_likelihoods]
+        [np.add.reduceat(sum(table.take(of_order) for of_order in buckets), starts) for table in model.tables()]
     )
     return (evidence - evidence.max(axis=0)) / _TEMPERATURE, offsets_of(n_segments)
 

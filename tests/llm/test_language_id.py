@@ -89,9 +89,9 @@ def test_the_chosen_mixture_is_the_best_of_all_sets_of_languages():
     assert found.T == pytest.approx(np.array(expected), abs=1e-3)
 
 
-def test_too_many_labels_are_refused(spark):
-    with pytest.raises(ValueError, match="more than"):
-        language_id.train(labelled(spark, [(str(n), "x") for n in range(language_id.MAX_LANGUAGES + 1)]))
+def test_a_model_too_large_to_broadcast_is_refused(spark):
+    with pytest.raises(ValueError, match="max_model_bytes"):
+        language_id.train(labelled(spark, [(str(n), "x") for n in range(257)]), max_model_bytes=1000)
 
 
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
@@ -131,3 +131,15 @@ def test_held_out_labels_change_no_prediction(spark, small, tmp_path):
     relabelled = [row | {"lang": "xx"} if zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0 else row for row in rows]
     pq.write_table(pa.Table.from_pylist(relabelled), tmp_path / "documents.parquet")
     assert_same_rows(queries.document_languages(spark, str(tmp_path)), queries.document_languages(spark, small))
+
+
+def test_hundreds_of_languages_make_a_small_model_that_tells_them_apart(spark):
+    # Each made-up language has three characters of its own.
+    letters = ["".join(chr(0x4E00 + 67 * number + step) for step in range(3)) for number in range(300)]
+    rows = [(f"l{number}", f"{own} {own[::-1]} " * 5) for number, own in enumerate(letters)]
+    docs = spark.createDataFrame([*rows, ("digits", "123")], "lang string, text string").coalesce(2)
+    model = language_id.train(docs)
+    assert model.languages == sorted(lang for lang, _ in rows)
+    assert model.buckets.nbytes + model.gains.nbytes < 200_000
+    found = docs.select("lang", language_id.identify(spark, model, docs.text)["lang"]).collect()
+    assert dict(found) == {lang: lang for lang, _ in rows} | {"digits": "und"}
