@@ -2,14 +2,15 @@
 
 Texts are compared as words: runs of ASCII letters, digits and non-ASCII characters, with A to Z in
 lower case. The hashes of the items' windows of words are broadcast. Each task hashes every window of
-its documents, and confirms a hit by comparing the words themselves. No document is shuffled.
+its documents, and confirms a hit by comparing the words themselves. No document is shuffled, unless the
+benchmark needs several broadcasts; then the hits of the earlier ones are joined to the documents once.
 """
 
 import math
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -93,7 +94,8 @@ def find_contamination(
     id count as one; an item without an id hits words but is not listed. A very long text is held by one task, in
     some tens of times its size. No documents give no rows, and an empty benchmark hits nothing.
 
-    About ``max_index_bytes`` of benchmark text are broadcast at a time; more takes several passes.
+    About ``max_index_bytes`` of benchmark text are broadcast at a time; more takes several passes,
+    between which only the hits are stored.
     """
     return _scanned(docs.select("doc_id", "text"), benchmark, window, max_index_bytes).select("row.doc_id", "found.*")
 
@@ -124,19 +126,29 @@ def _scanned(docs: DataFrame, benchmark: DataFrame, window: int, max_index_bytes
     spaced = F.regexp_replace("text", _BETWEEN_WORDS, " ").alias("text")
     items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("string"), spaced).distinct()
     n_passes = max(1, math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / max_index_bytes))
-    rows = docs.select(F.struct("*").alias("row"), F.lit(None).cast(f"struct<{_FIELDS}>").alias("found"))
+    rows = docs.select(F.struct("*").alias("row"))
+    unsearched = rows.withColumn("found", F.lit(None).cast(f"struct<{_FIELDS}>"))
 
-    def scan(rows: DataFrame, number: int) -> DataFrame:
+    def index(number: int) -> Broadcast:
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_passes)) == number).toArrow()
-        search = _search(spark.sparkContext.broadcast(vars(_WindowSet.of(part, window))))
-        return rows.select("row", search("row.text", "found.spans", "found.item_ids").alias("found"))
+        return spark.sparkContext.broadcast(vars(_WindowSet.of(part, window)))
+
+    def scan(rows: DataFrame, shared: Broadcast) -> DataFrame:
+        return rows.select("row", _search(shared)("row.text", "found.spans", "found.item_ids").alias("found"))
 
     if n_passes == 1:
-        return scan(rows, 0)
+        return scan(unsearched, index(0))
+    # Hits depend on the text alone. The id spreads the copies of a text over many tasks.
+    key = F.concat_ws(":", "row.doc_id", F.sha2("row.text", 256)).alias("key")
     with Scratch(spark, "contamination") as scratch:
-        for number in range(n_passes - 1):
-            rows = scratch.table(scan(rows, number))
-        return scratch.result(scan(rows, n_passes - 1))
+        hits = []
+        for shared in map(index, range(1, n_passes)):
+            found = scan(unsearched, shared).where("found.n_hit > 0").select(key, "found.spans", "found.item_ids")
+            hits.append(scratch.table(found.distinct()))
+            shared.destroy()
+        gathered = F.struct(*[F.flatten(F.collect_list(name)).alias(name) for name in ("spans", "item_ids")])
+        earlier = scratch.result(reduce(DataFrame.union, hits).groupBy("key").agg(gathered.alias("found")))
+    return scan(rows.select("row", key).join(earlier, "key", "left"), index(0))
 
 
 def _search(shared: Broadcast) -> Callable[..., Column]:

@@ -8,6 +8,7 @@ import pytest
 
 from survey_lake.llm import decontamination, queries
 from survey_lake.llm.decontamination import find_contamination, remove_documents, remove_spans
+from survey_lake.llm.scratch import Scratch
 from tests.compare import assert_same_rows, column, frame, records
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, edited, numbered, prose, run_spec
 
@@ -64,6 +65,17 @@ def test_a_large_benchmark_takes_several_passes_to_the_same_result(spark, awkwar
     assert_same_rows(find_contamination(*tables, max_index_bytes=900), find_contamination(*tables))
 
 
+def test_passes_store_only_hits_and_keep_rows_that_share_an_id_apart(spark, monkeypatch):
+    stored, write = [], Scratch._write
+    monkeypatch.setattr(Scratch, "_write", lambda self, rows, to: stored.append(rows.schema) or write(self, rows, to))
+    items = [(number, f"item{number} leaks") for number in range(8)]
+    rows = [(1, text) for _, text in items] * 2 + [(None, text) for _, text in items]
+    rows += [(1, "clean"), (None, None), (2, " and ".join(text for _, text in items))]
+    tables = documents(spark, rows), benchmark_of(spark, items)
+    assert_same_rows(remove_spans(*tables, max_index_bytes=30), remove_spans(*tables))
+    assert stored and not any("text" in schema.simpleString() for schema in stored)
+
+
 def test_spans_or_documents_are_removed(spark):
     rows = [(1, f"é {TEN.title()}, ü {TEN}!"), (2, "clean"), (2, "clean"), (3, None), (None, TEN)]
     docs, benchmark = documents(spark, rows), benchmark_of(spark, [(1, TEN)])
