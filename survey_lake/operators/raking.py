@@ -1,17 +1,20 @@
 """Raking: reweighting each group of a table until its mix matches that of the whole table."""
 
 from collections.abc import Sequence
+from itertools import cycle
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from survey_lake.operators.joins import join_on, with_summary
-from survey_lake.session import materialize, scratch_folder
+from survey_lake.session import materialize, passing_folder
 
-# The most cells that one group may have to be raked inside a single task.
+# The most cells that one task sums for one value of a group. Beyond it the value is split over tasks.
 CELLS_PER_TASK = 500_000
 
+# Adaptive execution plans anew after every shuffle, so a longer chain of steps costs more than writing a table.
+_STEPS_PER_PLAN = 6
+
 
 def rake(
     cells: DataFrame, group: str, dimensions: Sequence[str], sweeps: int, cells_per_task: int = CELLS_PER_TASK
@@ -20,28 +23,25 @@ def rake(
 
     A sweep takes the dimensions in turn, and scales every value's weights to its count in the whole
     table. ``cells`` has one row per group and combination of values, with no null among them.
+    Each step shuffles the cells by group and value, so no task needs a whole group.
     """
-    cells = materialize(cells)
-    largest = cells.groupBy(group).count().agg(F.max("count")).first()[0] or 0
-    raked = cells.withColumn("weight", F.lit(1.0))
-    for dimension in dimensions:
-        raked = join_on(raked, cells.groupBy(dimension).agg(F.sum("n").alias(f"_goal_{dimension}")), [dimension])
-    steps = list(dimensions) * sweeps
-
-    def in_one_task(part: pd.DataFrame) -> pd.DataFrame:
-        for dimension in steps:
-            mass = (part["n"] * part["weight"]).groupby(part[dimension]).transform("sum")
-            part["weight"] *= part[f"_goal_{dimension}"] / mass
-        return part
-
-    if largest <= cells_per_task:
-        raked = raked.groupBy(group).applyInPandas(in_one_task, raked.schema)
-    else:
-        folder = scratch_folder(cells.sparkSession, "raking")
-        for number, dimension in enumerate(steps):
-            # Two folders take turns, so the steps leave nothing behind.
-            raked = materialize(raked, f"{folder}/{number % 2}", reuse=True)
-            raked = with_summary(raked, [group, dimension], F.sum(F.col("n") * F.col("weight")).alias("_mass"))
+    mass = F.sum(F.col("n") * F.col("weight"))
+    with passing_folder(cells.sparkSession, "raking") as folder:
+        cells = materialize(cells, f"{folder}/cells")
+        sizes = cells.groupingSets([[group, name] for name in dimensions], group, *dimensions).count()
+        crowded = not sizes.where(F.col("count") > cells_per_task).isEmpty()
+        raked = cells.withColumn("weight", F.lit(1.0))
+        for dimension in dimensions:
+            raked = join_on(raked, cells.groupBy(dimension).agg(F.sum("n").alias(f"_goal_{dimension}")), [dimension])
+
+        paths = cycle([f"{folder}/even", f"{folder}/odd"])
+        for number, dimension in enumerate(list(dimensions) * sweeps):
+            if crowded or number % _STEPS_PER_PLAN == 0:
+                raked = materialize(raked, next(paths), reuse=True)
+            if crowded:
+                raked = with_summary(raked, [group, dimension], mass.alias("_mass"))
+            else:
+                raked = raked.withColumn("_mass", mass.over(Window.partitionBy(group, dimension)))
             scaled = F.col("weight") * F.col(f"_goal_{dimension}") / F.col("_mass")
             raked = raked.withColumn("weight", scaled).drop("_mass")
-    return raked.select(*cells.columns, "weight")
+        return materialize(raked.select(*cells.columns, "weight"))
