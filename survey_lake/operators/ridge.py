@@ -9,10 +9,10 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from survey_lake.session import materialize, scratch_folder
+from survey_lake.session import materialize, passing_folder
 
 # The most (pattern, feature) entries that are solved in memory.
 IN_MEMORY_ENTRIES = 500_000
@@ -71,32 +71,41 @@ def _solve_in_memory(patterns: DataFrame, penalty: float, unpenalized: Sequence[
 
 
 def _solve_with_joins(patterns: DataFrame, penalty: float, unpenalized: Sequence[str]) -> DataFrame:
-    folder = scratch_folder(patterns.sparkSession, "ridge")
+    """One Spark action per step, whose write also yields both inner products (Chronopoulos and Gear, 1989)."""
     entries = patterns.withColumn("feature", F.explode("features"))
     penalties = F.when(F.col("feature").isin(*unpenalized), 0.0).otherwise(float(penalty))
-    residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
+    residual, product = F.col("residual"), F.col("product")
     scaled = residual / (F.col("n") + penalties)
 
+    def multiplied(state: DataFrame) -> DataFrame:
+        """Add the ``product`` of the normal equations' matrix with the scaled residual."""
+        met = entries.join(state.select("feature", scaled.alias("scaled")), "feature")
+        fitted = met.groupBy("features").agg(F.sum(F.col("n") * F.col("scaled")).alias("fitted"))
+        sums = fitted.select(F.explode("features").alias("feature"), "fitted").groupBy("feature")
+        state = state.drop("product").join(sums.agg(F.sum("fitted").alias("product")), "feature")
+        return state.withColumn("product", product + penalties * scaled)
+
     state = entries.groupBy("feature").agg(F.sum("n").alias("n"), F.sum("total").cast("double").alias("residual"))
-    state = materialize(state.withColumns({"coefficient": F.lit(0.0), "direction": scaled}), f"{folder}/start")
-    error = state.agg(F.sum(residual * scaled)).first()[0]
-    goal = error * _TOLERANCE**2
-    for iteration in range(_MAX_ITERATIONS):
-        if error <= goal:
-            return state.select("feature", "n", "coefficient")
-        fitted = entries.join(state.select("feature", "direction"), "feature").groupBy("features").agg(
-            F.sum(F.col("n") * direction).alias("fitted")
-        )
-        images = fitted.select(F.explode("features").alias("feature"), "fitted").groupBy("feature").sum("fitted")
-        state = state.join(images, "feature").select(
-            *state.columns, (F.col("sum(fitted)") + penalties * direction).alias("image")
-        )
-        # Two folders take turns, so the iterations leave nothing behind.
-        state = materialize(state, f"{folder}/{iteration % 2}", reuse=True)
-        step = error / state.agg(F.sum(direction * image)).first()[0]
-        state = state.withColumns(
-            {"coefficient": F.col("coefficient") + step * direction, "residual": residual - step * image}
-        ).drop("image")
-        error, last_error = state.agg(F.sum(residual * scaled)).first()[0], error
-        state = state.withColumn("direction", scaled + error / last_error * direction)
+    state = state.withColumns(dict.fromkeys(("coefficient", "direction", "image"), F.lit(0.0)))
+    inner_products = F.sum(residual * scaled).alias("error"), F.sum(product * scaled).alias("curvature")
+    errors, step = [], 1.0
+    with passing_folder(patterns.sparkSession, "ridge") as folder:
+        for iteration in range(_MAX_ITERATIONS):
+            seen = Observation()
+            state = multiplied(state).observe(seen, *inner_products)
+            state = materialize(state, f"{folder}/{iteration % 2}", reuse=True)
+            errors.append(error := seen.get["error"])
+            if error <= errors[0] * _TOLERANCE**2:
+                return materialize(state.select("feature", "n", "coefficient"))
+            turn = error / errors[-2] if iteration else 0.0
+            step = error / (seen.get["curvature"] - turn * error / step)
+            direction, image = scaled + turn * F.col("direction"), product + turn * F.col("image")
+            state = state.withColumns(
+                {
+                    "direction": direction,
+                    "image": image,
+                    "coefficient": F.col("coefficient") + step * direction,
+                    "residual": residual - step * image,
+                }
+            )
     raise ArithmeticError("ridge regression did not converge")
