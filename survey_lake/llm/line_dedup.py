@@ -105,7 +105,10 @@ def _by_document(places: DataFrame, name: str = "numbers") -> DataFrame:
 
 def _pieces(line: str) -> Column:
     """A line's tokens, with repeats and empty ones. Splitting at a pattern would be several times slower."""
-    return F.split(F.replace(F.replace(F.lower(line), F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" ")), " ")
+    text = F.col(line)
+    spaced = F.replace(F.replace(text, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    # Looking for a character takes a fraction of the time that replacing none does.
+    return F.split(F.lower(F.when(text.contains("\t") | text.contains("\r"), spaced).otherwise(text)), " ")
 
 
 def _tokens(line: str) -> Column:
@@ -126,13 +129,13 @@ def _extension(size: Column, threshold: Threshold) -> Column:
 
 
 def _rarity_levels(lines: DataFrame) -> DataFrame:
-    """One row, whose array holds the logarithm of how often each slot's tokens occur, in the highest byte."""
+    """One row, whose array holds the logarithm of how often each slot's tokens occur. As bytes, they fit a cache."""
     tokens = lines.select(F.explode(_pieces("line")).alias("token"))
     counts = tokens.groupBy(_slot(_hash(F.col("token"))).alias("id")).count()
     level = F.least(F.floor(F.log2(F.coalesce("count", F.lit(1))) * _LEVELS_PER_DOUBLING), F.lit(127))
     slots = lines.sparkSession.range(1 << _SLOT_BITS).join(counts, "id", "left")
     by_slot = F.sort_array(F.collect_list(F.shiftleft("id", 8) + level))
-    return slots.agg(F.transform(by_slot, lambda entry: F.shiftleft(entry, _LEVEL_SHIFT)).alias("levels"))
+    return slots.agg(F.transform(by_slot, lambda entry: entry.bitwiseAND(0xFF).cast("byte")).alias("levels"))
 
 
 def _distinct_lines(lines: DataFrame, levels: DataFrame, threshold: Threshold) -> DataFrame:
@@ -141,7 +144,7 @@ def _distinct_lines(lines: DataFrame, levels: DataFrame, threshold: Threshold) -
     # Spark interprets these functions once per token, so tables stand in for arithmetic.
     def rank_key(token: Column) -> Column:
         # Keys that cannot be null are sorted as plain numbers.
-        level = F.coalesce(F.col("levels")[_slot(token)], F.lit(0))
+        level = F.shiftleft(F.coalesce(F.col("levels")[_slot(token)].cast("long"), F.lit(0)), _LEVEL_SHIFT)
         return level.bitwiseOR(F.shiftrightunsigned(token, 64 - _LEVEL_SHIFT))
 
     def signature(tokens: str) -> Column:
