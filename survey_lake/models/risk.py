@@ -3,10 +3,10 @@
 import math
 from collections.abc import Mapping
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from survey_lake.functions.ratings import in_class, is_rating
@@ -14,7 +14,7 @@ from survey_lake.functions.text import has_text, label
 from survey_lake.functions.times import utc_date
 from survey_lake.models import held_out
 from survey_lake.operators.versions import first_versions
-from survey_lake.session import materialize
+from survey_lake.session import materialize, passing_folder
 
 # The coefficients are held in memory, by the driver and by each task.
 MAX_COEFFICIENTS = 1 << 22
@@ -50,7 +50,19 @@ def predict_outcome(
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=width)
     learner = LogisticRegression(regParam=penalty / n, standardization=False, maxIter=25)
     model = learner.fit(hasher.transform(training).select("features", F.col(outcome).cast("double").alias("label")))
-    return model.transform(hasher.transform(rows)).select(*shown, vector_to_array("probability")[1].alias(name))
+    scored = _without_summary(rows.sparkSession, model).transform(hasher.transform(rows))
+    return scored.select(*shown, vector_to_array("probability")[1].alias(name))
+
+
+def _without_summary(spark: SparkSession, model: LogisticRegressionModel) -> LogisticRegressionModel:
+    """A copy of a fitted model that can be sent to tasks.
+
+    The training summary holds the session, which cannot be serialized once any query in it has used an
+    ``Observation``. A saved model leaves the summary behind.
+    """
+    with passing_folder(spark, "model") as folder:
+        model.save(folder)
+        return LogisticRegressionModel.load(folder)
 
 
 def _category(value: Column) -> Column:

@@ -7,6 +7,7 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from survey_lake.model import SURVEYS
@@ -20,6 +21,15 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def observed(spark):
+    """The session after it has observed a query, as it has after any ingest."""
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
+    return spark
+
+
 def dense_ridge(observations: list[dict], penalty_of) -> dict:
     """Each feature's count and coefficient, from the normal equations."""
     names = sorted({feature for row in observations for feature in row["features"]})
@@ -127,6 +137,12 @@ def test_one_kind_of_outcome_still_gives_probabilities(spark):
     assert column(risk.detractor_risk(surveys), "risk") == [1 / 6] * 5
 
 
+def test_risk_is_predicted_after_an_observed_query(observed):
+    surveys = [{"id": n, "store_id": n % 2, "rating_value": 10 * (n % 2)} for n in range(40)]
+    predicted = records(risk.detractor_risk(frame(observed, surveys, SURVEYS)))
+    assert {row["id"]: row["risk"] > 0.5 for row in predicted} == {n: n % 2 == 0 for n in range(40)}
+
+
 def test_comment_types(spark, folder, small):
     sql = """WITH given AS (
             SELECT satisfaction_survey_id AS id, @label(revisions_history_commentType_new) AS label FROM @revisions
