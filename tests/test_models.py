@@ -143,6 +143,13 @@ def test_risk_is_predicted_after_an_observed_query(observed):
     assert {row["id"]: row["risk"] > 0.5 for row in predicted} == {n: n % 2 == 0 for n in range(40)}
 
 
+def test_recovery_is_predicted_after_an_observed_query(observed):
+    first = [{"id": n, "store_id": n % 2, "rating_value": 3, "rating_lastUpdate": utc("2024-01-01")} for n in range(40)]
+    current = [survey | {"rating_value": 10 * survey["store_id"]} for survey in first]
+    predicted = records(risk.recovery_propensity(frame(observed, first, SURVEYS), frame(observed, current, SURVEYS)))
+    assert {row["id"]: row["propensity"] > 0.5 for row in predicted} == {n: n % 2 == 1 for n in range(40)}
+
+
 def test_comment_types(spark, folder, small):
     sql = """WITH given AS (
             SELECT satisfaction_survey_id AS id, @label(revisions_history_commentType_new) AS label FROM @revisions
