@@ -2,13 +2,17 @@
 
 MLlib keeps every coefficient in one vector, and its exact solver stops at 4,096 features; here
 every store and employee is a feature. Observations with the same features are first merged into one
-*pattern*. Few patterns are solved in memory; otherwise all vectors are tables and products are joins.
+*pattern*. Few patterns are solved in memory. Otherwise all vectors are tables, the patterns are stored in
+*blocks* of bounded size, and a product joins each block with just the features that it has.
 """
 
+import math
+import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -16,10 +20,13 @@ from survey_lake.session import materialize, passing_folder
 
 # The most (pattern, feature) entries that are solved in memory.
 IN_MEMORY_ENTRIES = 500_000
+# About how many entries a task multiplies at a time, when there are more.
+BLOCK_ENTRIES = 200_000
 
 _TOLERANCE = 1e-11
 _MAX_ITERATIONS = 2_000
 _COEFFICIENTS = "feature string, n bigint, coefficient double"
+_BLOCKS = "block int, features array<string>, sizes array<int>, places array<int>, n array<bigint>"
 
 
 def patterns_of(observations: DataFrame, features: Column, target: str) -> DataFrame:
@@ -29,7 +36,11 @@ def patterns_of(observations: DataFrame, features: Column, target: str) -> DataF
 
 
 def solve(
-    patterns: DataFrame, penalty: float, unpenalized: Sequence[str] = (), in_memory_entries: int = IN_MEMORY_ENTRIES
+    patterns: DataFrame,
+    penalty: float,
+    unpenalized: Sequence[str] = (),
+    in_memory_entries: int = IN_MEMORY_ENTRIES,
+    block_entries: int = BLOCK_ENTRIES,
 ) -> DataFrame:
     """Each ``feature`` with its ``n`` observations and its ``coefficient``.
 
@@ -37,8 +48,9 @@ def solve(
     """
     patterns = patterns.where(F.size("features") > 0)
     entries = patterns.agg(F.sum(F.size("features"))).first()[0] or 0
-    solver = _solve_in_memory if entries <= in_memory_entries else _solve_with_joins
-    return solver(patterns, penalty, unpenalized)
+    if entries <= in_memory_entries:
+        return _solve_in_memory(patterns, penalty, unpenalized)
+    return _solve_with_joins(patterns, penalty, unpenalized, math.ceil(entries / block_entries))
 
 
 def _solve_in_memory(patterns: DataFrame, penalty: float, unpenalized: Sequence[str]) -> DataFrame:
@@ -70,19 +82,49 @@ def _solve_in_memory(patterns: DataFrame, penalty: float, unpenalized: Sequence[
     raise ArithmeticError("ridge regression did not converge")
 
 
-def _solve_with_joins(patterns: DataFrame, penalty: float, unpenalized: Sequence[str]) -> DataFrame:
-    """One Spark action per step, whose write also yields both inner products (Chronopoulos and Gear, 1989)."""
+def _packed(patterns: pa.Table) -> pa.Table:
+    """A block's patterns as one row: its distinct ``features``, and each pattern's ``places`` among them."""
+    lists = patterns["features"].combine_chunks()
+    features = lists.flatten().dictionary_encode()
+    parts = {
+        "features": features.dictionary,
+        "sizes": lists.value_lengths(),
+        "places": features.indices,
+        "n": patterns["n"].combine_chunks(),
+    }
+    packed = {name: pa.ListArray.from_arrays([0, len(part)], part) for name, part in parts.items()}
+    return pa.table({"block": patterns["block"][:1], **packed})
+
+
+def _block_product(block: pa.Table, vector: pa.Table) -> pa.Table:
+    """A packed block's share in the product of the normal equations' matrix with a vector."""
+    sizes, places, n = (block[name][0].values.to_numpy() for name in ("sizes", "places", "n"))
+    vector, row = vector.sort_by("place"), np.repeat(np.arange(len(n)), sizes)
+    fitted = n * np.bincount(row, vector["scaled"].to_numpy()[places])
+    return pa.table({"feature": vector["feature"], "product": np.bincount(places, fitted[row])})
+
+
+def _solve_with_joins(patterns: DataFrame, penalty: float, unpenalized: Sequence[str], n_blocks: int) -> DataFrame:
+    """One Spark action per step, whose write also yields both inner products (Chronopoulos and Gear, 1989).
+
+    Only those two numbers reach the driver. No join may broadcast, as that would pass a whole vector
+    through the driver in every step.
+    """
     entries = patterns.withColumn("feature", F.explode("features"))
+    # Patterns that sort together share most of their features, so few features are needed by several blocks.
+    ranges = patterns.repartitionByRange(n_blocks, "features").withColumn("block", F.spark_partition_id())
     penalties = F.when(F.col("feature").isin(*unpenalized), 0.0).otherwise(float(penalty))
     residual, product = F.col("residual"), F.col("product")
     scaled = residual / (F.col("n") + penalties)
 
-    def multiplied(state: DataFrame) -> DataFrame:
+    def multiplied(state: DataFrame, blocks: DataFrame) -> DataFrame:
         """Add the ``product`` of the normal equations' matrix with the scaled residual."""
-        met = entries.join(state.select("feature", scaled.alias("scaled")), "feature")
-        fitted = met.groupBy("features").agg(F.sum(F.col("n") * F.col("scaled")).alias("fitted"))
-        sums = fitted.select(F.explode("features").alias("feature"), "fitted").groupBy("feature")
-        state = state.drop("product").join(sums.agg(F.sum("fitted").alias("product")), "feature")
+        needed = blocks.select(F.col("block").alias("needed_by"), F.posexplode("features").alias("place", "feature"))
+        vector = needed.join(state.select("feature", scaled.alias("scaled")).hint("shuffle_hash"), "feature")
+        met = blocks.drop("features").groupBy("block").cogroup(vector.groupBy("needed_by"))
+        shares = met.applyInArrow(_block_product, "feature string, product double")
+        sums = shares.groupBy("feature").agg(F.sum("product").alias("product"))
+        state = state.drop("product").join(sums.hint("shuffle_hash"), "feature")
         return state.withColumn("product", product + penalties * scaled)
 
     state = entries.groupBy("feature").agg(F.sum("n").alias("n"), F.sum("total").cast("double").alias("residual"))
@@ -90,9 +132,10 @@ def _solve_with_joins(patterns: DataFrame, penalty: float, unpenalized: Sequence
     inner_products = F.sum(residual * scaled).alias("error"), F.sum(product * scaled).alias("curvature")
     errors, step = [], 1.0
     with passing_folder(patterns.sparkSession, "ridge") as folder:
+        blocks = materialize(ranges.groupBy("block").applyInArrow(_packed, _BLOCKS), f"{folder}/blocks")
         for iteration in range(_MAX_ITERATIONS):
             seen = Observation()
-            state = multiplied(state).observe(seen, *inner_products)
+            state = multiplied(state, blocks).observe(seen, *inner_products)
             state = materialize(state, f"{folder}/{iteration % 2}", reuse=True)
             errors.append(error := seen.get["error"])
             if error <= errors[0] * _TOLERANCE**2:
@@ -109,3 +152,7 @@ def _solve_with_joins(patterns: DataFrame, penalty: float, unpenalized: Sequence
                 }
             )
     raise ArithmeticError("ridge regression did not converge")
+
+
+# Tasks get this module along with their work, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -19,7 +19,7 @@ from survey_lake.operators.sessions import with_session_start
 from survey_lake.operators.versions import rank_versions
 from survey_lake.session import shared_folder
 from survey_lake.sources.files import names_in
-from tests.compare import assert_same_rows, column, frame, records, utc
+from tests.compare import assert_same_rows, column, frame, plan_of, records, utc
 
 
 @pytest.mark.parametrize("slices", [1, 8])
@@ -108,6 +108,29 @@ def test_ridge_solves_the_normal_equations(spark, in_memory_entries):
     assert_same_rows(ridge.solve(patterns, 2.0, ["free"], in_memory_entries), expected)
 
 
+def test_ridge_adds_up_features_that_several_blocks_have(spark):
+    names = ["a", "b", "c", "d"]
+    lists = [list(items) for size in (1, 2, 3) for items in combinations(names, size)]
+    rows = [{"items": items, "target": at % 11} for at, items in enumerate(lists + lists[3:8])]
+    patterns = ridge.patterns_of(frame(spark, rows, "items array<string>, target bigint"), F.col("items"), "target")
+    assert_same_rows(ridge.solve(patterns, 2.0, in_memory_entries=0, block_entries=6), ridge.solve(patterns, 2.0))
+
+
+def test_ridge_passes_no_vector_through_the_driver(spark, monkeypatch):
+    plans, materialize = [], ridge.materialize
+
+    def recorded(rows, *arguments, **options):
+        plans.append(plan_of(rows))
+        return materialize(rows, *arguments, **options)
+
+    rows = frame(spark, [{"items": ["a", "b"], "target": 8}], "items array<string>, target bigint")
+    patterns = ridge.patterns_of(rows, F.col("items"), "target")
+    monkeypatch.setattr(ridge, "materialize", recorded)
+    assert column(ridge.solve(patterns, 2.0, in_memory_entries=0), "coefficient") == pytest.approx([2, 2])
+    assert any("Join" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("cells_per_task", [100, 0])
 def test_raking_scales_each_dimension_in_turn(spark, cells_per_task):
     rng = random.Random(3)
