@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from survey_lake.functions.ratings import in_class, is_rating
 from survey_lake.functions.text import has_text, label
 from survey_lake.functions.times import utc_date
+from survey_lake.functions.vectors import narrowed, used_dimensions
 from survey_lake.models import held_out
 from survey_lake.operators.versions import first_versions
 from survey_lake.session import materialize, passing_folder
@@ -33,13 +34,15 @@ def predict_outcome(
     A logistic regression learns from the rows that have an outcome and are not held out. Text features
     are categories, numbers are used as they are, and null or unseen values count for nothing. The
     penalty is not scaled per feature, so a rarely seen store or employee stays near the average.
-    Values are hashed into eight times as many coefficients as there are values, but no more than
-    ``max_coefficients`` unless that is None; beyond it, ever more values share one.
+    Values are hashed into eight times as many slots as there are values, but no more than
+    ``max_coefficients`` unless that is None; beyond it, ever more values share one. Only the slots that
+    training rows use get a coefficient: the others would stay zero, yet go to the driver in every step.
     """
     shown = ["id", "held_out", outcome]
     inputs = [value.alias(feature) for feature, value in features.items()]
     rows = materialize(rows.withColumn("held_out", held_out()).select(*shown, *inputs))
-    training = rows.where(~F.col("held_out") & F.col(outcome).isNotNull())
+    learned_from = ~F.col("held_out") & F.col(outcome).isNotNull()
+    training = rows.where(learned_from)
     n, n_true, *n_values = training.agg(
         F.count("*"), F.count_if(outcome), *[F.approx_count_distinct(feature) for feature in features]
     ).first()
@@ -48,9 +51,11 @@ def predict_outcome(
 
     width = min(max_coefficients or math.inf, 1 << (8 * sum(n_values)).bit_length())
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=width)
+    slots = used_dimensions(hasher.transform(training), "features")
+    vectors = materialize(hasher.transform(rows).select(*shown, narrowed("features", slots).alias("features")))
     learner = LogisticRegression(regParam=penalty / n, standardization=False, maxIter=25)
-    model = learner.fit(hasher.transform(training).select("features", F.col(outcome).cast("double").alias("label")))
-    scored = _without_summary(rows.sparkSession, model).transform(hasher.transform(rows))
+    model = learner.fit(vectors.where(learned_from).select("features", F.col(outcome).cast("double").alias("label")))
+    scored = _without_summary(rows.sparkSession, model).transform(vectors)
     return scored.select(*shown, vector_to_array("probability")[1].alias(name))
 
 

@@ -7,6 +7,7 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -30,6 +31,20 @@ def observed(spark):
     return spark
 
 
+@pytest.fixture
+def fitted_widths(monkeypatch):
+    """The number of coefficients of each logistic regression that the test fits."""
+    widths, fit = [], LogisticRegression.fit
+
+    def recorded(learner, rows):
+        model = fit(learner, rows)
+        widths.append(model.numFeatures)
+        return model
+
+    monkeypatch.setattr(LogisticRegression, "fit", recorded)
+    return widths
+
+
 def dense_ridge(observations: list[dict], penalty_of) -> dict:
     """Each feature's count and coefficient, from the normal equations."""
     names = sorted({feature for row in observations for feature in row["features"]})
@@ -150,6 +165,20 @@ def test_recovery_is_predicted_after_an_observed_query(observed):
     assert {row["id"]: row["propensity"] > 0.5 for row in predicted} == {n: n % 2 == 1 for n in range(40)}
 
 
+def test_recovery_fits_no_more_coefficients_than_it_has_values(spark, fitted_widths):
+    first = [{"id": n, "store_id": n % 2, "rating_value": 1, "rating_lastUpdate": utc("2024-01-01")} for n in range(40)]
+    current = [survey | {"rating_value": 10 * survey["store_id"]} for survey in first]
+    risk.recovery_propensity(frame(spark, first, SURVEYS), frame(spark, current, SURVEYS))
+    # Two stores, and at most one value of each of the other ten features.
+    assert 2 <= fitted_widths[0] <= 12
+
+
+def test_rows_without_any_feature_get_the_share_of_the_outcome(spark):
+    rows = frame(spark, [{"id": n, "won": n == 1} for n in range(5)], "id bigint, won boolean, store string")
+    predicted = risk.predict_outcome(rows, "won", {"store": F.col("store")}, "chance")
+    assert column(predicted, "chance") == pytest.approx([0.25] * 5)
+
+
 def test_comment_types(spark, folder, small):
     sql = """WITH given AS (
             SELECT satisfaction_survey_id AS id, @label(revisions_history_commentType_new) AS label FROM @revisions
