@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -173,6 +174,30 @@ def test_recovery_fits_no_more_coefficients_than_it_has_values(spark, fitted_wid
     assert 2 <= fitted_widths[0] <= 12
 
 
+def test_stores_seen_only_in_held_out_surveys_get_a_risk_but_no_coefficient(spark, fitted_widths):
+    surveys = [{"id": n, "store_id": n % 2 if n % 5 else 100 + n, "rating_value": 10 * (n % 2)} for n in range(40)]
+    risks = column(risk.detractor_risk(frame(spark, surveys, SURVEYS)), "risk")
+    assert len(risks) == 40 and 0 < risks[0] < 0.5 < risks[-1] < 1
+    # Two stores, and at most one value of each of the other five features.
+    assert 2 <= fitted_widths[0] <= 7
+
+
+def test_leaving_out_unused_slots_changes_no_probability(spark):
+    rng = random.Random(5)
+    purchases = [
+        {"id": n, "won": rng.random() < 0.4, "store": str(n % 7 if n % 5 else n), "spend": rng.choice([None, 0.0, 1.5])}
+        for n in range(100)
+    ]
+    rows = frame(spark, [*purchases, {"id": 101}], "id bigint, won boolean, store string, spend double")
+    hashed = FeatureHasher(inputCols=["store", "spend"], outputCol="features", numFeatures=32).transform(rows)
+    training = hashed.where(~held_out()).withColumn("label", F.col("won").cast("double")).dropna(subset="label")
+    wide = LogisticRegression(regParam=20 / 80, standardization=False, maxIter=25).fit(training)
+    expected = [{"id": row.id, "chance": float(wide.predictProbability(row.features)[1])} for row in hashed.collect()]
+    features = {name: F.col(name) for name in ("store", "spend")}
+    predicted = risk.predict_outcome(rows, "won", features, "chance", max_coefficients=32)
+    assert_same_rows(predicted.select("id", "chance"), expected)
+
+
 def test_rows_without_any_feature_get_the_share_of_the_outcome(spark):
     rows = frame(spark, [{"id": n, "won": n == 1} for n in range(5)], "id bigint, won boolean, store string")
     predicted = risk.predict_outcome(rows, "won", {"store": F.col("store")}, "chance")
