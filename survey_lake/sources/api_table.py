@@ -14,10 +14,10 @@ that one query scans once: Spark 4.1 keeps the narrowed reader for any further s
 import json
 import operator
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import fields
 from datetime import date
-from itertools import pairwise
+from itertools import islice, product
 
 from pyspark import cloudpickle
 from pyspark.sql import datasource
@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from survey_lake.model import DATE, INT, LONG, TEXT, struct
 from survey_lake.operators.paging import MAX_PAGES
-from survey_lake.sources.http_client import PageClient, Transport, in_batches, read_credentials, send
+from survey_lake.sources.http_client import Credentials, PageClient, Transport, in_batches, read_credentials, send
 
 CONNECTIONS = 32
 
@@ -61,31 +61,48 @@ class SurveyApi(DataSource):
 
 
 class _Reader(DataSourceReader):
-    """Lays all days of all feeds end to end, and gives each connection one range of them."""
+    """Lays all days of all feeds end to end, and gives each connection one range of them.
+
+    Every task gets a copy of the reader, so it holds nothing per feed. Credentials go with the ranges that need them.
+    """
 
     def __init__(self, source: SurveyApi) -> None:
         self._source, options = source, source.options
         given = [field for field in fields(PageClient) if field.name in options]
         self._client = PageClient(**{f.name: (str if f.type is str else json.loads)(options[f.name]) for f in given})
-        self._credentials = read_credentials(options["credentials"])
-        first, last = (date.fromisoformat(options[name]).toordinal() for name in ("first_day", "last_day"))
-        self._wanted = {"feed_id": sorted(self._credentials), "day": [*map(date.fromordinal, range(first, last + 1))]}
+        self._conditions: dict[str, list[Filter]] = {"feed_id": [], "day": []}
 
     def partitions(self) -> list[InputPartition]:
-        size = len(self._wanted["feed_id"]) * len(self._wanted["day"])
-        n_ranges = max(min(int(self._source.options.get("connections", CONNECTIONS)), size), 1)
-        return [InputPartition(range(*ends)) for ends in pairwise(size * n // n_ranges for n in range(n_ranges + 1))]
-
-    def read(self, partition: InputPartition) -> Iterator:
-        places, feeds, days = partition.value, self._wanted["feed_id"], self._wanted["day"]
-        if places:
-            transport = self._source.transport(feeds[places[0] // len(days) : places[-1] // len(days) + 1])
-            fetched = (self._day(feeds[place // len(days)], days[place % len(days)], transport) for place in places)
+        options = self._source.options
+        credentials = read_credentials(options["credentials"])
+        first, last = (date.fromisoformat(options[name]).toordinal() for name in ("first_day", "last_day"))
+        feeds = self._wanted("feed_id", sorted(credentials))
+        days = self._wanted("day", map(date.fromordinal, range(first, last + 1)))
+        size = len(feeds) * len(days)
+        n_ranges = min(max(int(options.get("connections", CONNECTIONS)), 1), size)
+        ranges = []
+        for n in range(n_ranges):
+            start, stop = size * n // n_ranges, size * (n + 1) // n_ranges
+            own = {feed: credentials[feed] for feed in feeds[start // len(days) : (stop - 1) // len(days) + 1]}
+            ranges.append(InputPartition((own, days, start % len(days), stop - start)))
+        return ranges
+
+    def read(self, partition: InputPartition | None) -> Iterator:
+        # Without any range, Spark still starts one task.
+        if partition is not None:
+            credentials, days, skipped, length = partition.value
+            transport = self._source.transport(list(credentials))
+            wanted = islice(product(credentials, days), skipped, skipped + length)
+            fetched = (self._day(feed, credentials[feed], day, transport) for feed, day in wanted)
             yield from in_batches((row for rows in fetched for row in rows), to_arrow_schema(_ROWS))
 
-    def _day(self, feed_id: int, day: date, transport: Transport) -> list[dict]:
+    def _wanted(self, name: str, values: Iterable) -> list:
+        conditions = self._conditions[name]
+        return [value for value in values if all(_TESTS[type(one)](value, one.value) for one in conditions)]
+
+    def _day(self, feed_id: int, credentials: Credentials, day: date, transport: Transport) -> list[dict]:
         max_pages = int(self._source.options.get("max_pages", MAX_PAGES))
-        *earlier, last = self._client.fetch_day(self._credentials[feed_id], day, max_pages, transport)
+        *earlier, last = self._client.fetch_day(credentials, day, max_pages, transport)
         endings = {None: "malformed", 0: "complete"}
         outcome = endings.get(last["n_records"], "endless") if last["status"] == 200 else "unanswered"
         full = [page for page in earlier if page["n_records"]] if outcome == "complete" else []
@@ -97,9 +114,8 @@ class _Reader(DataSourceReader):
 class _FilteringReader(_Reader):
     def pushFilters(self, filters: list[Filter]) -> Iterator[Filter]:
         for condition in filters:
-            test = _TESTS.get(type(condition))
-            if test and (name := condition.attribute[0]) in self._wanted:
-                self._wanted[name] = [value for value in self._wanted[name] if test(value, condition.value)]
+            if type(condition) in _TESTS and (name := condition.attribute[0]) in self._conditions:
+                self._conditions[name].append(condition)
             else:
                 yield condition
 

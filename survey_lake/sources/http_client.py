@@ -23,9 +23,9 @@ Transport = Callable[[Request, float], Reply]
 # Query parameters that every request carries: the kind of survey, and oldest records first.
 FIXED_PARAMETERS = {"type": "6", "order_by": "older"}
 
-# A task hands its responses over to Spark whenever it holds about this many bytes of them.
+# A task hands its responses over to Spark whenever it holds about this many bytes of them, or this many rows.
 _BATCH_SIZE = 16 << 20
-_ROW_OVERHEAD = 500
+_BATCH_ROWS = 1_000
 
 
 @dataclass(frozen=True)
@@ -149,8 +149,8 @@ def in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBat
     held, size = [], 0
     for row in rows:
         held.append(row)
-        size += _ROW_OVERHEAD + len(row.get("body") or "")
-        if size >= _BATCH_SIZE:
+        size += len(row.get("body") or "")
+        if size >= _BATCH_SIZE or len(held) == _BATCH_ROWS:
             yield pa.RecordBatch.from_pylist(held, schema)
             held, size = [], 0
     yield pa.RecordBatch.from_pylist(held, schema)

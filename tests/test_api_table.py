@@ -1,6 +1,7 @@
 """The API as a data source, with a canned service in place of a network. The credentials are made up."""
 
 import json
+import re
 import sys
 from datetime import date
 from pathlib import Path
@@ -90,3 +91,35 @@ def test_a_loaded_table_can_be_scanned_again_and_shuffles_nothing(spark, credent
     assert set(column(pages, "feed_id")) == set(REPLIES)
     plan = plan_of(unwrap(pages))
     assert "Exchange" not in plan and "made-up" not in plan
+
+
+class QuietApi(SurveyApi):
+    """Has no records for any feed or day."""
+
+    def transport(self, feeds):
+        return lambda request, timeout: EMPTY
+
+
+def reader_of(tmp_path, n_feeds: int, n_days: int, connections: int):
+    path = tmp_path / "credentials.json"
+    path.write_text(json.dumps({feed: {"api_key": "made-up", "token": f"<feed {feed}>"} for feed in range(n_feeds)}))
+    options = {"url": CLIENT.url, "first_day": "2024-01-01", "last_day": f"2024-01-{n_days:02}"}
+    source = QuietApi(options | {"credentials": str(path), "connections": str(connections)})
+    return source.reader(source.schema())
+
+
+@pytest.mark.parametrize(("n_feeds", "n_days", "connections"), [(100, 3, 7), (2, 10, 6), (3, 1, 8)])
+def test_a_task_is_sent_the_credentials_of_its_own_feeds_only(tmp_path, n_feeds, n_days, connections):
+    reader, fetched = reader_of(tmp_path, n_feeds, n_days, connections), []
+    for partition in reader.partitions():
+        own = [(row["feed_id"], row["day"].day) for batch in reader.read(partition) for row in batch.to_pylist()]
+        sent = re.findall(rb"<feed (\d+)>", cloudpickle.dumps((reader, partition)))
+        assert set(map(int, sent)) == {feed for feed, _ in own}
+        fetched += own
+    assert fetched == [(feed, day) for feed in range(n_feeds) for day in range(1, n_days + 1)]
+
+
+def test_a_task_does_not_gather_many_small_rows(tmp_path):
+    reader = reader_of(tmp_path, n_feeds=250, n_days=10, connections=1)
+    sizes = [batch.num_rows for partition in reader.partitions() for batch in reader.read(partition)]
+    assert sum(sizes) == 2_500 and max(sizes) <= 1_000
